@@ -1,0 +1,84 @@
+"""Upserts into a stored table, rewriting only the partitions that lose a row."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from starloom.operators.merge import absent_from, drop_superseded
+from starloom.operators.skew import BROADCAST_BYTES, measured_bytes
+from starloom.session import checkpointed
+from starloom.storage.tables import PartitionFilter, Snapshot, Table, partitions_where
+
+
+def upsert(
+    table: Table,
+    rows: DataFrame,
+    key: str,
+    *,
+    within: str | None = None,
+    newer_by: Sequence[str] = (),
+    private: Sequence[str] = (),
+) -> Snapshot:
+    """Let `rows` replace the stored rows with their `key`, add the rest, and return the write.
+
+    `within` names a partition column whose value a key never changes; only partitions with
+    the values in `rows` are searched. With `newer_by`, a row is dropped if the stored one is
+    later by those columns. `private` columns can be read from the returned write but do not
+    become columns of the table.
+    """
+    stored = table.current()
+    if newer_by and stored.folders:
+        rows = checkpointed(rows)
+        if within:
+            stored = stored.only(partitions_of(rows, [within]))
+        rows = drop_superseded(rows, stored.read(), key, newer_by)
+    incoming = table.stage(rows)
+    if within:
+        stored = stored.only(partitions_where(**{within: incoming.values(within)}))
+    public = StructType([column for column in incoming.schema if column.name not in private])
+    touched, survivors = _rewrite_without(stored, incoming, key)
+    table.publish(*survivors, replace(incoming, schema=public), replacing=touched)
+    return incoming
+
+
+def partitions_of(rows: DataFrame, columns: Sequence[str]) -> PartitionFilter:
+    """Chooses the partitions whose values of `columns` occur together in `rows`."""
+    return _among(columns, rows.selectExpr(*_as_text(columns)).distinct().collect())
+
+
+def _rewrite_without(
+    stored: Snapshot, incoming: Snapshot, key: str
+) -> tuple[PartitionFilter | None, list[Snapshot]]:
+    """Find the stored partitions that hold incoming keys, and stage them without those rows.
+
+    Only keys are shuffled to find them. Restatements are usually few, and then the partitions
+    are filtered against a broadcast list, without a shuffle.
+    """
+    if not stored.folders:
+        return None, []
+    columns = stored.table.partition_by
+    replaced = checkpointed(
+        stored.read().select(key, *columns).join(incoming.read().select(key), key, "left_semi")
+    )
+    sizes = replaced.groupBy(*map(F.expr, _as_text(columns))).agg(measured_bytes()).collect()
+    total_bytes = sum(row[-1] for row in sizes)
+    if not total_bytes:
+        return None, []
+    touched = _among(columns, [row[:-1] for row in sizes])
+    keys = F.broadcast(replaced) if total_bytes <= BROADCAST_BYTES else replaced
+    survivors = absent_from(stored.only(touched).read(), keys, key)
+    return touched, [stored.table.stage(survivors, rebalance=total_bytes > BROADCAST_BYTES)]
+
+
+def _as_text(columns: Sequence[str]) -> list[str]:
+    return [f"coalesce(CAST({name} AS STRING), '')" for name in columns]
+
+
+def _among(columns: Sequence[str], combinations: Sequence[Sequence[str]]) -> PartitionFilter:
+    wanted = {tuple(values) for values in combinations}
+    return lambda partition: tuple(partition[name] for name in columns) in wanted
