@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.text import quoted
-from starloom.session import checkpointed
+from starloom.specs import require
 
 # 2^14 HyperLogLog registers give a standard error of about 0.8%.
 _SKETCH_BITS = 14
 
-# An estimated quantile is off by at most 1/2000 of the values in rank.
-_QUANTILE_ACCURACY = 2000
+# A KLL sketch of this size misses a quantile's rank by less than 0.1% of the values.
+_QUANTILE_SKETCH_SIZE = 4096
 
-# A double keeps any decimal of up to this many digits.
-_DOUBLE_DIGITS = 15
+# Any number of this many digits fits a 64-bit integer.
+_LONG_DIGITS = 18
 
 
 def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -81,30 +82,24 @@ def decimal_quantiles(
 ) -> DataFrame:
     """Per `by` value: the `value_count` of a decimal column and the named `quantiles` of it.
 
-    Every estimate is a value that occurs in its group. Spark's sketch holds doubles, which
-    blur the last digits of very large values, so those are looked up again among the rows.
+    The sketch holds the values as whole numbers of their smallest unit. Doubles would blur the
+    last digits, and the estimates would no longer be values that occur in the group.
     """
     kind = rows.schema[column].dataType
-    present = rows.where(F.col(column).isNotNull())
-    as_double = F.col(column).cast("double")
-    sketch = F.percentile_approx(as_double, list(quantiles.values()), _QUANTILE_ACCURACY)
-    estimates = checkpointed(
-        present.groupBy(by)
-        .agg(F.count("*").alias("value_count"), sketch.alias("estimates"))
-        .select(by, "value_count", F.posexplode("estimates").alias("place", "estimate"))
-    )
-    sharp_below = 10 ** max(_DOUBLE_DIGITS - kind.scale, 0)
-    blurred = (
-        present.where((F.col(column) >= sharp_below) | (F.col(column) <= -sharp_below))
-        .groupBy(by, as_double.alias("estimate"))
-        .agg(F.min(column).alias("exact"))
-    )
-    value = F.coalesce("exact", F.col("estimate").try_cast(kind.simpleString()))
-    named = [
-        F.max(F.when(F.col("place") == place, value)).alias(name)
-        for place, name in enumerate(quantiles)
+    require(kind.precision <= _LONG_DIGITS, f"'{column}' has more than {_LONG_DIGITS} digits")
+    units = (F.col(column) * 10**kind.scale).cast("long")
+    estimates = [
+        (F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)) * Decimal(1).scaleb(-kind.scale))
+        .cast(kind)
+        .alias(name)
+        for name, rank in quantiles.items()
     ]
-    return estimates.join(blurred, [by, "estimate"], "left").groupBy(by, "value_count").agg(*named)
+    return (
+        rows.where(F.col(column).isNotNull())
+        .groupBy(by)
+        .agg(F.kll_sketch_agg_bigint(units, _QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .select(by, F.kll_sketch_get_n_bigint("sketch").alias("value_count"), *estimates)
+    )
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:

@@ -15,7 +15,16 @@ from datetime import date
 from pathlib import Path
 from typing import Any, get_args, get_origin, get_type_hints
 
-from starloom.specs import Calendar, ConfigError, Dataset, Dimension, Fact, Model, require
+from starloom.specs import (
+    CHECK_SETTINGS,
+    Calendar,
+    ConfigError,
+    Dataset,
+    Dimension,
+    Fact,
+    Model,
+    require,
+)
 
 _SECTIONS = {"datasets": Dataset, "calendars": Calendar, "dimensions": Dimension, "facts": Fact}
 
@@ -24,7 +33,11 @@ def load_model(path: str | Path) -> Model:
     """Read and validate the model in a ``.toml`` or ``.json`` file."""
     path = Path(path)
     parse = json.loads if path.suffix == ".json" else tomllib.loads
-    return build_model(parse(path.read_text(encoding="utf-8")))
+    try:
+        document = parse(path.read_text(encoding="utf-8"))
+    except (OSError, ValueError) as error:
+        raise ConfigError(f"cannot read {path}: {error}") from error
+    return build_model(document)
 
 
 def build_model(document: Mapping[str, Any]) -> Model:
@@ -41,6 +54,19 @@ def build_model(document: Mapping[str, Any]) -> Model:
     return Model(**built)
 
 
+def model_warnings(model: Model) -> list[str]:
+    """Rules that are accepted but will never be checked, most likely by mistake."""
+    gold = {**model.calendars, **model.dimensions, **model.facts}
+    warnings = []
+    for table in (*model.datasets.values(), *gold.values()):
+        for rule in table.rules:
+            if rule.check not in CHECK_SETTINGS:
+                warnings.append(f"{table.name}: unknown check '{rule.check}' will be skipped")
+            elif rule.ref_table and rule.ref_table not in {*gold, *model.datasets}:
+                warnings.append(f"{table.name}: {rule.name} names no table of the model")
+    return warnings
+
+
 def _declaration(kind: type, settings: Any, place: str, dimensions: Mapping[str, Dimension]) -> Any:
     require(isinstance(settings, Mapping), f"{place}: expected a table of settings")
     types = get_type_hints(kind)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import date_key, date_of
 from starloom.functions.hashing import business_key, digest
 from starloom.functions.text import quoted
+from starloom.operators.asof import join_as_of
 from starloom.operators.dimensions import real_versions
 from starloom.operators.merge import latest_by_key
-from starloom.operators.skew import spread_join
 from starloom.specs import Dimension, Fact
 
 # Dimension tables by the name of their declaration.
@@ -65,32 +65,19 @@ def temporal_lookup(
 ) -> DataFrame:
     """Add the surrogate key of the version of `member_column` that covers `date_column`.
 
-    A row that no version covers gets the unknown key. Versions of a member never overlap, so
-    no row is dropped or doubled. The join is an equi-join on the member, with hot members
-    split as `spread_join` describes.
+    A row that no version covers gets the unknown key. No row is dropped or doubled.
     """
     versions = real_versions(dimension, spec).selectExpr(
-        f"{quoted(spec.natural_key)} AS {quoted(member_column)}",
-        f"{quoted(spec.surrogate_key)} AS _found",
-        "effective_from AS _from",
-        "effective_to AS _to",
+        f"{quoted(spec.natural_key)} AS member",
+        "effective_from AS start",
+        f"struct(effective_to, {quoted(spec.surrogate_key)} AS key) AS value",
     )
-    versions = typed_like(versions, rows, member_column)
-    covers = date_of(rows, date_column).between(F.col("_from"), F.col("_to"))
-    key = F.expr(f"coalesce(_found, {spec.unknown_key}L)")
-    return (
-        spread_join(rows, versions, [member_column], "left", covers, key_source)
-        .withColumn(key_column or spec.surrogate_key, key)
-        .drop("_found", "_from", "_to")
+    day, found = date_of(rows, date_column), F.col("_found")
+    joined = join_as_of(
+        rows, versions, member_column, lambda start: start <= day, "_found", key_source
     )
-
-
-def typed_like(rows: DataFrame, other: DataFrame, name: str) -> DataFrame:
-    """`rows` with column `name` in the type it has in `other`, so that the two can be joined."""
-    wanted = other.schema[name].dataType
-    if rows.schema[name].dataType == wanted:
-        return rows
-    return rows.withColumn(name, F.col(quoted(name)).try_cast(wanted.simpleString()))
+    key = F.when(day <= found.effective_to, found.key).otherwise(spec.unknown_key)
+    return joined.withColumn(key_column or spec.surrogate_key, key).drop("_found")
 
 
 def is_unresolved(spec: Fact) -> Column:

@@ -9,14 +9,15 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_of
+from starloom.functions.text import quoted
+from starloom.operators.asof import join_as_of
 from starloom.operators.bridge import BRIDGE_COLUMNS, IS_RESOLVED, bridge_entries, mark_resolved
 from starloom.operators.dimensions import current_versions, daily_states, dated_rows, real_versions
-from starloom.operators.facts import Dimensions, flag_unresolved, latest_transactions, typed_like
-from starloom.operators.skew import spread_join
+from starloom.operators.facts import Dimensions, flag_unresolved, latest_transactions
 from starloom.session import union_all
 from starloom.specs import Dimension, Fact
 
@@ -83,28 +84,24 @@ def first_match(
     on delivery, in the batch that brings its member, or never; then both fields are null.
     """
     timeline = Window.partitionBy(spec.natural_key).orderBy("effective_from")
-    versions = real_versions(dimension, spec).select(
-        F.col(spec.natural_key).alias(member_column),
-        F.struct(
-            F.col(spec.surrogate_key).alias("key"),
-            "effective_from",
-            "effective_to",
-            F.col("batch_id").alias("opened"),
-            F.lead("batch_id").over(timeline).alias("closed"),
-            F.first("batch_id").over(timeline).alias("member_arrived"),
-        ).alias("_version"),
-    )
-    version, day = F.col("_version"), date_of(rows, date_column)
-    batch = F.greatest("delivered", version.member_arrived)
-    covers_then = (
-        (version.effective_from <= day)
-        & (version.opened <= batch)
-        & ((day <= version.effective_to) | version.closed.isNull() | (version.closed > batch))
+    versions = (
+        real_versions(dimension, spec)
+        .withColumn("_arrived", F.first("batch_id").over(timeline))
+        .selectExpr(
+            f"{quoted(spec.natural_key)} AS member",
+            # Versions that came with their member also serve the rows that waited for it.
+            "struct(effective_from, IF(batch_id = _arrived, '', batch_id) AS since) AS start",
+            f"struct(_arrived AS arrived, {quoted(spec.surrogate_key)} AS key) AS value",
+        )
     )
-    match = F.struct(F.when(version.isNotNull(), batch).alias("batch"), version.key.alias("key"))
-    versions = typed_like(versions, rows, member_column)
-    joined = spread_join(rows, versions, [member_column], "left", covers_then, key_source)
-    return joined.withColumn(name, match).drop("_version")
+    day, found = date_of(rows, date_column), F.col(name)
+
+    def reached(start: Column) -> Column:
+        return (start.effective_from <= day) & (start.since <= F.col("delivered"))
+
+    batch = F.when(found.isNotNull(), F.greatest("delivered", found.arrived))
+    joined = join_as_of(rows, versions, member_column, reached, name, key_source)
+    return joined.withColumn(name, F.struct(batch.alias("batch"), found.key.alias("key")))
 
 
 def replay_deliveries(rows: DataFrame, dimensions: Dimensions, spec: Fact) -> DataFrame:

@@ -38,6 +38,12 @@ ALERT_LOG_SCHEMA = (
     "sla_target string, actual_time string, created_at timestamp, environment string"
 )
 WATERMARK_LOG_SCHEMA = "source_table string, watermark_value timestamp"
+LOGS = {
+    "run_log": RUN_LOG_SCHEMA,
+    "dq_check_log": QUALITY_LOG_SCHEMA,
+    "alert_log": ALERT_LOG_SCHEMA,
+    "watermark_log": WATERMARK_LOG_SCHEMA,
+}
 
 _logger = logging.getLogger(__name__)
 
@@ -92,14 +98,15 @@ class Audit:
         self._spark = spark
         self._clock = clock
         self._origin = {"catalog_name": catalog, "environment": environment}
-        self.runs = Log(spark, f"{path}/run_log", RUN_LOG_SCHEMA)
-        self.checks = Log(spark, f"{path}/dq_check_log", QUALITY_LOG_SCHEMA)
-        self.alerts = Log(spark, f"{path}/alert_log", ALERT_LOG_SCHEMA)
-        self.watermarks = Log(spark, f"{path}/watermark_log", WATERMARK_LOG_SCHEMA)
+        self.logs = {name: Log(spark, f"{path}/{name}", schema) for name, schema in LOGS.items()}
+        self.runs = self.logs["run_log"]
+        self.checks = self.logs["dq_check_log"]
+        self.alerts = self.logs["alert_log"]
+        self.watermarks = self.logs["watermark_log"]
 
     def create(self) -> None:
         """Create the logs that do not exist yet."""
-        for log in (self.runs, self.checks, self.alerts, self.watermarks):
+        for log in self.logs.values():
             log.create()
 
     @contextmanager

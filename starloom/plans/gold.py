@@ -28,11 +28,7 @@ def check_rows(warehouse: Warehouse, rows: DataFrame, rules: Sequence[Rule]) ->
     """Judge stored Gold `rows`. Nothing is removed, and any broken rule is reported FAILED."""
     if not rules:
         return []
-    model = warehouse.model
-    declared = {*model.calendars, *model.dimensions, *model.facts}
-    tables = {r.ref_table: warehouse.gold(r.ref_table) for r in rules if r.ref_table in declared}
-    parents = {name: table.read() for name, table in tables.items() if table.exists()}
-    inspection = Inspection(rows, rules, parents)
+    inspection = Inspection(rows, rules, warehouse.parents_of(rules))
     return inspection.verdicts(inspection.counts().first(), broken_warning="FAILED")
 
 

@@ -89,7 +89,8 @@ def inspect_batches(warehouse: Warehouse, dataset: Dataset, landed: DataFrame) -
     rules, target = silver_rules(dataset), f"silver.{dataset.name}"
     source = f"landing.{dataset.name}"
     with warehouse.audit.track("inspect", "silver", source, target, rules=rules) as run:
-        inspection = Inspection(standardize(apply_schema(landed, dataset), dataset), rules)
+        rows = standardize(apply_schema(landed, dataset), dataset)
+        inspection = Inspection(rows, rules, warehouse.parents_of(rules))
         counts = _by_batch(inspection.counts(["batch_id"]))
         for part in run.split(sorted(counts)):
             part.rows_read = counts[part.batch_id].rows_checked
@@ -155,7 +156,8 @@ def _load(warehouse: Warehouse, dataset: Dataset, typed: DataFrame, run: Run) ->
     # Everything below reads Bronze, so landed text is parsed only once.
     rows = standardize(bronze.read(), dataset)
     bronze_table.publish(bronze, replacing=_replaced(dataset.bronze_mode, batch_ids))
-    rejected, inspection = is_rejected(rows, rules), Inspection(rows, rules)
+    inspection = Inspection(rows, rules, warehouse.parents_of(rules))
+    rejected = is_rejected(rows, rules)
     kept = rows if dataset.keep_rejected else rows.where(~rejected)
 
     def write_silver() -> dict[str, int]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -15,7 +15,7 @@ from starloom.operators.security import apply_masks
 from starloom.operators.star import Sources
 from starloom.plans.audit import Audit
 from starloom.session import union_all
-from starloom.specs import Dataset, Fact, Mask, Model, require
+from starloom.specs import Dataset, Fact, Mask, Model, Rule, require
 from starloom.storage.landing import Landing
 from starloom.storage.tables import Table
 
@@ -95,15 +95,28 @@ class Warehouse:
         """The stored dimensions that `fact` links to."""
         return {link.dimension.name: self.gold(link.dimension.name).read() for link in fact.links}
 
+    def parents_of(self, rules: Sequence[Rule]) -> dict[str, DataFrame]:
+        """The existing tables that `rules` refer to. A name means Gold, or else Silver."""
+        wanted = {rule.ref_table for rule in rules}
+        tables = {
+            name: self.table(layer, name)
+            for layer in ("silver", "gold")
+            for name in wanted
+            if (layer, name) in self._declared
+        }
+        return {name: table.read() for name, table in tables.items() if table.exists()}
+
     def serve(self, layer: str, name: str, roles: Collection[str] = ()) -> DataFrame:
         """A table as a reader who holds `roles` may see it."""
         return apply_masks(self.table(layer, name).read(), self._declared[layer, name].masks, roles)
 
     def register_views(self, roles: Collection[str] = ()) -> None:
-        """Offer every existing table to SQL as ``<layer>_<table>``, masked for `roles`."""
+        """Offer the tables and logs to SQL as ``<layer>_<table>``, masked for `roles`."""
         for layer, name in self._declared:
             if self.table(layer, name).exists():
                 self.serve(layer, name, roles).createOrReplaceTempView(f"{layer}_{name}")
+        for name, log in self.audit.logs.items():
+            log.read().createOrReplaceTempView(f"audit_{name}")
 
     def row_counts(self) -> DataFrame:
         """The `row_count` of every Bronze, Silver and Gold table; 0 for one not yet created."""

@@ -12,7 +12,7 @@ from starloom.operators.facts import Dimensions, build_facts, fact_columns
 from starloom.operators.quality import is_rejected
 from starloom.operators.standardize import LANDING_SCHEMA, silver_rows, standardize
 from starloom.operators.star import Sources, build_dimensions, coverage_dimensions
-from starloom.plans.audit import QUALITY_LOG_SCHEMA, RUN_LOG_SCHEMA, WATERMARK_LOG_SCHEMA
+from starloom.plans.audit import LOGS
 from starloom.plans.warehouse import Warehouse
 from starloom.session import new_folder
 from starloom.specs import Dataset, Fact, Link, Model
@@ -52,7 +52,7 @@ TWO_LOADS = {"LOAD_1": Batches(through=HISTORY_END), "LOAD_2": Batches(after=HIS
 LANDING_BATCH = "BATCH_20260201"
 
 _EXTRACT_SCHEMA = "batch_id string, landed_at timestamp"
-_SCHEMAS = {
+INPUT_SCHEMAS = {
     SALES.name: f"{SALES.schema}, {LANDING_SCHEMA}",
     CUSTOMERS.name: (
         f"{CUSTOMERS.schema}, contact_email string, contact_phone string, {_EXTRACT_SCHEMA}"
@@ -61,9 +61,7 @@ _SCHEMAS = {
     "sales_file_lines": "folder string, file_name string, line_no bigint, line_text string",
     "product_api_pages": "pull_id bigint, page_no int, attempt int, http_status int, body string",
     "role_grants": "role_name string, region string, channel string",
-    "run_log": RUN_LOG_SCHEMA,
-    "dq_check_log": QUALITY_LOG_SCHEMA,
-    "watermark_log": WATERMARK_LOG_SCHEMA,
+    **LOGS,
 }
 
 
@@ -74,12 +72,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
-    return spark.read.schema(_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files, under its declared schema."""
-    return stream_parquet(spark, table_path(data_dir, name), _SCHEMAS[name])
+    return stream_parquet(spark, table_path(data_dir, name), INPUT_SCHEMAS[name])
 
 
 def clean_rows(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:

@@ -27,6 +27,10 @@ class Folder:
         """Whether anything has been written here."""
         return self._fs.exists(self._hadoop_path(self.path))
 
+    def depth(self) -> int:
+        """How many names lead from the root of the file system to this folder."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).depth()
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match `pattern`, relative to this folder and sorted."""
         found = self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))

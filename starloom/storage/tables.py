@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 from starloom.batches import ALL_BATCHES, Batches
 from starloom.functions.text import quoted
 from starloom.session import empty_frame
-from starloom.storage.filesystem import Folder
+from starloom.storage.filesystem import Folder, escape_glob
 
 # A partition is given by the text of its column values; null is the empty text.
 Partition = Mapping[str, str]
@@ -101,6 +101,19 @@ class Table:
         """What is published now. A table that does not exist has no folders or columns."""
         return self._latest()[1]
 
+    def as_published(self, version: int) -> Snapshot:
+        """The table after `version` publications. Version 0 has no folders or columns."""
+        if not version:
+            return Snapshot(self, StructType())
+        pointer = json.loads(self._pointers.read_text(_pointer_name(version)))
+        schema = StructType.fromJson(pointer["schema"])
+        return Snapshot(self, schema, tuple(pointer["folders"]), pointer["notes"])
+
+    def publications(self) -> DataFrame:
+        """A stream with the `version` of each publication, as it happens."""
+        pointers = self.spark.readStream.text(f"{escape_glob(self._pointers.path)}/*.json")
+        return pointers.selectExpr("int(split_part(_metadata.file_name, '.', 1)) AS version")
+
     def read(self, batches: Batches = ALL_BATCHES) -> DataFrame:
         """The published rows of `batches`. Later writes do not affect the returned frame."""
         version, snapshot = self._latest()
@@ -149,7 +162,7 @@ class Table:
             "folders": kept + [folder for write in staged for folder in write.folders],
             "notes": {**before.notes, **(notes or {})},
         }
-        self._pointers.create_text(f"{version + 1:010d}.json", json.dumps(pointer))
+        self._pointers.create_text(_pointer_name(version + 1), json.dumps(pointer))
 
     def overwrite(self, rows: DataFrame, replacing: PartitionFilter = EVERY_PARTITION) -> Snapshot:
         """Put `rows` in place of the whole table, or of the `replacing` partitions."""
@@ -177,12 +190,12 @@ class Table:
 
     def _latest(self) -> tuple[int, Snapshot]:
         names = self._pointers.glob("*.json")
-        if not names:
-            return 0, Snapshot(self, StructType())
-        pointer = json.loads(self._pointers.read_text(names[-1]))
-        schema = StructType.fromJson(pointer["schema"])
-        snapshot = Snapshot(self, schema, tuple(pointer["folders"]), pointer["notes"])
-        return int(names[-1].removesuffix(".json")), snapshot
+        version = int(names[-1].removesuffix(".json")) if names else 0
+        return version, self.as_published(version)
+
+
+def _pointer_name(version: int) -> str:
+    return f"{version:010d}.json"
 
 
 def _partition_of(folder: str) -> Partition:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -27,12 +28,27 @@ def stream_fact(
 
     The dimensions are read anew each time. An older delivery never replaces a newer one.
     """
+    load = partial(_load_increment, warehouse, spec)
+    return for_each_increment(warehouse, f"gold_{spec.name}", rows, load, interval)
 
-    def load(increment: DataFrame, load_id: str) -> None:
-        load_fact(warehouse, spec, load_id, sources={spec.source: increment}, keep_newer=True)
-        repair_fact(warehouse, spec, load_id)
 
-    return for_each_increment(warehouse, f"gold_{spec.name}", rows, load, interval)
+def follow_silver(warehouse: Warehouse, spec: Fact, interval: str | None = None) -> StreamingQuery:
+    """Like `stream_fact`, for each batch that any job publishes to the fact's Silver table."""
+    silver = warehouse.table("silver", spec.source)
+
+    def load(publications: DataFrame, load_id: str) -> None:
+        first, last = publications.agg(F.min("version"), F.max("version")).first()
+        known, latest = set(silver.as_published(first - 1).folders), silver.as_published(last)
+        added = replace(latest, folders=tuple(f for f in latest.folders if f not in known))
+        _load_increment(warehouse, spec, added.read(), load_id)
+
+    name = f"follow_{spec.name}"
+    return for_each_increment(warehouse, name, silver.publications(), load, interval)
+
+
+def _load_increment(warehouse: Warehouse, spec: Fact, rows: DataFrame, load_id: str) -> None:
+    load_fact(warehouse, spec, load_id, sources={spec.source: rows}, keep_newer=True)
+    repair_fact(warehouse, spec, load_id)
 
 
 def stream_star(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -13,7 +13,7 @@ from starloom.plans.warehouse import Warehouse
 from starloom.session import checkpointed, records_frame
 from starloom.sources.files import number_lines, reader_options, stored_schema, with_lineage
 from starloom.specs import Dataset
-from starloom.storage.filesystem import escape_glob
+from starloom.storage.filesystem import Folder, escape_glob
 from starloom.streaming.runner import ANY_FILE_AGE, for_each_increment
 
 
@@ -25,28 +25,39 @@ def stream_files_to_silver(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Take each new matching file of `folder` to Bronze and Silver, as a batch named after it."""
-    layout, options = dataset.files, reader_options(dataset.files)
-    has_header = layout.format == "csv" and str(options["header"]).lower() == "true"
-    # Headers are read as rows, so that a file without data is seen and logged too.
-    options |= {
-        "header": "false",
-        "maxFilesPerTrigger": files_per_increment,
-        "maxFileAge": ANY_FILE_AGE,
-    }
-    schema = stored_schema(StructType.fromDDL(dataset.schema), layout)
-    reader = warehouse.spark.readStream.schema(schema).options(**options)
+    header_option = str(reader_options(dataset.files).get("header")).lower()
+    has_header = dataset.files.format == "csv" and header_option == "true"
 
     def load(increment: DataFrame, _load_id: str) -> None:
         rows = checkpointed(number_lines(increment).withColumn("batch_id", F.col("source_file")))
         first_lines = dict(rows.groupBy("batch_id").agg(F.min("line_no")).collect())
         if has_header:
             rows = _without_lines(rows, first_lines)
-        standardize_batches(warehouse, dataset, Batches.named(*first_lines), rows)
+        if first_lines:
+            standardize_batches(warehouse, dataset, Batches.named(*first_lines), rows)
 
-    stream = with_lineage(reader.load(escape_glob(folder), layout.format))
+    stream = _stream_lines(warehouse.spark, dataset, folder, files_per_increment)
     return for_each_increment(warehouse, f"silver_{dataset.name}", stream, load, interval)
 
 
+def _stream_lines(spark: SparkSession, dataset: Dataset, folder: str, most_files: int) -> DataFrame:
+    """The rows of the folder's new files. Headers count, so a file without data shows too."""
+    options = {
+        **reader_options(dataset.files),
+        "header": "false",
+        "maxFilesPerTrigger": most_files,
+        "maxFileAge": ANY_FILE_AGE,
+        # Without this, one name like "a[1].csv" makes Spark read the increment's other files
+        # twice. The subfolders that it lets in are filtered out below.
+        "recursiveFileLookup": "true",
+    }
+    schema = stored_schema(StructType.fromDDL(dataset.schema), dataset.files)
+    path = f"{escape_glob(folder)}/{options['pathGlobFilter']}"
+    files = spark.readStream.load(path, dataset.files.format, schema, **options)
+    depth = F.expr("regexp_count(parse_url(_metadata.file_path, 'PATH'), '/') - 1")
+    return with_lineage(files.where(depth == Folder(spark, folder).depth()))
+
+
 def _without_lines(rows: DataFrame, lines: dict[str, int]) -> DataFrame:
     """Leave out one line per batch. There are at most as many as files in an increment."""
     records = [{"batch_id": batch_id, "line_no": line} for batch_id, line in lines.items()]
