@@ -36,7 +36,8 @@ def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The `row_count` of each `value` of each `column_name`. Null is a value of its own."""
-    return _cells(rows, columns).groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
+    cells = _cells(rows, columns)
+    return cells.groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
 
 
 def distinct_estimates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -67,7 +68,7 @@ def trailing_distinct(
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans.values()) - 1))))
     )
     estimates = [
-        F.expr(f"hll_sketch_estimate(hll_union_agg(sketch) FILTER (WHERE age < {span}))").alias(name)
+        F.expr(f"hll_sketch_estimate(hll_union_agg(sketch) FILTER (WHERE age < {span})) AS {name}")
         for name, span in spans.items()
     ]
     return (

@@ -15,14 +15,14 @@ from starloom.operators.dimensions import real_versions
 from starloom.operators.facts import Dimensions, build_facts, with_business_key
 from starloom.operators.merge import latest_by_key
 from starloom.operators.skew import join_summary, look_back, spread_join
-from starloom.session import union_all
+from starloom.session import checkpointed, union_all
 from starloom.specs import Calendar, Dimension, Fact
 
 # The order in which rows of landed files arrive.
 _FILE_ORDER = ("batch_id", "source_file", "line_no")
 
 # A transaction's rows are compared in stretches of this many lines of one file.
-_LINES_PER_STRETCH = 1_000_000
+_LINES_PER_STRETCH = 50_000
 
 
 def reconcile_layers(
@@ -72,7 +72,9 @@ def reconcile_amounts(
     ]
     totals = union_all(
         rows.groupBy("batch_id", outcome.alias("found")).agg(
-            F.count("*").alias("size"), F.count(amount).alias("priced"), F.sum(amount).alias("total")
+            F.count("*").alias("size"),
+            F.count(amount).alias("priced"),
+            F.sum(amount).alias("total"),
         )
         for rows, outcome in outcomes
     )
@@ -140,9 +142,9 @@ def restatements(rows: DataFrame, spec: Fact, compared: Sequence[str], amount: s
     step in `amount`, which must be one of them. Copies of one line count once.
     """
     needed = dict.fromkeys([*_FILE_ORDER, spec.id_column, *spec.hash_columns, *compared])
-    lines = with_business_key(rows.selectExpr(*map(quoted, needed)).distinct(), spec)
+    lines = with_business_key(rows.selectExpr(*map(quoted, needed)), spec)
     paired = look_back(
-        lines,
+        _delivered_again(lines).distinct(),
         "previous",
         lambda window: F.lag(F.struct(*compared)).over(window),
         group=["business_key"],
@@ -160,6 +162,16 @@ def restatements(rows: DataFrame, spec: Fact, compared: Sequence[str], amount: s
     )
 
 
+def _delivered_again(lines: DataFrame) -> DataFrame:
+    """Leave out the transactions with a single row, which are nearly all of them.
+
+    They are counted by a short hash. A collision only lets a few more rows through.
+    """
+    hashed = lines.withColumn("_hash", F.xxhash64("business_key"))
+    repeated = hashed.groupBy("_hash").count().where("count > 1").drop("count")
+    return join_summary(hashed, repeated, ["_hash"], "left_semi").drop("_hash")
+
+
 def follow_up_rejected(accepted: DataFrame, rejected: DataFrame, spec: Fact) -> DataFrame:
     """Each rejected line of the landed files, with what became of its transaction.
 
@@ -167,17 +179,22 @@ def follow_up_rejected(accepted: DataFrame, rejected: DataFrame, spec: Fact) ->
     accepted, REPLACED if one was accepted later, else EARLIER_ROW_STANDS.
     """
     place = F.struct(*_FILE_ORDER)
+    key = ["business_key"]
+    lines = checkpointed(
+        with_business_key(rejected, spec).select(*key, *_FILE_ORDER, spec.id_column).distinct()
+    )
     last_accepted = (
-        with_business_key(accepted, spec).groupBy("business_key").agg(F.max(place).alias("last"))
+        join_summary(with_business_key(accepted, spec), lines.select(key).distinct(), key)
+        .groupBy(key)
+        .agg(F.max(place).alias("last"))
     )
-    lines = with_business_key(rejected, spec).select("business_key", *_FILE_ORDER, spec.id_column)
     outcome = (
         F.when(F.col(spec.id_column).isNull(), "UNTRACEABLE")
         .when(F.col("last").isNull(), "MISSING")
         .when(F.col("last") > place, "REPLACED")
         .otherwise("EARLIER_ROW_STANDS")
     )
-    followed = spread_join(lines.distinct(), last_accepted, ["business_key"], "left", None, lines)
+    followed = spread_join(lines, last_accepted, key, "left")
     return followed.withColumn("outcome", outcome).drop("business_key", "last")
 
 

@@ -6,13 +6,13 @@ model or command, and 3 if the data was loaded but broke an error rule.
 
 from __future__ import annotations
 
-import argparse
 import json
 import sys
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from starloom.batches import Batches
+from starloom.batches import ALL_BATCHES, Batches
 from starloom.config import load_model, model_warnings
 from starloom.plans import alerts, backfill, ingest, refresh, silver
 from starloom.plans.audit import Run
@@ -38,7 +38,7 @@ _PRINTED_FIELDS = (
     "details",
 )
 
-_Command = Callable[[Warehouse, argparse.Namespace], list[Run] | None]
+_Command = Callable[[Warehouse, Namespace], list[Run] | None]
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -62,18 +62,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return EXIT_DQ_FAILED if any(run.status == "DQ_FAILED" for run in runs) else 0
 
 
-def _create(warehouse: Warehouse, _options: argparse.Namespace) -> None:
+def _create(warehouse: Warehouse, _options: Namespace) -> None:
     """Create the model's tables and the logs where absent."""
     refresh.create_tables(warehouse)
 
 
-def _land(warehouse: Warehouse, options: argparse.Namespace) -> list[Run]:
+def _land(warehouse: Warehouse, options: Namespace) -> list[Run]:
     """Copy the CSV files of a drop folder to landing."""
     dataset, batch_id = _dataset(warehouse, options), _run_label(warehouse, options)
     return [ingest.land_files(warehouse, dataset, options.folder, batch_id, options.pattern)]
 
 
-def _extract(warehouse: Warehouse, options: argparse.Namespace) -> list[Run]:
+def _extract(warehouse: Warehouse, options: Namespace) -> list[Run]:
     """Land the rows of a database table that changed since the last extract."""
     dataset, batch_id = _dataset(warehouse, options), _run_label(warehouse, options)
     source = read_database(warehouse.spark, options.url, options.table, options.split_column)
@@ -82,83 +82,87 @@ def _extract(warehouse: Warehouse, options: argparse.Namespace) -> list[Run]:
     return [ingest.extract_incremental(warehouse, dataset, source, column, batch_id, lookback)]
 
 
-def _standardize_files(warehouse: Warehouse, options: argparse.Namespace) -> list[Run]:
+def _standardize_files(warehouse: Warehouse, options: Namespace) -> list[Run]:
     """Take the files of a folder to Silver, as one batch or each as its own."""
     dataset = _dataset(warehouse, options)
     return silver.standardize_files(warehouse, dataset, options.folder, options.pattern, options.id)
 
 
-def _watch(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _watch(warehouse: Warehouse, options: Namespace) -> None:
     """Take each new file of a folder to Silver as it lands."""
     dataset, interval = _dataset(warehouse, options), options.interval
     stream_files_to_silver(warehouse, dataset, options.folder, interval=interval).awaitTermination()
 
 
-def _follow(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _follow(warehouse: Warehouse, options: Namespace) -> None:
     """Upsert each batch into a fact as soon as it reaches Silver."""
     facts = warehouse.model.facts
     require(options.fact in facts, f"'{options.fact}' is not among the model's facts")
     follow_silver(warehouse, facts[options.fact], options.interval).awaitTermination()
 
 
-def _job(warehouse: Warehouse, options: argparse.Namespace) -> list[Run]:
+def _job(warehouse: Warehouse, options: Namespace) -> list[Run]:
     """Run one job on one table."""
-    return run_job(warehouse, options.kind, options.table, _batches(options), options.id)
+    reads_batches = options.kind in ("standardize", "dimension", "fact")
+    batches = _batches(options) if reads_batches else ALL_BATCHES
+    return run_job(warehouse, options.kind, options.table, batches, options.id)
 
 
-def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> list[Run]:
+def _refresh(warehouse: Warehouse, options: Namespace) -> list[Run]:
     """Bring Silver batches into all Gold tables."""
     return refresh.refresh_gold(warehouse, _run_label(warehouse, options), _batches(options))
 
 
-def _run(warehouse: Warehouse, options: argparse.Namespace) -> list[Run]:
+def _run(warehouse: Warehouse, options: Namespace) -> list[Run]:
     """Take landed batches through Bronze and Silver to Gold."""
     return refresh.run_warehouse(warehouse, _run_label(warehouse, options), _batches(options))
 
 
-def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> list[Run]:
+def _backfill(warehouse: Warehouse, options: Namespace) -> list[Run]:
     """Catch Gold up on the Silver batches that it has not seen."""
     return backfill.backfill_gold(warehouse, options.through)
 
 
-def _rollback(warehouse: Warehouse, options: argparse.Namespace) -> list[Run]:
+def _rollback(warehouse: Warehouse, options: Namespace) -> list[Run]:
     """Take one batch out of Silver."""
     return [silver.roll_back_batch(warehouse, _dataset(warehouse, options), options.batch_id)]
 
 
-def _monitor(warehouse: Warehouse, _options: argparse.Namespace) -> None:
+def _monitor(warehouse: Warehouse, _options: Namespace) -> None:
     """Log the alerts that the run and quality logs call for."""
     alerts.monitor(warehouse)
 
 
-def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _sql(warehouse: Warehouse, options: Namespace) -> None:
     """Show the first rows of a query over the masked tables, named <layer>_<table>."""
     warehouse.register_views(options.role)
     warehouse.spark.sql(options.statement).show(options.rows, truncate=False)
 
 
-def _retired(warehouse: Warehouse, _options: argparse.Namespace) -> None:
+def _retired(warehouse: Warehouse, _options: Namespace) -> None:
     """List the folders that no table reads any more."""
     for path in warehouse.retired_folders():
         print(path)
 
 
-def _dataset(warehouse: Warehouse, options: argparse.Namespace) -> Dataset:
+def _dataset(warehouse: Warehouse, options: Namespace) -> Dataset:
     datasets = warehouse.model.datasets
     require(options.dataset in datasets, f"'{options.dataset}' is not among the model's datasets")
     return datasets[options.dataset]
 
 
-def _batches(options: argparse.Namespace) -> Batches:
-    return Batches(tuple(options.batch) if options.batch else None, options.after, options.through)
+def _batches(options: Namespace) -> Batches:
+    chosen = Batches(options.batch and tuple(options.batch), options.after, options.through)
+    require(options.all or chosen != ALL_BATCHES, "say which batches to read, or give --all")
+    return chosen
 
 
-def _run_label(warehouse: Warehouse, options: argparse.Namespace) -> str:
+def _run_label(warehouse: Warehouse, options: Namespace) -> str:
     return options.id or default_load_id(warehouse)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="starloom", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="starloom", description=__doc__)
     parser.add_argument("--model", required=True, help="a .toml or .json model file")
     parser.add_argument("--warehouse", help="the folder that holds the tables")
     parser.add_argument("--catalog", help="the business unit to log runs under")
@@ -166,13 +170,13 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("validate", help="Check the model.").set_defaults(command=None)
 
-    def add(name: str, command: _Command, *parents: argparse.ArgumentParser):
+    def add(name: str, command: _Command, *parents: ArgumentParser) -> ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, parents=parents)
         subparser.set_defaults(command=command)
         return subparser
 
     dataset, folder, pattern, label, batches, pace = (
-        argparse.ArgumentParser(add_help=False) for _ in range(6)
+        ArgumentParser(add_help=False) for _ in range(6)
     )
     dataset.add_argument("dataset")
     folder.add_argument("folder")
@@ -181,6 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     batches.add_argument("--batch", action="append", help="a batch to read; may be repeated")
     batches.add_argument("--after", help="read only the batches after this one")
     batches.add_argument("--through", help="read only the batches up to this one")
+    batches.add_argument("--all", action="store_true", help="read every batch")
     pace.add_argument("--interval", help="such as '1 minute'; default: take what is there and end")
 
     add("create", _create)

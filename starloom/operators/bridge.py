@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_from_key
@@ -106,27 +106,24 @@ def update_pending(
 
 
 def match_pending(pending: DataFrame, dimensions: Dimensions, spec: Fact) -> DataFrame:
-    """`pending` with `resolved_surrogate_key` set where a version now covers the entry's date."""
-    names = [link.name for link in spec.links]
-    parts = [pending.where(~F.col("dimension_name").isin(names))]
-    for link in spec.links:
-        looked_up = temporal_lookup(
+    """The entries whose date a version now covers, with its key as `resolved_surrogate_key`."""
+    return union_all(
+        temporal_lookup(
             pending.where(F.col("dimension_name") == link.name),
             dimensions[link.dimension.name],
             link.dimension,
             "natural_key",
             "transaction_date",
             "resolved_surrogate_key",
-        )
-        found = F.expr(f"nullif(resolved_surrogate_key, {link.dimension.unknown_key})")
-        parts.append(looked_up.withColumn("resolved_surrogate_key", found))
-    return union_all(parts)
+        ).where(F.col("resolved_surrogate_key") != link.dimension.unknown_key)
+        for link in spec.links
+    )
 
 
 def mark_resolved(
-    matched: DataFrame, resolved_at: datetime | None = None, load_id: object = None
+    matched: DataFrame, resolved_at: datetime | None = None, load_id: str | Column | None = None
 ) -> DataFrame:
-    """Mark the entries that have found their key. `load_id` is a text or a column."""
+    """Mark the entries that have found their key, with the time and load that did it."""
     found = F.col("resolved_surrogate_key").isNotNull()
     return matched.withColumns(
         {
@@ -170,24 +167,19 @@ def bridge_counts(bridge: DataFrame) -> DataFrame:
     return bridge.groupBy("dimension_name", "resolution_status").agg(F.count("*").alias("entries"))
 
 
-def repair_outcomes(marked: DataFrame, spec: Fact) -> DataFrame:
-    """Per link, what a repair did with the entries that were pending before it."""
-    every_link = records_frame(
-        marked.sparkSession,
-        [{"dimension_name": link.name} for link in spec.links],
-        "dimension_name string, resolution_status string",
-    )
-    status = F.expr("""
-        CASE WHEN pending = 0 THEN 'NOTHING_TO_DO' WHEN resolved = 0 THEN 'UNRESOLVABLE'
-        ELSE 'OK' END""")
+def repair_outcomes(pending: DataFrame, resolved: DataFrame, spec: Fact) -> DataFrame:
+    """Per link: the entries `pending` before a repair, `resolved` by it and `still_pending`."""
+    links = [{"dimension_name": link.name} for link in spec.links]
+    marks = [
+        records_frame(pending.sparkSession, links, "dimension_name string"),
+        pending.selectExpr("dimension_name", "true AS was_pending"),
+        resolved.selectExpr("dimension_name", "true AS is_resolved"),
+    ]
+    status = """CASE WHEN pending = 0 THEN 'NOTHING_TO_DO' WHEN resolved = 0 THEN 'UNRESOLVABLE'
+        ELSE 'OK' END AS status"""
     return (
-        marked.select("dimension_name", "resolution_status")
-        .unionByName(every_link)
+        union_all(marks)
         .groupBy("dimension_name")
-        .agg(
-            F.expr("count(resolution_status) AS pending"),
-            F.expr(f"count_if({IS_RESOLVED}) AS resolved"),
-            F.expr(f"count_if({IS_PENDING}) AS still_pending"),
-        )
-        .withColumn("status", status)
+        .agg(F.count("was_pending").alias("pending"), F.count("is_resolved").alias("resolved"))
+        .selectExpr("*", "pending - resolved AS still_pending", status)
     )

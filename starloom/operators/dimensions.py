@@ -20,7 +20,7 @@ from starloom.functions.dates import BEGINNING, OPEN_END, date_literal, date_of
 from starloom.functions.hashing import attribute_hash, joined_text
 from starloom.functions.text import names_where, quoted
 from starloom.operators.keys import assign_surrogate_keys
-from starloom.operators.merge import absent_from, latest_by_key
+from starloom.operators.merge import insert_if_absent, latest_by_key
 from starloom.session import records_frame
 from starloom.specs import Dimension
 
@@ -59,8 +59,7 @@ def unknown_member(spark: SparkSession, schema: StructType, spec: Dimension) ->
 def ensure_unknown_member(dimension: DataFrame, spec: Dimension) -> DataFrame:
     """`dimension` with its unknown member, which is added only if it is absent."""
     member = unknown_member(dimension.sparkSession, dimension.schema.toNullable(), spec)
-    stored = dimension.where(F.col(spec.surrogate_key) == spec.unknown_key)
-    return dimension.unionByName(absent_from(member, stored, spec.surrogate_key))
+    return insert_if_absent(dimension, member, spec.surrogate_key)
 
 
 def real_versions(dimension: DataFrame, spec: Dimension) -> DataFrame:
@@ -144,13 +143,14 @@ def classify_changes(dimension: DataFrame, staged: DataFrame, spec: Dimension) -
     * CORRECTED: it starts on the same day as the current version and overwrites it.
     * CHANGED: it starts later and opens a version.
 
-    Stored versions and candidates are sorted into one timeline per member. From the current
+    Each staged member's versions and candidates are sorted into one timeline. From the current
     version on, a candidate's predecessor there is exactly the state that it meets.
     """
     key = spec.natural_key
     stored = (
         real_versions(dimension, spec)
         .select(key, "effective_from", "attribute_hash")
+        .join(staged.select(key).distinct(), key, "left_semi")
         .withColumn("_stored", F.struct("effective_from", "attribute_hash"))
     )
     timeline = Window.partitionBy(key).orderBy("effective_from", F.col("_stored").isNull())
@@ -253,10 +253,10 @@ def dimension_history(versions: DataFrame, spec: Dimension, member: object = Non
         versions = versions.where(F.col(spec.natural_key) == member)
     timeline = _timeline(spec)
     texts = {name: joined_text([name], "", spec.strict_hash) for name in spec.tracked}
-    changed = names_where({name: text != F.lag(text).over(timeline) for name, text in texts.items()})
+    differs = {name: text != F.lag(text).over(timeline) for name, text in texts.items()}
     number = F.row_number().over(timeline)
     return versions.withColumns(
-        {"version_no": number, "changed_columns": F.when(number > 1, changed)}
+        {"version_no": number, "changed_columns": F.when(number > 1, names_where(differs))}
     ).orderBy(spec.natural_key, "effective_from")
 
 

@@ -13,17 +13,20 @@ from pyspark.sql import functions as F
 
 from starloom.session import checkpointed
 
-# Session setting: how many rows of one key a task takes before the key is split.
+# Session setting: the rows of one key that make a share. A share costs only a copy of the
+# key's partner rows, so it can be far smaller than a task.
 HOT_KEY_ROWS_SETTING = "spark.starloom.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 1_000_000
+_DEFAULT_HOT_KEY_ROWS = 20_000
 
 # Any key outside the busiest thousand holds under 0.1% of the rows and joins unsplit.
 _MOST_SPLIT_KEYS = 1_000
-_MOST_SHARES = 10_000
+_MOST_SHARES = 4_096
 
 # The most that is broadcast on the strength of `measured_bytes`.
 BROADCAST_BYTES = 64 * 1024 * 1024
 
+_SMALL_WRITE_TASKS = 8
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for `rows` is within the session's broadcast limit."""
@@ -31,6 +34,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def cluster_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Shuffle `rows` so that each partition folder gets a few well-sized files.
+
+    Rebalancing splits a very large partition over many tasks. It would also leave a small
+    write to one task, which then creates all its files one after the other.
+    """
+    if fits_broadcast(rows):
+        return rows.repartition(_SMALL_WRITE_TASKS, *partition_by)
+    return rows.hint("rebalance", *partition_by)
+
+
 def measured_bytes() -> Column:
     """An aggregate: the size of the rows as JSON text, a generous measure of their content."""
     return F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0)")
@@ -86,18 +100,18 @@ def spread_join(
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The keys too large for one task, with the number of shares to split each into."""
-    per_task = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    """The keys with more than one share of rows, with the number of their shares."""
+    per_share = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
     size = F.col("_rows")
     return (
         rows.groupBy(*on)
         .agg(F.count("*").alias("_rows"))
-        .where(size > per_task)
+        .where(size > per_share)
         .orderBy(size.desc(), *on)
         .limit(_MOST_SPLIT_KEYS)
         .select(
             *[F.col(name).alias(f"_hot_{name}") for name in on],
-            F.least(F.ceil(size / per_task), F.lit(_MOST_SHARES)).cast("int").alias("_shares"),
+            F.least(F.ceil(size / per_share), F.lit(_MOST_SHARES)).cast("int").alias("_shares"),
         )
     )
 

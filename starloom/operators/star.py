@@ -11,13 +11,14 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.operators import bridge as late
 from starloom.operators.dimensions import build_dimension, member_spans, merge_dimension
 from starloom.operators.facts import Dimensions, build_facts, project_fact
 from starloom.operators.merge import absent_from, upsert_by_key
 from starloom.session import checkpointed, run_together
-from starloom.specs import Dimension, Fact
+from starloom.specs import Dimension, Fact, Link
 
 # Silver rows by dataset name.
 Sources = Mapping[str, DataFrame]
@@ -57,7 +58,10 @@ class Star:
         """The star that `sources` give from empty tables."""
         dimensions = build_dimensions(sources, spec.links)
         facts = _load_facts(sources, dimensions, spec, load_id)
-        return cls(spec, dimensions, facts.drop("missed"), late.bridge_entries(facts, spec))
+        # Only the flagged facts are needed more than once.
+        flagged = checkpointed(facts.where("needs_resolution"))
+        fact = _settled(facts).unionByName(flagged).drop("missed")
+        return cls(spec, dimensions, fact, late.bridge_entries(flagged, spec))
 
     def load(self, sources: Sources, load_id: str) -> Star:
         """Merge the dimensions, then upsert the facts and record what they miss."""
@@ -67,7 +71,7 @@ class Star:
             spec.links,
             lambda dim: merge_dimension(self.dimensions[dim.name], sources[dim.source], dim),
         )
-        facts = _load_facts(sources, dimensions, spec, load_id)
+        facts = checkpointed(_load_facts(sources, dimensions, spec, load_id))
         pending = checkpointed(late.update_pending(self.bridge.where(late.IS_PENDING), facts, spec))
         resolved = self.bridge.where(late.IS_RESOLVED)
         if not spec.date_is_fixed:
@@ -77,15 +81,19 @@ class Star:
 
     def repair(self, load_id: str | None = None) -> Star:
         """Give waiting facts the keys of members that have arrived since."""
-        matched = late.match_pending(self.bridge.where(late.IS_PENDING), self.dimensions, self.spec)
-        marked = checkpointed(late.mark_resolved(matched, load_id=load_id))
-        return replace(
-            self,
-            fact=late.backfill_keys(self.fact, marked.where(late.IS_RESOLVED), self.spec),
-            bridge=self.bridge.where(late.IS_RESOLVED).unionByName(marked),
-        )
+        pending = self.bridge.where(late.IS_PENDING)
+        matched = late.match_pending(pending, self.dimensions, self.spec)
+        resolved = checkpointed(late.mark_resolved(matched, load_id=load_id))
+        patched = late.backfill_keys(self.fact.where("needs_resolution"), resolved, self.spec)
+        fact = _settled(self.fact).unionByName(patched)
+        bridge = upsert_by_key(self.bridge, resolved, "resolution_hash")
+        return replace(self, fact=fact, bridge=bridge)
 
 
 def _load_facts(sources: Sources, dimensions: Dimensions, spec: Fact, load_id: str) -> DataFrame:
-    facts = build_facts(sources[spec.source], dimensions, spec)
-    return checkpointed(project_fact(facts, spec, load_id))
+    return project_fact(build_facts(sources[spec.source], dimensions, spec), spec, load_id)
+
+
+def _settled(facts: DataFrame) -> DataFrame:
+    """The facts with all their keys. The constant flag lets a filter on it skip them outright."""
+    return facts.where("NOT needs_resolution").withColumn("needs_resolution", F.lit(False))

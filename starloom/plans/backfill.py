@@ -6,12 +6,13 @@ with its rows, so a stopped backfill resumes after the last step that it finishe
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starloom.batches import Batches
+from starloom.batches import Batches, batch_sizes
+from starloom.operators.bridge import IS_RESOLVED
 from starloom.operators.replay import (
     replay_bridge,
     replay_changes,
@@ -21,7 +22,7 @@ from starloom.operators.replay import (
 from starloom.operators.star import Sources
 from starloom.plans import dimensions, facts
 from starloom.plans.audit import Run
-from starloom.plans.gold import check_rows, gold_run, load_calendar
+from starloom.plans.gold import gold_run, load_calendar
 from starloom.plans.warehouse import Warehouse
 from starloom.session import checkpointed, run_together, union_all
 from starloom.specs import Dimension, Fact
@@ -60,8 +61,8 @@ def backfill_dimension(
     waiting = Batches(after=dimensions.last_batch_applied(warehouse, spec), through=through)
     backlog = warehouse.silver_rows(spec.source, waiting, sources)
     runs = []
-    for _, step in _steps([backlog], waiting, batches_per_step):
-        with gold_run(warehouse, spec, step.through) as run:
+    for step in _steps([backlog], batches_per_step):
+        with gold_run(warehouse, spec, max(step.ids, default=None)) as run:
             rows = step.select(backlog)
             changes_to = partial(replay_changes, rows=rows, spec=spec, as_of=run.started_at.date())
             dimensions.store_changes(warehouse, spec, run, rows, changes_to, first_by=["batch_id"])
@@ -85,47 +86,40 @@ def backfill_fact(
     names = {spec.source, *(link.dimension.source for link in spec.links)}
     backlog = {name: warehouse.silver_rows(name, waiting, sources) for name in names}
     runs = []
-    for first_batch, step in _steps(backlog.values(), waiting, batches_per_step):
-        with gold_run(warehouse, spec, step.through) as run:
-            _replay_step(warehouse, spec, run, step.select(backlog[spec.source]), first_batch)
+    for step in _steps(backlog.values(), batches_per_step):
+        with gold_run(warehouse, spec, max(step.ids, default=None)) as run:
+            if step.ids:
+                _replay_step(warehouse, spec, run, step.select(backlog[spec.source]), step.ids)
+            else:
+                facts.create_fact(warehouse, spec, backlog[spec.source])
+                run.status = "SKIPPED"
         runs.append(run)
     return runs
 
 
 def _replay_step(
-    warehouse: Warehouse, spec: Fact, run: Run, rows: DataFrame, first_batch: str | None
+    warehouse: Warehouse, spec: Fact, run: Run, rows: DataFrame, batch_ids: Sequence[str]
 ) -> None:
+    first_batch, last_batch, now = batch_ids[0], batch_ids[-1], run.started_at
     table, bridge = warehouse.gold(spec.name), facts.open_bridge(warehouse, spec)
-    if first_batch is None and table.exists():
-        run.status = "SKIPPED"
-        return
-    last_batch, now = run.batch_id, run.started_at
     known = {
         name: Batches(through=last_batch).select(dimension)
         for name, dimension in warehouse.dimensions_of(spec).items()
     }
     deliveries = checkpointed(replay_deliveries(rows, known, spec))
     pending = facts.read_pending(bridge, spec)
-    entries = bridge.stage(replay_bridge(pending, deliveries, known, spec, first_batch or "", now))
-    facts.patch_facts(table, spec, entries)
-    written = facts.store_facts(table, spec, surviving_facts(deliveries, spec), last_batch or "", now)
+    entries = bridge.stage(replay_bridge(pending, deliveries, known, spec, first_batch, now))
+    facts.patch_facts(table, spec, entries.read().where(IS_RESOLVED))
+    written = facts.store_facts(table, spec, surviving_facts(deliveries, spec), last_batch, now)
     facts.publish_entries(entries, spec, last_batch)
     run.rows_read, run.rows_written, run.checks = run_together(
         warehouse.spark,
-        [rows.count, written.count, partial(check_rows, warehouse, table.read(), spec.rules)],
+        [rows.count, written.count, partial(facts.check_fact, warehouse, spec, last_batch)],
     )
 
 
-def _steps(
-    backlog: Iterable[DataFrame], waiting: Batches, size: int
-) -> Iterator[tuple[str | None, Batches]]:
-    """Cut the backlog's batches into (first batch, range). No backlog gives one empty step."""
-    listed = union_all(rows.select("batch_id") for rows in backlog).distinct()
-    batch_ids = sorted(row.batch_id for row in listed.collect())
-    if not batch_ids:
-        yield None, Batches.named()
-    after = waiting.after
-    for start in range(0, len(batch_ids), size):
-        step = batch_ids[start : start + size]
-        yield step[0], Batches(after=after, through=step[-1])
-        after = step[-1]
+def _steps(backlog: Iterable[DataFrame], size: int) -> list[Batches]:
+    """The backlog's batches in order, `size` at a time. No backlog gives one empty step."""
+    batch_ids = sorted(batch_sizes(union_all(rows.select("batch_id") for rows in backlog)))
+    starts = range(0, max(len(batch_ids), 1), size)
+    return [Batches.named(*batch_ids[start : start + size]) for start in starts]

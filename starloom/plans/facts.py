@@ -17,7 +17,8 @@ from pyspark.sql.types import StructType
 from starloom.batches import ALL_BATCHES, Batches
 from starloom.operators import bridge as late
 from starloom.operators.facts import build_facts, project_fact
-from starloom.operators.merge import absent_from
+from starloom.operators.merge import absent_from, upsert_by_key
+from starloom.operators.quality import CheckResult
 from starloom.operators.rekey import apply_new_keys, outdated_keys
 from starloom.operators.star import Sources
 from starloom.plans.audit import Run
@@ -48,39 +49,40 @@ def load_fact(
     spark, table = warehouse.spark, warehouse.gold(spec.name)
     with gold_run(warehouse, spec, load_id) as run:
         rows = warehouse.silver_rows(spec.source, batches, sources)
-
-        def write_facts() -> DataFrame:
-            facts = build_facts(rows, warehouse.dimensions_of(spec), spec)
-            return store_facts(table, spec, facts, load_id, run.started_at, keep_newer)
-
+        facts = build_facts(rows, warehouse.dimensions_of(spec), spec)
+        write_facts = partial(store_facts, table, spec, facts, load_id, run.started_at, keep_newer)
         written, (run.rows_read, last_batch) = run_together(
             spark, [write_facts, partial(source_extent, rows)]
         )
-        stored, of_load = table.read(), F.col("fact_batch_id") == load_id
+        follow_ups = [
+            partial(_record_misses, warehouse, spec, written, run.started_at, last_batch),
+            partial(check_fact, warehouse, spec, load_id),
+            partial(_fact_counts, table, load_id),
+        ]
+        _, run.checks, (run.rows_written, total, unresolved) = run_together(spark, follow_ups)
+        run.details |= {"rows_total": total, "rows_unresolved": unresolved}
+        run.status = "OK" if run.rows_read else "SKIPPED"
+    return run
 
-        def write_bridge() -> None:
-            bridge = open_bridge(warehouse, spec)
-            pending = late.update_pending(read_pending(bridge, spec), written, spec, run.started_at)
-            publish_entries(bridge.stage(pending), spec, last_batch)
 
-        def check() -> None:
-            checked = stored if spec.rule_scope == "table" else stored.where(of_load)
-            run.checks = check_rows(warehouse, checked, spec.rules)
+def _record_misses(
+    warehouse: Warehouse, spec: Fact, written: DataFrame, now: datetime, last_batch: str | None
+) -> None:
+    bridge = open_bridge(warehouse, spec)
+    pending = late.update_pending(read_pending(bridge, spec), written, spec, now)
+    publish_entries(bridge.stage(pending), spec, last_batch)
 
-        def count() -> None:
-            counts = stored.agg(F.count_if(of_load), F.count("*"), F.count_if("needs_resolution"))
-            run.rows_written, total, unresolved = counts.first()
-            run.details |= {"rows_total": total, "rows_unresolved": unresolved}
 
-        run_together(spark, [write_bridge, check, count])
-        run.status = "OK" if run.rows_read else "SKIPPED"
-    return run
+def _fact_counts(table: Table, load_id: str) -> tuple[int, int, int]:
+    """The rows of one load, all rows and the flagged rows. Only file footers are read."""
+    of_load = F.count_if(F.col("fact_batch_id") == load_id)
+    return tuple(table.read().agg(of_load, F.count("*"), F.count_if("needs_resolution")).first())
 
 
 def repair_fact(warehouse: Warehouse, spec: Fact, load_id: str | None = None) -> Run:
     """Give flagged facts the keys of members that have arrived since they were loaded.
 
-    Only this fact's pending entries and flagged rows are read, and nothing is published if no
+    Only this fact's pending entries and flagged rows are read, and nothing is written if no
     entry can be resolved. The status is PARTIAL_RESOLUTION while any fact stays flagged, else
     OK. The ``dimensions`` detail has the outcome for each link.
     """
@@ -91,19 +93,20 @@ def repair_fact(warehouse: Warehouse, spec: Fact, load_id: str | None = None) ->
         table, bridge = warehouse.gold(spec.name), open_bridge(warehouse, spec)
         pending = read_pending(bridge, spec)
         matched = late.match_pending(pending, warehouse.dimensions_of(spec), spec)
-        marked = bridge.stage(late.mark_resolved(matched, run.started_at, load_id))
-
-        def publish() -> int:
-            if patch_facts(table, spec, marked):
-                publish_entries(marked, spec)
-            run.checks = check_rows(warehouse, table.read(), spec.repair_rules)
-            return table.current().only(_FLAGGED).read().count()
-
-        flagged, outcomes = run_together(
-            warehouse.spark, [publish, lambda: late.repair_outcomes(marked.read(), spec).collect()]
-        )
+        resolved = checkpointed(late.mark_resolved(matched, run.started_at, load_id))
+        outcomes = late.repair_outcomes(pending, resolved, spec).collect()
         run.rows_read = sum(outcome.pending for outcome in outcomes)
         run.rows_written = sum(outcome.resolved for outcome in outcomes)
+        if run.rows_written:
+            writes = [
+                partial(bridge.stage, upsert_by_key(pending, resolved, "resolution_hash")),
+                partial(patch_facts, table, spec, resolved),
+            ]
+            entries, _ = run_together(warehouse.spark, writes)
+            publish_entries(entries, spec)
+        if spec.repair_rules:
+            run.checks = check_rows(warehouse, table.read(), spec.repair_rules)
+        flagged = table.current().only(_FLAGGED).read().count()
         run.details["dimensions"] = [outcome.asDict() for outcome in sorted(outcomes)]
         run.details["facts_still_unresolved"] = flagged
         run.status = "PARTIAL_RESOLUTION" if flagged else "OK"
@@ -128,7 +131,23 @@ def rekey_fact(warehouse: Warehouse, spec: Fact) -> tuple[Run, DataFrame]:
     return run, outdated.drop(*table.partition_by)
 
 
-def stamp_load(facts: DataFrame, spec: Fact, load_id: str, loaded_at: datetime) -> DataFrame:
+def check_fact(warehouse: Warehouse, spec: Fact, load_id: str) -> list[CheckResult]:
+    """Judge the stored fact after a load: all of it or that load's rows, as it declares."""
+    rows = warehouse.gold(spec.name).read()
+    if spec.rule_scope == "load":
+        rows = rows.where(F.col("fact_batch_id") == load_id)
+    return check_rows(warehouse, rows, spec.rules)
+
+
+def create_fact(warehouse: Warehouse, spec: Fact, source: DataFrame) -> None:
+    """Create the fact and its bridge where absent, for Silver rows shaped like `source`."""
+    facts = build_facts(source, warehouse.dimensions_of(spec), spec)
+    shape = _stamp_load(facts, spec, "", warehouse.clock()).drop("missed")
+    warehouse.gold(spec.name).create(shape.schema)
+    open_bridge(warehouse, spec)
+
+
+def _stamp_load(facts: DataFrame, spec: Fact, load_id: str, loaded_at: datetime) -> DataFrame:
     """Built facts in the shape in which they are written."""
     month = F.expr("CAST(date_key div 100 AS INT)")
     stamps = {"fact_loaded_at": F.lit(loaded_at), "date_month": month}
@@ -146,7 +165,7 @@ def store_facts(
     """Upsert built `facts`, and return the written rows with the keys that they `missed`."""
     return upsert(
         table,
-        stamp_load(facts, spec, load_id, loaded_at),
+        _stamp_load(facts, spec, load_id, loaded_at),
         "transaction_hash",
         within="date_month" if spec.date_is_fixed else None,
         newer_by=spec.arrival_order if keep_newer else (),
@@ -154,13 +173,11 @@ def store_facts(
     ).read()
 
 
-def patch_facts(table: Table, spec: Fact, entries: Snapshot) -> bool:
-    """Write the keys of the resolved `entries` into the flagged facts; say if there were any."""
-    resolved = entries.only(_entries_of(spec, "RESOLVED"))
+def patch_facts(table: Table, spec: Fact, resolved: DataFrame) -> None:
+    """Write the keys of the `resolved` entries into the stored facts that are flagged."""
     flagged = table.current().only(_FLAGGED)
-    if resolved.folders and flagged.folders:
-        table.overwrite(late.backfill_keys(flagged.read(), resolved.read(), spec), _FLAGGED)
-    return bool(resolved.folders)
+    if flagged.folders:
+        table.overwrite(late.backfill_keys(flagged.read(), resolved, spec), _FLAGGED)
 
 
 def open_bridge(warehouse: Warehouse, spec: Fact) -> Table:

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from starloom.batches import batch_sizes
 from starloom.operators.calendar import date_dimension
 from starloom.operators.quality import CheckResult, Inspection
 from starloom.plans.audit import Run
@@ -34,7 +34,8 @@ def check_rows(warehouse: Warehouse, rows: DataFrame, rules: Sequence[Rule]) ->
 
 def source_extent(rows: DataFrame) -> tuple[int, str | None]:
     """How many Silver rows a load reads, and the greatest of their batch ids."""
-    return tuple(rows.agg(F.count("*"), F.max("batch_id")).first())
+    sizes = batch_sizes(rows)
+    return sum(sizes.values()), max(sizes, default=None)
 
 
 def later_batch(*batch_ids: str | None) -> str | None:

@@ -85,7 +85,10 @@ def standardize_datasets(
 
 
 def inspect_batches(warehouse: Warehouse, dataset: Dataset, landed: DataFrame) -> list[Run]:
-    """Evaluate and log the dataset's rules on every batch of `landed` without loading it."""
+    """Evaluate and log the dataset's rules on every batch of `landed` without loading it.
+
+    No layer is written that could lose a row, so a `row_count` rule always passes here.
+    """
     rules, target = silver_rules(dataset), f"silver.{dataset.name}"
     source = f"landing.{dataset.name}"
     with warehouse.audit.track("inspect", "silver", source, target, rules=rules) as run:

@@ -15,7 +15,7 @@ from starloom.operators.security import apply_masks
 from starloom.operators.star import Sources
 from starloom.plans.audit import Audit
 from starloom.session import union_all
-from starloom.specs import Dataset, Fact, Mask, Model, Rule, require
+from starloom.specs import Fact, Mask, Model, Rule, require
 from starloom.storage.landing import Landing
 from starloom.storage.tables import Table
 
@@ -130,8 +130,13 @@ class Warehouse:
         )
 
     def retired_folders(self) -> list[str]:
-        """The folders that no table reads any more, for a retention policy to expire."""
-        return [path for key in self._declared for path in self.table(*key).retired_folders()]
+        """The folders that no table reads any more, for a retention policy to expire.
+
+        A write that a running job has yet to publish is among them, so expire only old ones.
+        """
+        tables = [self.table(*key) for key in self._declared]
+        landings = [self.landing(name) for name in self.model.datasets]
+        return [path for table in (*landings, *tables) for path in table.retired_folders()]
 
     def _layer_tables(self) -> list[tuple[str, str]]:
         return [(layer, name) for layer, name in self._declared if layer != "audit"]
@@ -140,7 +145,7 @@ class Warehouse:
 def _declared_tables(model: Model) -> Iterator[_Declared]:
     for dataset in model.datasets.values():
         bronze_layout = _BY_BATCH if dataset.bronze_mode == "append" else ()
-        yield _Declared("bronze", dataset.name, bronze_layout, _bronze_masks(dataset))
+        yield _Declared("bronze", dataset.name, bronze_layout, dataset.bronze_masks)
         yield _Declared("silver", dataset.name, _BY_BATCH, dataset.masks)
         yield _Declared("silver", dataset.error_table_name, _BY_BATCH, dataset.masks)
     for calendar in model.calendars.values():
@@ -151,13 +156,3 @@ def _declared_tables(model: Model) -> Iterator[_Declared]:
     for fact in model.facts.values():
         yield _Declared("gold", fact.name, _FACT_LAYOUT, fact.masks)
         yield _Declared("gold", fact.bridge, _BRIDGE_LAYOUT)
-
-
-def _bronze_masks(dataset: Dataset) -> tuple[Mask, ...]:
-    """The dataset's masks under the column names of Bronze, which come before any rename."""
-    landed_names = {column.output_name: column.name for column in dataset.columns}
-    return tuple(
-        Mask(landed_names.get(mask.column, mask.column), mask.function, mask.exempt_roles)
-        for mask in dataset.masks
-        if mask.column not in dataset.added
-    )

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from starloom.analytics import reports
 from starloom.analytics.stewardship import missing_members
-from starloom.operators.bridge import IS_PENDING, bridge_counts, bridge_entries, repair_outcomes
+from starloom.operators.bridge import (
+    IS_PENDING,
+    IS_RESOLVED,
+    bridge_counts,
+    bridge_entries,
+    repair_outcomes,
+)
 from starloom.operators.facts import build_facts, project_fact
 from starloom.operators.star import Star, coverage_dimensions
 from starloom.plans.facts import rekey_fact, repair_fact
@@ -24,7 +30,7 @@ from starloom.queries.inputs import (
     in_batches,
 )
 from starloom.queries.shared_sql import BOTH_LOADS, BOTH_LOADS_WITH_BRIDGE, ONE_LOAD
-from starloom.session import union_all
+from starloom.session import checkpointed, union_all
 
 AGING_DAY = date(2026, 2, 2)
 
@@ -68,11 +74,10 @@ def pending_bridge_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = clean_feeds(spark, data_dir)
     dimensions = coverage_dimensions(sources, FACT_SALES.links)
     facts = build_facts(sources[SALES.name], dimensions, FACT_SALES)
-    return (
-        bridge_entries(project_fact(facts, FACT_SALES, FULL_LOAD), FACT_SALES)
-        .select(*_ENTRY_COLUMNS, "fact_table_name", "resolution_status")
-        .orderBy("dimension_name", "natural_key", "resolution_hash")
-    )
+    entries = bridge_entries(project_fact(facts, FACT_SALES, FULL_LOAD), FACT_SALES)
+    # Sorting samples its input first, which would build all facts a second time.
+    listing = checkpointed(entries.select(*_ENTRY_COLUMNS, "fact_table_name", "resolution_status"))
+    return listing.orderBy("dimension_name", "natural_key", "resolution_hash")
 
 
 PENDING_BRIDGE_ENTRIES_SQL = f"""{ONE_LOAD}, {_MISSES_SQL}
@@ -132,10 +137,11 @@ UNION ALL SELECT 'after', dimension_name, resolution_status, count(*) FROM bridg
 
 def resolution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the repair achieves for each dimension, and how many facts it leaves waiting."""
-    bridge = _after_both_loads(spark, data_dir).repair().bridge
-    waiting = bridge.where(IS_PENDING).agg(F.count_distinct("transaction_hash"))
+    star = _after_both_loads(spark, data_dir)
+    repaired = star.repair().bridge
+    waiting = repaired.where(IS_PENDING).agg(F.count_distinct("transaction_hash"))
     return (
-        repair_outcomes(bridge, FACT_SALES)
+        repair_outcomes(star.bridge, repaired.where(IS_RESOLVED), FACT_SALES)
         .withColumn("facts_still_unresolved", waiting.scalar())
         .selectExpr("*", "IF(facts_still_unresolved = 0, 'OK', 'PARTIAL_RESOLUTION') AS run_status")
     )

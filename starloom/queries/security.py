@@ -24,17 +24,10 @@ from starloom.queries.inputs import (
 )
 from starloom.queries.shared_sql import ONE_LOAD
 from starloom.session import new_folder, run_together, union_all
-from starloom.specs import Dataset, Mask
+from starloom.specs import Dataset
 from starloom.storage.tables import Table
 
-_TRUSTED_ROLES = ("pii_reader", "data_engineer")
-
-# Silver leaves the contact columns out, so only readers of the landed extract need these.
-LANDED_CUSTOMER_MASKS = (
-    *CUSTOMERS.masks,
-    Mask("contact_email", "email", _TRUSTED_ROLES),
-    Mask("contact_phone", "partial", _TRUSTED_ROLES),
-)
+_LANDED_CUSTOMER_MASKS = (*CUSTOMERS.bronze_masks, *CUSTOMERS.source_masks)
 
 # A public placeholder. A real export needs a secret salt.
 EXAMPLE_SALT = "example-salt"
@@ -47,7 +40,7 @@ def mask_customer_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         "customer_id", "customer_name", "contact_email", "contact_phone", "batch_id"
     )
     return union_all(
-        apply_masks(customers, LANDED_CUSTOMER_MASKS, [role]).select(
+        apply_masks(customers, _LANDED_CUSTOMER_MASKS, [role]).select(
             F.lit(role).alias("reader_role"), "*"
         )
         for role in ("pii_reader", "analyst")
@@ -67,7 +60,9 @@ FROM customer_master
 """
 
 
-def pseudonymize_customers(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
+def pseudonymize_customers(
+    spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SALT
+) -> DataFrame:
     """Export customers and sales under pseudonyms, and show that the two exports still link."""
     folder = new_folder(spark, "export")
     exports = [partial(_export, spark, data_dir, feed, folder, salt) for feed in (CUSTOMERS, SALES)]
@@ -135,6 +130,6 @@ def _export(
 ) -> DataFrame:
     """Write a feed without anything that names a customer, and return the written rows."""
     rows = standardize(read_table(spark, data_dir, dataset.name), dataset)
-    personal = [mask.column for mask in LANDED_CUSTOMER_MASKS]
+    personal = [mask.column for mask in _LANDED_CUSTOMER_MASKS]
     export = pseudonymize(rows, {"customer_id": "customer_token"}, salt, drop=personal)
     return Table(spark, f"{folder}/{dataset.name}").overwrite(export).read()

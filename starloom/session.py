@@ -43,6 +43,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "512k",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session(f"local[{cores}]", {**single_machine, **(settings or {})})

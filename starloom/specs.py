@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from starloom.functions.text import TRANSFORMS
@@ -142,7 +142,8 @@ class Dataset:
     `schema` is Spark DDL and `added` maps new column names to SQL expressions over the
     standardized columns. Rules, masks and `required` use the standardized names. A null in
     a `required` column that no rule has quarantined fails the load. `keep_rejected` leaves
-    quarantined rows in Silver as well.
+    quarantined rows in Silver as well. `source_masks` cover columns that the source has but
+    the schema leaves out.
     """
 
     name: str
@@ -151,6 +152,7 @@ class Dataset:
     added: Mapping[str, str] = field(default_factory=dict)
     rules: tuple[Rule, ...] = ()
     masks: tuple[Mask, ...] = ()
+    source_masks: tuple[Mask, ...] = ()
     required: tuple[str, ...] = ()
     files: FileLayout = field(default_factory=FileLayout)
     bronze_mode: str = "overwrite"
@@ -171,6 +173,16 @@ class Dataset:
         """The Silver table that receives the quarantined rows."""
         return self.error_table or f"{self.name}_error"
 
+    @property
+    def bronze_masks(self) -> tuple[Mask, ...]:
+        """The masks under the column names of Bronze, which come before any rename."""
+        landed_names = {column.output_name: column.name for column in self.columns}
+        return tuple(
+            replace(mask, column=landed_names.get(mask.column, mask.column))
+            for mask in self.masks
+            if mask.column not in self.added
+        )
+
 
 @dataclass(frozen=True)
 class Calendar:

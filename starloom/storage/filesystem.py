@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -33,10 +34,14 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The paths that match `pattern`, relative to this folder and sorted."""
-        found = self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))
         depth = pattern.count("/") + 1
-        paths = (status.getPath().toString() for status in found or ())
-        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+        paths = (status.getPath().toString() for status in self._matches(pattern))
+        return ["/".join(path.split("/")[-depth:]) for path in paths]
+
+    def last(self, pattern: str) -> str | None:
+        """The greatest name that matches `pattern`, without fetching the others."""
+        found = self._matches(pattern)
+        return found[-1].getPath().getName() if found else None
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -57,3 +62,6 @@ class Folder:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(partial, target):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
+
+    def _matches(self, pattern: str) -> Sequence:
+        return self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}")) or ()

@@ -52,7 +52,7 @@ class Landing:
             rows = rows.fillna("")
         table = self._table(subfolders)
         staged = table.stage(_rewrite_text(rows, r"\A(\\+N)\z", r"\\$1"))
-        notes = {"empty_is_null": empty_is_null}
+        notes = {"empty_is_null": empty_is_null, "subfolders": list(subfolders)}
         table.publish(staged, replacing=replacing, schema=staged.schema, notes=notes)
 
     def read(self, batches: Batches = ALL_BATCHES) -> DataFrame:
@@ -61,6 +61,10 @@ class Landing:
         rows = _rewrite_text(table.read(batches), r"\A\\(\\+N)\z", "$1")
         return rows.replace("", None) if table.current().notes["empty_is_null"] else rows
 
+    def retired_folders(self) -> list[str]:
+        """The folders of landed rows that a rerun has replaced."""
+        return self._table(self._table().current().notes.get("subfolders", ())).retired_folders()
+
     def _table(self, subfolders: Sequence[str] = ()) -> Table:
         return Table(self._spark, self.path, ("batch_id", *subfolders), "csv", _CSV_OPTIONS)
 

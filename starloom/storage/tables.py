@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from starloom.batches import ALL_BATCHES, Batches
 from starloom.functions.text import quoted
+from starloom.operators.skew import cluster_for_writing
 from starloom.session import empty_frame
 from starloom.storage.filesystem import Folder, escape_glob
 
@@ -95,7 +96,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything, if only a schema, has been published."""
-        return bool(self._pointers.glob("*.json"))
+        return self._pointers.last("*.json") is not None
 
     def current(self) -> Snapshot:
         """What is published now. A table that does not exist has no folders or columns."""
@@ -131,12 +132,11 @@ class Table:
     def stage(self, rows: DataFrame, rebalance: bool = True) -> Snapshot:
         """Write `rows` to a fresh folder that readers do not see until it is published.
 
-        Rebalancing gives each partition a few well-sized files, and splits a very large
-        partition over many tasks. Rows that already come by partition can do without.
+        Rows that already come by partition need not be rebalanced.
         """
         folder = f"write_id={uuid.uuid4().hex}"
         if rebalance and self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = cluster_for_writing(rows, self.partition_by)
         writer = rows.write.options(**self.options).partitionBy(*self.partition_by)
         writer.save(f"{self.path}/{folder}", self.format)
         return Snapshot(self, rows.schema.toNullable(), tuple(self._leaf_folders(folder)))
@@ -189,8 +189,8 @@ class Table:
         return self._root.glob("/".join([write_folder, *(f"{c}=*" for c in self.partition_by)]))
 
     def _latest(self) -> tuple[int, Snapshot]:
-        names = self._pointers.glob("*.json")
-        version = int(names[-1].removesuffix(".json")) if names else 0
+        name = self._pointers.last("*.json")
+        version = int(name.removesuffix(".json")) if name else 0
         return version, self.as_published(version)
 
 

@@ -12,10 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.operators.dimensions import chain_versions, daily_states, dated_rows
 from starloom.plans.facts import load_fact, rekey_fact, repair_fact
-from starloom.plans.refresh import refresh_gold
+from starloom.plans.refresh import load_dimensions
 from starloom.plans.warehouse import Warehouse
 from starloom.session import checkpointed, run_together, union_all
-from starloom.specs import Dimension, Fact
+from starloom.specs import Dimension, Fact, require
 from starloom.storage.tables import Table
 from starloom.storage.upsert import upsert
 from starloom.streaming.runner import for_each_increment
@@ -47,7 +47,9 @@ def follow_silver(warehouse: Warehouse, spec: Fact, interval: str | None = None)
 
 
 def _load_increment(warehouse: Warehouse, spec: Fact, rows: DataFrame, load_id: str) -> None:
-    load_fact(warehouse, spec, load_id, sources={spec.source: rows}, keep_newer=True)
+    """Upsert and repair. Checking the whole fact after every increment would not keep up."""
+    checked_by_load = replace(spec, rule_scope="load")
+    load_fact(warehouse, checked_by_load, load_id, sources={spec.source: rows}, keep_newer=True)
     repair_fact(warehouse, spec, load_id)
 
 
@@ -60,6 +62,9 @@ def stream_star(
     writer. Each increment is a refresh; facts that a back-dated change has outdated are
     moved to the right version too.
     """
+    model = warehouse.model
+    needed = {table.source for table in (*model.dimensions.values(), *model.facts.values())}
+    require(needed <= set(streams), f"the star needs streams for {', '.join(sorted(needed))}")
     tagged = union_all(rows.select(F.struct("*").alias(name)) for name, rows in streams.items())
 
     def load(increment: DataFrame, load_id: str) -> None:
@@ -68,11 +73,12 @@ def stream_star(
             for name in streams
         ]
         sources = dict(zip(streams, run_together(warehouse.spark, parts), strict=True))
-        facts = warehouse.model.facts.values()
-        loaded_before = [spec for spec in facts if warehouse.gold(spec.name).current().folders]
-        refresh_gold(warehouse, load_id, sources=sources, keep_newer=True)
-        for spec in loaded_before:
-            rekey_fact(warehouse, spec)
+        runs = load_dimensions(warehouse, load_id, sources=sources)
+        members_arrived = any(run.source_object and run.rows_read for run in runs)
+        for spec in model.facts.values():
+            if members_arrived and warehouse.gold(spec.name).exists():
+                rekey_fact(warehouse, spec)
+            _load_increment(warehouse, spec, sources[spec.source], load_id)
 
     return for_each_increment(warehouse, "gold_star", tagged, load, interval)
 

@@ -47,7 +47,9 @@ def stream_daily_totals(
         arrived = latest_transactions(increment, spec, keep=list(kept)).select(
             "business_key", *kept, month.alias("month"), F.lit(load_id).alias("load_id")
         )
-        written = upsert(latest, arrived, "business_key", within="month", newer_by=spec.arrival_order)
+        written = upsert(
+            latest, arrived, "business_key", within="month", newer_by=spec.arrival_order
+        )
         touched = partitions_where(month=written.values("month"))
         groups = latest.current().only(touched).read().groupBy("month", spec.date_column, *by)
         totals.overwrite(groups.agg(F.count("*").alias("transactions"), *sums), touched)

@@ -29,7 +29,7 @@ def run_selected(request, cases, spark, data_dir):
         return query(spark, str(data_dir)).toArrow()
 
     with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(run, query) for name, (query, _) in cases.items() if name in names}
+        return {name: pool.submit(run, cases[name][0]) for name in sorted(names)}
 
 
 def connect(data_dir):

@@ -141,7 +141,7 @@ def _file_lines(draw):
 
     files = {
         ("sales", "plain.csv"): SALES_HEADER,
-        ("sales", "with space+%41 (2).csv"): f"﻿{SALES_HEADER},promo_code",
+        ("sales", "with space+%41 (2).csv"): f"\ufeff{SALES_HEADER},promo_code",
         ("sales", "[odd]{name}=1.csv"): f"{SALES_HEADER},PROMO_CODE",
         ("sales", "upper.CSV"): SALES_HEADER,
         ("sales", "partial.csv.tmp"): SALES_HEADER,

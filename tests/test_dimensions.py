@@ -27,7 +27,7 @@ INCOMING = {
 
 @pytest.fixture(scope="module")
 def stored(spark):
-    rows = [customer(name, on, channel) for name in INCOMING for on, channel in [(1, "A"), (10, "B")]]
+    rows = [customer(name, *change) for name in INCOMING for change in [(1, "A"), (10, "B")]]
     return build_dimension(feed(spark, CUSTOMERS, *rows), DIM_CUSTOMER)
 
 
@@ -103,7 +103,7 @@ def test_merging_the_same_rows_again_changes_nothing(merged, incoming):
 
 def test_the_first_key_after_the_unknown_member_is_one(spark):
     bare = build_dimension(feed(spark, CUSTOMERS), DIM_CUSTOMER)
-    rows = feed(spark, CUSTOMERS, customer("C1", 2, "late", hour=20), customer("C1", 2, "z", hour=8))
+    rows = feed(spark, CUSTOMERS, customer("C1", 2, "late", hour=20), customer("C1", 2, "noon"))
     assert versions_of(merge_dimension(bare, rows, DIM_CUSTOMER), "C1") == [
         (1, "late", day(2), OPEN_END, "B1")
     ]

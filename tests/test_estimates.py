@@ -136,8 +136,9 @@ def test_demand_forecasts_beat_each_products_mean(spark, data_root, scale):
 
 def test_a_forecast_learns_the_week_ignores_a_holiday_and_never_looks_ahead(spark):
     mondays = [("tea", day(2 + 7 * week), units) for week, units in enumerate([70, 0, 70, 70])]
-    odd = [("returned", day(3), -5), ("kept", day(3), 5), ("tea", day(30), 999), ("new", day(31), 1)]
-    daily = frame(spark, "item string, day date, units long", *mondays, *odd)
+    odd = [("returned", day(3), -5), ("kept", day(3), 5)]
+    future = [("tea", day(30), 999), ("new", day(31), 1)]
+    daily = frame(spark, "item string, day date, units long", *mondays, *odd, *future)
     forecast = forecast_demand(daily, "item", day(2), day(29), horizon_days=2)
     assert {(item, on): units for item, on, units in listed(forecast.where("item <> 'kept'"))} == {
         ("tea", day(30)): pytest.approx(70),

@@ -64,7 +64,9 @@ def test_late_members_and_restatements(spark):
         [product("late", 5, batch="B2")],
     )
     star = Star.first_load(FACT_SALES, first, "L1").load(second, "L2").repair()
-    assert set(listed(star.fact, "sales_id", "customer_key", "product_key", "needs_resolution")) == {
+    facts = listed(star.fact, "sales_id", "customer_key", "product_key", "needs_resolution")
+    assert len(facts) == 6
+    assert set(facts) == {
         ("both late", 1, 2, False),
         ("half", 1, -1, True),
         ("too early", -1, 1, True),
@@ -87,14 +89,16 @@ def test_late_members_and_restatements(spark):
 def test_one_dimension_can_play_two_roles(spark):
     payer = Link("payer", DIM_CUSTOMER, "product_id", key="payer_key")
     spec = replace(FACT_SALES, links=(CUSTOMER_LINK, payer))
-    star = Star.first_load(spec, feeds(spark, [sale("S1", 5, "C1", "C2")], [customer("C1", 1)]), "L1")
+    first = feeds(spark, [sale("S1", 5, "C1", "C2")], [customer("C1", 1)])
+    star = Star.first_load(spec, first, "L1")
     star = star.load(feeds(spark, customers=[customer("C2", 1)]), "L2").repair()
     assert listed(star.fact, "customer_key", "payer_key", "needs_resolution") == [(1, 2, False)]
 
 
 def test_repair_outcomes_name_every_link(spark):
     entry = {"dimension_name": "customer", "resolution_status": "PENDING"}
-    outcomes = repair_outcomes(records_frame(spark, [entry], BRIDGE_SCHEMA), FACT_SALES)
+    pending = records_frame(spark, [entry], BRIDGE_SCHEMA)
+    outcomes = repair_outcomes(pending, pending.limit(0), FACT_SALES)
     assert sorted(listed(outcomes)) == [
         ("customer", 1, 0, 1, "UNRESOLVABLE"),
         ("product", 0, 0, 0, "NOTHING_TO_DO"),

@@ -46,7 +46,7 @@ def test_only_the_strict_key_tells_lookalikes_apart(spark, strict, different):
 
 
 def test_trim_removes_plain_spaces_only(spark):
-    expected = {" jpy ": "JPY", "\tjpy　": "\tJPY　", "  ": "", "straße": "STRASSE", None: None}
+    expected = {" jpy ": "JPY", "\tjpy\u3000": "\tJPY\u3000", "  ": "", "ß": "SS", None: None}
     assert mapped(spark, lambda v: transform_text(v, ["trim", "upper"]), expected) == expected
 
 
@@ -54,7 +54,8 @@ def test_trim_removes_plain_spaces_only(spark):
 @pytest.mark.parametrize(
     ("mask", "expected"),
     [
-        (masks.mask_name, {"North Mart": "N********t", "Al": "Al", "A": "AA", "": "", "𠮷a𠮷": "𠮷*𠮷"}),
+        (masks.mask_name, {"North Mart": "N********t", "Al": "Al", "A": "AA", "": ""}),
+        (masks.mask_name, {"𠮷a𠮷": "𠮷*𠮷"}),
         (masks.mask_email, {"kim@example.com": "***@example.com", "kim": "***@", "a@b@c": "***@b"}),
         (masks.mask_partial, {"C100": "C1***", "C": "C***", "": "***"}),
     ],

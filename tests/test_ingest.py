@@ -90,7 +90,8 @@ def test_landing_a_folder_quotes_every_field_and_a_rerun_replaces_it(warehouse,
 
     standardize_batches(warehouse, SALES)
     scanned = scan_files(warehouse.spark, drop_folder, SALES)
-    assert bag(warehouse.serve("bronze", SALES.name), *SALES_COLUMNS) == bag(scanned, *SALES_COLUMNS)
+    bronze = warehouse.serve("bronze", SALES.name)
+    assert bag(bronze, *SALES_COLUMNS) == bag(scanned, *SALES_COLUMNS)
 
 
 def extract(warehouse, batch_id, days, **options):

@@ -61,7 +61,8 @@ def test_a_new_star_needs_only_a_model_and_commands(command, tmp_path):
     assert command("create") == (0, "")
     status, output = command("standardize-files", "visits", tmp_path / "visits")
     assert (status, statuses(output)) == (EXIT_DQ_FAILED, ["DQ_FAILED"])
-    assert statuses(command("refresh", "--batch", "B1")[1]) == ["SKIPPED", "OK", "PARTIAL_RESOLUTION"]
+    status, output = command("refresh", "--batch", "B1")
+    assert statuses(output) == ["SKIPPED", "OK", "PARTIAL_RESOLUTION"]
 
     command("land", "shops", tmp_path / "shops", "--id", "B2")
     command("job", "standardize", "shops", "--batch", "B2")
@@ -77,6 +78,7 @@ def test_a_new_star_needs_only_a_model_and_commands(command, tmp_path):
 
 def test_validation_and_mistaken_commands(command, tmp_path):
     assert command("validate") == (0, "")
+    assert command("refresh")[0] == EXIT_BAD_CONFIG
     assert command("rollback", "nothing", "B1")[0] == EXIT_BAD_CONFIG
     write_file(tmp_path / "model.toml", "[datasets.broken")
     assert command("validate")[0] == EXIT_BAD_CONFIG

@@ -48,7 +48,7 @@ def test_a_small_partner_is_joined_without_any_shuffle(spark):
 
 
 @pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (10, "SortMergeJoin")])
-def test_a_summary_is_broadcast_only_if_it_measures_small(large_scale_spark, monkeypatch, limit, join):
+def test_only_a_small_summary_is_broadcast(large_scale_spark, monkeypatch, limit, join):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", limit)
     many = skewed(large_scale_spark)
     joined = skew.join_summary(many, many.groupBy("key").count(), ["key"])
@@ -64,7 +64,8 @@ def test_looking_back_in_stretches_equals_one_window_per_group(spark, reach, str
     rows = skewed(spark)
     cut = F.expr(f"id div {stretch}")
     split = skew.look_back(rows, "total", total, ["key"], ["id"], cut, reach)
-    assert bag(split) == bag(rows.withColumn("total", total(Window.partitionBy("key").orderBy("id"))))
+    whole_group = Window.partitionBy("key").orderBy("id")
+    assert bag(split) == bag(rows.withColumn("total", total(whole_group)))
 
 
 def test_the_as_of_join_agrees_with_a_search_across_many_blocks(large_scale_spark):

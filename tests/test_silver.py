@@ -3,7 +3,7 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import PySparkException
 
-from starloom import Batches, Warehouse
+from starloom import ALL_BATCHES, Batches, Warehouse
 from starloom.plans import silver
 from starloom.queries.inputs import CUSTOMERS, PRODUCTS, SALES
 from starloom.specs import ConfigError, Model, Rule
@@ -27,7 +27,7 @@ SALES_ROWS = [
 ]
 
 
-def load(warehouse, *rows, batches=Batches()):
+def load(warehouse, *rows, batches=ALL_BATCHES):
     dataset = warehouse.model.datasets[SALES.name]
     landed = feed(warehouse.spark, SALES, *rows)
     return silver.standardize_batches(warehouse, dataset, batches, landed)
@@ -99,7 +99,8 @@ def test_a_silver_rule_can_refer_to_another_silver_table(spark, warehouse):
         "referential_integrity", "customer_id", ref_table=CUSTOMERS.name, ref_column="customer_id"
     )
     warehouse = with_settings(warehouse, rules=(rule,))
-    silver.standardize_batches(warehouse, CUSTOMERS, landed=feed(spark, CUSTOMERS, customer("C1", 1)))
+    customers = feed(spark, CUSTOMERS, customer("C1", 1))
+    silver.standardize_batches(warehouse, CUSTOMERS, landed=customers)
     runs = load(warehouse, sale("S1", 1), sale("S2", 1, "C9", batch="B2"))
     assert [run.checks[0].status for run in runs] == ["PASSED", "WARNING"]
 

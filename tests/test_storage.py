@@ -96,7 +96,8 @@ def test_an_upsert_rewrites_only_partitions_that_lose_a_row(
 
 def test_landing_returns_exactly_what_was_landed(large_scale_spark, tmp_path):
     # Deliberately awkward text, made up for the test.
-    texts = [None, "", " a ", "\\N", "\\\\N", 'q"x', '""', "b\\", "l\nf", "c\r\nr\r", "#", "﻿,𠮷"]
+    texts = [None, "", " a ", "\\N", "\\\\N", 'q"x', '""', "b\\", "l\nf", "c\r\nr\r"]
+    texts += ["#", "\ufeff,𠮷"]
     values = (Decimal("-1.50"), date(1900, 1, 1), datetime(2026, 3, 1, 0, 0, 1, 123456, UTC))
     schema = "first string, amount decimal(18,2), d date, t timestamp, last string, batch_id string"
     records = [(text, *values, text, "B1") for text in texts]
