@@ -8,6 +8,7 @@ a key that is known.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +17,22 @@ from starloom.functions.dates import date_from_key
 from starloom.operators.bridge import by_link
 from starloom.operators.dimensions import real_versions
 from starloom.operators.facts import Dimensions, temporal_lookup
-from starloom.operators.skew import spread_join
+from starloom.operators.skew import join_summary, ready_to_spread, spread_join
 from starloom.session import union_all
-from starloom.specs import Fact, Link
+from starloom.specs import Dimension, Fact, Link
+
+
+def earliest_cut(dimension: DataFrame, spec: Dimension, after_key: int = 0) -> date | None:
+    """The earliest end that a version with a key above `after_key` has put to its predecessor.
+
+    Those versions cannot have outdated any fact up to that day.
+    """
+    versions = real_versions(dimension, spec)
+    cuts = versions.where(F.col(spec.surrogate_key) > after_key).select(
+        spec.natural_key, F.date_sub("effective_from", 1).alias("effective_to")
+    )
+    ended = versions.where("NOT is_current").join(cuts, cuts.columns, "left_semi")
+    return ended.agg(F.min("effective_to")).first()[0]
 
 
 def outdated_keys(
@@ -52,6 +66,7 @@ def _outdated_for(
         *keep,
     )
     outdated = spread_join(keyed, ended, ["old_key"], where=F.expr("transaction_date > _ended"))
+    outdated = ready_to_spread(outdated, dimension)
     corrected = temporal_lookup(outdated, dimension, spec, "_member", "transaction_date", "new_key")
     return corrected.drop("_member", "_ended")
 
@@ -63,4 +78,5 @@ def apply_new_keys(facts: DataFrame, outdated: DataFrame, spec: Fact) -> DataFra
         link.key_column: F.coalesce(F.col("_patch")[link.name], link.key_column)
         for link in spec.links
     }
-    return facts.join(patches, "transaction_hash", "left").withColumns(keys).drop("_patch")
+    joined = join_summary(facts, patches, ["transaction_hash"], "left")
+    return joined.withColumns(keys).drop("_patch")

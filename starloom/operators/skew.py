@@ -99,6 +99,11 @@ def spread_join(
     return joined.drop(*partner_keys.values(), "_share", "_partner_share")
 
 
+def ready_to_spread(many: DataFrame, few: DataFrame) -> DataFrame:
+    """An expensive `many`, checkpointed if a `spread_join` with `few` would compute it twice."""
+    return many if fits_broadcast(few) else checkpointed(many)
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The keys with more than one share of rows, with the number of their shares."""
     per_share = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))

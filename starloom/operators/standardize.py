@@ -14,8 +14,7 @@ from starloom.functions.text import quoted, transform_text
 from starloom.operators.quality import accepted_rows
 from starloom.specs import ColumnSpec, Dataset, Rule, require, require_distinct
 
-# What landing may add to a feed's own columns. Only `batch_id` is always there.
-LANDING_COLUMNS = ("batch_id", "source_file", "line_no", "landed_at")
+# What landing adds to a feed's own columns. Only feeds that come as files have all of these.
 LANDING_SCHEMA = "batch_id string, source_file string, line_no bigint, landed_at timestamp"
 
 
@@ -34,15 +33,19 @@ def apply_schema(landed: DataFrame, dataset: Dataset) -> DataFrame:
         for column in declared
         if (found := landed.schema[column.name].dataType) != column.dataType
     }
-    lineage = [name for name in LANDING_COLUMNS if name in landed.columns]
+    lineage = [name for name in StructType.fromDDL(LANDING_SCHEMA).names if name in landed.columns]
     kept = dict.fromkeys([*declared.names, *lineage])
     return landed.withColumns(conversions).selectExpr(*map(quoted, kept))
 
 
-def stamp_batch(rows: DataFrame, processed_at: datetime, batch_id: str | None = None) -> DataFrame:
-    """Add `processed_date`, and `batch_id` for rows that do not bring their own."""
-    batch = {} if batch_id is None else {"batch_id": F.lit(batch_id)}
-    return rows.withColumns({**batch, "processed_date": F.lit(processed_at)})
+def stamp_batch(rows: DataFrame, processed_at: datetime) -> DataFrame:
+    """Typed rows as Bronze holds them: with `processed_date`, and with every landing column."""
+    lacking = {
+        column.name: F.lit(None).cast(column.dataType)
+        for column in StructType.fromDDL(LANDING_SCHEMA)
+        if column.name not in rows.columns
+    }
+    return rows.withColumns({**lacking, "processed_date": F.lit(processed_at)})
 
 
 def standardize(rows: DataFrame, dataset: Dataset) -> DataFrame:

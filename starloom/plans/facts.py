@@ -1,4 +1,4 @@
-"""Loading a stored fact, repairing its late keys and correcting its outdated ones.
+"""Loading a stored fact and repairing its late keys.
 
 The fact is always published before the bridge. A stop between the two leaves the bridge as it
 was, and running the step again completes it.
@@ -19,7 +19,6 @@ from starloom.operators import bridge as late
 from starloom.operators.facts import build_facts, project_fact
 from starloom.operators.merge import absent_from, upsert_by_key
 from starloom.operators.quality import CheckResult
-from starloom.operators.rekey import apply_new_keys, outdated_keys
 from starloom.operators.star import Sources
 from starloom.plans.audit import Run
 from starloom.plans.gold import check_rows, gold_run, later_batch, source_extent
@@ -27,7 +26,7 @@ from starloom.plans.warehouse import Warehouse
 from starloom.session import checkpointed, run_together
 from starloom.specs import Fact
 from starloom.storage.tables import PartitionFilter, Snapshot, Table, partitions_where
-from starloom.storage.upsert import partitions_of, upsert
+from starloom.storage.upsert import upsert
 
 _FLAGGED = partitions_where(needs_resolution={"true"})
 
@@ -113,24 +112,6 @@ def repair_fact(warehouse: Warehouse, spec: Fact, load_id: str | None = None) ->
     return run
 
 
-def rekey_fact(warehouse: Warehouse, spec: Fact) -> tuple[Run, DataFrame]:
-    """Move facts to the right version after a back-dated change has shortened theirs.
-
-    Only the partitions that hold such facts are rewritten. Returns the run, and one row per
-    changed key as `starloom.operators.rekey.outdated_keys` describes.
-    """
-    table = warehouse.gold(spec.name)
-    with warehouse.audit.track("rekey", "resolution", None, f"gold.{spec.name}") as run:
-        stored, dimensions = table.current(), warehouse.dimensions_of(spec)
-        outdated = checkpointed(outdated_keys(table.read(), dimensions, spec, table.partition_by))
-        touched = partitions_of(outdated, table.partition_by)
-        run.rows_written = outdated.count()
-        run.status = "OK" if run.rows_written else "NO_CHANGES"
-        if run.rows_written:
-            table.overwrite(apply_new_keys(stored.only(touched).read(), outdated, spec), touched)
-    return run, outdated.drop(*table.partition_by)
-
-
 def check_fact(warehouse: Warehouse, spec: Fact, load_id: str) -> list[CheckResult]:
     """Judge the stored fact after a load: all of it or that load's rows, as it declares."""
     rows = warehouse.gold(spec.name).read()

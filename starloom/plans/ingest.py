@@ -6,12 +6,13 @@ from collections.abc import Mapping
 from contextlib import AbstractContextManager
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from starloom.batches import Batches
 from starloom.functions.dates import date_key, utc_date
+from starloom.functions.text import quoted
 from starloom.plans.audit import Run
 from starloom.plans.warehouse import Warehouse
 from starloom.session import checkpointed
@@ -39,7 +40,7 @@ def land_files(
         names += [f"field_{number}" for number in range(len(names) + 1, width + 1)]
         schema = StructType([StructField(name, StringType()) for name in names])
         scan = scan_raw(spark, folder, schema, dataset.files, pattern)
-        copy = scan.select("line_no", "landed_at", *names, "source_file")
+        copy = scan.select("line_no", "landed_at", *map(quoted, names), "source_file")
         landing.write(
             copy.withColumn("batch_id", F.lit(batch_id)),
             replacing=partitions_where(batch_id={batch_id}),
@@ -75,8 +76,8 @@ def extract_incremental(
         start = f"{last:%Y%m%dT%H%M%S%f}"
         rows = (
             changed_rows(source, column, last - lookback, new)
-            .select(*StructType.fromDDL(dataset.schema).names)
-            .withColumns({"batch_id": F.lit(batch_id), "after_mark": F.lit(start)})
+            .select(*map(quoted, StructType.fromDDL(dataset.schema).names))
+            .withColumns({**_stamps(run), "after_mark": F.lit(start)})
         )
         landing.write(rows, partitions_where(after_mark={start}), subfolders=["after_mark"])
         landed = landing.read(Batches.named(batch_id)).where(F.col("after_mark") == start)
@@ -114,9 +115,7 @@ def land_pages(
     landing = warehouse.landing(dataset.name)
     with _landing_run(warehouse, "paged_ingestion", dataset.name, dataset, batch_id) as run:
         records = page_records(responses, dataset.schema, max_pages, records_field)
-        landing.write(
-            records.withColumn("batch_id", F.lit(batch_id)), partitions_where(batch_id={batch_id})
-        )
+        landing.write(records.withColumns(_stamps(run)), partitions_where(batch_id={batch_id}))
         run.rows_read = run.rows_written = landing.read(Batches.named(batch_id)).count()
     return run
 
@@ -139,6 +138,10 @@ def archive_by_hour(
     return table
 
 
+def _stamps(run: Run) -> dict[str, Column]:
+    return {"landed_at": F.lit(run.started_at), "batch_id": F.lit(run.batch_id)}
+
+
 def _landing_run(
     warehouse: Warehouse, pipeline_name: str, source: str, dataset: Dataset, batch_id: str
 ) -> AbstractContextManager[Run]:

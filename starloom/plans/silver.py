@@ -20,7 +20,7 @@ from starloom.operators.quality import Inspection, error_row_count, is_rejected,
 from starloom.operators.standardize import apply_schema, silver_rules, stamp_batch, standardize
 from starloom.plans.audit import Run
 from starloom.plans.warehouse import Warehouse
-from starloom.session import run_together
+from starloom.session import empty_frame, run_together
 from starloom.sources.files import file_names, scan_files
 from starloom.specs import Dataset
 from starloom.storage.tables import EVERY_PARTITION, PartitionFilter, partitions_where
@@ -40,7 +40,7 @@ def standardize_batches(
     with _silver_run(warehouse, dataset, f"landing.{dataset.name}") as run:
         run.split(batches.ids or ())
         if landed is None:
-            landed = warehouse.landing(dataset.name).read(batches)
+            landed = warehouse.landed_rows(dataset, batches)
         _load(warehouse, dataset, apply_schema(batches.select(landed), dataset), run)
     return run.parts
 
@@ -102,6 +102,17 @@ def inspect_batches(warehouse: Warehouse, dataset: Dataset, landed: DataFrame) -
     return run.parts
 
 
+def create_silver(warehouse: Warehouse, dataset: Dataset) -> None:
+    """Create the dataset's Bronze, Silver and error tables where absent."""
+    now = warehouse.clock()
+    bronze = stamp_batch(empty_frame(warehouse.spark, dataset.schema), now)
+    silver = standardize(bronze, dataset)
+    errors = quarantine_rows(silver, (), now)
+    warehouse.table("bronze", dataset.name).create(bronze.schema)
+    warehouse.table("silver", dataset.name).create(silver.schema)
+    warehouse.table("silver", dataset.error_table_name).create(errors.schema)
+
+
 def store_rejected(
     warehouse: Warehouse,
     dataset: Dataset,

@@ -14,8 +14,8 @@ from starloom.operators.facts import Dimensions
 from starloom.operators.security import apply_masks
 from starloom.operators.star import Sources
 from starloom.plans.audit import Audit
-from starloom.session import union_all
-from starloom.specs import Fact, Mask, Model, Rule, require
+from starloom.session import empty_frame, union_all
+from starloom.specs import Dataset, Fact, Mask, Model, Rule, require
 from starloom.storage.landing import Landing
 from starloom.storage.tables import Table
 
@@ -85,6 +85,13 @@ class Warehouse:
         """Where the extracts of a dataset land."""
         return Landing(self.spark, f"{self.root}/landing/{name}")
 
+    def landed_rows(self, dataset: Dataset, batches: Batches) -> DataFrame:
+        """The landed rows of `batches`. A dataset that has never landed simply has none."""
+        landing = self.landing(dataset.name)
+        if landing.exists():
+            return landing.read(batches)
+        return empty_frame(self.spark, f"{dataset.schema}, batch_id string")
+
     def silver_rows(self, name: str, batches: Batches, sources: Sources | None = None) -> DataFrame:
         """The rows of `batches` in a Silver table, or in the frame that `sources` gives for it."""
         if sources and name in sources:

@@ -46,7 +46,7 @@ def extract_customers_incremental(spark: SparkSession, data_dir: str) -> DataFra
     warehouse = _warehouse_with_marks(spark, data_dir)
     source = read_table(spark, data_dir, CUSTOMERS.name)
     run = ingest.extract_incremental(warehouse, CUSTOMERS, source, "last_modified", LANDING_BATCH)
-    landed = warehouse.landing(CUSTOMERS.name).read().drop("batch_id", "after_mark")
+    landed = warehouse.landing(CUSTOMERS.name).read().drop("landed_at", "batch_id", "after_mark")
     return landed.withColumn("new_watermark", F.lit(run.details["new_mark"]))
 
 
@@ -111,7 +111,7 @@ def extract_product_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     responses = read_table(spark, data_dir, "product_api_pages")
     ingest.land_pages(warehouse, PRODUCTS, responses, LANDING_BATCH)
-    return warehouse.landing(PRODUCTS.name).read().drop("batch_id")
+    return warehouse.landing(PRODUCTS.name).read().drop("landed_at", "batch_id")
 
 
 EXTRACT_PRODUCT_PAGES_SQL = r"""

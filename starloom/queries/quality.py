@@ -158,9 +158,12 @@ def duplicate_key_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DUPLICATE_KEY_GROUPS_SQL = """
 SELECT dataset, sum(size)::BIGINT AS rows_checked, count(*) FILTER (size > 1) AS duplicate_groups,
-    sum(size - 1)::BIGINT AS surplus_rows, IF(max(size) > 1, 'FAILED', 'PASSED') AS status
+    sum(greatest(size - 1, 0))::BIGINT AS surplus_rows,
+    IF(max(size) > 1, 'FAILED', 'PASSED') AS status
 FROM (
-    SELECT 'sales_transactions' AS dataset, count(*) AS size FROM sales_transactions
+    SELECT unnest(['sales_transactions', 'customer_master', 'product_master']) AS dataset, 0 AS size
+    UNION ALL
+    SELECT 'sales_transactions', count(*) FROM sales_transactions
     GROUP BY upper(trim(source_system, ' ')), trim(sales_id, ' '), order_date
     UNION ALL
     SELECT 'customer_master', count(*) FROM customer_master

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.facts import build_facts
 from starloom.operators.security import apply_masks, filter_by_role, pseudonymize
+from starloom.operators.skew import ready_to_spread
 from starloom.operators.standardize import standardize
 from starloom.operators.star import build_dimensions
 from starloom.queries.inputs import (
@@ -105,10 +106,10 @@ def filter_sales_by_role(
     dimensions = build_dimensions({CUSTOMERS.name: clean_rows(spark, data_dir, CUSTOMERS)}, [link])
     sales = clean_rows(spark, data_dir, SALES)
     facts = build_facts(sales, dimensions, replace(FACT_SALES, links=(link,)))
-    grants = read_table(spark, data_dir, "role_grants")
-    return filter_by_role(facts, dimensions[DIM_CUSTOMER.name], link, grants, roles).select(
-        "source_system", "sales_id", "order_date", "customer_id", "quantity", "net_amount"
-    )
+    shown = ("source_system", "sales_id", "order_date", "customer_id", "quantity", "net_amount")
+    customers, grants = dimensions[DIM_CUSTOMER.name], read_table(spark, data_dir, "role_grants")
+    facts = ready_to_spread(facts.select(link.key_column, *shown), customers)
+    return filter_by_role(facts, customers, link, grants, roles).drop(link.key_column)
 
 
 FILTER_SALES_BY_ROLE_SQL = f"""{ONE_LOAD},

@@ -55,12 +55,13 @@ feeds AS (
         3 - list_count([sales_id, customer_id, product_id]) AS null_ids
     FROM sales_transactions
     UNION ALL SELECT 'customer_master', batch_id, (customer_id IS NULL)::INT FROM customer_master
-    UNION ALL SELECT 'product_master', batch_id, (product_id IS NULL)::INT FROM product_master)
+    UNION ALL SELECT 'product_master', batch_id, (product_id IS NULL)::INT FROM product_master
+    UNION ALL SELECT unnest(['sales_transactions', 'customer_master', 'product_master']), '', NULL)
 SELECT 'bronze' AS layer, name AS table_name,
     count(*) FILTER (batch_id > '{HISTORY_END}') AS row_count
 FROM feeds GROUP BY name
 UNION ALL SELECT 'silver', name, count(*) FILTER (null_ids = 0) FROM feeds GROUP BY name
-UNION ALL SELECT 'silver', name || '_error', sum(null_ids)::BIGINT FROM feeds GROUP BY name
+UNION ALL SELECT 'silver', name || '_error', sum(ifnull(null_ids, 0))::BIGINT FROM feeds GROUP BY 2
 UNION ALL SELECT 'gold', 'dim_date', DATE '2031-01-01' - DATE '2024-01-01'
 UNION ALL SELECT 'gold', 'dim_customer', count(*) FROM dim_customer
 UNION ALL SELECT 'gold', 'dim_product', count(*) FROM dim_product

@@ -55,6 +55,10 @@ class Landing:
         notes = {"empty_is_null": empty_is_null, "subfolders": list(subfolders)}
         table.publish(staged, replacing=replacing, schema=staged.schema, notes=notes)
 
+    def exists(self) -> bool:
+        """Whether anything has landed yet."""
+        return self._table().exists()
+
     def read(self, batches: Batches = ALL_BATCHES) -> DataFrame:
         """The landed rows of `batches`, as they were handed to `write`."""
         table = self._table()

@@ -69,7 +69,8 @@ class Snapshot:
         if not self.folders:
             return empty_frame(table.spark, self.schema)
         reader = table.spark.read.schema(self.schema).options(basePath=table.path, **table.options)
-        rows = reader.load([f"{table.path}/{folder}" for folder in self.folders], table.format)
+        paths = [escape_glob(f"{table.path}/{folder}") for folder in self.folders]
+        rows = reader.load(paths, table.format)
         if any(_NO_VALUE in folder for folder in self.folders):
             rows = rows.fillna("", subset=list(table.partition_by))
         return rows.selectExpr(*map(quoted, self.schema.names))

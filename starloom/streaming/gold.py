@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.operators.dimensions import chain_versions, daily_states, dated_rows
-from starloom.plans.facts import load_fact, rekey_fact, repair_fact
+from starloom.plans.facts import load_fact, repair_fact
 from starloom.plans.refresh import load_dimensions
+from starloom.plans.rekey import rekey_fact
 from starloom.plans.warehouse import Warehouse
 from starloom.session import checkpointed, run_together, union_all
 from starloom.specs import Dimension, Fact, require

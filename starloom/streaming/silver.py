@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from starloom.batches import Batches
-from starloom.plans.silver import standardize_batches
+from starloom.plans.silver import create_silver, standardize_batches
 from starloom.plans.warehouse import Warehouse
 from starloom.session import checkpointed, records_frame
 from starloom.sources.files import number_lines, reader_options, stored_schema, with_lineage
@@ -36,6 +36,7 @@ def stream_files_to_silver(
         if first_lines:
             standardize_batches(warehouse, dataset, Batches.named(*first_lines), rows)
 
+    create_silver(warehouse, dataset)
     stream = _stream_lines(warehouse.spark, dataset, folder, files_per_increment)
     return for_each_increment(warehouse, f"silver_{dataset.name}", stream, load, interval)
 

@@ -6,7 +6,9 @@ from pathlib import Path
 
 import pytest
 
+from starloom import Batches, Warehouse
 from starloom.plans import ingest
+from starloom.plans.refresh import run_warehouse
 from starloom.plans.silver import standardize_batches
 from starloom.queries.inputs import CUSTOMERS, PRODUCTS, SALES, SALES_COLUMNS
 from starloom.sources.database import range_options
@@ -15,6 +17,7 @@ from starloom.sources.paged import fetch_pages, page_records
 from starloom.specs import Dataset, FileLayout
 from tests.support import (
     SALES_HEADER,
+    SMALL_MODEL,
     Stopped,
     bag,
     customer,
@@ -130,6 +133,16 @@ def test_a_stop_between_landing_and_marking_loses_and_doubles_nothing(warehouse,
     assert landed_customers(warehouse) == [("C1", "B2"), ("C2", "B2")]
 
 
+def test_sales_can_land_before_any_customer_was_extracted(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), SMALL_MODEL)
+    write_file(tmp_path / "drop" / "a.csv", SALES_HEADER, "S1,2026-03-05,C1,P1")
+    ingest.land_files(warehouse, SALES, str(tmp_path / "drop"), "B1")
+    assert run_warehouse(warehouse, "L1", Batches.named("B1"))[-1].status == "PARTIAL_RESOLUTION"
+    extract(warehouse, "B2", [1])
+    assert run_warehouse(warehouse, "L2", Batches.named("B2"))[-1].status == "OK"
+    assert listed(warehouse.serve("gold", "fact_sales"), "sales_id", "customer_key") == [("S1", 1)]
+
+
 def test_a_database_read_is_split_only_if_there_are_bounds():
     assert range_options("id", None, None, 4) == {}
     assert range_options("id", 1, 90, 4) == {
