@@ -87,13 +87,19 @@ def pending_entries(bridge: DataFrame, spec: Fact) -> DataFrame:
 
 
 def update_pending(
-    pending: DataFrame, facts: DataFrame, spec: Fact, seen_at: datetime | None = None
+    pending: DataFrame,
+    facts: DataFrame,
+    spec: Fact,
+    seen_at: datetime | None = None,
+    restated: DataFrame | None = None,
 ) -> DataFrame:
     """The pending entries after the projected `facts` were upserted.
 
     An entry that a restated fact produces again keeps its batch and first-seen time. One that
-    it no longer produces is dropped, or it could later patch in the wrong member.
+    it no longer produces is dropped, or it could later patch in the wrong member. The hashes
+    of the `restated` facts, if they are known, spare a join with all of `facts`.
     """
+    untouched = absent_from(pending, facts if restated is None else restated, "transaction_hash")
     origin = ("batch_id", "first_seen_timestamp")
     earlier = pending.select("resolution_hash", F.struct(*origin).alias("_earlier"))
     produced = (
@@ -102,7 +108,7 @@ def update_pending(
         .withColumns({name: F.coalesce(f"_earlier.{name}", name) for name in origin})
         .drop("_earlier")
     )
-    return absent_from(pending, facts, "transaction_hash").unionByName(produced)
+    return untouched.unionByName(produced)
 
 
 def match_pending(pending: DataFrame, dimensions: Dimensions, spec: Fact) -> DataFrame:

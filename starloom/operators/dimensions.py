@@ -72,6 +72,11 @@ def current_versions(dimension: DataFrame) -> DataFrame:
     return dimension.where("is_current")
 
 
+def versions_after(dimension: DataFrame, spec: Dimension, key: int) -> DataFrame:
+    """The versions that were opened after the one with surrogate key `key`."""
+    return dimension.where(F.col(spec.surrogate_key) > key)
+
+
 def last_key(dimension: DataFrame, spec: Dimension) -> int:
     """The greatest surrogate key given out so far; 0 before the first."""
     return max(dimension.agg(F.max(spec.surrogate_key)).first()[0] or 0, 0)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_from_key
 from starloom.operators.bridge import by_link
-from starloom.operators.dimensions import real_versions
+from starloom.operators.dimensions import real_versions, versions_after
 from starloom.operators.facts import Dimensions, temporal_lookup
 from starloom.operators.skew import join_summary, ready_to_spread, spread_join
 from starloom.session import union_all
@@ -28,7 +28,7 @@ def earliest_cut(dimension: DataFrame, spec: Dimension, after_key: int = 0) -> d
     Those versions cannot have outdated any fact up to that day.
     """
     versions = real_versions(dimension, spec)
-    cuts = versions.where(F.col(spec.surrogate_key) > after_key).select(
+    cuts = versions_after(versions, spec, after_key).select(
         spec.natural_key, F.date_sub("effective_from", 1).alias("effective_to")
     )
     ended = versions.where("NOT is_current").join(cuts, cuts.columns, "left_semi")

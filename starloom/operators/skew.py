@@ -25,8 +25,6 @@ _MOST_SHARES = 4_096
 # The most that is broadcast on the strength of `measured_bytes`.
 BROADCAST_BYTES = 64 * 1024 * 1024
 
-_SMALL_WRITE_TASKS = 8
-
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for `rows` is within the session's broadcast limit."""
@@ -34,17 +32,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def cluster_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Shuffle `rows` so that each partition folder gets a few well-sized files.
-
-    Rebalancing splits a very large partition over many tasks. It would also leave a small
-    write to one task, which then creates all its files one after the other.
-    """
-    if fits_broadcast(rows):
-        return rows.repartition(_SMALL_WRITE_TASKS, *partition_by)
-    return rows.hint("rebalance", *partition_by)
-
-
 def measured_bytes() -> Column:
     """An aggregate: the size of the rows as JSON text, a generous measure of their content."""
     return F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0)")

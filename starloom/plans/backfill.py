@@ -22,7 +22,9 @@ from starloom.operators.replay import (
 from starloom.operators.star import Sources
 from starloom.plans import dimensions, facts
 from starloom.plans.audit import Run
+from starloom.plans.bridge import Bridge
 from starloom.plans.gold import gold_run, load_calendar
+from starloom.plans.repair import patch_facts
 from starloom.plans.warehouse import Warehouse
 from starloom.session import checkpointed, run_together, union_all
 from starloom.specs import Dimension, Fact
@@ -82,7 +84,7 @@ def backfill_fact(
     Its dimensions must have been backfilled at least as far. A batch that brings only members
     counts too, as it may repair facts. A step's last batch becomes its `fact_batch_id`.
     """
-    waiting = Batches(after=facts.last_batch_applied(warehouse, spec), through=through)
+    waiting = Batches(after=Bridge(warehouse, spec).last_batch, through=through)
     names = {spec.source, *(link.dimension.source for link in spec.links)}
     backlog = {name: warehouse.silver_rows(name, waiting, sources) for name in names}
     runs = []
@@ -101,17 +103,19 @@ def _replay_step(
     warehouse: Warehouse, spec: Fact, run: Run, rows: DataFrame, batch_ids: Sequence[str]
 ) -> None:
     first_batch, last_batch, now = batch_ids[0], batch_ids[-1], run.started_at
-    table, bridge = warehouse.gold(spec.name), facts.open_bridge(warehouse, spec)
+    table, bridge = warehouse.gold(spec.name), Bridge(warehouse, spec)
     known = {
         name: Batches(through=last_batch).select(dimension)
         for name, dimension in warehouse.dimensions_of(spec).items()
     }
     deliveries = checkpointed(replay_deliveries(rows, known, spec))
-    pending = facts.read_pending(bridge, spec)
+    pending = bridge.pending()
     entries = bridge.stage(replay_bridge(pending, deliveries, known, spec, first_batch, now))
-    facts.patch_facts(table, spec, entries.read().where(IS_RESOLVED))
-    written = facts.store_facts(table, spec, surviving_facts(deliveries, spec), last_batch, now)
-    facts.publish_entries(entries, spec, last_batch)
+    patch_facts(table, spec, entries.read().where(IS_RESOLVED))
+    upserted = facts.store_facts(table, spec, surviving_facts(deliveries, spec), last_batch, now)
+    written = upserted.written.read()
+    # These entries have not met the versions of later batches, so a repair must try them all.
+    bridge.publish(entries, checked_keys={}, last_batch=last_batch)
     run.rows_read, run.rows_written, run.checks = run_together(
         warehouse.spark,
         [rows.count, written.count, partial(facts.check_fact, warehouse, spec, last_batch)],

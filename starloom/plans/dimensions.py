@@ -24,7 +24,7 @@ from starloom.plans.audit import Run
 from starloom.plans.gold import check_rows, gold_run, later_batch, source_extent
 from starloom.plans.warehouse import Warehouse
 from starloom.session import run_together
-from starloom.specs import Dimension
+from starloom.specs import Dimension, Fact
 from starloom.storage.tables import partitions_where
 
 _CURRENT = partitions_where(is_current={"true"})
@@ -55,6 +55,12 @@ def last_batch_applied(warehouse: Warehouse, spec: Dimension) -> str | None:
     return warehouse.gold(spec.name).current().notes.get("last_batch")
 
 
+def last_keys(warehouse: Warehouse, fact: Fact) -> dict[str, int]:
+    """The greatest surrogate key of each dimension that `fact` links to. No row is read."""
+    names = {link.dimension.name for link in fact.links}
+    return {name: warehouse.gold(name).current().notes.get("last_key", 0) for name in names}
+
+
 def store_changes(
     warehouse: Warehouse,
     spec: Dimension,
@@ -83,7 +89,10 @@ def store_changes(
     run.status = _status(run, is_first=after == 0)
 
     def write_versions() -> None:
-        notes = {"last_batch": later_batch(stored.notes.get("last_batch"), last_batch)}
+        notes = {
+            "last_batch": later_batch(stored.notes.get("last_batch"), last_batch),
+            "last_key": after + actions.get("NEW", 0) + actions.get("CHANGED", 0),
+        }
         if stored.folders and not run.rows_written:
             table.publish(notes=notes)
         else:

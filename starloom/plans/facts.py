@@ -1,7 +1,7 @@
-"""Loading a stored fact and repairing its late keys.
+"""Loading a stored fact.
 
-The fact is always published before the bridge. A stop between the two leaves the bridge as it
-was, and running the step again completes it.
+The fact is published before the bridge. A stop between the two leaves the bridge as it was,
+and running the load again completes it.
 """
 
 from __future__ import annotations
@@ -12,23 +12,21 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starloom.batches import ALL_BATCHES, Batches
-from starloom.operators import bridge as late
+from starloom.operators.bridge import update_pending
 from starloom.operators.facts import build_facts, project_fact
-from starloom.operators.merge import absent_from, upsert_by_key
 from starloom.operators.quality import CheckResult
 from starloom.operators.star import Sources
 from starloom.plans.audit import Run
-from starloom.plans.gold import check_rows, gold_run, later_batch, source_extent
+from starloom.plans.bridge import Bridge, create_bridge
+from starloom.plans.dimensions import last_keys
+from starloom.plans.gold import check_rows, gold_run, source_extent
 from starloom.plans.warehouse import Warehouse
-from starloom.session import checkpointed, run_together
+from starloom.session import run_together
 from starloom.specs import Fact
-from starloom.storage.tables import PartitionFilter, Snapshot, Table, partitions_where
-from starloom.storage.upsert import upsert
-
-_FLAGGED = partitions_where(needs_resolution={"true"})
+from starloom.storage.tables import Table, partitions_where
+from starloom.storage.upsert import Upserted, upsert
 
 
 def load_fact(
@@ -47,14 +45,16 @@ def load_fact(
     """
     spark, table = warehouse.spark, warehouse.gold(spec.name)
     with gold_run(warehouse, spec, load_id) as run:
-        rows = warehouse.silver_rows(spec.source, batches, sources)
+        rows, now = warehouse.silver_rows(spec.source, batches, sources), run.started_at
+        # Taken before the dimensions are read, so the lookups see at least these versions.
+        known_keys = last_keys(warehouse, spec)
         facts = build_facts(rows, warehouse.dimensions_of(spec), spec)
-        write_facts = partial(store_facts, table, spec, facts, load_id, run.started_at, keep_newer)
-        written, (run.rows_read, last_batch) = run_together(
+        write_facts = partial(store_facts, table, spec, facts, load_id, now, keep_newer)
+        upserted, (run.rows_read, last_batch) = run_together(
             spark, [write_facts, partial(source_extent, rows)]
         )
         follow_ups = [
-            partial(_record_misses, warehouse, spec, written, run.started_at, last_batch),
+            partial(_record_misses, warehouse, spec, upserted, now, known_keys, last_batch),
             partial(check_fact, warehouse, spec, load_id),
             partial(_fact_counts, table, load_id),
         ]
@@ -65,11 +65,17 @@ def load_fact(
 
 
 def _record_misses(
-    warehouse: Warehouse, spec: Fact, written: DataFrame, now: datetime, last_batch: str | None
+    warehouse: Warehouse,
+    spec: Fact,
+    upserted: Upserted,
+    now: datetime,
+    known_keys: Mapping[str, int],
+    last_batch: str | None,
 ) -> None:
-    bridge = open_bridge(warehouse, spec)
-    pending = late.update_pending(read_pending(bridge, spec), written, spec, now)
-    publish_entries(bridge.stage(pending), spec, last_batch)
+    bridge, facts = Bridge(warehouse, spec), upserted.written.read()
+    pending = update_pending(bridge.pending(), facts, spec, now, upserted.restated)
+    checked_keys = bridge.checked_keys if bridge.has_pending() else known_keys
+    bridge.publish(bridge.stage(pending), checked_keys, last_batch)
 
 
 def _fact_counts(table: Table, load_id: str) -> tuple[int, int, int]:
@@ -78,46 +84,12 @@ def _fact_counts(table: Table, load_id: str) -> tuple[int, int, int]:
     return tuple(table.read().agg(of_load, F.count("*"), F.count_if("needs_resolution")).first())
 
 
-def repair_fact(warehouse: Warehouse, spec: Fact, load_id: str | None = None) -> Run:
-    """Give flagged facts the keys of members that have arrived since they were loaded.
-
-    Only this fact's pending entries and flagged rows are read, and nothing is written if no
-    entry can be resolved. The status is PARTIAL_RESOLUTION while any fact stays flagged, else
-    OK. The ``dimensions`` detail has the outcome for each link.
-    """
-    objects = (f"gold.{spec.bridge}", f"gold.{spec.name}")
-    with warehouse.audit.track(
-        "late_resolution", "resolution", *objects, load_id, spec.repair_rules
-    ) as run:
-        table, bridge = warehouse.gold(spec.name), open_bridge(warehouse, spec)
-        pending = read_pending(bridge, spec)
-        matched = late.match_pending(pending, warehouse.dimensions_of(spec), spec)
-        resolved = checkpointed(late.mark_resolved(matched, run.started_at, load_id))
-        outcomes = late.repair_outcomes(pending, resolved, spec).collect()
-        run.rows_read = sum(outcome.pending for outcome in outcomes)
-        run.rows_written = sum(outcome.resolved for outcome in outcomes)
-        if run.rows_written:
-            writes = [
-                partial(bridge.stage, upsert_by_key(pending, resolved, "resolution_hash")),
-                partial(patch_facts, table, spec, resolved),
-            ]
-            entries, _ = run_together(warehouse.spark, writes)
-            publish_entries(entries, spec)
-        if spec.repair_rules:
-            run.checks = check_rows(warehouse, table.read(), spec.repair_rules)
-        flagged = table.current().only(_FLAGGED).read().count()
-        run.details["dimensions"] = [outcome.asDict() for outcome in sorted(outcomes)]
-        run.details["facts_still_unresolved"] = flagged
-        run.status = "PARTIAL_RESOLUTION" if flagged else "OK"
-    return run
-
-
 def check_fact(warehouse: Warehouse, spec: Fact, load_id: str) -> list[CheckResult]:
     """Judge the stored fact after a load: all of it or that load's rows, as it declares."""
-    rows = warehouse.gold(spec.name).read()
+    stored = warehouse.gold(spec.name).current()
     if spec.rule_scope == "load":
-        rows = rows.where(F.col("fact_batch_id") == load_id)
-    return check_rows(warehouse, rows, spec.rules)
+        stored = stored.only(partitions_where(fact_batch_id={load_id}))
+    return check_rows(warehouse, stored.read(), spec.rules)
 
 
 def create_fact(warehouse: Warehouse, spec: Fact, source: DataFrame) -> None:
@@ -125,7 +97,7 @@ def create_fact(warehouse: Warehouse, spec: Fact, source: DataFrame) -> None:
     facts = build_facts(source, warehouse.dimensions_of(spec), spec)
     shape = _stamp_load(facts, spec, "", warehouse.clock()).drop("missed")
     warehouse.gold(spec.name).create(shape.schema)
-    open_bridge(warehouse, spec)
+    create_bridge(warehouse, spec)
 
 
 def _stamp_load(facts: DataFrame, spec: Fact, load_id: str, loaded_at: datetime) -> DataFrame:
@@ -142,8 +114,8 @@ def store_facts(
     load_id: str,
     loaded_at: datetime,
     keep_newer: bool = False,
-) -> DataFrame:
-    """Upsert built `facts`, and return the written rows with the keys that they `missed`."""
+) -> Upserted:
+    """Upsert built `facts`. The written rows also have the keys that they `missed`."""
     return upsert(
         table,
         _stamp_load(facts, spec, load_id, loaded_at),
@@ -151,54 +123,4 @@ def store_facts(
         within="date_month" if spec.date_is_fixed else None,
         newer_by=spec.arrival_order if keep_newer else (),
         private=["missed"],
-    ).read()
-
-
-def patch_facts(table: Table, spec: Fact, resolved: DataFrame) -> None:
-    """Write the keys of the `resolved` entries into the stored facts that are flagged."""
-    flagged = table.current().only(_FLAGGED)
-    if flagged.folders:
-        table.overwrite(late.backfill_keys(flagged.read(), resolved, spec), _FLAGGED)
-
-
-def open_bridge(warehouse: Warehouse, spec: Fact) -> Table:
-    """The fact's bridge, created without rows if nothing has missed yet."""
-    bridge = warehouse.gold(spec.bridge)
-    bridge.create(StructType.fromDDL(late.BRIDGE_SCHEMA))
-    return bridge
-
-
-def read_pending(bridge: Table, spec: Fact) -> DataFrame:
-    """The stored entries that facts of this table wait on."""
-    return bridge.current().only(_entries_of(spec, "PENDING")).read()
-
-
-def publish_entries(entries: Snapshot, spec: Fact, last_batch: str | None = None) -> None:
-    """Put staged `entries` in place of the fact's pending ones, which completes `last_batch`."""
-    bridge, stored = entries.table, entries.table.current()
-    notes = {_progress_note(spec): later_batch(_last_batch(stored.notes, spec), last_batch)}
-    if spec.date_is_fixed:
-        bridge.publish(entries, replacing=_entries_of(spec, "PENDING"), notes=notes)
-        return
-    # Under a new date, a transaction can miss a member again that it had found before.
-    resolved = stored.only(_entries_of(spec, "RESOLVED")).read()
-    standing = bridge.stage(absent_from(resolved, entries.read(), "resolution_hash"))
-    replacing = _entries_of(spec, "PENDING", "RESOLVED")
-    bridge.publish(entries, standing, replacing=replacing, notes=notes)
-
-
-def last_batch_applied(warehouse: Warehouse, spec: Fact) -> str | None:
-    """The greatest batch id that has reached both the fact and its bridge."""
-    return _last_batch(warehouse.gold(spec.bridge).current().notes, spec)
-
-
-def _last_batch(notes: Mapping[str, object], spec: Fact) -> str | None:
-    return notes.get(_progress_note(spec))
-
-
-def _progress_note(spec: Fact) -> str:
-    return f"last_batch.{spec.name}"
-
-
-def _entries_of(spec: Fact, *statuses: str) -> PartitionFilter:
-    return partitions_where(fact_table_name={spec.name}, resolution_status=statuses)
+    )

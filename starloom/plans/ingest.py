@@ -20,6 +20,7 @@ from starloom.sources.files import file_names, most_fields, scan_raw
 from starloom.sources.incremental import advanced_marks, changed_rows, last_marks, next_mark
 from starloom.sources.paged import page_records
 from starloom.specs import Dataset, require
+from starloom.storage.layout import is_scattered, partition_census
 from starloom.storage.tables import Table, partitions_where
 
 
@@ -134,7 +135,9 @@ def archive_by_hour(
         "hour": F.pmod(F.floor(F.unix_seconds(time_column) / 3600), F.lit(24)).cast("int"),
         "load_id": F.lit(load_id),
     }
-    table.overwrite(rows.withColumns(folders), partitions_where(load_id={load_id}))
+    filed = rows.withColumns(folders)
+    scattered = is_scattered(partition_census(filed, table.partition_by))
+    table.overwrite(filed, partitions_where(load_id={load_id}), rebalance=scattered)
     return table
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from starloom.batches import ALL_BATCHES, Batches
 from starloom.plans.audit import Run
 from starloom.plans.dimensions import load_dimension
-from starloom.plans.facts import load_fact, repair_fact
+from starloom.plans.facts import load_fact
 from starloom.plans.gold import load_calendar
 from starloom.plans.rekey import rekey_fact
+from starloom.plans.repair import repair_fact
 from starloom.plans.silver import standardize_batches
 from starloom.plans.warehouse import Warehouse
 from starloom.specs import require

@@ -8,12 +8,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starloom.operators.dimensions import last_key
 from starloom.operators.rekey import apply_new_keys, earliest_cut, outdated_keys
 from starloom.plans.audit import Run
+from starloom.plans.dimensions import last_keys
 from starloom.plans.warehouse import Warehouse
 from starloom.session import checkpointed, run_together
-from starloom.specs import Dimension, Fact
+from starloom.specs import Fact
 from starloom.storage.tables import PartitionFilter
 from starloom.storage.upsert import partitions_of
 
@@ -27,17 +27,16 @@ def rekey_fact(warehouse: Warehouse, spec: Fact) -> tuple[Run, DataFrame]:
     """
     table = warehouse.gold(spec.name)
     with warehouse.audit.track("rekey", "resolution", None, f"gold.{spec.name}") as run:
+        notes = {"checked_keys": last_keys(warehouse, spec)}
         stored, dimensions = table.current(), warehouse.dimensions_of(spec)
         checked = stored.notes.get("checked_keys", {})
         linked = {link.dimension.name: link.dimension for link in spec.links}
         probes = [
-            partial(_news_since, dimensions[name], dimension, checked.get(name, 0))
+            partial(earliest_cut, dimensions[name], dimension, checked.get(name, 0))
             for name, dimension in linked.items()
         ]
-        cuts, last_keys = zip(*run_together(warehouse.spark, probes), strict=True)
-        suspects = stored.only(_months_from(cuts)).read()
+        suspects = stored.only(_months_from(run_together(warehouse.spark, probes))).read()
         outdated = checkpointed(outdated_keys(suspects, dimensions, spec, table.partition_by))
-        notes = {"checked_keys": dict(zip(linked, last_keys, strict=True))}
         run.rows_written = outdated.count()
         if run.rows_written:
             touched = partitions_of(outdated, table.partition_by)
@@ -49,10 +48,6 @@ def rekey_fact(warehouse: Warehouse, spec: Fact) -> tuple[Run, DataFrame]:
     return run, outdated.drop(*table.partition_by)
 
 
-def _news_since(dimension: DataFrame, spec: Dimension, checked_key: int) -> tuple[date | None, int]:
-    return earliest_cut(dimension, spec, checked_key), last_key(dimension, spec)
-
-
 def _months_from(cuts: Sequence[date | None]) -> PartitionFilter:
     """Chooses the fact partitions from the month of the earliest cut on; none without a cut."""
     months = [cut.year * 100 + cut.month for cut in cuts if cut]

@@ -23,6 +23,7 @@ from starloom.plans.warehouse import Warehouse
 from starloom.session import empty_frame, run_together
 from starloom.sources.files import file_names, scan_files
 from starloom.specs import Dataset
+from starloom.storage.layout import is_scattered, partition_census
 from starloom.storage.tables import EVERY_PARTITION, PartitionFilter, partitions_where
 
 
@@ -157,13 +158,10 @@ def _load(warehouse: Warehouse, dataset: Dataset, typed: DataFrame, run: Run) ->
     """Write the three tables from `typed` rows, and fill in one part of `run` per batch."""
     spark, rules = warehouse.spark, silver_rules(dataset)
     bronze_table = warehouse.table("bronze", dataset.name)
-    bronze, source_sizes = run_together(
-        spark,
-        [
-            partial(bronze_table.stage, stamp_batch(typed, run.started_at)),
-            partial(batch_sizes, typed),
-        ],
-    )
+    write_bronze = partial(bronze_table.stage, stamp_batch(typed, run.started_at), rebalance=False)
+    count_source = partial(partition_census, typed, ["batch_id"])
+    bronze, census = run_together(spark, [write_bronze, count_source])
+    source_sizes = {batch.batch_id: batch.size for batch in census}
     batch_ids = sorted({*source_sizes, *(part.batch_id for part in run.parts)})
     run.status = "OK" if run.split(batch_ids) else "SKIPPED"
 
@@ -173,18 +171,20 @@ def _load(warehouse: Warehouse, dataset: Dataset, typed: DataFrame, run: Run) ->
     inspection = Inspection(rows, rules, warehouse.parents_of(rules))
     rejected = is_rejected(rows, rules)
     kept = rows if dataset.keep_rejected else rows.where(~rejected)
+    kept = enforce_required(kept, dataset.required)
 
     def write_silver() -> dict[str, int]:
         silver = warehouse.table("silver", dataset.name)
         replacing = _replaced(dataset.silver_mode, batch_ids)
-        written = silver.overwrite(enforce_required(kept, dataset.required), replacing)
-        return batch_sizes(written.read())
+        return batch_sizes(silver.overwrite(kept, replacing, is_scattered(census)).read())
 
-    def count_violations() -> dict[str, Row]:
-        return _by_batch(inspection.counts(["batch_id"], rejected=F.count_if(rejected)))
+    def inspect_and_quarantine() -> dict[str, Row]:
+        found = _by_batch(inspection.counts(["batch_id"], rejected=F.count_if(rejected)))
+        dirty = Batches.named(*(batch_id for batch_id, batch in found.items() if batch.rejected))
+        store_rejected(warehouse, dataset, dirty.select(rows), run.started_at, batch_ids)
+        return found
 
-    write_errors = partial(store_rejected, warehouse, dataset, rows, run.started_at, batch_ids)
-    silver_sizes, _, counts = run_together(spark, [write_silver, write_errors, count_violations])
+    silver_sizes, counts = run_together(spark, [write_silver, inspect_and_quarantine])
     for part in run.parts:
         part.rows_read = source_sizes.get(part.batch_id, 0)
         part.rows_written = silver_sizes.get(part.batch_id, 0)

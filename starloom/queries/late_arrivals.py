@@ -18,8 +18,8 @@ from starloom.operators.bridge import (
 )
 from starloom.operators.facts import build_facts, project_fact
 from starloom.operators.star import Star, coverage_dimensions
-from starloom.plans.facts import repair_fact
 from starloom.plans.rekey import rekey_fact
+from starloom.plans.repair import repair_fact
 from starloom.queries.facts import loaded_star
 from starloom.queries.inputs import (
     FACT_SALES,

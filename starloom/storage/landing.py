@@ -19,6 +19,8 @@ _CSV_OPTIONS = {
     "quoteAll": "true",
     "escape": '"',
     "multiLine": "true",
+    # A multi-line file cannot be split among readers, so none may grow without limit.
+    "maxRecordsPerFile": "500000",
     "lineSep": "\n",
     "nullValue": r"\N",
     "emptyValue": "",
@@ -45,13 +47,13 @@ class Landing:
     ) -> None:
         """Put `rows` in place of the `replacing` partitions, by batch and then `subfolders`.
 
-        `empty_is_null` is for rows that came from CSV, where an empty field is the null. Such
-        fields are copied as empty fields.
+        Rows are copied by the task that read them, without a shuffle. `empty_is_null` is for
+        rows that came from CSV, where an empty field is the null and is copied as such.
         """
         if empty_is_null:
             rows = rows.fillna("")
         table = self._table(subfolders)
-        staged = table.stage(_rewrite_text(rows, r"\A(\\+N)\z", r"\\$1"))
+        staged = table.stage(_rewrite_text(rows, r"\A(\\+N)\z", r"\\$1"), rebalance=False)
         notes = {"empty_is_null": empty_is_null, "subfolders": list(subfolders)}
         table.publish(staged, replacing=replacing, schema=staged.schema, notes=notes)
 

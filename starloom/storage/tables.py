@@ -26,9 +26,9 @@ from pyspark.sql.types import StructType
 
 from starloom.batches import ALL_BATCHES, Batches
 from starloom.functions.text import quoted
-from starloom.operators.skew import cluster_for_writing
 from starloom.session import empty_frame
 from starloom.storage.filesystem import Folder, escape_glob
+from starloom.storage.layout import cluster_for_writing
 
 # A partition is given by the text of its column values; null is the empty text.
 Partition = Mapping[str, str]
@@ -165,18 +165,22 @@ class Table:
         }
         self._pointers.create_text(_pointer_name(version + 1), json.dumps(pointer))
 
-    def overwrite(self, rows: DataFrame, replacing: PartitionFilter = EVERY_PARTITION) -> Snapshot:
+    def overwrite(
+        self, rows: DataFrame, replacing: PartitionFilter = EVERY_PARTITION, rebalance: bool = True
+    ) -> Snapshot:
         """Put `rows` in place of the whole table, or of the `replacing` partitions."""
-        staged = self.stage(rows)
+        staged = self.stage(rows, rebalance)
         self.publish(staged, replacing=replacing)
         return staged
 
-    def write_batches(self, rows: DataFrame, batch_ids: Iterable[str] = ()) -> Snapshot:
+    def write_batches(
+        self, rows: DataFrame, batch_ids: Iterable[str] = (), rebalance: bool = True
+    ) -> Snapshot:
         """Add the batches of `rows` to a table stored by batch, each in place of its last load.
 
         `batch_ids` names further batches to replace, which are left without rows.
         """
-        staged = self.stage(rows)
+        staged = self.stage(rows, rebalance)
         replaced = {*staged.values("batch_id"), *batch_ids}
         self.publish(staged, replacing=partitions_where(batch_id=replaced))
         return staged

@@ -3,18 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.operators.merge import absent_from, drop_superseded
-from starloom.operators.skew import BROADCAST_BYTES, measured_bytes
+from starloom.operators.skew import BROADCAST_BYTES, join_summary, measured_bytes
 from starloom.session import checkpointed
 from starloom.storage.tables import PartitionFilter, Snapshot, Table, partitions_where
 
 
+@dataclass(frozen=True)
+class Upserted:
+    """What an upsert has `written`, and the keys among those that were `restated`."""
+
+    written: Snapshot
+    restated: DataFrame
+
+
 def upsert(
     table: Table,
     rows: DataFrame,
@@ -23,27 +31,26 @@ def upsert(
     within: str | None = None,
     newer_by: Sequence[str] = (),
     private: Sequence[str] = (),
-) -> Snapshot:
-    """Let `rows` replace the stored rows with their `key`, add the rest, and return the write.
+    unique: bool = True,
+) -> Upserted:
+    """Let `rows` replace the stored rows with their `key`, and add the rest.
 
     `within` names a partition column whose value a key never changes; only partitions with
     the values in `rows` are searched. With `newer_by`, a row is dropped if the stored one is
     later by those columns. `private` columns can be read from the returned write but do not
-    become columns of the table.
+    become columns of the table. Unless the key is `unique`, it stands for a group of rows.
     """
     stored = table.current()
     if newer_by and stored.folders:
-        rows = checkpointed(rows)
-        if within:
-            stored = stored.only(partitions_of(rows, [within]))
-        rows = drop_superseded(rows, stored.read(), key, newer_by)
+        rows, stored = _without_older(rows, stored, key, within, newer_by)
     incoming = table.stage(rows)
     if within:
         stored = stored.only(partitions_where(**{within: incoming.values(within)}))
     public = StructType([column for column in incoming.schema if column.name not in private])
-    touched, survivors = _rewrite_without(stored, incoming, key)
+    keys = incoming.read().select(key)
+    restated, touched, survivors = _rewrite_without(stored, keys if unique else keys.distinct())
     table.publish(*survivors, replace(incoming, schema=public), replacing=touched)
-    return incoming
+    return Upserted(incoming, restated)
 
 
 def partitions_of(rows: DataFrame, columns: Sequence[str]) -> PartitionFilter:
@@ -51,28 +58,52 @@ def partitions_of(rows: DataFrame, columns: Sequence[str]) -> PartitionFilter:
     return _among(columns, rows.selectExpr(*_as_text(columns)).distinct().collect())
 
 
+def _without_older(
+    rows: DataFrame, stored: Snapshot, key: str, within: str | None, order: Sequence[str]
+) -> tuple[DataFrame, Snapshot]:
+    """The `rows` that no stored row supersedes, and the partitions that hold any of their keys.
+
+    The keys of a small increment are broadcast, so the stored rows are scanned but not shuffled.
+    """
+    rows, columns = checkpointed(rows), stored.table.partition_by
+    if within:
+        stored = stored.only(partitions_of(rows, [within]))
+    known = stored.read().select(*dict.fromkeys([key, *order, *columns]))
+    rivals = checkpointed(join_summary(known, rows.select(key), [key], "left_semi"))
+    return drop_superseded(rows, rivals, key, order), stored.only(partitions_of(rivals, columns))
+
+
 def _rewrite_without(
-    stored: Snapshot, incoming: Snapshot, key: str
-) -> tuple[PartitionFilter | None, list[Snapshot]]:
-    """Find the stored partitions that hold incoming keys, and stage them without those rows.
+    stored: Snapshot, keys: DataFrame
+) -> tuple[DataFrame, PartitionFilter | None, list[Snapshot]]:
+    """Find the `keys` that are stored and their partitions, and stage those without them.
 
-    Only keys are shuffled to find them. Restatements are usually few, and then the partitions
-    are filtered against a broadcast list, without a shuffle.
+    Restatements are usually few, and then the partitions are filtered against a broadcast
+    list, without a shuffle.
     """
     if not stored.folders:
-        return None, []
-    columns = stored.table.partition_by
-    replaced = checkpointed(
-        stored.read().select(key, *columns).join(incoming.read().select(key), key, "left_semi")
-    )
-    sizes = replaced.groupBy(*map(F.expr, _as_text(columns))).agg(measured_bytes()).collect()
+        return keys.limit(0), None, []
+    [key], columns = keys.columns, stored.table.partition_by
+    found = checkpointed(_locate(stored, keys, key))
+    sizes = found.groupBy(*map(F.expr, _as_text(columns))).agg(measured_bytes()).collect()
     total_bytes = sum(row[-1] for row in sizes)
     if not total_bytes:
-        return None, []
-    touched = _among(columns, [row[:-1] for row in sizes])
-    keys = F.broadcast(replaced) if total_bytes <= BROADCAST_BYTES else replaced
-    survivors = absent_from(stored.only(touched).read(), keys, key)
-    return touched, [stored.table.stage(survivors, rebalance=total_bytes > BROADCAST_BYTES)]
+        return keys.limit(0), None, []
+    touched, is_small = _among(columns, [row[:-1] for row in sizes]), total_bytes <= BROADCAST_BYTES
+    restated = F.broadcast(found.select(key)) if is_small else found.select(key)
+    survivors = absent_from(stored.only(touched).read(), restated, key)
+    return restated, touched, [stored.table.stage(survivors, rebalance=not is_small)]
+
+
+def _locate(stored: Snapshot, keys: DataFrame, key: str) -> DataFrame:
+    """Each of the `keys` with the partition columns of its stored rows.
+
+    The stored side is many times the larger, so it is joined by a 64-bit fingerprint and its
+    keys stay out of the shuffle. A collision only has one more partition rewritten, unchanged.
+    """
+    fingerprint = F.xxhash64(key).alias("_fingerprint")
+    places = stored.read().select(fingerprint, *stored.table.partition_by)
+    return places.join(keys.select(fingerprint, key), "_fingerprint").drop("_fingerprint")
 
 
 def _as_text(columns: Sequence[str]) -> list[str]:

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.operators.dimensions import chain_versions, daily_states, dated_rows
-from starloom.plans.facts import load_fact, repair_fact
+from starloom.plans.facts import load_fact
 from starloom.plans.refresh import load_dimensions
 from starloom.plans.rekey import rekey_fact
+from starloom.plans.repair import repair_fact
 from starloom.plans.warehouse import Warehouse
 from starloom.session import checkpointed, run_together, union_all
 from starloom.specs import Dimension, Fact, require
@@ -106,7 +107,7 @@ def stream_history(
         if states.exists():
             earlier = states.read().join(dated.select(key).distinct(), key, "left_semi")
             dated = dated.unionByName(earlier.drop("attribute_hash"))
-        latest = upsert(states, daily_states(dated, spec), key).read()
-        upsert(history, chain_versions(latest.drop("source_time"), spec), key)
+        latest = upsert(states, daily_states(dated, spec), key, unique=False).written.read()
+        upsert(history, chain_versions(latest.drop("source_time"), spec), key, unique=False)
 
     return for_each_increment(warehouse, f"history_{spec.name}", rows, load, interval)

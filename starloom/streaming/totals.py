@@ -49,7 +49,7 @@ def stream_daily_totals(
         )
         written = upsert(
             latest, arrived, "business_key", within="month", newer_by=spec.arrival_order
-        )
+        ).written
         touched = partitions_where(month=written.values("month"))
         groups = latest.current().only(touched).read().groupBy("month", spec.date_column, *by)
         totals.overwrite(groups.agg(F.count("*").alias("transactions"), *sums), touched)

@@ -4,12 +4,14 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom import Batches
 from starloom.session import run_together
 from starloom.storage import upsert as upserting
 from starloom.storage.filesystem import Folder
 from starloom.storage.landing import Landing
+from starloom.storage.layout import is_scattered, partition_census
 from starloom.storage.logs import Log
 from starloom.storage.tables import EVERY_PARTITION, Table
 from tests.support import bag, data_files, day, frame, listed
@@ -94,6 +96,24 @@ def test_an_upsert_rewrites_only_partitions_that_lose_a_row(
     assert untouched == {"load=1/month=1", "load=0/month=2"}
 
 
+def test_an_upsert_loses_no_row_when_fingerprints_collide(spark, table, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda key: F.col(key) % 2)
+    upserting.upsert(table, frame(spark, SCHEMA, (1, "A"), (2, "A"), (3, "B")), "n")
+    upserting.upsert(table, frame(spark, SCHEMA, (1, "C"), (5, "C")), "n")
+    assert sorted(listed(table.read())) == [(1, "C"), (2, "A"), (3, "B"), (5, "C")]
+
+
+@pytest.mark.parametrize(
+    ("size", "batch", "scattered"),
+    [(0, "id", False), (999, "id div 99", False), (999, "id % 9", True), (10**7, "id % 2", False)],
+)
+def test_rows_need_a_shuffle_only_if_they_would_leave_many_small_files(
+    spark, size, batch, scattered
+):
+    rows = spark.range(size, numPartitions=16).selectExpr(f"{batch} AS batch_id")
+    assert is_scattered(partition_census(rows, ["batch_id"])) == scattered
+
+
 def test_landing_returns_exactly_what_was_landed(large_scale_spark, tmp_path):
     # Deliberately awkward text, made up for the test.
     texts = [None, "", " a ", "\\N", "\\\\N", 'q"x', '""', "b\\", "l\nf", "c\r\nr\r"]
