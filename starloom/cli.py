@@ -7,19 +7,18 @@ model or command, and 3 if the data was loaded but broke an error rule.
 from __future__ import annotations
 
 import json
+import os
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import timedelta
 
 from starloom.batches import ALL_BATCHES, Batches
 from starloom.config import load_model, model_warnings
-from starloom.plans import alerts, backfill, ingest, refresh, silver
+from starloom.plans import alerts, backfill, catalog, ingest, refresh, silver, sourcing
 from starloom.plans.audit import Run
 from starloom.plans.jobs import JOB_SECTIONS, default_load_id, run_job
 from starloom.plans.warehouse import Warehouse
 from starloom.session import build_session
-from starloom.sources.database import read_database
 from starloom.specs import ConfigError, Dataset, require
 from starloom.streaming.gold import follow_silver
 from starloom.streaming.silver import stream_files_to_silver
@@ -45,7 +44,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Carry out one command and return the exit status."""
     options = _parser().parse_args(arguments)
     try:
-        model = load_model(options.model)
+        model = load_model(options.model, os.environ)
         for warning in model_warnings(model):
             print(f"warning: {warning}", file=sys.stderr)
         if options.command is None:
@@ -73,13 +72,9 @@ def _land(warehouse: Warehouse, options: Namespace) -> list[Run]:
     return [ingest.land_files(warehouse, dataset, options.folder, batch_id, options.pattern)]
 
 
-def _extract(warehouse: Warehouse, options: Namespace) -> list[Run]:
-    """Land the rows of a database table that changed since the last extract."""
-    dataset, batch_id = _dataset(warehouse, options), _run_label(warehouse, options)
-    source = read_database(warehouse.spark, options.url, options.table, options.split_column)
-    lookback = timedelta(hours=options.lookback_hours)
-    column = options.time_column
-    return [ingest.extract_incremental(warehouse, dataset, source, column, batch_id, lookback)]
+def _ingest(warehouse: Warehouse, options: Namespace) -> list[Run]:
+    """Land a batch of every dataset that declares a source."""
+    return sourcing.ingest_datasets(warehouse, _run_label(warehouse, options))
 
 
 def _standardize_files(warehouse: Warehouse, options: Namespace) -> list[Run]:
@@ -139,6 +134,12 @@ def _sql(warehouse: Warehouse, options: Namespace) -> None:
     warehouse.spark.sql(options.statement).show(options.rows, truncate=False)
 
 
+def _publish(warehouse: Warehouse, options: Namespace) -> None:
+    """Offer the masked tables in Spark's catalog, as the views <layer>.<table>."""
+    for view in catalog.publish_catalog(warehouse, options.role, options.prefix):
+        print(view)
+
+
 def _retired(warehouse: Warehouse, _options: Namespace) -> None:
     """List the folders that no table reads any more."""
     for path in warehouse.retired_folders():
@@ -163,7 +164,7 @@ def _run_label(warehouse: Warehouse, options: Namespace) -> str:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="starloom", description=__doc__)
-    parser.add_argument("--model", required=True, help="a .toml or .json model file")
+    parser.add_argument("--model", required=True, help="a .toml, .json or .yaml model file")
     parser.add_argument("--warehouse", help="the folder that holds the tables")
     parser.add_argument("--catalog", help="the business unit to log runs under")
     parser.add_argument("--environment", help="the environment to log runs under")
@@ -175,8 +176,8 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    dataset, folder, pattern, label, batches, pace = (
-        ArgumentParser(add_help=False) for _ in range(6)
+    dataset, folder, pattern, label, batches, pace, reader = (
+        ArgumentParser(add_help=False) for _ in range(7)
     )
     dataset.add_argument("dataset")
     folder.add_argument("folder")
@@ -187,13 +188,11 @@ def _parser() -> ArgumentParser:
     batches.add_argument("--through", help="read only the batches up to this one")
     batches.add_argument("--all", action="store_true", help="read every batch")
     pace.add_argument("--interval", help="such as '1 minute'; default: take what is there and end")
+    reader.add_argument("--role", action="append", default=[], help="a role that the reader holds")
 
     add("create", _create)
+    add("ingest", _ingest, label)
     add("land", _land, dataset, folder, pattern, label)
-    extract = add("extract", _extract, dataset, label)
-    for name in ("url", "table", "time_column", "split_column"):
-        extract.add_argument(name)
-    extract.add_argument("--lookback-hours", type=float, default=0)
     add("standardize-files", _standardize_files, dataset, folder, pattern, label)
     add("watch", _watch, dataset, folder, pace)
     add("follow", _follow, pace).add_argument("fact")
@@ -205,9 +204,9 @@ def _parser() -> ArgumentParser:
     add("backfill", _backfill).add_argument("--through", help="the last batch to apply")
     add("rollback", _rollback, dataset).add_argument("batch_id")
     add("monitor", _monitor)
-    sql = add("sql", _sql)
+    add("publish", _publish, reader).add_argument("--prefix", default="", help="for the databases")
+    sql = add("sql", _sql, reader)
     sql.add_argument("statement")
-    sql.add_argument("--role", action="append", default=[], help="a role that the reader holds")
     sql.add_argument("--rows", type=int, default=20)
     add("retired", _retired)
     return parser

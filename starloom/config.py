@@ -1,18 +1,23 @@
-"""Reads a warehouse model from a TOML or JSON document.
+"""Reads a warehouse model from a TOML, JSON or YAML document.
 
 The document has the sections ``datasets``, ``calendars``, ``dimensions`` and ``facts``. Each
 maps table names to the fields of the matching class in `starloom.specs`; a fact's links name
 their dimension. `starloom/models/sales.toml` is a complete example.
+
+Text may hold placeholders such as ``${LAKE}``, so that one model serves all environments and
+holds no secret.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import tomllib
 from collections.abc import Mapping
 from dataclasses import MISSING, fields, is_dataclass
 from datetime import date
 from pathlib import Path
+from types import NoneType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from starloom.specs import (
@@ -27,17 +32,41 @@ from starloom.specs import (
 )
 
 _SECTIONS = {"datasets": Dataset, "calendars": Calendar, "dimensions": Dimension, "facts": Fact}
+_PLACEHOLDER = re.compile(r"\$\{(\w+)\}")
 
 
-def load_model(path: str | Path) -> Model:
-    """Read and validate the model in a ``.toml`` or ``.json`` file."""
+def load_model(path: str | Path, variables: Mapping[str, str] | None = None) -> Model:
+    """Read and validate the model in a file, with `variables` in place of its placeholders."""
     path = Path(path)
-    parse = json.loads if path.suffix == ".json" else tomllib.loads
+    parsers = {".json": json.loads, ".yaml": _parse_yaml, ".yml": _parse_yaml}
     try:
-        document = parse(path.read_text(encoding="utf-8"))
-    except (OSError, ValueError) as error:
+        document = parsers.get(path.suffix, tomllib.loads)(path.read_text(encoding="utf-8"))
+    except (ImportError, OSError, ValueError) as error:
         raise ConfigError(f"cannot read {path}: {error}") from error
-    return build_model(document)
+    require(isinstance(document, Mapping), f"{path}: expected a table of sections")
+    return build_model(_filled_in(document, variables or {}))
+
+
+def _parse_yaml(text: str) -> Any:
+    """PyYAML is an optional dependency, so it is imported only for a model that needs it."""
+    import yaml
+
+    try:
+        return yaml.safe_load(text)
+    except yaml.YAMLError as error:
+        raise ValueError(error) from error
+
+
+def _filled_in(value: Any, variables: Mapping[str, str]) -> Any:
+    if isinstance(value, Mapping):
+        return {name: _filled_in(item, variables) for name, item in value.items()}
+    if isinstance(value, list):
+        return [_filled_in(item, variables) for item in value]
+    if not isinstance(value, str):
+        return value
+    unset = [name for name in _PLACEHOLDER.findall(value) if name not in variables]
+    require(not unset, f"no value for the placeholders {', '.join(unset)}")
+    return _PLACEHOLDER.sub(lambda placeholder: variables[placeholder[1]], value)
 
 
 def build_model(document: Mapping[str, Any]) -> Model:
@@ -46,7 +75,9 @@ def build_model(document: Mapping[str, Any]) -> Model:
     require(not unknown, f"unknown sections: {', '.join(unknown)}")
     built: dict[str, dict] = {section: {} for section in _SECTIONS}
     for section, kind in _SECTIONS.items():
-        for name, settings in document.get(section, {}).items():
+        tables = document.get(section, {})
+        require(isinstance(tables, Mapping), f"{section}: expected tables by name")
+        for name, settings in tables.items():
             place = f"{section}.{name}"
             require(isinstance(settings, Mapping), f"{place}: expected a table of settings")
             named = {**settings, "name": name}
@@ -86,6 +117,8 @@ def _declaration(kind: type, settings: Any, place: str, dimensions: Mapping[str,
 
 def _setting(kind: Any, value: Any, place: str, dimensions: Mapping[str, Dimension]) -> Any:
     """Convert one setting to the type that its field declares."""
+    if NoneType in get_args(kind):
+        return None if value is None else _setting(get_args(kind)[0], value, place, dimensions)
     if kind is Dimension:
         require(str(value) in dimensions, f"{place}: undeclared dimension '{value}'")
         return dimensions[value]

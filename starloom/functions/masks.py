@@ -1,30 +1,26 @@
-"""Masks for personal data. Each keeps null as null and counts Unicode code points."""
+"""Masks for personal data. Each keeps null as null and counts Unicode code points.
 
-from __future__ import annotations
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from starloom.functions.hashing import digest
-
-
-def mask_name(value: Column) -> Column:
-    """First and last character with a star for each one between: ``N********t``.
-
-    Names of one or two characters have nothing between, so they stay readable.
-    """
-    stars = F.repeat(F.lit("*"), F.length(value) - 2)
-    return F.concat(F.substring(value, 1, 1), stars, F.substring(value, -1, 1))
-
-
-def mask_email(value: Column) -> Column:
-    """Only the domain of an address: ``***@example.com``."""
-    return F.concat(F.lit("***@"), F.split_part(value, F.lit("@"), F.lit(2)))
-
-
-def mask_partial(value: Column) -> Column:
-    """The first two characters and three stars: ``C1***``."""
-    return F.concat(F.substring(value, 1, 2), F.lit("***"))
+They are SQL text, so that a DataFrame and a catalog view mask in the same way.
+"""
 
+from __future__ import annotations
 
-MASKS = {"name": mask_name, "email": mask_email, "partial": mask_partial, "sha256": digest}
+from starloom.functions.text import quoted
+
+_MASKS = {
+    # N********t. Names of one or two characters have nothing between, so they stay readable.
+    "name": "concat(left({0}, 1), repeat('*', length({0}) - 2), right({0}, 1))",
+    # ***@example.com
+    "email": "concat('***@', split_part({0}, '@', 2))",
+    # C1***
+    "partial": "concat(left({0}, 2), '***')",
+    "sha256": "sha2({0}, 256)",
+}
+
+
+def masked(column: str, function: str) -> str:
+    """SQL for `column` under one of the masks above, or under any function of that name."""
+    text = f"CAST({quoted(column)} AS STRING)"
+    if function in _MASKS:
+        return _MASKS[function].format(text)
+    return f"{'.'.join(map(quoted, function.split('.')))}({text})"

@@ -23,6 +23,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(value: str) -> str:
+    """`value` as a SQL string literal, in which Spark substitutes no variable."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, in the given order, joined by commas."""
     return F.concat_ws(",", *[F.when(holds, name) for name, holds in conditions.items()])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.hashing import salted_digest
-from starloom.functions.masks import MASKS
+from starloom.functions.masks import masked
 from starloom.functions.text import quoted
 from starloom.operators.skew import spread_join
 from starloom.specs import Link, Mask, require
@@ -23,21 +23,23 @@ ANY_VALUE = "*"
 
 
 def apply_masks(rows: DataFrame, masks: Sequence[Mask], roles: Collection[str] = ()) -> DataFrame:
-    """`rows` as a reader who holds `roles` may see them.
+    """`rows` as a reader who holds `roles` may see them."""
+    expressions = mask_expressions(rows.columns, masks, roles)
+    return rows.withColumns({name: F.expr(value) for name, value in expressions.items()})
 
-    A mask whose column or function does not exist raises, so that a renamed column is never
-    served in clear text by accident.
+
+def mask_expressions(
+    columns: Collection[str], masks: Sequence[Mask], roles: Collection[str]
+) -> dict[str, str]:
+    """SQL for each of the `columns` that a reader who holds `roles` may not see in clear text.
+
+    A mask whose column does not exist raises, so that a renamed column is never served in
+    clear text by accident. So does the use of a mask whose function does not exist.
     """
-    masked = {}
     for mask in masks:
-        require(mask.column in rows.columns, f"cannot mask the missing column '{mask.column}'")
-        if set(roles).isdisjoint(mask.exempt_roles):
-            value = F.col(quoted(mask.column)).cast("string")
-            built_in = MASKS.get(mask.function)
-            masked[mask.column] = (
-                built_in(value) if built_in else F.call_function(mask.function, value)
-            )
-    return rows.withColumns(masked)
+        require(mask.column in columns, f"cannot mask the missing column '{mask.column}'")
+    binding = (mask for mask in masks if set(roles).isdisjoint(mask.exempt_roles))
+    return {mask.column: masked(mask.column, mask.function) for mask in binding}
 
 
 def pseudonymize(

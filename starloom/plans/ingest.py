@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from contextlib import AbstractContextManager
 from datetime import timedelta
 
@@ -13,16 +13,24 @@ from pyspark.sql.types import StringType, StructField, StructType
 from starloom.batches import Batches
 from starloom.functions.dates import date_key, utc_date
 from starloom.functions.text import quoted
+from starloom.operators.merge import absent_from
 from starloom.plans.audit import Run
 from starloom.plans.warehouse import Warehouse
 from starloom.session import checkpointed
 from starloom.sources.files import file_names, most_fields, scan_raw
 from starloom.sources.incremental import advanced_marks, changed_rows, last_marks, next_mark
-from starloom.sources.paged import page_records
+from starloom.sources.paged import finished_pulls, page_records
 from starloom.specs import Dataset, require
 from starloom.storage.layout import is_scattered, partition_census
 from starloom.storage.tables import Table, partitions_where
 
+# Rows, or a function that gets them. A function is called inside the run, which logs its failure.
+Source = DataFrame | Callable[[], DataFrame]
+
+
+class IncompletePullError(RuntimeError):
+    """A pull stopped at a page that could not be had, or at its page limit."""
+
 
 def land_files(
     warehouse: Warehouse, dataset: Dataset, folder: str, batch_id: str, pattern: str | None = None
@@ -58,7 +66,7 @@ def land_files(
 def extract_incremental(
     warehouse: Warehouse,
     dataset: Dataset,
-    source: DataFrame,
+    source: Source,
     column: str,
     batch_id: str,
     lookback: timedelta = timedelta(0),
@@ -72,6 +80,7 @@ def extract_incremental(
     """
     log, landing = warehouse.audit.watermarks, warehouse.landing(dataset.name)
     with _landing_run(warehouse, "incremental_ingestion", dataset.name, dataset, batch_id) as run:
+        source = _opened(source)
         last = last_marks(log.read(), [dataset.name])[dataset.name]
         new = next_mark(source, column, last)
         start = f"{last:%Y%m%dT%H%M%S%f}"
@@ -107,14 +116,23 @@ def advance_marks(warehouse: Warehouse, sources: Mapping[str, tuple[DataFrame, s
 def land_pages(
     warehouse: Warehouse,
     dataset: Dataset,
-    responses: DataFrame,
+    responses: Source,
     batch_id: str,
     max_pages: int = 100,
     records_field: str = "data",
+    whole: bool = False,
 ) -> Run:
-    """Land the records of paged `responses` with their pull and page, in place of that batch."""
+    """Land the records of paged `responses` with their pull and page, in place of that batch.
+
+    With `whole`, a pull that never got to its empty page fails the run and nothing is landed.
+    """
     landing = warehouse.landing(dataset.name)
     with _landing_run(warehouse, "paged_ingestion", dataset.name, dataset, batch_id) as run:
+        responses = _opened(responses)
+        if whole:
+            finished = finished_pulls(responses, max_pages, records_field)
+            if not absent_from(responses, finished, "pull_id").isEmpty():
+                raise IncompletePullError(f"{dataset.name}: the pull did not reach an empty page")
         records = page_records(responses, dataset.schema, max_pages, records_field)
         landing.write(records.withColumns(_stamps(run)), partitions_where(batch_id={batch_id}))
         run.rows_read = run.rows_written = landing.read(Batches.named(batch_id)).count()
@@ -141,6 +159,10 @@ def archive_by_hour(
     return table
 
 
+def _opened(source: Source) -> DataFrame:
+    return source if isinstance(source, DataFrame) else source()
+
+
 def _stamps(run: Run) -> dict[str, Column]:
     return {"landed_at": F.lit(run.started_at), "batch_id": F.lit(run.batch_id)}
 

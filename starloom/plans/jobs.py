@@ -14,11 +14,13 @@ from starloom.plans.gold import load_calendar
 from starloom.plans.rekey import rekey_fact
 from starloom.plans.repair import repair_fact
 from starloom.plans.silver import standardize_batches
+from starloom.plans.sourcing import ingest_dataset
 from starloom.plans.warehouse import Warehouse
 from starloom.specs import require
 
 # Each kind of job, with the section of the model that declares its tables.
 JOB_SECTIONS = {
+    "ingest": "datasets",
     "standardize": "datasets",
     "calendar": "calendars",
     "dimension": "dimensions",
@@ -44,13 +46,15 @@ def run_job(
     """Run one job on one table of the warehouse's model, and return what it logged.
 
     Gold jobs read the stored Silver tables. A standardization reads its frame in `landed`, or
-    else the dataset's landing table.
+    else the dataset's landing table. An ingestion lands its rows as the batch `load_id`.
     """
     require(kind in JOB_SECTIONS, f"unknown job '{kind}'; choose from {', '.join(JOB_SECTIONS)}")
     declared = getattr(warehouse.model, JOB_SECTIONS[kind])
     require(table in declared, f"'{table}' is not among the model's {JOB_SECTIONS[kind]}")
     spec, load_id = declared[table], load_id or default_load_id(warehouse)
     match kind:
+        case "ingest":
+            return [ingest_dataset(warehouse, spec, load_id)]
         case "standardize":
             return standardize_batches(warehouse, spec, batches, (landed or {}).get(table))
         case "calendar":

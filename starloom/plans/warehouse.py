@@ -113,15 +113,22 @@ class Warehouse:
         }
         return {name: table.read() for name, table in tables.items() if table.exists()}
 
+    def existing_tables(self) -> list[tuple[str, str]]:
+        """The layer and name of every declared table that has been created."""
+        return [key for key in self._declared if self.table(*key).exists()]
+
+    def masks(self, layer: str, name: str) -> tuple[Mask, ...]:
+        """The masks that a declared table is served with."""
+        return self._declared[layer, name].masks
+
     def serve(self, layer: str, name: str, roles: Collection[str] = ()) -> DataFrame:
         """A table as a reader who holds `roles` may see it."""
-        return apply_masks(self.table(layer, name).read(), self._declared[layer, name].masks, roles)
+        return apply_masks(self.table(layer, name).read(), self.masks(layer, name), roles)
 
     def register_views(self, roles: Collection[str] = ()) -> None:
         """Offer the tables and logs to SQL as ``<layer>_<table>``, masked for `roles`."""
-        for layer, name in self._declared:
-            if self.table(layer, name).exists():
-                self.serve(layer, name, roles).createOrReplaceTempView(f"{layer}_{name}")
+        for layer, name in self.existing_tables():
+            self.serve(layer, name, roles).createOrReplaceTempView(f"{layer}_{name}")
         for name, log in self.audit.logs.items():
             log.read().createOrReplaceTempView(f"audit_{name}")
 

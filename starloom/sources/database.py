@@ -2,29 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.specs import DatabaseSource
+
 
-def read_database(
-    spark: SparkSession,
-    url: str,
-    table: str,
-    split_column: str,
-    connections: int = 8,
-    options: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """The JDBC `table`, cut into `connections` ranges of a numeric or time column.
+def read_database(spark: SparkSession, source: DatabaseSource) -> DataFrame:
+    """The JDBC table, cut into one range of its `split_column` per connection.
 
-    The database finds the column's bounds itself. For an incremental extract, split on a key
-    and not on the modification time, which would put all new rows in the last range. `table`
-    and `split_column` become part of SQL text and must come from trusted configuration.
+    The database finds the column's bounds itself.
     """
-    settings = {"url": url, "fetchsize": "10000", **(options or {})}
-    bounds = f"SELECT MIN({split_column}) AS lowest, MAX({split_column}) AS highest FROM {table}"
+    table, column = source.table, source.split_column
+    settings = {"url": source.url, "fetchsize": "10000", **source.options}
+    bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}"
     lowest, highest = spark.read.load(format="jdbc", query=bounds, **settings).first()
-    ranges = range_options(split_column, lowest, highest, connections)
+    ranges = range_options(column, lowest, highest, source.connections)
     return spark.read.load(format="jdbc", dbtable=table, **settings, **ranges)
 
 

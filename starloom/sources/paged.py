@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from http.client import HTTPException
+from urllib.error import HTTPError
+from urllib.request import Request, urlopen
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -32,16 +35,7 @@ def page_records(
     from its last usable attempt. A pull runs from page 1 up to `max_pages` and ends at the
     first page that is empty or has no usable response. `record_no` counts within the page.
     """
-    in_order = Window.partitionBy("pull_id").orderBy("page_no")
-    pages = (
-        responses.where((F.col("http_status") == 200) & F.col("page_no").between(1, max_pages))
-        .select("pull_id", "page_no", "attempt", _record_texts(records_field).alias("records"))
-        .groupBy("pull_id", "page_no")
-        .agg(F.expr("max_by(records, IF(records IS NULL, NULL, attempt)) AS records"))
-        .where("size(records) > 0")
-        .withColumn("filled_pages", F.row_number().over(in_order))
-        .where("filled_pages = page_no")
-    )
+    pages = _pages_read(responses, max_pages, records_field)
     declared = StructType.fromDDL(schema)
     as_text = stored_schema(declared, FileLayout("json"))
     fields = [
@@ -55,6 +49,31 @@ def page_records(
     )
 
 
+def finished_pulls(
+    responses: DataFrame, max_pages: int = 100, records_field: str = "data"
+) -> DataFrame:
+    """The `pull_id` of each pull that got to an empty page, and so has all its records."""
+    pages = _pages_read(responses, max_pages, records_field)
+    return pages.where("size(records) = 0").select("pull_id")
+
+
+def _pages_read(responses: DataFrame, max_pages: int, records_field: str) -> DataFrame:
+    """The `records` of each usable page whose predecessors are all usable and filled.
+
+    The window holds at most `max_pages` rows, as the attempts are reduced before it.
+    """
+    before = Window.partitionBy("pull_id").orderBy("page_no")
+    before = before.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        responses.where((F.col("http_status") == 200) & F.col("page_no").between(1, max_pages))
+        .select("pull_id", "page_no", "attempt", _record_texts(records_field).alias("records"))
+        .groupBy("pull_id", "page_no")
+        .agg(F.expr("max_by(records, IF(records IS NULL, NULL, attempt)) AS records"))
+        .withColumn("filled_before", F.count_if(F.size("records") > 0).over(before))
+        .where("records IS NOT NULL AND filled_before = page_no - 1")
+    )
+
+
 def _record_texts(records_field: str) -> Column:
     """A body's records as JSON texts; null unless it is one complete object with that array.
 
@@ -68,6 +87,25 @@ def _record_texts(records_field: str) -> Column:
     return F.transform(F.array(parsed), lambda p: F.when(p.complete, p.body[records_field]))[0]
 
 
+def url_fetcher(url: str, headers: Mapping[str, str], timeout_seconds: float) -> Fetch:
+    """Requests pages from `url`, in which ``{page}`` and ``{size}`` are filled in.
+
+    The `headers` usually hold credentials, so they are not passed on to a redirect's target.
+    """
+
+    def fetch(page: int, size: int) -> tuple[int, str]:
+        request = Request(url.replace("{page}", str(page)).replace("{size}", str(size)))
+        for name, value in headers.items():
+            request.add_unredirected_header(name, value)
+        try:
+            with urlopen(request, timeout=timeout_seconds) as response:
+                return response.status or 200, response.read().decode()
+        except HTTPError as refusal:
+            return refusal.code, refusal.read().decode(errors="replace")
+
+    return fetch
+
+
 def fetch_pages(
     spark: SparkSession,
     fetch: Fetch,
@@ -98,7 +136,7 @@ def fetch_pages(
             for attempt in range(1, attempts + 1):
                 try:
                     status, body = fetch(page, page_size)
-                except OSError:
+                except (OSError, HTTPException):
                     status, body = None, None
                 yield pd.DataFrame([(page, attempt, status, body)])
                 time.sleep(pause_seconds)

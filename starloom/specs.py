@@ -135,6 +135,51 @@ class FileLayout:
         _require_choice(self.format, FILE_FORMATS, "file format")
 
 
+@dataclass(frozen=True)
+class DatabaseSource:
+    """A JDBC table whose changed rows are extracted by a high-water mark on `time_column`.
+
+    The read is cut into ranges of `split_column`. Choose a numeric key for that, as the
+    modification time would put all new rows in the last range. `table` and `split_column`
+    become part of SQL text, and `options` go to Spark's JDBC reader.
+    """
+
+    url: str = field(repr=False)
+    table: str
+    time_column: str
+    split_column: str
+    lookback_hours: int | float = 0
+    connections: int = 8
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def __post_init__(self) -> None:
+        require(self.lookback_hours >= 0, "lookback_hours cannot be negative")
+        require(self.connections > 0, "a database needs at least one connection")
+
+
+@dataclass(frozen=True)
+class ServiceSource:
+    """A page-numbered JSON service. In `url`, ``{page}`` and ``{size}`` stand for the request.
+
+    Each connection waits `pause_seconds` between its requests.
+    """
+
+    url: str = field(repr=False)
+    headers: Mapping[str, str] = field(default_factory=dict, repr=False)
+    records_field: str = "data"
+    page_size: int = 500
+    max_pages: int = 100
+    attempts: int = 4
+    connections: int = 4
+    pause_seconds: int | float = 1
+    timeout_seconds: int | float = 300
+
+    def __post_init__(self) -> None:
+        require("{page}" in self.url, "a service's url needs {page}")
+        for setting in ("page_size", "max_pages", "attempts", "connections"):
+            require(getattr(self, setting) > 0, f"{setting} must be at least 1")
+
+
 @dataclass(frozen=True)
 class Dataset:
     """A landed feed and its way through Bronze to Silver.
@@ -143,7 +188,8 @@ class Dataset:
     standardized columns. Rules, masks and `required` use the standardized names. A null in
     a `required` column that no rule has quarantined fails the load. `keep_rejected` leaves
     quarantined rows in Silver as well. `source_masks` cover columns that the source has but
-    the schema leaves out.
+    the schema leaves out. One of `drop_folder`, `database` and `service` may say where the
+    feed is fetched from.
     """
 
     name: str
@@ -159,15 +205,24 @@ class Dataset:
     silver_mode: str = "append"
     error_table: str | None = None
     keep_rejected: bool = False
+    drop_folder: str | None = None
+    database: DatabaseSource | None = None
+    service: ServiceSource | None = None
 
     def __post_init__(self) -> None:
         require(self.schema.strip(), "a dataset needs a schema")
+        require(len(self.sources) < 2, "a dataset can have only one source")
         _require_choice(self.bronze_mode, WRITE_MODES, "bronze_mode")
         _require_choice(self.silver_mode, WRITE_MODES, "silver_mode")
         require_distinct((column.name for column in self.columns), "source columns")
         outputs = [column.output_name for column in self.columns]
         require_distinct([*outputs, *self.added], "output names")
 
+    @property
+    def sources(self) -> list[str | DatabaseSource | ServiceSource]:
+        """The declared source, if there is one."""
+        return [source for source in (self.drop_folder, self.database, self.service) if source]
+
     @property
     def error_table_name(self) -> str:
         """The Silver table that receives the quarantined rows."""

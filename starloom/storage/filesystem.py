@@ -28,6 +28,10 @@ class Folder:
         """Whether anything has been written here."""
         return self._fs.exists(self._hadoop_path(self.path))
 
+    def qualified(self) -> str:
+        """The absolute path with its file system, which means the same in any session."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def depth(self) -> int:
         """How many names lead from the root of the file system to this folder."""
         return self._fs.makeQualified(self._hadoop_path(self.path)).depth()

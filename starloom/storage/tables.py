@@ -57,11 +57,15 @@ class Snapshot:
 
     def only(self, wanted: PartitionFilter) -> Snapshot:
         """The part of this snapshot in the wanted partitions. The rest is not even listed."""
-        return replace(self, folders=tuple(f for f in self.folders if wanted(_partition_of(f))))
+        return replace(self, folders=tuple(f for f in self.folders if wanted(_levels_of(f))))
 
     def values(self, column: str) -> set[str]:
         """The values of a partition column that have rows."""
-        return {_partition_of(folder)[column] for folder in self.folders}
+        return {_levels_of(folder)[column] for folder in self.folders}
+
+    def paths(self) -> list[tuple[str, ...]]:
+        """For each folder: the id of its write, then the values of its partition."""
+        return [tuple(_levels_of(folder).values()) for folder in self.folders]
 
     def read(self) -> DataFrame:
         """The rows. Columns that were added after a folder was written read as null in it."""
@@ -203,8 +207,8 @@ def _pointer_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
-def _partition_of(folder: str) -> Partition:
-    pairs = (level.split("=", 1) for level in folder.split("/")[1:])
+def _levels_of(folder: str) -> Partition:
+    pairs = (level.split("=", 1) for level in folder.split("/"))
     return {name: "" if value == _NO_VALUE else unquote(value) for name, value in pairs}
 
 

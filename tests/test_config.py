@@ -4,6 +4,7 @@ from functools import reduce
 from operator import getitem
 
 import pytest
+import yaml
 
 from starloom import Batches, build_model, load_model
 from starloom.config import model_warnings
@@ -11,6 +12,7 @@ from starloom.models import ORDERS_MODEL, SALES_MODEL
 from starloom.specs import ConfigError
 
 ABSENT = object()
+SERVICE = {"url": "https://example.com/{page}"}
 
 
 def document():
@@ -49,15 +51,32 @@ def changed(path, value):
     return result
 
 
-def test_a_model_loads_from_a_file_with_its_defaults(tmp_path):
-    path = tmp_path / "model.json"
-    path.write_text(json.dumps(document()))
+@pytest.mark.parametrize(("suffix", "dump"), [("json", json.dumps), ("yaml", yaml.safe_dump)])
+def test_a_model_loads_from_a_file_with_its_defaults(tmp_path, suffix, dump):
+    path = tmp_path / f"model.{suffix}"
+    path.write_text(dump(document()))
     model = load_model(path)
     assert model.calendars["days"].start == date(2026, 1, 1)
     assert model.facts["calls"].links[0].dimension is model.dimensions["shops"]
     assert model.datasets["visits"].error_table_name == "visits_error"
 
 
+def test_placeholders_are_filled_in_and_none_may_stay_unset(tmp_path):
+    path = tmp_path / "model.json"
+    path.write_text(json.dumps(changed("datasets.visits.drop_folder", "${LAKE}/$visits")))
+    assert load_model(path, {"LAKE": r"c:\1"}).datasets["visits"].drop_folder == r"c:\1/$visits"
+    with pytest.raises(ConfigError, match="placeholders LAKE"):
+        load_model(path)
+
+
+@pytest.mark.parametrize("text", ["", "datasets: [", "datasets: [visits]"])
+def test_a_malformed_yaml_model_is_refused(tmp_path, text):
+    path = tmp_path / "model.yml"
+    path.write_text(text)
+    with pytest.raises(ConfigError):
+        load_model(path)
+
+
 @pytest.mark.parametrize(
     ("path", "value", "complaint"),
     [
@@ -76,6 +95,9 @@ def test_a_model_loads_from_a_file_with_its_defaults(tmp_path):
         ("datasets.visits.rules", [{"check": "row_count", "severity": "high"}], "unknown severity"),
         ("datasets.visits.masks", [{"column": "id"}], "missing settings: function"),
         ("datasets.visits.error_table", "visits", "repeated Silver tables"),
+        ("datasets.visits.database", {"url": "jdbc:x"}, "database: missing settings: split_col"),
+        ("datasets.visits.service", {"url": "https://example.com"}, "needs {page}"),
+        ("datasets.two", {"schema": "a int", "drop_folder": "a", "service": SERVICE}, "one source"),
         ("calendars.days.end", "2025-01-01", "ends before it starts"),
         ("calendars.days.end", "soon", "not a date"),
         ("dimensions.shops.tracked", [], "at least one tracked column"),

@@ -54,15 +54,16 @@ def test_trim_removes_plain_spaces_only(spark):
 @pytest.mark.parametrize(
     ("mask", "expected"),
     [
-        (masks.mask_name, {"North Mart": "N********t", "Al": "Al", "A": "AA", "": ""}),
-        (masks.mask_name, {"𠮷a𠮷": "𠮷*𠮷"}),
-        (masks.mask_email, {"kim@example.com": "***@example.com", "kim": "***@", "a@b@c": "***@b"}),
-        (masks.mask_partial, {"C100": "C1***", "C": "C***", "": "***"}),
+        ("name", {"North Mart": "N********t", "Al": "Al", "A": "AA", "": ""}),
+        ("name", {"𠮷a𠮷": "𠮷*𠮷"}),
+        ("email", {"kim@example.com": "***@example.com", "kim": "***@", "a@b@c": "***@b"}),
+        ("partial", {"C100": "C1***", "C": "C***", "": "***"}),
+        ("sha256", {"Kim": hex_digest("Kim")}),
     ],
 )
 def test_masks(spark, mask, expected):
     expected = {**expected, None: None}
-    assert mapped(spark, mask, expected) == expected
+    assert mapped(spark, lambda _: F.expr(masks.masked("v", mask)), expected) == expected
 
 
 @pytest.mark.parametrize(
