@@ -5,27 +5,15 @@ Every function returns one row per alert, with its `alert_type`, `severity` and
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import time
+from datetime import date, timedelta
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import SECONDS_PER_DAY, utc_date
+from starloom.functions.dates import SECONDS_PER_DAY, date_literal, utc_date
 from starloom.operators.skew import look_back
-
-
-@dataclass(frozen=True)
-class Deadline:
-    """The time of day by which the runs of `layers` must have ended, in an IANA time zone."""
-
-    local_time: time
-    zone: str
-    layers: tuple[str, ...] = ("gold", "resolution")
-
-
-GOLD_DEADLINE = Deadline(time(6, 0), "Asia/Tokyo")
+from starloom.specs import Deadline
 
 
 def run_failures(runs: DataFrame) -> DataFrame:
@@ -46,7 +34,7 @@ def quality_failures(checks: DataFrame, runs: DataFrame) -> DataFrame:
     return _as_alerts(failures, "DQ_FAILURE", "HIGH", message)
 
 
-def sla_breaches(runs: DataFrame, deadline: Deadline = GOLD_DEADLINE) -> DataFrame:
+def sla_breaches(runs: DataFrame, deadline: Deadline) -> DataFrame:
     """An alert for every catalog and `local_day` whose last run ended after the deadline.
 
     A run belongs to the local day on which it started.
@@ -59,10 +47,8 @@ def sla_breaches(runs: DataFrame, deadline: Deadline = GOLD_DEADLINE) -> DataFra
     target = F.expr(f"""
         format_string('{clock:%H:%M}%s%02d:%02d', IF(zone_offset < 0, '-', '+'),
                       abs(zone_offset) div 3600, abs(zone_offset) div 60 % 60)""")
-    local_day = utc_date(F.from_utc_timestamp("started_at", deadline.zone))
     breaches = (
-        runs.where(F.col("layer").isin(*deadline.layers))
-        .groupBy("catalog_name", local_day.alias("local_day"))
+        _refresh_days(runs, deadline)
         .agg(F.max("completed_at").alias("finished_at"))
         .where(F.col("finished_at") > due)
         .withColumn("seconds_late", F.unix_seconds("finished_at") - F.unix_seconds(due))
@@ -80,6 +66,40 @@ def sla_breaches(runs: DataFrame, deadline: Deadline = GOLD_DEADLINE) -> DataFra
     return _as_alerts(breaches, "SLA_BREACH", "HIGH", message)
 
 
+def missing_refreshes(runs: DataFrame, deadline: Deadline, through: date) -> DataFrame:
+    """An alert for every catalog and `local_day` up to `through` on which no refresh finished.
+
+    Such a day has no late run for `sla_breaches` to find. A catalog is expected to refresh
+    daily once it has done so at all; `last_refresh_day` is the last day on which it did.
+    """
+    finished = runs.where("status NOT IN ('FAILED', 'STARTED')")
+    # This window has one row per day.
+    next_day = F.lead("day").over(Window.partitionBy("catalog_name").orderBy("day"))
+    resumed = F.least(next_day, date_literal(through + timedelta(days=1)))
+    gaps = (
+        _refresh_days(finished, deadline)
+        .count()
+        .withColumnRenamed("local_day", "day")
+        .withColumn("resumed", resumed)
+        .where("resumed > day + 1")
+        .selectExpr(
+            "catalog_name",
+            "explode(sequence(1, datediff(resumed, day) - 1)) AS days_behind",
+            "day AS last_refresh_day",
+        )
+        .withColumn("local_day", F.date_add("last_refresh_day", "days_behind"))
+    )
+    message = F.format_string(
+        "No refresh of %s finished on %s", "catalog_name", F.col("local_day").cast("string")
+    )
+    return _as_alerts(gaps, "MISSING_REFRESH", "CRITICAL", message)
+
+
+def _refresh_days(runs: DataFrame, deadline: Deadline) -> GroupedData:
+    local_day = utc_date(F.from_utc_timestamp("started_at", deadline.zone)).alias("local_day")
+    return runs.where(F.col("layer").isin(*deadline.layers)).groupBy("catalog_name", local_day)
+
+
 def row_count_anomalies(runs: DataFrame, history: int = 7, tolerance: float = 0.5) -> DataFrame:
     """An alert for every run whose `rows_written` is off its `rolling_average`.
 

@@ -12,13 +12,16 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.sql.types import StructType
+
 from starloom.batches import ALL_BATCHES, Batches
 from starloom.config import load_model, model_warnings
-from starloom.plans import alerts, backfill, catalog, ingest, refresh, silver, sourcing
+from starloom.plans import alerts, backfill, catalog, ingest, refresh, rollback, silver, sourcing
 from starloom.plans.audit import Run
 from starloom.plans.jobs import JOB_SECTIONS, default_load_id, run_job
 from starloom.plans.warehouse import Warehouse
 from starloom.session import build_session
+from starloom.sources.headers import folder_lines, header_drift
 from starloom.specs import ConfigError, Dataset, require
 from starloom.streaming.gold import follow_silver
 from starloom.streaming.silver import stream_files_to_silver
@@ -77,6 +80,16 @@ def _ingest(warehouse: Warehouse, options: Namespace) -> list[Run]:
     return sourcing.ingest_datasets(warehouse, _run_label(warehouse, options))
 
 
+def _headers(warehouse: Warehouse, options: Namespace) -> None:
+    """List the CSV files of a folder whose header differs from the declared columns."""
+    dataset = _dataset(warehouse, options)
+    lines = folder_lines(warehouse.spark, options.folder, dataset.files)
+    declared = StructType.fromDDL(dataset.schema).names
+    drifted = header_drift(lines, declared, dataset.files.options.get("sep", ","))
+    for file in drifted.toLocalIterator():
+        print(json.dumps(file.asDict()))
+
+
 def _standardize_files(warehouse: Warehouse, options: Namespace) -> list[Run]:
     """Take the files of a folder to Silver, as one batch or each as its own."""
     dataset = _dataset(warehouse, options)
@@ -119,8 +132,11 @@ def _backfill(warehouse: Warehouse, options: Namespace) -> list[Run]:
 
 
 def _rollback(warehouse: Warehouse, options: Namespace) -> list[Run]:
-    """Take one batch out of Silver."""
-    return [silver.roll_back_batch(warehouse, _dataset(warehouse, options), options.batch_id)]
+    """Take one batch out of Silver, and with --facts out of the facts that it has reached."""
+    dataset = _dataset(warehouse, options)
+    if options.facts:
+        return rollback.roll_back_everywhere(warehouse, dataset, options.batch_id)
+    return [silver.roll_back_batch(warehouse, dataset, options.batch_id)]
 
 
 def _monitor(warehouse: Warehouse, _options: Namespace) -> None:
@@ -193,6 +209,7 @@ def _parser() -> ArgumentParser:
     add("create", _create)
     add("ingest", _ingest, label)
     add("land", _land, dataset, folder, pattern, label)
+    add("headers", _headers, dataset, folder)
     add("standardize-files", _standardize_files, dataset, folder, pattern, label)
     add("watch", _watch, dataset, folder, pace)
     add("follow", _follow, pace).add_argument("fact")
@@ -202,7 +219,9 @@ def _parser() -> ArgumentParser:
     add("refresh", _refresh, batches, label)
     add("run", _run, batches, label)
     add("backfill", _backfill).add_argument("--through", help="the last batch to apply")
-    add("rollback", _rollback, dataset).add_argument("batch_id")
+    undo = add("rollback", _rollback, dataset)
+    undo.add_argument("batch_id")
+    undo.add_argument("--facts", action="store_true", help="restore the facts too")
     add("monitor", _monitor)
     add("publish", _publish, reader).add_argument("--prefix", default="", help="for the databases")
     sql = add("sql", _sql, reader)

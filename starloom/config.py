@@ -2,7 +2,8 @@
 
 The document has the sections ``datasets``, ``calendars``, ``dimensions`` and ``facts``. Each
 maps table names to the fields of the matching class in `starloom.specs`; a fact's links name
-their dimension. `starloom/models/sales.toml` is a complete example.
+their dimension. The section ``monitoring`` has the settings for alerts.
+`starloom/models/sales.toml` is a complete example.
 
 Text may hold placeholders such as ``${LAKE}``, so that one model serves all environments and
 holds no secret.
@@ -15,7 +16,7 @@ import re
 import tomllib
 from collections.abc import Mapping
 from dataclasses import MISSING, fields, is_dataclass
-from datetime import date
+from datetime import date, time
 from pathlib import Path
 from types import NoneType
 from typing import Any, get_args, get_origin, get_type_hints
@@ -28,6 +29,7 @@ from starloom.specs import (
     Dimension,
     Fact,
     Model,
+    Monitoring,
     require,
 )
 
@@ -71,7 +73,7 @@ def _filled_in(value: Any, variables: Mapping[str, str]) -> Any:
 
 def build_model(document: Mapping[str, Any]) -> Model:
     """Validate a parsed document. A `ConfigError` says where the mistake is."""
-    unknown = sorted(set(document) - set(_SECTIONS))
+    unknown = sorted(set(document) - {*_SECTIONS, "monitoring"})
     require(not unknown, f"unknown sections: {', '.join(unknown)}")
     built: dict[str, dict] = {section: {} for section in _SECTIONS}
     for section, kind in _SECTIONS.items():
@@ -82,7 +84,8 @@ def build_model(document: Mapping[str, Any]) -> Model:
             require(isinstance(settings, Mapping), f"{place}: expected a table of settings")
             named = {**settings, "name": name}
             built[section][name] = _declaration(kind, named, place, built["dimensions"])
-    return Model(**built)
+    monitoring = _declaration(Monitoring, document.get("monitoring", {}), "monitoring", {})
+    return Model(**built, monitoring=monitoring)
 
 
 def model_warnings(model: Model) -> list[str]:
@@ -131,11 +134,11 @@ def _setting(kind: Any, value: Any, place: str, dimensions: Mapping[str, Dimensi
             _setting(item_kind, item, f"{place}[{index}]", dimensions)
             for index, item in enumerate(value)
         )
-    if kind is date and isinstance(value, str):
+    if kind in (date, time) and isinstance(value, str):
         try:
-            return date.fromisoformat(value)
+            return kind.fromisoformat(value)
         except ValueError:
-            raise ConfigError(f"{place}: '{value}' is not a date") from None
+            raise ConfigError(f"{place}: '{value}' is not a {kind.__name__}") from None
     expected = Mapping if get_origin(kind) is Mapping else kind
     require(isinstance(value, expected), f"{place}: {value!r} has the wrong type")
     return value

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import spread_join
+from starloom.operators.skew import fits_broadcast, spread_join
 
 _BLOCK_SIZE = 32
 
@@ -35,6 +35,11 @@ def join_as_of(
     """
     timeline = Window.partitionBy("member").orderBy("start")
     member = F.col("member").try_cast(rows.schema[on].dataType.simpleString())
+    if key_source is not None and not fits_broadcast(versions):
+        # A small load need not shuffle a large dimension: its members are picked out first.
+        wanted = key_source.select(F.col(on).alias("_wanted"))
+        if fits_broadcast(wanted):
+            versions = versions.join(wanted, member == F.col("_wanted"), "left_semi")
     blocks = (
         versions.withColumns(
             {"next": F.lead("start").over(timeline), "place": F.row_number().over(timeline)}

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, datetime, timedelta
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +15,9 @@ from starloom.functions.hashing import business_key, digest
 from starloom.operators.merge import absent_from
 from starloom.plans.warehouse import Warehouse
 from starloom.session import checkpointed
+from starloom.specs import Deadline
 
-# An SLA alert belongs to a catalog's day; every other alert belongs to a run.
+# A late or missing refresh belongs to a catalog's day; every other alert belongs to a run.
 RUN_IDENTITY = ("run_id",)
 SLA_IDENTITY = ("catalog_name", "local_day")
 
@@ -31,6 +34,8 @@ def raise_alerts(
     stamps = {
         "alert_id": digest(business_key(["alert_type", *identity], strict=True)),
         "created_at": F.lit(now),
+        "notify_email": F.lit(warehouse.model.monitoring.notify_email).cast("string"),
+        "notification_status": F.lit("PENDING"),
     }
     if "finished_at" in alerts.columns:
         stamps["actual_time"] = F.date_format("finished_at", "yyyy-MM-dd'T'HH:mm:ssXXX")
@@ -39,10 +44,20 @@ def raise_alerts(
     return alerts
 
 
-def monitor(warehouse: Warehouse, deadline: detect.Deadline = detect.GOLD_DEADLINE) -> None:
+def monitor(warehouse: Warehouse) -> None:
     """Raise every kind of alert that the warehouse's own logs call for."""
     runs, checks = warehouse.audit.runs.read(), warehouse.audit.checks.read()
+    settings = warehouse.model.monitoring
     raise_alerts(warehouse, detect.run_failures(runs))
     raise_alerts(warehouse, detect.quality_failures(checks, runs))
-    raise_alerts(warehouse, detect.row_count_anomalies(runs))
-    raise_alerts(warehouse, detect.sla_breaches(runs, deadline), SLA_IDENTITY)
+    raise_alerts(warehouse, detect.row_count_anomalies(runs, settings.history, settings.tolerance))
+    if deadline := settings.deadline:
+        through = last_due_day(deadline, warehouse.clock())
+        raise_alerts(warehouse, detect.sla_breaches(runs, deadline), SLA_IDENTITY)
+        raise_alerts(warehouse, detect.missing_refreshes(runs, deadline, through), SLA_IDENTITY)
+
+
+def last_due_day(deadline: Deadline, now: datetime) -> date:
+    """The last local day whose deadline has passed."""
+    local = now.astimezone(ZoneInfo(deadline.zone))
+    return local.date() - timedelta(days=0 if local.time() > deadline.local_time else 1)

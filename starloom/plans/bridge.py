@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from starloom.operators.bridge import BRIDGE_SCHEMA
+from starloom.operators.bridge import BRIDGE_SCHEMA, update_pending
 from starloom.operators.merge import absent_from
 from starloom.plans.gold import later_batch
 from starloom.plans.warehouse import Warehouse
@@ -38,14 +39,26 @@ class Bridge:
         self.last_batch: str | None = marks.get("last_batch")
         self.checked_keys: Mapping[str, int] = marks.get("checked_keys", {})
 
-    def has_pending(self) -> bool:
-        """Whether any fact is waiting. No row is read."""
-        return bool(self._stored.only(self._with_status("PENDING")).folders)
-
     def pending(self) -> DataFrame:
         """The entries that facts still wait on."""
         return self._stored.only(self._with_status("PENDING")).read()
 
+    def record_misses(
+        self,
+        facts: DataFrame,
+        restated: DataFrame,
+        now: datetime,
+        known_keys: Mapping[str, int],
+        last_batch: str | None = None,
+    ) -> None:
+        """Let what the written `facts` miss take the place of the `restated` facts' entries.
+
+        `known_keys` are the last keys of the dimensions that the facts were looked up in.
+        """
+        waiting = self._stored.only(self._with_status("PENDING"))
+        entries = self.stage(update_pending(waiting.read(), facts, self._spec, now, restated))
+        self.publish(entries, self.checked_keys if waiting.folders else known_keys, last_batch)
+
     def stage(self, entries: DataFrame) -> Snapshot:
         """Write `entries` without showing them to readers yet."""
         return self._table.stage(entries)

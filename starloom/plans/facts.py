@@ -6,7 +6,6 @@ and running the load again completes it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
@@ -14,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.batches import ALL_BATCHES, Batches
-from starloom.operators.bridge import update_pending
 from starloom.operators.facts import build_facts, project_fact
 from starloom.operators.quality import CheckResult
 from starloom.operators.star import Sources
@@ -53,8 +51,9 @@ def load_fact(
         upserted, (run.rows_read, last_batch) = run_together(
             spark, [write_facts, partial(source_extent, rows)]
         )
+        bridge, written = Bridge(warehouse, spec), upserted.written.read()
         follow_ups = [
-            partial(_record_misses, warehouse, spec, upserted, now, known_keys, last_batch),
+            partial(bridge.record_misses, written, upserted.restated, now, known_keys, last_batch),
             partial(check_fact, warehouse, spec, load_id),
             partial(_fact_counts, table, load_id),
         ]
@@ -64,20 +63,6 @@ def load_fact(
     return run
 
 
-def _record_misses(
-    warehouse: Warehouse,
-    spec: Fact,
-    upserted: Upserted,
-    now: datetime,
-    known_keys: Mapping[str, int],
-    last_batch: str | None,
-) -> None:
-    bridge, facts = Bridge(warehouse, spec), upserted.written.read()
-    pending = update_pending(bridge.pending(), facts, spec, now, upserted.restated)
-    checked_keys = bridge.checked_keys if bridge.has_pending() else known_keys
-    bridge.publish(bridge.stage(pending), checked_keys, last_batch)
-
-
 def _fact_counts(table: Table, load_id: str) -> tuple[int, int, int]:
     """The rows of one load, all rows and the flagged rows. Only file footers are read."""
     of_load = F.count_if(F.col("fact_batch_id") == load_id)
@@ -95,12 +80,12 @@ def check_fact(warehouse: Warehouse, spec: Fact, load_id: str) -> list[CheckResu
 def create_fact(warehouse: Warehouse, spec: Fact, source: DataFrame) -> None:
     """Create the fact and its bridge where absent, for Silver rows shaped like `source`."""
     facts = build_facts(source, warehouse.dimensions_of(spec), spec)
-    shape = _stamp_load(facts, spec, "", warehouse.clock()).drop("missed")
+    shape = stamp_load(facts, spec, "", warehouse.clock()).drop("missed")
     warehouse.gold(spec.name).create(shape.schema)
     create_bridge(warehouse, spec)
 
 
-def _stamp_load(facts: DataFrame, spec: Fact, load_id: str, loaded_at: datetime) -> DataFrame:
+def stamp_load(facts: DataFrame, spec: Fact, load_id: str, loaded_at: datetime) -> DataFrame:
     """Built facts in the shape in which they are written."""
     month = F.expr("CAST(date_key div 100 AS INT)")
     stamps = {"fact_loaded_at": F.lit(loaded_at), "date_month": month}
@@ -118,7 +103,7 @@ def store_facts(
     """Upsert built `facts`. The written rows also have the keys that they `missed`."""
     return upsert(
         table,
-        _stamp_load(facts, spec, load_id, loaded_at),
+        stamp_load(facts, spec, load_id, loaded_at),
         "transaction_hash",
         within="date_month" if spec.date_is_fixed else None,
         newer_by=spec.arrival_order if keep_newer else (),

@@ -10,8 +10,10 @@ from starloom.operators.facts import fact_columns, latest_transactions
 from starloom.operators.standardize import silver_rows
 from starloom.plans.facts import load_fact
 from starloom.plans.refresh import load_dimensions
+from starloom.plans.rollback import roll_back_facts
 from starloom.plans.warehouse import Warehouse
 from starloom.queries.inputs import (
+    BAD_BATCH,
     FACT_SALES,
     FULL_LOAD,
     ONE_FULL_LOAD,
@@ -70,6 +72,19 @@ def upsert_sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 UPSERT_SALES_FACT_SQL = f"{BOTH_LOADS} SELECT {FACT_COLUMNS}, fact_batch_id FROM loaded_fact"
 
 
+def rollback_sales_fact(spark: SparkSession, data_dir: str, batch_id: str = BAD_BATCH) -> DataFrame:
+    """The sales fact after a bad batch was undone, with the earlier deliveries restored."""
+    warehouse = loaded_star(spark, data_dir)
+    roll_back_facts(warehouse, FACT_SALES, batch_id, clean_feeds(spark, data_dir))
+    return stored_sales_fact(warehouse)
+
+
+ROLLBACK_SALES_FACT_SQL = f"""
+WITH good_sales AS (SELECT * FROM sales_transactions WHERE batch_id <> '{BAD_BATCH}')
+SELECT * FROM (WITH sales_transactions AS (FROM good_sales) FROM ({LOAD_SALES_FACT_SQL}))
+"""
+
+
 def onboard_orders_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """A second star, with integer natural keys, loaded by configuration alone; return its fact."""
     warehouse, spec = new_warehouse(spark, ORDERS_MODEL), ORDERS_MODEL.facts["fact_orders"]

@@ -18,14 +18,16 @@ from starloom.queries.inputs import (
     LANDING_BATCH,
     PRODUCTS,
     SALES,
+    SALES_COLUMNS,
     new_warehouse,
     read_table,
     table_path,
 )
 from starloom.queries.shared_sql import CSV_STEPS
 from starloom.sources.files import scan_files
+from starloom.sources.headers import header_drift
 from starloom.sources.incremental import rows_behind_mark
-from starloom.sources.lines import data_lines, text_rows
+from starloom.sources.lines import data_lines, matching_lines, text_rows
 from starloom.specs import FileLayout
 
 
@@ -180,6 +182,29 @@ WHERE raw_value IS NOT NULL
 """
 
 
+def sales_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales files whose header lacks, adds or moves a column against the declared ones."""
+    lines = matching_lines(read_table(spark, data_dir, "sales_file_lines"), "sales")
+    return header_drift(lines, SALES_COLUMNS)
+
+
+SALES_HEADER_DRIFT_SQL = f"""
+WITH headers AS (
+    SELECT file_name, {list(SALES_COLUMNS)} AS declared,
+        list_transform(string_split(arg_min(line_text, line_no), ','),
+            lambda name: lower(trim(name, ' "' || chr(65279)))) AS listed
+    FROM sales_file_lines WHERE folder = 'sales' AND ends_with(file_name, '.csv') GROUP BY 1)
+SELECT file_name,
+    array_to_string([c FOR c IN declared IF c NOT IN listed], ',') AS missing_columns,
+    array_to_string([c FOR c IN listed IF c NOT IN declared], ',') AS extra_columns,
+    array_to_string(
+        [c FOR c IN declared IF list_position(listed, c) <> list_position(declared, c)], ',')
+        AS moved_columns,
+    listed[:len(declared)] = declared AS is_loadable
+FROM headers WHERE listed <> declared
+"""
+
+
 def _warehouse_with_marks(spark: SparkSession, data_dir: str) -> Warehouse:
     """A warehouse that carries on from the given watermark log, in a copy of its own."""
     warehouse = new_warehouse(spark)

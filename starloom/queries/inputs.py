@@ -51,6 +51,9 @@ TWO_LOADS = {"LOAD_1": Batches(through=HISTORY_END), "LOAD_2": Batches(after=HIS
 # The batch under which ingestion queries land their rows.
 LANDING_BATCH = "BATCH_20260201"
 
+# The batch that the rollback queries undo.
+BAD_BATCH = "BATCH_20260109"
+
 _EXTRACT_SCHEMA = "batch_id string, landed_at timestamp"
 INPUT_SCHEMAS = {
     SALES.name: f"{SALES.schema}, {LANDING_SCHEMA}",

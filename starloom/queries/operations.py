@@ -7,11 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.analytics import alerts, monitoring
+from starloom.models import SALES_MODEL
 from starloom.plans.alerts import SLA_IDENTITY, raise_alerts
 from starloom.queries.inputs import new_warehouse, read_table
 
 RUN_REPORT_DAY = date(2026, 1, 30)
 QUALITY_REPORT_DAY = date(2026, 2, 1)
+LAST_DUE_DAY = date(2026, 2, 1)
+GOLD_DEADLINE = SALES_MODEL.monitoring.deadline
 
 
 def runs_on_day(spark: SparkSession, data_dir: str, day: date = RUN_REPORT_DAY) -> DataFrame:
@@ -144,7 +147,7 @@ QUALIFY 2 * abs(rows_written::HUGEINT * count(*) OVER earlier - sum(rows_written
 
 def alert_sla_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log an alert for each catalog and day whose Gold refresh ended after 06:00 in Tokyo."""
-    found = alerts.sla_breaches(read_table(spark, data_dir, "run_log")).select(
+    found = alerts.sla_breaches(read_table(spark, data_dir, "run_log"), GOLD_DEADLINE).select(
         *SLA_IDENTITY,
         "alert_type",
         "sla_target",
@@ -173,6 +176,36 @@ FROM delays WHERE micros_late > 0
 """
 
 
+def alert_missing_refreshes(
+    spark: SparkSession, data_dir: str, through: date = LAST_DUE_DAY
+) -> DataFrame:
+    """Log an alert for each catalog and day on which no Gold run finished at all."""
+    runs = read_table(spark, data_dir, "run_log")
+    found = alerts.missing_refreshes(runs, GOLD_DEADLINE, through).select(
+        *SLA_IDENTITY, "alert_type", "last_refresh_day", "days_behind", "severity", "message"
+    )
+    return raise_alerts(new_warehouse(spark), found, SLA_IDENTITY)
+
+
+ALERT_MISSING_REFRESHES_SQL = f"""
+WITH refreshes AS (
+    SELECT DISTINCT catalog_name,
+        (make_timestamp(epoch_us(started_at)) + INTERVAL 9 HOURS)::DATE AS day
+    FROM run_log WHERE layer IN ('gold', 'resolution') AND status NOT IN ('FAILED', 'STARTED')),
+due AS (
+    SELECT catalog_name,
+        unnest(generate_series(min(day), DATE '{LAST_DUE_DAY}', INTERVAL 1 DAY))::DATE AS local_day
+    FROM refreshes GROUP BY catalog_name)
+SELECT d.catalog_name, local_day, 'MISSING_REFRESH' AS alert_type, max(day) AS last_refresh_day,
+    (local_day - max(day))::INTEGER AS days_behind, 'CRITICAL' AS severity,
+    printf('No refresh of %s finished on %s', coalesce(d.catalog_name, 'null'), local_day::VARCHAR)
+        AS message
+FROM due d JOIN refreshes r
+    ON r.catalog_name IS NOT DISTINCT FROM d.catalog_name AND day <= local_day
+GROUP BY d.catalog_name, local_day HAVING max(day) < local_day
+"""
+
+
 def _raised(found: DataFrame, *details: str) -> DataFrame:
     """Log the alerts about single runs, and return them with their `details`."""
     columns = ("run_id", "alert_type", "pipeline_name", *details, "severity", "message")

@@ -17,6 +17,7 @@ from starloom.plans import silver
 from starloom.plans.declared import write_declared
 from starloom.plans.warehouse import Warehouse
 from starloom.queries.inputs import (
+    BAD_BATCH,
     CUSTOMERS,
     FACT_SALES,
     FULL_LOAD,
@@ -33,8 +34,6 @@ from starloom.sources.lines import data_lines, text_rows
 from starloom.specs import Dataset
 from starloom.storage.layout import is_scattered, partition_census
 
-BAD_BATCH = "BATCH_20260109"
-
 _DECLARED_SALES = """
     sales_id string NOT NULL, order_date date, customer_id string, product_id string,
     quantity int, net_amount decimal(18,2), currency string, source_system string,

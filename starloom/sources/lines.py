@@ -13,6 +13,11 @@ from starloom.operators.skew import join_summary
 _FILE = ("folder", "file_name")
 
 
+def matching_lines(lines: DataFrame, folder: str, suffix: str = ".csv") -> DataFrame:
+    """All lines of the files in `folder` whose names end in `suffix`."""
+    return lines.where((F.col("folder") == folder) & F.col("file_name").endswith(suffix))
+
+
 def data_lines(
     lines: DataFrame, folder: str, suffix: str = ".csv", header: Sequence[str] = ()
 ) -> DataFrame:
@@ -21,7 +26,7 @@ def data_lines(
     Given field names as `header`, each line also gets a struct of that name with what its
     file's first line has in those positions.
     """
-    matching = lines.where((F.col("folder") == folder) & F.col("file_name").endswith(suffix))
+    matching = matching_lines(lines, folder, suffix)
     first_line = [F.min("line_no").alias("_first_line")]
     if header:
         first_line.append(_fields(F.min_by("line_text", "line_no"), header).alias("header"))

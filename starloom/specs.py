@@ -9,7 +9,8 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
-from datetime import date
+from datetime import date, time
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from starloom.functions.text import TRANSFORMS
 
@@ -343,6 +344,39 @@ class Fact:
         return self.date_column in self.hash_columns
 
 
+@dataclass(frozen=True)
+class Deadline:
+    """The time of day by which the runs of `layers` must have ended, in an IANA time zone."""
+
+    local_time: time
+    zone: str
+    layers: tuple[str, ...] = ("gold", "resolution")
+
+    def __post_init__(self) -> None:
+        try:
+            ZoneInfo(self.zone)
+        except (ValueError, ZoneInfoNotFoundError):
+            raise ConfigError(f"unknown time zone '{self.zone}'") from None
+
+
+@dataclass(frozen=True)
+class Monitoring:
+    """What counts as cause for an alert, and whom the alert log names as its recipient.
+
+    A row count is unusual if it differs from the average of `history` earlier runs by more
+    than `tolerance` times that average. Without a `deadline`, no refresh is late or missing.
+    """
+
+    deadline: Deadline | None = None
+    history: int = 7
+    tolerance: int | float = 0.5
+    notify_email: str | None = None
+
+    def __post_init__(self) -> None:
+        require(self.history > 0, "history must be at least 1")
+        require(self.tolerance >= 0, "tolerance cannot be negative")
+
+
 @dataclass(frozen=True)
 class Model:
     """All declarations of one warehouse, by name."""
@@ -351,6 +385,7 @@ class Model:
     calendars: Mapping[str, Calendar] = field(default_factory=dict)
     dimensions: Mapping[str, Dimension] = field(default_factory=dict)
     facts: Mapping[str, Fact] = field(default_factory=dict)
+    monitoring: Monitoring = field(default_factory=Monitoring)
 
     def __post_init__(self) -> None:
         bridges = {fact.bridge for fact in self.facts.values()}

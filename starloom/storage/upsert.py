@@ -46,13 +46,22 @@ def upsert(
     incoming = table.stage(rows)
     if within:
         stored = stored.only(partitions_where(**{within: incoming.values(within)}))
-    public = StructType([column for column in incoming.schema if column.name not in private])
     keys = incoming.read().select(key)
     restated, touched, survivors = _rewrite_without(stored, keys if unique else keys.distinct())
-    table.publish(*survivors, replace(incoming, schema=public), replacing=touched)
+    table.publish(*survivors, _without(incoming, private), replacing=touched)
     return Upserted(incoming, restated)
 
 
+def replace_keys(
+    table: Table, keys: DataFrame, rows: DataFrame, private: Sequence[str] = ()
+) -> Snapshot:
+    """In one step, take out the stored rows with the one-column `keys` and add `rows`."""
+    incoming = table.stage(rows)
+    _, touched, survivors = _rewrite_without(table.current(), keys)
+    table.publish(*survivors, _without(incoming, private), replacing=touched)
+    return incoming
+
+
 def partitions_of(rows: DataFrame, columns: Sequence[str]) -> PartitionFilter:
     """Chooses the partitions whose values of `columns` occur together in `rows`."""
     return _among(columns, rows.selectExpr(*_as_text(columns)).distinct().collect())
@@ -106,6 +115,10 @@ def _locate(stored: Snapshot, keys: DataFrame, key: str) -> DataFrame:
     return places.join(keys.select(fingerprint, key), "_fingerprint").drop("_fingerprint")
 
 
+def _without(write: Snapshot, columns: Sequence[str]) -> Snapshot:
+    return replace(write, schema=StructType([c for c in write.schema if c.name not in columns]))
+
+
 def _as_text(columns: Sequence[str]) -> list[str]:
     return [f"coalesce(CAST({name} AS STRING), '')" for name in columns]
 

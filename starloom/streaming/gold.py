@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.operators.dimensions import chain_versions, daily_states, dated_rows
+from starloom.operators.skew import join_summary
 from starloom.plans.facts import load_fact
 from starloom.plans.refresh import load_dimensions
 from starloom.plans.rekey import rekey_fact
@@ -18,7 +19,7 @@ from starloom.plans.repair import repair_fact
 from starloom.plans.warehouse import Warehouse
 from starloom.session import checkpointed, run_together, union_all
 from starloom.specs import Dimension, Fact, require
-from starloom.storage.tables import Table
+from starloom.storage.tables import Table, partitions_where
 from starloom.storage.upsert import upsert
 from starloom.streaming.runner import for_each_increment
 
@@ -96,18 +97,21 @@ def stream_history(
     """Keep the versions of a dimension true to all changes seen, in whatever order they came.
 
     Unlike the keyed dimension, this history lets a back-dated row split, replace or remove
-    versions, and so has no surrogate keys. The last row of each member and day is kept beside
-    it, and only the members in an increment are worked out again.
+    versions, and so has no surrogate keys. Each increment adds its last row per member and day
+    to a table beside it, from which only the members in that increment are worked out again.
     """
     key, history = spec.natural_key, history_table(warehouse, spec)
-    states = Table(warehouse.spark, f"{history.path}_states")
-
-    def load(increment: DataFrame, _load_id: str) -> None:
-        dated = dated_rows(increment, spec)
-        if states.exists():
-            earlier = states.read().join(dated.select(key).distinct(), key, "left_semi")
-            dated = dated.unionByName(earlier.drop("attribute_hash"))
-        latest = upsert(states, daily_states(dated, spec), key, unique=False).written.read()
-        upsert(history, chain_versions(latest.drop("source_time"), spec), key, unique=False)
+    states = Table(warehouse.spark, f"{history.path}_states", ["load_id"])
+
+    def load(increment: DataFrame, load_id: str) -> None:
+        news = daily_states(dated_rows(increment, spec), spec).drop("attribute_hash")
+        own = partitions_where(load_id={load_id})
+        added = states.overwrite(news.withColumn("load_id", F.lit(load_id)), own, rebalance=False)
+        known = states.current()
+        days = known.read().drop("load_id")
+        if known.folders != added.folders:
+            days = join_summary(days, added.read().select(key).distinct(), [key], "left_semi")
+        versions = chain_versions(daily_states(days, spec).drop("source_time"), spec)
+        upsert(history, versions, key, unique=False)
 
     return for_each_increment(warehouse, f"history_{spec.name}", rows, load, interval)

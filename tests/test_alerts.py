@@ -1,11 +1,13 @@
 from datetime import UTC, date, datetime, time, timedelta
 
-from starloom.analytics.alerts import Deadline, row_count_anomalies, sla_breaches
-from starloom.plans.alerts import monitor
+from starloom import Warehouse
+from starloom.analytics.alerts import missing_refreshes, row_count_anomalies, sla_breaches
+from starloom.plans.alerts import last_due_day, monitor
 from starloom.plans.audit import RUN_LOG_SCHEMA
 from starloom.queries.inputs import read_table
 from starloom.session import records_frame
-from tests.support import NOW, bag, listed
+from starloom.specs import Deadline, Model, Monitoring
+from tests.support import NOW, bag, day, instant, listed
 
 
 def runs_frame(spark, *records):
@@ -20,12 +22,36 @@ def test_monitoring_again_adds_no_alert_twice(spark, warehouse, odd_dir):
     logged = warehouse.audit.alerts.read()
     first = bag(logged, "alert_id")
     assert set(first.values()) == {1}
-    assert len(bag(logged, "alert_type")) == 4
+    assert len(bag(logged, "alert_type")) == 5
     assert logged.where("message IS NULL OR created_at IS NULL").count() == 0
     monitor(warehouse)
     assert bag(warehouse.audit.alerts.read(), "alert_id") == first
 
 
+def test_the_model_sets_the_tolerance_and_the_recipient(spark, tmp_path):
+    # The address is made up.
+    model = Model(monitoring=Monitoring(history=1, tolerance=0.1, notify_email="ops@example.com"))
+    warehouse = Warehouse(spark, str(tmp_path), model)
+    records = [{"started_at": instant(n), "rows_written": r} for n, r in enumerate([10, 12, 13])]
+    warehouse.audit.runs.append(runs_frame(spark, *records), NOW.date())
+    monitor(warehouse)
+    alerts = warehouse.audit.alerts.read()
+    assert listed(alerts, "run_id", "notify_email") == [("r1", "ops@example.com")]
+
+
+def test_a_day_is_missing_once_its_deadline_has_passed_without_a_finished_run(spark):
+    deadline = Deadline(time(6), "UTC")
+    statuses = {1: "OK", 2: "FAILED", 4: "DQ_FAILED", 9: "OK"}
+    records = [
+        {"layer": "gold", "started_at": instant(number), "status": status}
+        for number, status in statuses.items()
+    ]
+    assert [last_due_day(deadline, instant(6, hour)) for hour in (6, 7)] == [day(5), day(6)]
+    missing = missing_refreshes(runs_frame(spark, *records), deadline, day(5))
+    behind = dict(listed(missing, "local_day", "days_behind"))
+    assert behind == {day(2): 1, day(3): 2, day(5): 1}
+
+
 def test_a_deadline_follows_daylight_saving_time(spark):
     def ended(*moment):
         end = datetime(*moment, tzinfo=UTC)

@@ -98,6 +98,8 @@ def test_a_malformed_yaml_model_is_refused(tmp_path, text):
         ("datasets.visits.database", {"url": "jdbc:x"}, "database: missing settings: split_col"),
         ("datasets.visits.service", {"url": "https://example.com"}, "needs {page}"),
         ("datasets.two", {"schema": "a int", "drop_folder": "a", "service": SERVICE}, "one source"),
+        ("monitoring", {"deadline": {"local_time": "six", "zone": "UTC"}}, "not a time"),
+        ("monitoring", {"deadline": {"local_time": "06:00", "zone": "Moon"}}, "unknown time zone"),
         ("calendars.days.end", "2025-01-01", "ends before it starts"),
         ("calendars.days.end", "soon", "not a date"),
         ("dimensions.shops.tracked", [], "at least one tracked column"),

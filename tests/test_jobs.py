@@ -76,6 +76,17 @@ def test_a_new_star_needs_only_a_model_and_commands(command, tmp_path):
     assert "silver/visits/" in command("retired")[1]
 
 
+def test_drifted_headers_are_listed(command, tmp_path):
+    headers = {"same": '\ufeff"VISIT", shop,day', "wider": "visit,shop,day,x", "other": "day,shop"}
+    for name, header in headers.items():
+        write_file(tmp_path / "visits" / name, header, "V1,7,2026-03-01")
+    _, output = command("headers", "visits", tmp_path / "visits")
+    assert sorted(tuple(json.loads(line).values()) for line in output.splitlines()) == [
+        ("other", "visit", "", "day", False),
+        ("wider", "", "x", "", True),
+    ]
+
+
 def test_validation_and_mistaken_commands(command, tmp_path):
     assert command("validate") == (0, "")
     assert command("refresh")[0] == EXIT_BAD_CONFIG

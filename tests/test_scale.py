@@ -82,6 +82,15 @@ def test_the_as_of_join_agrees_with_a_search_across_many_blocks(large_scale_spar
     assert bag(joined) == {(time, key, searched(time, key)): 1 for time, key in listed(rows)}
 
 
+def test_a_small_load_picks_its_members_before_a_large_history_is_shuffled(spark):
+    versions = spark.range(10**6).selectExpr("id div 4 AS member", "id % 4 AS start", "id AS value")
+    rows = frame(spark, "key long, time long", (5, 2), (5, 9), (-1, 0), (None, 0))
+    joined = join_as_of(rows, versions, "key", lambda start: start <= F.col("time"), "found", rows)
+    plan = physical_plan(joined)
+    assert plan.index("hashpartitioning(member") < plan.index("LeftSemi, BuildRight")
+    assert bag(joined, "key", "found") == {(5, 22): 1, (5, 23): 1, (-1, None): 1, (None, None): 1}
+
+
 def test_surrogate_keys_are_dense_across_several_tasks(large_scale_spark):
     rows = large_scale_spark.range(1000, numPartitions=7).selectExpr("id * 7919 % 1000 AS n")
     keyed = assign_surrogate_keys(rows, "key", ["n"], after=40)
