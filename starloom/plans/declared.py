@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from starloom.operators.conform import conform, lacks_any, required_columns
 from starloom.operators.skew import join_summary
 from starloom.session import checkpointed
-from starloom.storage.layout import is_scattered, partition_census
+from starloom.storage.layout import needs_shuffle, partition_census
 from starloom.storage.tables import Table
 
 
@@ -28,8 +28,8 @@ def write_declared(table: Table, declared: StructType, rows: DataFrame) -> DataF
         )
     )
     admitted = join_summary(typed, offers.where("violating_rows = 0"), ["batch_id"], "left_semi")
-    scattered = is_scattered(partition_census(typed, table.partition_by))
-    table.write_batches(conform(admitted, declared), rebalance=scattered)
+    rebalance = needs_shuffle(partition_census(typed, table.partition_by))
+    table.write_batches(conform(admitted, declared), rebalance=rebalance)
     stored = table.read().groupBy("batch_id").agg(F.count("*").alias("rows_stored"))
     return (
         offers.join(stored, "batch_id", "left")

@@ -21,7 +21,7 @@ from starloom.sources.files import file_names, most_fields, scan_raw
 from starloom.sources.incremental import advanced_marks, changed_rows, last_marks, next_mark
 from starloom.sources.paged import finished_pulls, page_records
 from starloom.specs import Dataset, require
-from starloom.storage.layout import is_scattered, partition_census
+from starloom.storage.layout import needs_shuffle, partition_census
 from starloom.storage.tables import Table, partitions_where
 
 # Rows, or a function that gets them. A function is called inside the run, which logs its failure.
@@ -154,8 +154,8 @@ def archive_by_hour(
         "load_id": F.lit(load_id),
     }
     filed = rows.withColumns(folders)
-    scattered = is_scattered(partition_census(filed, table.partition_by))
-    table.overwrite(filed, partitions_where(load_id={load_id}), rebalance=scattered)
+    rebalance = needs_shuffle(partition_census(filed, table.partition_by))
+    table.overwrite(filed, partitions_where(load_id={load_id}), rebalance=rebalance)
     return table
 
 

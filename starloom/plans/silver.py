@@ -23,7 +23,7 @@ from starloom.plans.warehouse import Warehouse
 from starloom.session import empty_frame, run_together
 from starloom.sources.files import file_names, scan_files
 from starloom.specs import Dataset
-from starloom.storage.layout import is_scattered, partition_census
+from starloom.storage.layout import needs_shuffle, partition_census
 from starloom.storage.tables import EVERY_PARTITION, PartitionFilter, partitions_where
 
 
@@ -176,7 +176,7 @@ def _load(warehouse: Warehouse, dataset: Dataset, typed: DataFrame, run: Run) ->
     def write_silver() -> dict[str, int]:
         silver = warehouse.table("silver", dataset.name)
         replacing = _replaced(dataset.silver_mode, batch_ids)
-        return batch_sizes(silver.overwrite(kept, replacing, is_scattered(census)).read())
+        return batch_sizes(silver.overwrite(kept, replacing, needs_shuffle(census)).read())
 
     def inspect_and_quarantine() -> dict[str, Row]:
         found = _by_batch(inspection.counts(["batch_id"], rejected=F.count_if(rejected)))

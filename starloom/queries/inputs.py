@@ -14,7 +14,7 @@ from starloom.operators.standardize import LANDING_SCHEMA, silver_rows, standard
 from starloom.operators.star import Sources, build_dimensions, coverage_dimensions
 from starloom.plans.audit import LOGS
 from starloom.plans.warehouse import Warehouse
-from starloom.session import new_folder
+from starloom.session import new_folder, tuned
 from starloom.specs import Dataset, Fact, Link, Model
 from starloom.streaming.runner import stream_parquet
 
@@ -75,12 +75,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return tuned(spark).read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files, under its declared schema."""
-    return stream_parquet(spark, table_path(data_dir, name), INPUT_SCHEMAS[name])
+    return stream_parquet(tuned(spark), table_path(data_dir, name), INPUT_SCHEMAS[name])
 
 
 def clean_rows(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:

@@ -32,7 +32,7 @@ from starloom.queries.inputs import (
 from starloom.queries.shared_sql import CSV_STEPS, MASTER_STEPS, SALES_STEPS
 from starloom.sources.lines import data_lines, text_rows
 from starloom.specs import Dataset
-from starloom.storage.layout import is_scattered, partition_census
+from starloom.storage.layout import needs_shuffle, partition_census
 
 _DECLARED_SALES = """
     sales_id string NOT NULL, order_date date, customer_id string, product_id string,
@@ -175,7 +175,7 @@ def rollback_batch(spark: SparkSession, data_dir: str, batch_id: str = BAD_BATCH
     """Store the clean sales, roll one batch back, and total the batches that remain."""
     warehouse, rows = new_warehouse(spark), clean_rows(spark, data_dir, SALES)
     table = warehouse.table("silver", SALES.name)
-    table.write_batches(rows, rebalance=is_scattered(partition_census(rows, table.partition_by)))
+    table.write_batches(rows, rebalance=needs_shuffle(partition_census(rows, table.partition_by)))
     silver.roll_back_batch(warehouse, SALES, batch_id)
     totals = [F.count("*").alias("row_count"), F.sum("net_amount").alias("net_amount")]
     return table.read().groupBy("batch_id").agg(*totals)

@@ -28,6 +28,12 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Spark's defaults suit remote storage. On one machine, files are cheap to open and to list.
+_LOCAL_FILE_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -41,8 +47,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     """A session sized for one machine and its local disk."""
     single_machine = {
         "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.files.openCostInBytes": "512k",
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+        **_LOCAL_FILE_SETTINGS,
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
@@ -50,6 +55,18 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return build_session(f"local[{cores}]", {**single_machine, **(settings or {})})
 
 
+def tuned(spark: SparkSession) -> SparkSession:
+    """`spark`, given the file settings of `local_session` if it runs on one machine.
+
+    They affect only speed, and one that the session has set itself is left alone.
+    """
+    if spark.sparkContext.master.startswith("local"):
+        for name, value in _LOCAL_FILE_SETTINGS.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+    return spark
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -18,11 +18,13 @@ from starloom.operators.skew import fits_broadcast
 _FEW_FILES = 4
 _MANY_ROWS = 100_000
 
+# A small write that this few tasks hold is spread over more of them.
+_FEW_TASKS = 2
 _SMALL_WRITE_TASKS = 8
 
 
 def partition_census(rows: DataFrame, partition_by: Sequence[str]) -> list[Row]:
-    """For each partition: its `size` in rows, and roughly how many `tasks` hold them.
+    """For each partition: its `size` in rows, roughly how many `tasks` hold it, and the `first`.
 
     This computes the partition columns of `rows`, so it suits rows that come from a scan.
     """
@@ -30,15 +32,22 @@ def partition_census(rows: DataFrame, partition_by: Sequence[str]) -> list[Row]:
     return (
         rows.select(*partition_by, F.spark_partition_id().alias("_task"))
         .groupBy(*partition_by)
-        .agg(F.count("*").alias("size"), tasks.alias("tasks"))
+        .agg(F.count("*").alias("size"), tasks.alias("tasks"), F.min("_task").alias("first"))
         .collect()
     )
 
 
-def is_scattered(census: Sequence[Row]) -> bool:
-    """Whether writing the counted rows as they lie would leave many small files."""
+def needs_shuffle(census: Sequence[Row]) -> bool:
+    """Whether the counted rows would be written badly as they lie.
+
+    That is so if the files would be small, and either each partition would get many of them or
+    a task or two would have to create them all.
+    """
     files, rows = sum(part.tasks for part in census), sum(part.size for part in census)
-    return files > _FEW_FILES * len(census) and rows < _MANY_ROWS * files
+    writers = len({part.first for part in census})
+    is_scattered = files > _FEW_FILES * len(census)
+    is_serial = writers <= _FEW_TASKS and len(census) > _SMALL_WRITE_TASKS
+    return rows < _MANY_ROWS * files and (is_scattered or is_serial)
 
 
 def cluster_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:

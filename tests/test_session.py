@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from starloom.session import checkpointed, new_folder, run_together, shared_folder
+from starloom.session import checkpointed, new_folder, run_together, shared_folder, tuned
 
 
 def session_like(master, folder=None):
@@ -19,6 +19,13 @@ def test_a_cluster_never_gets_a_machine_local_folder():
         shared_folder(session_like("yarn"))
 
 
+def test_tuning_keeps_what_a_session_has_set_itself():
+    session, chosen = session_like("local[2]"), {"spark.sql.files.openCostInBytes": "9m"}
+    session.conf = SimpleNamespace(get=chosen.get, set=chosen.__setitem__)
+    tuned(session)
+    assert len(chosen) == 2 and chosen["spark.sql.files.openCostInBytes"] == "9m"
+
+
 def test_checkpoints_are_reliable_ones(spark):
     rows = checkpointed(spark.range(3))
     lineage = rows._jdf.queryExecution().toRdd().toDebugString()

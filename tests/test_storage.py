@@ -11,7 +11,7 @@ from starloom.session import run_together
 from starloom.storage import upsert as upserting
 from starloom.storage.filesystem import Folder
 from starloom.storage.landing import Landing
-from starloom.storage.layout import is_scattered, partition_census
+from starloom.storage.layout import needs_shuffle, partition_census
 from starloom.storage.logs import Log
 from starloom.storage.tables import EVERY_PARTITION, Table
 from tests.support import bag, data_files, day, frame, listed
@@ -104,14 +104,19 @@ def test_an_upsert_loses_no_row_when_fingerprints_collide(spark, table, monkeypa
 
 
 @pytest.mark.parametrize(
-    ("size", "batch", "scattered"),
-    [(0, "id", False), (999, "id div 99", False), (999, "id % 9", True), (10**7, "id % 2", False)],
+    ("size", "tasks", "batch", "shuffled"),
+    [
+        (0, 16, "id", False),
+        (999, 16, "id div 99", False),
+        (999, 16, "id % 9", True),
+        (10**7, 16, "id % 2", False),
+        (999, 1, "id div 99", True),
+        (999, 1, "id % 2", False),
+    ],
 )
-def test_rows_need_a_shuffle_only_if_they_would_leave_many_small_files(
-    spark, size, batch, scattered
-):
-    rows = spark.range(size, numPartitions=16).selectExpr(f"{batch} AS batch_id")
-    assert is_scattered(partition_census(rows, ["batch_id"])) == scattered
+def test_rows_are_shuffled_only_to_avoid_many_small_files(spark, size, tasks, batch, shuffled):
+    rows = spark.range(size, numPartitions=tasks).selectExpr(f"{batch} AS batch_id")
+    assert needs_shuffle(partition_census(rows, ["batch_id"])) == shuffled
 
 
 def test_landing_returns_exactly_what_was_landed(large_scale_spark, tmp_path):
