@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_literal, utc_date
 from starloom.functions.text import names_where, quoted
+from starloom.operators.bridge import known_members
 from starloom.operators.calendar import in_calendar
-from starloom.operators.dimensions import real_versions
 from starloom.operators.facts import Dimensions, build_facts, with_business_key
 from starloom.operators.merge import latest_by_key
 from starloom.operators.skew import join_summary, look_back, spread_join
@@ -109,16 +109,7 @@ def missing_members(
         )
         for link in spec.links
     ]
-    members = union_all(
-        real_versions(dimensions[link.dimension.name], link.dimension)
-        .select(
-            F.lit(link.name).alias("dimension_name"),
-            F.col(link.dimension.natural_key).cast("string").alias("natural_key"),
-            F.lit("DATE_NOT_COVERED").alias("cause"),
-        )
-        .distinct()
-        for link in spec.links
-    )
+    members = known_members(dimensions, spec).withColumn("cause", F.lit("DATE_NOT_COVERED"))
     first_landed = utc_date(F.min("landed_at"))
     return (
         facts.select(amount, "landed_at", F.inline(F.array(*misses)))

@@ -42,6 +42,11 @@ def date_key(day: Column | str) -> Column:
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def month_key(day_key: Column) -> Column:
+    """The number yyyyMM of a `date_key`."""
+    return (day_key / 100).cast("int")
+
+
 def date_from_key(name: str) -> Column:
     """The date that the yyyyMMdd number in column `name` stands for."""
     return F.expr(f"make_date({name} div 10000, {name} div 100 % 100, {name} % 100)")

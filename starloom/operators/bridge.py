@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import date_from_key
 from starloom.functions.hashing import resolution_hash
 from starloom.functions.text import quoted
+from starloom.operators.dimensions import real_versions
 from starloom.operators.facts import Dimensions, is_unresolved, temporal_lookup
 from starloom.operators.merge import absent_from
 from starloom.session import records_frame, union_all
@@ -111,6 +112,17 @@ def update_pending(
     return untouched.unionByName(produced)
 
 
+def known_members(dimensions: Dimensions, spec: Fact) -> DataFrame:
+    """Each link's members, as the `dimension_name` and `natural_key` that an entry would have."""
+    return union_all(
+        real_versions(dimensions[link.dimension.name], link.dimension).select(
+            F.lit(link.name).alias("dimension_name"),
+            F.col(link.dimension.natural_key).cast("string").alias("natural_key"),
+        )
+        for link in spec.links
+    ).distinct()
+
+
 def match_pending(pending: DataFrame, dimensions: Dimensions, spec: Fact) -> DataFrame:
     """The entries whose date a version now covers, with its key as `resolved_surrogate_key`."""
     return union_all(

@@ -22,7 +22,7 @@ from starloom.operators.replay import (
 from starloom.operators.star import Sources
 from starloom.plans import dimensions, facts
 from starloom.plans.audit import Run
-from starloom.plans.bridge import Bridge
+from starloom.plans.bridge import Bridge, months_of
 from starloom.plans.gold import gold_run, load_calendar
 from starloom.plans.repair import patch_facts
 from starloom.plans.warehouse import Warehouse
@@ -111,7 +111,9 @@ def _replay_step(
     deliveries = checkpointed(replay_deliveries(rows, known, spec))
     pending = bridge.pending()
     entries = bridge.stage(replay_bridge(pending, deliveries, known, spec, first_batch, now))
-    patch_facts(table, spec, entries.read().where(IS_RESOLVED))
+    if table.exists():
+        resolved = entries.read().where(IS_RESOLVED)
+        patch_facts(table, spec, resolved, months_of(resolved))
     upserted = facts.store_facts(table, spec, surviving_facts(deliveries, spec), last_batch, now)
     written = upserted.written.read()
     # These entries have not met the versions of later batches, so a repair must try them all.

@@ -1,4 +1,9 @@
-"""One fact's part of the stored late-arrival bridge."""
+"""One fact's part of the stored late-arrival bridge.
+
+Entries never expire, and a placeholder id can leave a large share of all facts waiting for
+good. So entries are stored by the month of their transaction, like the facts, and a load or a
+repair rewrites only the months that it touches.
+"""
 
 from __future__ import annotations
 
@@ -8,21 +13,38 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from starloom.operators.bridge import BRIDGE_SCHEMA, update_pending
+from starloom.functions.dates import date_key, month_key
+from starloom.operators.bridge import BRIDGE_COLUMNS, BRIDGE_SCHEMA, update_pending
 from starloom.operators.merge import absent_from
 from starloom.plans.gold import later_batch
 from starloom.plans.warehouse import Warehouse
 from starloom.specs import Fact
-from starloom.storage.tables import PartitionFilter, Snapshot, Table, partitions_where
+from starloom.storage.tables import (
+    EVERY_PARTITION,
+    PartitionFilter,
+    Snapshot,
+    Table,
+    partitions_where,
+)
+from starloom.storage.upsert import Upserted, partitions_of
 
 
 def create_bridge(warehouse: Warehouse, spec: Fact) -> Table:
     """The fact's bridge table, created without rows if nothing has missed yet."""
     table = warehouse.gold(spec.bridge)
-    table.create(StructType.fromDDL(BRIDGE_SCHEMA))
+    table.create(StructType.fromDDL(f"{BRIDGE_SCHEMA}, date_month int"))
     return table
 
 
+def months_of(entries: DataFrame) -> PartitionFilter:
+    """Chooses the partitions of the fact or the bridge that `entries` can lie in."""
+    return partitions_of(_with_month(entries), ["date_month"])
+
+
+def _with_month(entries: DataFrame) -> DataFrame:
+    return entries.withColumn("date_month", month_key(date_key("transaction_date")))
+
+
 class Bridge:
     """A fact's entries as they stand when this object is made.
 
@@ -39,42 +61,51 @@ class Bridge:
         self.last_batch: str | None = marks.get("last_batch")
         self.checked_keys: Mapping[str, int] = marks.get("checked_keys", {})
 
-    def pending(self) -> DataFrame:
-        """The entries that facts still wait on."""
-        return self._stored.only(self._with_status("PENDING")).read()
+    def pending(self, months: PartitionFilter = EVERY_PARTITION) -> DataFrame:
+        """The entries that facts of `months` still wait on."""
+        return self._read(self._own("PENDING", months))
 
     def record_misses(
         self,
-        facts: DataFrame,
-        restated: DataFrame,
+        facts: Upserted,
         now: datetime,
         known_keys: Mapping[str, int],
         last_batch: str | None = None,
     ) -> None:
-        """Let what the written `facts` miss take the place of the `restated` facts' entries.
+        """Let what the written `facts` miss take the place of the restated facts' entries.
 
         `known_keys` are the last keys of the dimensions that the facts were looked up in.
         """
-        waiting = self._stored.only(self._with_status("PENDING"))
-        entries = self.stage(update_pending(waiting.read(), facts, self._spec, now, restated))
-        self.publish(entries, self.checked_keys if waiting.folders else known_keys, last_batch)
+        waiting, written = self.pending(facts.searched), facts.written.read()
+        entries = self.stage(update_pending(waiting, written, self._spec, now, facts.restated))
+        others_wait = self._stored.only(self._own("PENDING")).folders
+        checked_keys = self.checked_keys if others_wait else known_keys
+        self.publish(entries, checked_keys, facts.searched, last_batch)
 
     def stage(self, entries: DataFrame) -> Snapshot:
         """Write `entries` without showing them to readers yet."""
-        return self._table.stage(entries)
+        return self._table.stage(_with_month(entries))
 
     def publish(
-        self, entries: Snapshot, checked_keys: Mapping[str, int], last_batch: str | None = None
+        self,
+        entries: Snapshot,
+        checked_keys: Mapping[str, int],
+        months: PartitionFilter = EVERY_PARTITION,
+        last_batch: str | None = None,
     ) -> None:
-        """Put staged `entries` in place of the pending ones, and move the marks."""
-        writes, replacing = [entries], self._with_status("PENDING")
+        """Put staged `entries` in place of the pending ones of `months`, and move the marks."""
+        writes, replaced = [entries], [self._own("PENDING", months)]
         if not self._spec.date_is_fixed:
             # Under a new date, a transaction can miss a member again that it had found before.
-            resolved = self._stored.only(self._with_status("RESOLVED")).read()
-            writes.append(self.stage(absent_from(resolved, entries.read(), "resolution_hash")))
-            replacing = self._with_status("PENDING", "RESOLVED")
-        notes = self._notes(checked_keys, last_batch)
-        self._table.publish(*writes, replacing=replacing, notes=notes)
+            resolved = self._own("RESOLVED")
+            standing = absent_from(self._read(resolved), entries.read(), "resolution_hash")
+            writes.append(self.stage(standing))
+            replaced.append(resolved)
+        self._table.publish(
+            *writes,
+            replacing=lambda partition: any(chosen(partition) for chosen in replaced),
+            notes=self._notes(checked_keys, last_batch),
+        )
 
     def mark_checked(self, checked_keys: Mapping[str, int]) -> None:
         """Note that the versions up to `checked_keys` have resolved nothing."""
@@ -85,5 +116,9 @@ class Bridge:
         last_batch = later_batch(self.last_batch, last_batch)
         return {self._spec.name: {"last_batch": last_batch, "checked_keys": checked_keys}}
 
-    def _with_status(self, *statuses: str) -> PartitionFilter:
-        return partitions_where(fact_table_name={self._spec.name}, resolution_status=statuses)
+    def _own(self, status: str, months: PartitionFilter = EVERY_PARTITION) -> PartitionFilter:
+        is_own = partitions_where(fact_table_name={self._spec.name}, resolution_status={status})
+        return lambda partition: is_own(partition) and months(partition)
+
+    def _read(self, partitions: PartitionFilter) -> DataFrame:
+        return self._stored.only(partitions).read().selectExpr(*BRIDGE_COLUMNS)

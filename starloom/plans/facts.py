@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.batches import ALL_BATCHES, Batches
+from starloom.functions.dates import month_key
 from starloom.operators.facts import build_facts, project_fact
 from starloom.operators.quality import CheckResult
 from starloom.operators.star import Sources
@@ -51,9 +52,8 @@ def load_fact(
         upserted, (run.rows_read, last_batch) = run_together(
             spark, [write_facts, partial(source_extent, rows)]
         )
-        bridge, written = Bridge(warehouse, spec), upserted.written.read()
         follow_ups = [
-            partial(bridge.record_misses, written, upserted.restated, now, known_keys, last_batch),
+            partial(Bridge(warehouse, spec).record_misses, upserted, now, known_keys, last_batch),
             partial(check_fact, warehouse, spec, load_id),
             partial(_fact_counts, table, load_id),
         ]
@@ -87,8 +87,7 @@ def create_fact(warehouse: Warehouse, spec: Fact, source: DataFrame) -> None:
 
 def stamp_load(facts: DataFrame, spec: Fact, load_id: str, loaded_at: datetime) -> DataFrame:
     """Built facts in the shape in which they are written."""
-    month = F.expr("CAST(date_key div 100 AS INT)")
-    stamps = {"fact_loaded_at": F.lit(loaded_at), "date_month": month}
+    stamps = {"fact_loaded_at": F.lit(loaded_at), "date_month": month_key(F.col("date_key"))}
     return project_fact(facts, spec, load_id).withColumns(stamps)
 
 

@@ -58,10 +58,9 @@ def roll_back_facts(
         known_keys = last_keys(warehouse, spec)
         restored = build_facts(checkpointed(earlier), warehouse.dimensions_of(spec), spec)
         restored = stamp_load(restored, spec, load_id, run.started_at)
-        hashes = undone.select("transaction_hash")
-        written = replace_keys(table, hashes, restored, private=["missed"]).read()
-        bridge.record_misses(written, hashes, run.started_at, known_keys)
-        run.rows_read, run.rows_written = undone.count(), written.count()
+        facts = replace_keys(table, undone.select("transaction_hash"), restored, private=["missed"])
+        bridge.record_misses(facts, run.started_at, known_keys)
+        run.rows_read, run.rows_written = undone.count(), facts.written.read().count()
         run.details["rows_removed"] = run.rows_read - run.rows_written
         run.checks = check_fact(warehouse, spec, load_id)
         run.status = "OK" if run.rows_read else "SKIPPED"

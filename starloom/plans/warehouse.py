@@ -27,8 +27,8 @@ _DIMENSION_LAYOUT = ("is_current",)
 # An upsert searches only the months it brings, and a repair reads only the flagged facts.
 _FACT_LAYOUT = ("fact_batch_id", "date_month", "needs_resolution")
 
-# Loads and repairs rewrite only their own fact's pending entries.
-_BRIDGE_LAYOUT = ("fact_table_name", "resolution_status")
+# Loads and repairs rewrite only their own fact's pending entries, in the months they touch.
+_BRIDGE_LAYOUT = ("fact_table_name", "resolution_status", "date_month")
 
 
 def utc_now() -> datetime:

@@ -12,15 +12,22 @@ from pyspark.sql.types import StructType
 from starloom.operators.merge import absent_from, drop_superseded
 from starloom.operators.skew import BROADCAST_BYTES, join_summary, measured_bytes
 from starloom.session import checkpointed
-from starloom.storage.tables import PartitionFilter, Snapshot, Table, partitions_where
+from starloom.storage.tables import (
+    EVERY_PARTITION,
+    PartitionFilter,
+    Snapshot,
+    Table,
+    partitions_where,
+)
 
 
 @dataclass(frozen=True)
 class Upserted:
-    """What an upsert has `written`, and the keys among those that were `restated`."""
+    """What an upsert has `written`, the `restated` keys, and the partitions `searched` for them."""
 
     written: Snapshot
     restated: DataFrame
+    searched: PartitionFilter
 
 
 def upsert(
@@ -44,22 +51,22 @@ def upsert(
     if newer_by and stored.folders:
         rows, stored = _without_older(rows, stored, key, within, newer_by)
     incoming = table.stage(rows)
-    if within:
-        stored = stored.only(partitions_where(**{within: incoming.values(within)}))
+    searched = partitions_where(**{within: incoming.values(within)}) if within else EVERY_PARTITION
     keys = incoming.read().select(key)
-    restated, touched, survivors = _rewrite_without(stored, keys if unique else keys.distinct())
+    keys = keys if unique else keys.distinct()
+    restated, touched, survivors = _rewrite_without(stored.only(searched), keys)
     table.publish(*survivors, _without(incoming, private), replacing=touched)
-    return Upserted(incoming, restated)
+    return Upserted(incoming, restated, searched)
 
 
 def replace_keys(
     table: Table, keys: DataFrame, rows: DataFrame, private: Sequence[str] = ()
-) -> Snapshot:
+) -> Upserted:
     """In one step, take out the stored rows with the one-column `keys` and add `rows`."""
     incoming = table.stage(rows)
     _, touched, survivors = _rewrite_without(table.current(), keys)
     table.publish(*survivors, _without(incoming, private), replacing=touched)
-    return incoming
+    return Upserted(incoming, keys, EVERY_PARTITION)
 
 
 def partitions_of(rows: DataFrame, columns: Sequence[str]) -> PartitionFilter:
