@@ -4,6 +4,8 @@ from uuid import uuid4
 
 import pytest
 
+from starloom import Warehouse
+from starloom.models import SALES_MODEL
 from starloom.plans.catalog import publish_catalog
 from starloom.plans.silver import roll_back_batch
 from starloom.queries.inputs import CUSTOMERS
@@ -38,7 +40,8 @@ def test_a_view_shows_the_published_rows_until_it_is_published_again(spark, ware
     assert listed(spark.table(f"{prefix}audit.run_log"), "pipeline_name") == [("rollback",)]
 
 
-def test_views_for_an_exempt_role_are_clear(spark, warehouse, prefix):
+def test_views_for_an_exempt_role_are_clear(spark, tmp_path, prefix):
+    warehouse = Warehouse(spark, str(tmp_path / "a team's 100% folder"), SALES_MODEL)
     warehouse.table("bronze", CUSTOMERS.name).overwrite(frame(spark, SCHEMA, ("Kim", "B1")))
     view, *_ = publish_catalog(warehouse, ["pii_reader"], prefix)
     assert listed(spark.table(view)) == [("Kim", "B1")]
