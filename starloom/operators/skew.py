@@ -26,10 +26,15 @@ _MOST_SHARES = 4_096
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of `rows`."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for `rows` is within the session's broadcast limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def measured_bytes() -> Column:
@@ -58,6 +63,7 @@ def spread_join(
     how: str = "inner",
     where: Column | None = None,
     key_source: DataFrame | None = None,
+    strategy: str | None = None,
 ) -> DataFrame:
     """Join `many`, whose keys may be hot, to `few`, which has few rows for each key.
 
@@ -65,7 +71,7 @@ def spread_join(
     extra condition `where`. If `few` is small, Spark broadcasts it and nothing is shuffled.
     Otherwise each hot key is split into shares in proportion to its rows, and only its rows
     in `few` are copied. The keys are counted in `key_source` if given, which saves computing
-    an expensive `many` twice.
+    an expensive `many` twice. `strategy` is a join hint for the shuffled case.
     """
     partner_keys = {name: f"_partner_{name}" for name in on}
     conditions = [F.col(name) == F.col(partner) for name, partner in partner_keys.items()]
@@ -81,6 +87,7 @@ def spread_join(
             "_partner_share", F.expr("explode(sequence(0, _shares - 1))")
         )
         many, few = many.drop("_shares"), few.drop("_shares")
+        few = few.hint(strategy) if strategy else few
         conditions.append(F.col("_share") == F.col("_partner_share"))
     joined = many.join(few.withColumnsRenamed(partner_keys), conditions, how)
     return joined.drop(*partner_keys.values(), "_share", "_partner_share")
