@@ -22,9 +22,9 @@ from starloom.llm.sentences import Sentences, split_sentences
 _STEM_LENGTHS = (4, 5, 24)
 _MOST_CUES = 20_000
 
-# A cue is at least this many nats less likely by chance, and this pure.
+# A cue has this log-likelihood ratio at least, and is this many times as common in toxic texts.
 _LEAST_EVIDENCE = 9.0
-_LEAST_PURITY = 0.8
+_LEAST_LIFT = 12
 
 _BYTES_AT_ONCE = 4 << 20
 
@@ -88,7 +88,7 @@ def _cues(sample: DataFrame) -> pa.Table:
     return (
         counts.groupBy("stem")
         .agg(evidence.alias("evidence"), purity.alias("purity"))
-        .where(F.col("purity") >= max(share, _LEAST_PURITY))
+        .where(F.col("purity") >= _LEAST_LIFT * share / (_LEAST_LIFT * share + 1 - share))
         .where(F.col("evidence") >= _LEAST_EVIDENCE)
         .orderBy(F.desc("evidence"), "stem")
         .limit(_MOST_CUES)

@@ -31,6 +31,14 @@ class Sentences:
         """The number of words of each sentence."""
         return np.diff(self.starts, append=len(self.words))
 
+    def without_repeats(self) -> Sentences:
+        """These sentences as sets: each word once, in no particular order."""
+        size = len(self.vocabulary)
+        pairs = np.sort(np.repeat(np.arange(len(self.starts)) * size, self.lengths) + self.words)
+        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+        starts = np.searchsorted(pairs, np.arange(len(self.starts)) * size)
+        return Sentences(self.vocabulary, pairs % size, starts, self.texts)
+
     def reduce(self, operation: np.ufunc, per_word: np.ndarray) -> np.ndarray:
         """Combine values, given per vocabulary word, over each sentence."""
         return operation.reduceat(per_word[self.words], self.starts, axis=0)

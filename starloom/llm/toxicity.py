@@ -1,9 +1,9 @@
 """Scores toxicity with a support vector machine on a subsequence string kernel.
 
-The kernel of two sentences is the sum of the string kernel over their pairs of words. Nyström's
-method (Williams and Seeger, 2001) approximates it through a few hundred landmark words, so a task
-scores each distinct word once and adds the scores up. A document is as toxic as its worst
-sentence, however long it is.
+The kernel of two sentences is the sum of the string kernel over their pairs of distinct words.
+Nyström's method (Williams and Seeger, 2001) approximates it through a few hundred landmark words,
+so a task scores each distinct word once and adds the scores up. A document is as toxic as its
+worst sentence, however long it is.
 """
 
 from __future__ import annotations
@@ -25,6 +25,11 @@ from starloom.llm.string_kernel import LandmarkKernel
 
 # A sentence on the edge of the margin gets a score of 0.98, or of 0.02.
 _SLOPE = 4.0
+
+# What an error costs on a toxic, a disguised and a clean sentence. A document has many clean
+# sentences, and one false alarm among them rejects it.
+_COSTS = (1.0, 0.25, 5.0)
+
 _SCORED_AT_ONCE = 16 << 20
 _EMBEDDED_AT_ONCE = 64 << 10
 _ROWS_AT_ONCE = 4_096
@@ -61,7 +66,7 @@ class ToxicityModel:
             for texts in batches:
                 worst = np.full(len(texts), min(bias, -1.0))
                 for part in by_size(texts, _SCORED_AT_ONCE):
-                    sentences = split_sentences(texts[part])
+                    sentences = split_sentences(texts[part]).without_repeats()
                     of_words = kernel.project(sentences.vocabulary, weights)
                     margins = sentences.reduce(np.add, of_words) + bias
                     np.maximum.at(worst[part], sentences.texts, margins)
@@ -71,21 +76,21 @@ class ToxicityModel:
 
 
 def _choose_landmarks(toxic: list[str], clean: list[str], count: int) -> list[str]:
-    """The words most typical of toxic sentences, then the clean words most like those."""
-    sentences = split_sentences(pa.array(toxic + clean))
+    """The words that most often stand out in a toxic sentence, then the clean words like those."""
+    sentences = split_sentences(pa.array(toxic + clean)).without_repeats()
+    words, size = sentences.words, len(sentences.vocabulary)
     is_toxic = np.repeat(sentences.texts < len(toxic), sentences.lengths)
-    size = len(sentences.vocabulary)
-    in_toxic = np.bincount(sentences.words[is_toxic], minlength=size)
-    in_clean = np.bincount(sentences.words[~is_toxic], minlength=size)
-    expected = (in_clean + 1) * (in_toxic.sum() + 1) / (in_clean.sum() + 1)
-    lift = in_toxic / np.maximum(expected, 0.25)
-    typical = np.argsort(-lift, kind="stable")[: count * 2 // 3]
-    typical = typical[in_toxic[typical] > 0]
+    in_clean = np.bincount(words[~is_toxic], minlength=size)
+    lift = np.bincount(words[is_toxic], minlength=size) / (in_clean + 0.5)
+    stands_out = lift[words] == np.repeat(sentences.reduce(np.maximum, lift), sentences.lengths)
+    votes = np.bincount(words[is_toxic & stands_out], minlength=size)
+    typical = np.argsort(-votes, kind="stable")[: min(count // 2, np.count_nonzero(votes))]
     chosen = sentences.vocabulary.take(typical).to_pylist()
-    others = sentences.vocabulary.take(np.setdiff1d(np.flatnonzero(in_clean), typical))
-    likeness = LandmarkKernel(chosen).project(others, np.log1p(lift[typical]))
-    confusable = np.argsort(-likeness, kind="stable")[: count - len(chosen)]
-    return chosen + others.take(confusable).to_pylist()
+    others = np.setdiff1d(np.flatnonzero(in_clean), typical)
+    other_words = sentences.vocabulary.take(others)
+    likeness = LandmarkKernel(chosen).project(other_words, np.sqrt(votes[typical]))
+    confusable = np.argsort(-likeness * np.log1p(in_clean[others]), kind="stable")
+    return chosen + other_words.take(confusable[: count - len(chosen)]).to_pylist()
 
 
 def _disguised(sentence: str) -> str:
@@ -100,23 +105,24 @@ def _disguised(sentence: str) -> str:
     return " ".join(disguise(word) if len(word) >= 4 else word for word in sentence.split())
 
 
-def _solve_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
-    """Minimize |w|^2 / 2 + cost * (sum of squared hinge losses) by Newton's method."""
+def _solve_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """Minimize |w|^2 / 2 plus each row's cost times its squared hinge loss, by Newton's method."""
 
     def shortfalls(weights: np.ndarray) -> np.ndarray:
         return np.maximum(0, 1 - signs * (features @ weights.astype(features.dtype)))
 
     def objective(weights: np.ndarray) -> float:
-        return weights @ weights / 2 + cost * (shortfalls(weights) ** 2).sum()
+        return weights @ weights / 2 + costs @ shortfalls(weights) ** 2
 
     weights = np.zeros(features.shape[1])
     for _ in range(100):
         support = np.flatnonzero(shortfalls(weights))
         curvature, pull = np.eye(len(weights)), np.zeros(len(weights))
         for rows in np.array_split(support, 1 + len(support) // _ROWS_AT_ONCE):
-            block = features[rows].astype(np.float64)
-            curvature += 2 * cost * (block.T @ block)
-            pull += 2 * cost * (signs[rows] @ block)
+            scales = np.sqrt(2 * costs[rows])
+            block = features[rows] * scales[:, None]
+            curvature += block.T @ block
+            pull += (scales * signs[rows]) @ block
         step, before = np.linalg.solve(curvature, pull) - weights, objective(weights)
         while objective(weights + step) > before:
             step /= 2
@@ -134,20 +140,21 @@ def _fit(toxic: list[str], clean: list[str], n_landmarks: int, cost: float) -> T
     whitening = directions[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
 
     texts = pa.array([*toxic, *map(_disguised, toxic), *clean])
-    signs = np.repeat([1.0, -1.0], [2 * len(toxic), len(clean)])
+    sizes = [len(toxic), len(toxic), len(clean)]
+    signs, costs = np.repeat([1, 1, -1], sizes), np.repeat(_COSTS, sizes) * cost
     features = np.zeros((len(texts), whitening.shape[1] + 1), np.float32)
     features[:, -1] = 1
     for part in by_size(texts, _EMBEDDED_AT_ONCE):
-        sentences = split_sentences(texts[part])
+        sentences = split_sentences(texts[part]).without_repeats()
         of_words = kernel.project(sentences.vocabulary, whitening.astype(np.float32))
         np.add.at(features[part, :-1], sentences.texts, sentences.reduce(np.add, of_words))
-    solution = _solve_svm(features, signs, cost)
+    solution = _solve_svm(features, signs, costs)
     weights = whitening @ solution[:-1]
     return ToxicityModel(tuple(landmarks), tuple(weights.tolist()), float(solution[-1]))
 
 
 def fit_toxicity(
-    sentences: DataFrame, per_class: int = 4_000, landmarks: int = 256, cost: float = 1.0
+    sentences: DataFrame, per_class: int = 4_000, landmarks: int = 320, cost: float = 1.0
 ) -> ToxicityModel:
     """Train on `sentences` with a ``text`` and a ``label`` (1 for toxic, 0 for clean).
 
