@@ -24,6 +24,7 @@ INDEX_SCHEMA = (
 )
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _QUERIES_AT_ONCE = 256
+_GIANT = 32
 
 
 def _searchable(rows: DataFrame) -> DataFrame:
@@ -31,19 +32,15 @@ def _searchable(rows: DataFrame) -> DataFrame:
     return usable_vectors(not_zero, "double")
 
 
-def _on_sphere(matrix: np.ndarray) -> np.ndarray:
-    """Unit vectors with one more component, among which nearer means a larger inner product."""
-    scaled = matrix / np.abs(matrix).max()
-    scaled /= np.linalg.norm(scaled, axis=1).max()
-    lift = np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1)))
-    return np.column_stack([scaled, lift]).astype(np.float32)
+def _directions(matrix: np.ndarray) -> np.ndarray:
+    return (matrix / np.hypot.reduce(matrix, axis=1, initial=0)[:, None]).astype(np.float32)
 
 
-def _on_equator(queries: np.ndarray) -> np.ndarray:
-    """The unit vectors with which queries search among points `_on_sphere`."""
-    scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
-    scaled /= np.linalg.norm(scaled, axis=1, keepdims=True)
-    return np.pad(scaled, ((0, 0), (0, 1))).astype(np.float32)
+def _in_unit_ball(matrix: np.ndarray) -> np.ndarray:
+    """The vectors at a common scale. Giants are shortened, or the rest would round to nothing."""
+    lengths = np.hypot.reduce(matrix, axis=1, initial=0)
+    lengths = np.minimum(lengths, _GIANT * np.median(lengths))
+    return _directions(matrix) * (lengths / lengths.max()).astype(np.float32)[:, None]
 
 
 def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
@@ -71,7 +68,7 @@ def build_index(
         shard = shard.sort_by("vec_id")
         matrix = as_matrix(shard, width_of(shard))
         nodes, node_of, copies = np.unique(matrix, axis=0, return_inverse=True, return_counts=True)
-        graph = build_graph(_on_sphere(nodes), degree, build_width, alpha)
+        graph = build_graph(_in_unit_ball(nodes), degree, build_width, alpha)
         is_edge = graph < len(nodes)
         ids = shard["vec_id"].to_numpy()[np.argsort(node_of, kind="stable")]
         return pa.table(
@@ -99,7 +96,7 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam_width: int) ->
     shard, none = shard.sort_by("node"), len(shard)
     width = width_of(shard, block)
     matrix = as_matrix(shard, width)
-    points = _on_sphere(matrix)
+    points = _in_unit_ball(matrix)
     degrees = pc.list_value_length(shard["neighbours"]).to_numpy()
     graph = np.full((none, degrees.max()), none)
     graph[np.arange(degrees.max()) < degrees[:, None]] = pc.list_flatten(shard["neighbours"])
@@ -109,7 +106,7 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam_width: int) ->
     for first in range(0, len(block), _QUERIES_AT_ONCE):
         part = block.slice(first, _QUERIES_AT_ONCE)
         queries = as_matrix(part, width)
-        met = beam_search(points, graph, _on_equator(queries), beam_width)
+        met = beam_search(points, graph, _directions(queries), beam_width)
         askers, nodes = np.nonzero(met != none)[0], met[met != none]
         exact = np.einsum("ij,ij->i", queries[askers], matrix[nodes])
         members = first_ids.take(nodes)

@@ -1,7 +1,8 @@
-"""The neighbour graph of one shard of unit vectors, built and searched many nodes at a time.
+"""The neighbour graph of one shard of vectors, built and searched many nodes at a time.
 
 After Subramanya et al., "DiskANN" (2019). A graph is a matrix of neighbours, in which the number
-of nodes stands for "none". A gap is one minus an inner product: half the squared distance.
+of nodes stands for "none". No vector is longer than 1. A gap is one minus an inner product,
+which between unit vectors is half the squared distance.
 """
 
 from __future__ import annotations
