@@ -14,7 +14,7 @@ def runs_started_on(runs: DataFrame, day: date) -> DataFrame:
     """The runs that started on a UTC date, in order of their start."""
     start = F.col("started_at")
     on_day = (start >= utc_midnight(day)) & (start < utc_midnight(day + timedelta(days=1)))
-    return runs.where(on_day).orderBy(start)
+    return _logged_since(runs, day).where(on_day).orderBy(start)
 
 
 def failed_checks(checks: DataFrame, as_of: date, days: int = 7) -> DataFrame:
@@ -24,6 +24,12 @@ def failed_checks(checks: DataFrame, as_of: date, days: int = 7) -> DataFrame:
     return checks.where(recent).orderBy(F.desc("checked_at"))
 
 
+def _logged_since(log: DataFrame, day: date) -> DataFrame:
+    """Skips the earlier folders of a log stored by `log_date`, which a clock's zone may shift."""
+    stored_by_day = "log_date" in log.columns
+    return log.where(F.col("log_date") >= day - timedelta(days=1)) if stored_by_day else log
+
+
 def weekly_scorecard(checks: DataFrame) -> DataFrame:
     """How each rule of each table fared per week. Weeks start on Monday, in UTC."""
     week_start = F.trunc(utc_date("checked_at"), "week").alias("week_start")

@@ -29,6 +29,9 @@ from starloom.streaming.silver import stream_files_to_silver
 EXIT_BAD_CONFIG = 2
 EXIT_DQ_FAILED = 3
 
+# The tables have to outlive the command.
+_LASTING_CATALOG = {"spark.sql.catalogImplementation": "hive"}
+
 _PRINTED_FIELDS = (
     "pipeline_name",
     "target_object",
@@ -54,7 +57,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
             return 0
         require(options.warehouse, "this command needs --warehouse")
         labels = {"catalog": options.catalog, "environment": options.environment}
-        warehouse = Warehouse(build_session(), options.warehouse, model, **labels)
+        spark = build_session(settings=_LASTING_CATALOG)
+        warehouse = Warehouse(spark, options.warehouse, model, prefix=options.prefix, **labels)
         runs = options.command(warehouse, options) or []
     except ConfigError as error:
         print(f"error: {error}", file=sys.stderr)
@@ -80,6 +84,11 @@ def _ingest(warehouse: Warehouse, options: Namespace) -> list[Run]:
     return sourcing.ingest_datasets(warehouse, _run_label(warehouse, options))
 
 
+def _night(warehouse: Warehouse, options: Namespace) -> list[Run]:
+    """Land every declared source, and take that batch through Silver to Gold."""
+    return sourcing.run_night(warehouse, _run_label(warehouse, options))
+
+
 def _headers(warehouse: Warehouse, options: Namespace) -> None:
     """List the CSV files of a folder whose header differs from the declared columns."""
     dataset = _dataset(warehouse, options)
@@ -150,9 +159,9 @@ def _sql(warehouse: Warehouse, options: Namespace) -> None:
     warehouse.spark.sql(options.statement).show(options.rows, truncate=False)
 
 
-def _publish(warehouse: Warehouse, options: Namespace) -> None:
-    """Offer the masked tables in Spark's catalog, as the views <layer>.<table>."""
-    for view in catalog.publish_catalog(warehouse, options.role, options.prefix):
+def _views(warehouse: Warehouse, options: Namespace) -> None:
+    """Create masked views of the tables, named <view_prefix><layer>.<table>."""
+    for view in catalog.create_masked_views(warehouse, options.view_prefix, options.role):
         print(view)
 
 
@@ -182,6 +191,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="starloom", description=__doc__)
     parser.add_argument("--model", required=True, help="a .toml, .json or .yaml model file")
     parser.add_argument("--warehouse", help="the folder that holds the tables")
+    parser.add_argument("--prefix", help="leads each schema's name; default: made from the folder")
     parser.add_argument("--catalog", help="the business unit to log runs under")
     parser.add_argument("--environment", help="the environment to log runs under")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -208,6 +218,7 @@ def _parser() -> ArgumentParser:
 
     add("create", _create)
     add("ingest", _ingest, label)
+    add("night", _night, label)
     add("land", _land, dataset, folder, pattern, label)
     add("headers", _headers, dataset, folder)
     add("standardize-files", _standardize_files, dataset, folder, pattern, label)
@@ -223,7 +234,7 @@ def _parser() -> ArgumentParser:
     undo.add_argument("batch_id")
     undo.add_argument("--facts", action="store_true", help="restore the facts too")
     add("monitor", _monitor)
-    add("publish", _publish, reader).add_argument("--prefix", default="", help="for the databases")
+    add("views", _views, reader).add_argument("view_prefix")
     sql = add("sql", _sql, reader)
     sql.add_argument("statement")
     sql.add_argument("--rows", type=int, default=20)

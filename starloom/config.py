@@ -2,7 +2,8 @@
 
 The document has the sections ``datasets``, ``calendars``, ``dimensions`` and ``facts``. Each
 maps table names to the fields of the matching class in `starloom.specs`; a fact's links name
-their dimension. The section ``monitoring`` has the settings for alerts.
+their dimension, which may also be one of the ``outside_dimensions`` that others maintain.
+The section ``monitoring`` has the settings for alerts.
 `starloom/models/sales.toml` is a complete example.
 
 Text may hold placeholders such as ``${LAKE}``, so that one model serves all environments and
@@ -30,10 +31,18 @@ from starloom.specs import (
     Fact,
     Model,
     Monitoring,
+    OutsideDimension,
     require,
+    require_distinct,
 )
 
-_SECTIONS = {"datasets": Dataset, "calendars": Calendar, "dimensions": Dimension, "facts": Fact}
+_SECTIONS = {
+    "datasets": Dataset,
+    "calendars": Calendar,
+    "dimensions": Dimension,
+    "outside_dimensions": OutsideDimension,
+    "facts": Fact,
+}
 _PLACEHOLDER = re.compile(r"\$\{(\w+)\}")
 
 
@@ -83,7 +92,9 @@ def build_model(document: Mapping[str, Any]) -> Model:
             place = f"{section}.{name}"
             require(isinstance(settings, Mapping), f"{place}: expected a table of settings")
             named = {**settings, "name": name}
-            built[section][name] = _declaration(kind, named, place, built["dimensions"])
+            linkable = built["dimensions"] | built["outside_dimensions"]
+            built[section][name] = _declaration(kind, named, place, linkable)
+    require_distinct([*built["dimensions"], *built.pop("outside_dimensions")], "dimensions")
     monitoring = _declaration(Monitoring, document.get("monitoring", {}), "monitoring", {})
     return Model(**built, monitoring=monitoring)
 
@@ -122,7 +133,7 @@ def _setting(kind: Any, value: Any, place: str, dimensions: Mapping[str, Dimensi
     """Convert one setting to the type that its field declares."""
     if NoneType in get_args(kind):
         return None if value is None else _setting(get_args(kind)[0], value, place, dimensions)
-    if kind is Dimension:
+    if Dimension in get_args(kind):
         require(str(value) in dimensions, f"{place}: undeclared dimension '{value}'")
         return dimensions[value]
     if is_dataclass(kind):

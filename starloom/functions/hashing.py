@@ -14,15 +14,20 @@ ATTRIBUTE_SEPARATOR = "||"
 KEY_SEPARATOR = "|"
 
 
-def joined_text(columns: Iterable[str], separator: str, strict: bool = False) -> Column:
+def joined_text(
+    columns: Iterable[str], separator: str, strict: bool = False, escaped: bool = False
+) -> Column:
     """The values of `columns` as one text.
 
     The plain form writes null as empty text and cannot tell a separator inside a value from
     a real one. The `strict` form puts each value's length before it, which settles both.
+    The `escaped` form settles only the second, and equals the plain one for ordinary values.
     """
     texts = [f"CAST({quoted(name)} AS STRING)" for name in columns]
     if strict:
         texts = [f"concat(length({text}), ':', {text})" for text in texts]
+    elif escaped:
+        texts = [rf"replace(replace({text}, '\\', '\\\\'), '|', '\\|')" for text in texts]
     return F.concat_ws(separator, *[F.expr(f"coalesce({text}, '')") for text in texts])
 
 
@@ -36,9 +41,9 @@ def attribute_hash(columns: Iterable[str], strict: bool = False) -> Column:
     return digest(joined_text(columns, ATTRIBUTE_SEPARATOR, strict))
 
 
-def business_key(columns: Iterable[str], strict: bool = False) -> Column:
+def business_key(columns: Iterable[str], strict: bool = False, escaped: bool = False) -> Column:
     """The text that identifies a transaction. Its `digest` is the transaction hash."""
-    return joined_text(columns, KEY_SEPARATOR, strict)
+    return joined_text(columns, KEY_SEPARATOR, strict, escaped)
 
 
 def resolution_hash() -> Column:

@@ -22,7 +22,7 @@ from starloom.functions.text import names_where, quoted
 from starloom.operators.keys import assign_surrogate_keys
 from starloom.operators.merge import insert_if_absent, latest_by_key
 from starloom.session import records_frame
-from starloom.specs import Dimension
+from starloom.specs import Dimension, OutsideDimension
 
 # What the unknown member shows as its text values and as its batch.
 UNKNOWN_TEXT = "UNKNOWN"
@@ -62,6 +62,16 @@ def ensure_unknown_member(dimension: DataFrame, spec: Dimension) -> DataFrame:
     return insert_if_absent(dimension, member, spec.surrogate_key)
 
 
+def outside_versions(rows: DataFrame, spec: OutsideDimension) -> DataFrame:
+    """The keys of someone else's dimension, with its validity under the usual column names."""
+    return rows.select(
+        quoted(spec.surrogate_key),
+        quoted(spec.natural_key),
+        date_of(rows, spec.valid_from).alias("effective_from"),
+        F.coalesce(date_of(rows, spec.valid_to), date_literal(OPEN_END)).alias("effective_to"),
+    ).dropna()
+
+
 def real_versions(dimension: DataFrame, spec: Dimension) -> DataFrame:
     """All versions but the unknown member, which no natural key may match."""
     return dimension.where(F.col(spec.surrogate_key) != spec.unknown_key)

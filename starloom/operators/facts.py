@@ -13,6 +13,7 @@ from starloom.functions.text import quoted
 from starloom.operators.asof import join_as_of
 from starloom.operators.dimensions import real_versions
 from starloom.operators.merge import latest_by_key
+from starloom.operators.skew import join_summary
 from starloom.specs import Dimension, Fact
 
 # Dimension tables by the name of their declaration.
@@ -35,7 +36,15 @@ def fact_columns(spec: Fact) -> list[str]:
 
 def with_business_key(rows: DataFrame, spec: Fact) -> DataFrame:
     """Add `business_key`, the text that all deliveries of one transaction share."""
-    return rows.withColumn("business_key", business_key(spec.hash_columns, spec.strict_hash))
+    key = business_key(spec.hash_columns, spec.strict_hash, spec.escape_hash)
+    return rows.withColumn("business_key", key)
+
+
+def ever_meeting(rows: DataFrame, spec: Fact, condition: Column) -> DataFrame:
+    """All deliveries of the transactions of which any delivery meets `condition`."""
+    keyed = with_business_key(rows, spec)
+    wanted = keyed.where(condition).select("business_key").distinct()
+    return join_summary(keyed, wanted, ["business_key"], "left_semi").drop("business_key")
 
 
 def latest_transactions(
@@ -124,10 +133,10 @@ def build_facts(
     return flag_unresolved(facts, spec)
 
 
-def project_fact(facts: DataFrame, spec: Fact, load_id: str) -> DataFrame:
+def project_fact(facts: DataFrame, spec: Fact, load_id: str | Column) -> DataFrame:
     """The `fact_columns`, arrival order and `missed`, stamped with the load as `fact_batch_id`."""
     kept = _distinct([*fact_columns(spec), *spec.arrival_order, "missed"])
-    return facts.selectExpr(*map(quoted, kept)).withColumn("fact_batch_id", F.lit(load_id))
+    return facts.select(*map(quoted, kept), F.lit(load_id).alias("fact_batch_id"))
 
 
 def _distinct(names: Sequence[str]) -> list[str]:

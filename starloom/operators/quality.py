@@ -1,6 +1,6 @@
 """Data-quality rules: finding the rows that break them, counting those, and the verdicts.
 
-All row rules of a table are counted in one pass, however many there are. Key and
+All rules of a table are counted in one scan, however many there are. Key and
 foreign-key rules count rows per key first, so a hot key costs them nothing.
 """
 
@@ -30,6 +30,11 @@ _ERROR_REASONS = {
     "regex": "Regex mismatch in '{column}': expected {pattern}",
 }
 
+_KEY_CHECKS = ("duplicate_key", "referential_integrity")
+
+# The checks that only a whole table can pass or fail.
+TABLE_WIDE_CHECKS = ("row_count_min", "duplicate_key")
+
 
 @dataclass(frozen=True)
 class CheckResult:
@@ -123,25 +128,30 @@ def orphan_keys(
         rows.groupBy(*by, value.alias("orphan"))
         .agg(F.count("*").alias("row_count"))
         .join(known, "orphan", "left_anti")
-        .where(F.col("orphan").isNotNull() & ~_is_exempt(rows, rule))
+        .where(~_is_exempt(rows, rule, F.col("orphan")))
     )
 
 
-def _is_exempt(rows: DataFrame, rule: Rule) -> Column:
+def _is_exempt(rows: DataFrame, rule: Rule, key: Column) -> Column:
     kind = rows.schema[rule.column].dataType.simpleString()
-    return F.col("orphan").eqNullSafe(F.lit(str(rule.unknown_key)).try_cast(kind))
+    return key.isNull() | key.eqNullSafe(F.lit(str(rule.unknown_key)).try_cast(kind))
 
 
 class Inspection:
-    """A list of rules applied to one table. `parents` holds the tables that rules refer to."""
+    """A list of rules applied to one table. `parents` holds the tables that rules refer to.
+
+    `weight` names a column that says how often each row counts; -1 cancels an equal row.
+    """
 
     def __init__(
         self,
         rows: DataFrame,
         rules: Sequence[Rule],
         parents: Mapping[str, DataFrame] | None = None,
+        weight: str | None = None,
     ):
         self._rows = rows
+        self._weight = weight
         self._parents = parents or {}
         self._rules = {f"_failed_{index}": rule for index, rule in enumerate(rules)}
         self._obstacles = {
@@ -151,28 +161,61 @@ class Inspection:
     def counts(self, by: Sequence[str] = (), **extra: Column) -> DataFrame:
         """One row per `by` group with `rows_checked` and each rule's violations.
 
-        `extra` aggregates are computed in the same pass over the table.
+        The rows that meet each `extra` condition are counted in the same scan.
         """
-        totals = [F.count("*").alias("rows_checked")]
-        totals += [aggregate.alias(name) for name, aggregate in extra.items()]
-        by_key = []
-        for name, rule in self._rules.items():
-            if self._obstacles[name]:
-                continue
+        runnable = {name: rule for name, rule in self._rules.items() if not self._obstacles[name]}
+        conditions = {"rows_checked": F.lit(True), **extra}
+        for name, rule in runnable.items():
             if rule.check in _ERROR_REASONS:
-                totals.append(F.count_if(violation(self._rows, rule)).alias(name))
-            elif rule.check == "duplicate_key":
-                groups = duplicate_keys(self._rows, rule.checked_columns, by)
-                by_key.append(groups.select(*by, F.col("duplicate_groups").alias(name)))
-            elif rule.check == "referential_integrity":
-                orphans = orphan_keys(self._rows, rule, self._parents[rule.ref_table], by)
-                by_key.append(orphans.select(*by, F.col("row_count").alias(name)))
-        counts = self._rows.groupBy(*by).agg(*totals)
+                conditions[name] = violation(self._rows, rule)
+        totals = [self._count(holds).alias(name) for name, holds in conditions.items()]
+        by_key = {name: rule for name, rule in runnable.items() if rule.check in _KEY_CHECKS}
         if not by_key:
-            return counts
-        counts = union_all([counts, *by_key])
-        sums = [F.expr(f"sum({name}) AS {name}") for name in counts.columns if name not in by]
-        return counts.groupBy(*by).agg(*sums)
+            return self._rows.groupBy(*by).agg(*totals)
+
+        # Every rule's groups hold all rows, so the first rule's give the totals.
+        sums = {name: F.when(F.col("_rule") == min(by_key), F.col(name)) for name in conditions}
+        for name, rule in by_key.items():
+            failed = (F.col("rows_checked") > 1).cast("long")
+            if rule.check == "referential_integrity":
+                is_fine = F.col("_known") | _is_exempt(self._rows, rule, F.col(name))
+                failed = F.when(is_fine, 0).otherwise(F.col("rows_checked"))
+            sums[name] = F.when(F.col("_rule") == name, failed)
+        groups = self._key_groups(by, by_key, totals)
+        return groups.groupBy(*by).agg(*[F.sum(value).alias(name) for name, value in sums.items()])
+
+    def _count(self, condition: Column) -> Column:
+        if not self._weight:
+            return F.count_if(condition)
+        return F.coalesce(F.sum(F.when(condition, F.col(self._weight))), F.lit(0))
+
+    def _key_groups(
+        self, by: Sequence[str], rules: Mapping[str, Rule], totals: Sequence[Column]
+    ) -> DataFrame:
+        """The `totals` for each `_rule` and value of its key, and whether that value is `_known`.
+
+        A key stands in the column named like its rule, which is null in other rules' rows.
+        """
+        keys, parents = {}, []
+        for name, rule in rules.items():
+            if rule.check == "duplicate_key":
+                keys[name] = F.struct(*map(quoted, rule.checked_columns))
+                continue
+            keys[name] = F.col(quoted(rule.column))
+            known = self._parents[rule.ref_table].select(F.col(quoted(rule.ref_column)).alias(name))
+            parents.append(known.withColumn("_rule", F.lit(name)))
+        which = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in rules])
+        groups = (
+            self._rows.withColumns(keys)
+            .groupingSets([[*by, name] for name in rules], *by, *rules)
+            .agg(which.alias("_rule"), *totals)
+        )
+        if not parents:
+            return groups
+        known = union_all(parents).distinct()
+        same = [F.col(name).eqNullSafe(F.col(f"_known{name}")) for name in known.columns]
+        known = known.toDF(*[f"_known{name}" for name in known.columns])
+        return groups.join(known.withColumn("_known", F.lit(True)), same, "left")
 
     def verdicts(
         self,

@@ -7,7 +7,6 @@ a key that is known.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -35,22 +34,17 @@ def earliest_cut(dimension: DataFrame, spec: Dimension, after_key: int = 0) -> d
     return ended.agg(F.min("effective_to")).first()[0]
 
 
-def outdated_keys(
-    facts: DataFrame, dimensions: Dimensions, spec: Fact, keep: Sequence[str] = ()
-) -> DataFrame:
+def outdated_keys(facts: DataFrame, dimensions: Dimensions, spec: Fact) -> DataFrame:
     """One row per fact and `dimension_name` whose `old_key` ends before `transaction_date`.
 
-    `new_key` is the version of the same member that covers the date. `keep` lists further
-    columns of the fact to pass along.
+    `new_key` is the version of the same member that covers the date.
     """
     return union_all(
-        _outdated_for(facts, dimensions[link.dimension.name], link, keep) for link in spec.links
+        _outdated_for(facts, dimensions[link.dimension.name], link) for link in spec.links
     )
 
 
-def _outdated_for(
-    facts: DataFrame, dimension: DataFrame, link: Link, keep: Sequence[str]
-) -> DataFrame:
+def _outdated_for(facts: DataFrame, dimension: DataFrame, link: Link) -> DataFrame:
     spec = link.dimension
     ended = (
         real_versions(dimension, spec)
@@ -63,7 +57,6 @@ def _outdated_for(
         F.lit(link.name).alias("dimension_name"),
         date_from_key("date_key").alias("transaction_date"),
         F.col(link.key_column).alias("old_key"),
-        *keep,
     )
     outdated = spread_join(keyed, ended, ["old_key"], where=F.expr("transaction_date > _ended"))
     outdated = ready_to_spread(outdated, dimension)

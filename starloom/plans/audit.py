@@ -90,6 +90,7 @@ class Audit:
     def __init__(
         self,
         spark: SparkSession,
+        schema_name: str,
         path: str,
         clock: Callable[[], datetime],
         catalog: str | None = None,
@@ -98,7 +99,10 @@ class Audit:
         self._spark = spark
         self._clock = clock
         self._origin = {"catalog_name": catalog, "environment": environment}
-        self.logs = {name: Log(spark, f"{path}/{name}", schema) for name, schema in LOGS.items()}
+        self.logs = {
+            name: Log(spark, f"{schema_name}.{name}", f"{path}/{name}", columns)
+            for name, columns in LOGS.items()
+        }
         self.runs = self.logs["run_log"]
         self.checks = self.logs["dq_check_log"]
         self.alerts = self.logs["alert_log"]

@@ -1,7 +1,7 @@
 """Catching up over many missed batches, with the result of one refresh per batch.
 
-Batches are applied in steps of many at a time. Each table records its last batch together
-with its rows, so a stopped backfill resumes after the last step that it finished.
+Batches are applied in steps of many at a time. Each table records its last batch after
+its rows, so a stopped backfill resumes after the last step that it finished.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.batches import Batches, batch_sizes
 from starloom.operators.bridge import IS_RESOLVED
@@ -27,7 +28,7 @@ from starloom.plans.gold import gold_run, load_calendar
 from starloom.plans.repair import patch_facts
 from starloom.plans.warehouse import Warehouse
 from starloom.session import checkpointed, run_together, union_all
-from starloom.specs import Dimension, Fact
+from starloom.specs import Dimension, Fact, require
 
 # About two months of daily batches. This bounds the rows of one member or transaction in a
 # step, and the work that a stop can lose.
@@ -82,8 +83,9 @@ def backfill_fact(
     """Apply the batches after the fact's last one, each as a load followed by a repair.
 
     Its dimensions must have been backfilled at least as far. A batch that brings only members
-    counts too, as it may repair facts. A step's last batch becomes its `fact_batch_id`.
+    counts too, as it may repair facts. Each fact's own batch becomes its `fact_batch_id`.
     """
+    require(spec.own_links == spec.links, f"{spec.name}: outside dimensions cannot be replayed")
     waiting = Batches(after=Bridge(warehouse, spec).last_batch, through=through)
     names = {spec.source, *(link.dimension.source for link in spec.links)}
     backlog = {name: warehouse.silver_rows(name, waiting, sources) for name in names}
@@ -114,14 +116,14 @@ def _replay_step(
     if table.exists():
         resolved = entries.read().where(IS_RESOLVED)
         patch_facts(table, spec, resolved, months_of(resolved))
-    upserted = facts.store_facts(table, spec, surviving_facts(deliveries, spec), last_batch, now)
-    written = upserted.written.read()
+    survivors = surviving_facts(deliveries, spec)
+    upserted = facts.store_facts(table, spec, survivors, F.col("batch_id"), now)
     # These entries have not met the versions of later batches, so a repair must try them all.
-    bridge.publish(entries, checked_keys={}, last_batch=last_batch)
-    run.rows_read, run.rows_written, run.checks = run_together(
-        warehouse.spark,
-        [rows.count, written.count, partial(facts.check_fact, warehouse, spec, last_batch)],
-    )
+    bridge.mark(checked_keys={})
+    bridge.post(entries, bridge.stage_withdrawal(F.lit(True)), reopening=True)
+    bridge.mark(checked_keys={}, last_batch=last_batch)
+    check = partial(facts.check_fact, warehouse, spec, upserted, run)
+    run.rows_read, _ = run_together(warehouse.spark, [rows.count, check])
 
 
 def _steps(backlog: Iterable[DataFrame], size: int) -> list[Batches]:

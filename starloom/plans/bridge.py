@@ -1,8 +1,8 @@
 """One fact's part of the stored late-arrival bridge.
 
 Entries never expire, and a placeholder id can leave a large share of all facts waiting for
-good. So entries are stored by the month of their transaction, like the facts, and a load or a
-repair rewrites only the months that it touches.
+good. So entries are stored by the month of their transaction, like the facts. A load or a
+repair searches only the months that it touches, and writes only the entries that change.
 """
 
 from __future__ import annotations
@@ -10,35 +10,29 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.functions.dates import date_key, month_key
 from starloom.operators.bridge import BRIDGE_COLUMNS, BRIDGE_SCHEMA, update_pending
-from starloom.operators.merge import absent_from
 from starloom.plans.gold import later_batch
 from starloom.plans.warehouse import Warehouse
 from starloom.specs import Fact
-from starloom.storage.tables import (
-    EVERY_PARTITION,
-    PartitionFilter,
-    Snapshot,
-    Table,
-    partitions_where,
-)
-from starloom.storage.upsert import Upserted, partitions_of
+from starloom.storage.ledger import Ledger, Upserted, values_in
+from starloom.storage.tables import Staged
 
 
-def create_bridge(warehouse: Warehouse, spec: Fact) -> Table:
+def create_bridge(warehouse: Warehouse, spec: Fact) -> Ledger:
     """The fact's bridge table, created without rows if nothing has missed yet."""
     table = warehouse.gold(spec.bridge)
     table.create(StructType.fromDDL(f"{BRIDGE_SCHEMA}, date_month int"))
     return table
 
 
-def months_of(entries: DataFrame) -> PartitionFilter:
-    """Chooses the partitions of the fact or the bridge that `entries` can lie in."""
-    return partitions_of(_with_month(entries), ["date_month"])
+def months_of(entries: DataFrame) -> Column:
+    """Chooses the months of the fact or the bridge that `entries` can lie in."""
+    return values_in(_with_month(entries), "date_month")
 
 
 def _with_month(entries: DataFrame) -> DataFrame:
@@ -46,24 +40,23 @@ def _with_month(entries: DataFrame) -> DataFrame:
 
 
 class Bridge:
-    """A fact's entries as they stand when this object is made.
+    """A fact's entries, and two marks as they stand when this object is made.
 
-    Two marks change together with the entries. `last_batch` is the greatest batch id that has
-    reached both the fact and the bridge. `checked_keys` has, by dimension, the surrogate key
-    up to which no version covers any pending entry.
+    `last_batch` is the greatest batch id that has reached both the fact and the bridge.
+    `checked_keys` has, by dimension, the surrogate key up to which no version covers any pending
+    entry. Marks advance only after the entries are posted, so a stop can only leave them behind.
     """
 
     def __init__(self, warehouse: Warehouse, spec: Fact):
         self._spec = spec
-        self._table = create_bridge(warehouse, spec)
-        self._stored = self._table.current()
-        marks = self._stored.notes.get(spec.name, {})
+        self._ledger = create_bridge(warehouse, spec)
+        marks = self._ledger.entries.note(f"marks.{spec.name}", {})
         self.last_batch: str | None = marks.get("last_batch")
         self.checked_keys: Mapping[str, int] = marks.get("checked_keys", {})
 
-    def pending(self, months: PartitionFilter = EVERY_PARTITION) -> DataFrame:
-        """The entries that facts of `months` still wait on."""
-        return self._read(self._own("PENDING", months))
+    def pending(self) -> DataFrame:
+        """The entries that facts still wait on."""
+        return self._ledger.read(self._own("PENDING")).selectExpr(*BRIDGE_COLUMNS)
 
     def record_misses(
         self,
@@ -76,49 +69,36 @@ class Bridge:
 
         `known_keys` are the last keys of the dimensions that the facts were looked up in.
         """
-        waiting, written = self.pending(facts.searched), facts.written.read()
-        entries = self.stage(update_pending(waiting, written, self._spec, now, facts.restated))
-        others_wait = self._stored.only(self._own("PENDING")).folders
-        checked_keys = self.checked_keys if others_wait else known_keys
-        self.publish(entries, checked_keys, facts.searched, last_batch)
-
-    def stage(self, entries: DataFrame) -> Snapshot:
+        owners = {each["fact_table_name"] for each in self._ledger.entries.partitions()}
+        withdrawn = self.stage_withdrawal(facts.searched, facts.restated)
+        earlier, written = withdrawn.read().selectExpr(*BRIDGE_COLUMNS), facts.written.read()
+        entries = self.stage(update_pending(earlier, written, self._spec, now, facts.restated))
+        # Under a new date, a transaction can miss a member again that it had found before.
+        self.post(entries, withdrawn, reopening=not self._spec.date_is_fixed)
+        self.mark(self.checked_keys if self._spec.name in owners else known_keys, last_batch)
+
+    def stage(self, entries: DataFrame) -> Staged:
         """Write `entries` without showing them to readers yet."""
-        return self._table.stage(_with_month(entries))
-
-    def publish(
-        self,
-        entries: Snapshot,
-        checked_keys: Mapping[str, int],
-        months: PartitionFilter = EVERY_PARTITION,
-        last_batch: str | None = None,
-    ) -> None:
-        """Put staged `entries` in place of the pending ones of `months`, and move the marks."""
-        writes, replaced = [entries], [self._own("PENDING", months)]
-        if not self._spec.date_is_fixed:
-            # Under a new date, a transaction can miss a member again that it had found before.
-            resolved = self._own("RESOLVED")
-            standing = absent_from(self._read(resolved), entries.read(), "resolution_hash")
-            writes.append(self.stage(standing))
-            replaced.append(resolved)
-        self._table.publish(
-            *writes,
-            replacing=lambda partition: any(chosen(partition) for chosen in replaced),
-            notes=self._notes(checked_keys, last_batch),
-        )
-
-    def mark_checked(self, checked_keys: Mapping[str, int]) -> None:
-        """Note that the versions up to `checked_keys` have resolved nothing."""
-        if checked_keys != self.checked_keys:
-            self._table.publish(notes=self._notes(checked_keys))
-
-    def _notes(self, checked_keys: Mapping[str, int], last_batch: str | None = None) -> dict:
+        return self._ledger.stage(_with_month(entries))
+
+    def stage_withdrawal(self, months: Column, keys: DataFrame | None = None) -> Staged:
+        """Write the reversals of the pending entries of `months` that match a row of `keys`."""
+        return self._ledger.stage_reversal(self._own("PENDING") & months, keys)
+
+    def post(self, entries: Staged, withdrawn: Staged, reopening: bool = False) -> None:
+        """Put `entries` in place of the `withdrawn` ones, and if `reopening` of resolved ones."""
+        staged = [entries, withdrawn]
+        if reopening:
+            hashes = entries.read().select("resolution_hash")
+            staged.append(self._ledger.stage_reversal(self._own("RESOLVED"), hashes))
+        self._ledger.post(*staged)
+
+    def mark(self, checked_keys: Mapping[str, int], last_batch: str | None = None) -> None:
+        """Move the marks."""
         last_batch = later_batch(self.last_batch, last_batch)
-        return {self._spec.name: {"last_batch": last_batch, "checked_keys": checked_keys}}
-
-    def _own(self, status: str, months: PartitionFilter = EVERY_PARTITION) -> PartitionFilter:
-        is_own = partitions_where(fact_table_name={self._spec.name}, resolution_status={status})
-        return lambda partition: is_own(partition) and months(partition)
+        marks = {"last_batch": last_batch, "checked_keys": checked_keys}
+        self._ledger.entries.annotate({f"marks.{self._spec.name}": marks})
 
-    def _read(self, partitions: PartitionFilter) -> DataFrame:
-        return self._stored.only(partitions).read().selectExpr(*BRIDGE_COLUMNS)
+    def _own(self, status: str) -> Column:
+        is_own = F.col("fact_table_name") == self._spec.name
+        return is_own & (F.col("resolution_status") == status)

@@ -1,99 +1,41 @@
-"""Offering a warehouse in Spark's catalog, for dashboards and anyone who only speaks SQL.
+"""Masked views of a warehouse, for dashboards and anyone who only speaks SQL.
 
-Every table becomes the view ``<layer>.<table>``, which names the folders that count and applies
-the masks. Replacing a view is atomic, so a reader sees one state of a table or the next. Behind
-the views lie external tables in the database ``storage``. They are unmasked and include
-retired folders, so keep readers out of that database. Nothing is ever dropped.
+The tables themselves are in Spark's catalog already, but unmasked. Keep readers out of their
+schemas, and give them the views made here, which follow every load by themselves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
-from hashlib import sha256
+from collections.abc import Collection
 
-from pyspark.sql import SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
-
-from starloom.functions.text import quoted, sql_text
+from starloom.functions.text import quoted
 from starloom.operators.security import mask_expressions
 from starloom.plans.warehouse import Warehouse
-from starloom.specs import Mask
-from starloom.storage.filesystem import Folder
-from starloom.storage.tables import Snapshot
+from starloom.specs import require
+from starloom.storage.tables import create_schema, sql_name
 
 
-def publish_catalog(
-    warehouse: Warehouse, roles: Collection[str] = (), prefix: str = ""
+def create_masked_views(
+    warehouse: Warehouse, prefix: str, roles: Collection[str] = ()
 ) -> list[str]:
-    """Point the catalog's views at the present tables and logs, and return their names.
+    """Offer each table and log as the view ``<prefix><layer>.<table>``, and return those names.
 
-    The views show what a reader with `roles` may see. `prefix` leads the name of every
-    database, to tell environments or groups of readers apart. Call this after each load.
+    The views show what a reader with `roles` may see. A column that a table gains later stays
+    hidden until this is called again, so that it cannot appear before it has a mask.
     """
-    catalog, views = _Catalog(warehouse.spark, warehouse.root, prefix), []
-    for layer, name in warehouse.existing_tables():
-        stored = warehouse.table(layer, name).current()
-        views.append(catalog.offer_table(layer, name, stored, warehouse.masks(layer, name), roles))
+    spark, views = warehouse.spark, []
     warehouse.audit.create()
-    for name, log in warehouse.audit.logs.items():
-        schema = StructType.fromDDL(f"{log.schema}, log_date date")
-        source = catalog.register_files(name, log.path, schema, ("log_date", "write_id"))
-        views.append(catalog.replace_view("audit", name, _plain_columns(schema), source))
-    return views
-
-
-class _Catalog:
-    def __init__(self, spark: SparkSession, root: str, prefix: str):
-        self._spark = spark
-        self._root = root
-        self._prefix = prefix
-
-    def offer_table(
-        self, layer: str, name: str, stored: Snapshot, masks: Sequence[Mask], roles: Collection[str]
-    ) -> str:
-        """Create or replace the masked view of a table's published folders."""
-        table, schema = stored.table, stored.schema
-        levels = ("write_id", *table.partition_by)
-        source = self.register_files(name, table.path, schema, levels)
-        texts = {level: f"coalesce(string({quoted(level)}), '')" for level in levels}
-        columns = _plain_columns(schema)
-        columns |= {c: texts[c] for c in table.partition_by if schema[c].dataType == StringType()}
-        columns |= mask_expressions(schema.names, masks, roles)
-        live = ", ".join(f"array({', '.join(map(sql_text, path))})" for path in stored.paths())
-        is_live = f"array({', '.join(texts.values())}) IN ({live})" if live else "false"
-        return self.replace_view(layer, name, columns, f"{source} WHERE {is_live}")
-
-    def register_files(
-        self, name: str, path: str, schema: StructType, levels: Sequence[str]
-    ) -> str:
-        """An external table over all folders under `path`. Other columns make another table."""
-        columns = StructType([*schema, StructField("write_id", StringType())]).toDDL()
-        edition = sha256(f"{path} {columns}".encode()).hexdigest()[:12]
-        table = f"{self._database('storage')}.{quoted(f'{name}_{edition}')}"
-        self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
-            f"PARTITIONED BY ({', '.join(map(quoted, levels))}) LOCATION {self._location(path)}"
-        )
-        self._spark.catalog.recoverPartitions(table)
-        return table
-
-    def replace_view(self, layer: str, name: str, columns: Mapping[str, str], source: str) -> str:
-        """Create or replace a view that selects the SQL expressions in `columns`."""
-        view = f"{self._database(layer)}.{quoted(name)}"
+    masks = {key: warehouse.masks(*key) for key in warehouse.existing_tables()}
+    masks |= {("audit", name): () for name in warehouse.audit.logs}
+    taken = {schema.lower() for schema in warehouse.schemas.values()}
+    for (layer, name), table_masks in masks.items():
+        schema, source = prefix + layer, sql_name(warehouse.name_of(layer, name))
+        require(schema.lower() not in taken, f"the schema {schema} holds unmasked tables")
+        create_schema(spark, schema, f"{warehouse.root}/views/{schema}")
+        names = spark.table(source).columns
+        columns = {column: quoted(column) for column in names}
+        columns |= mask_expressions(names, table_masks, roles)
         listed = ", ".join(f"{value} AS {quoted(column)}" for column, value in columns.items())
-        self._spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {listed} FROM {source}")
-        return f"{self._prefix}{layer}.{name}"
-
-    def _database(self, name: str) -> str:
-        """Create a database where absent. Its own folder is apart from all table folders."""
-        database = quoted(self._prefix + name)
-        home = self._location(f"{self._root}/catalog/{self._prefix}{name}")
-        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {home}")
-        return database
-
-    def _location(self, path: str) -> str:
-        return sql_text(Folder(self._spark, path).qualified())
-
-
-def _plain_columns(schema: StructType) -> dict[str, str]:
-    return {name: quoted(name) for name in schema.names}
+        views.append(f"{schema}.{name}")
+        spark.sql(f"CREATE OR REPLACE VIEW {sql_name(views[-1])} AS SELECT {listed} FROM {source}")
+    return views

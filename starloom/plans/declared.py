@@ -17,7 +17,8 @@ def write_declared(table: Table, declared: StructType, rows: DataFrame) -> DataF
     """Store each batch of `rows` whole, or refuse it whole for a null in a NOT NULL column.
 
     `table` is stored by batch and created if absent. Returns one row per batch with
-    `rows_offered`, `violating_rows`, `rows_stored` and the `status` WRITTEN or REFUSED.
+    `rows_offered`, `violating_rows`, `rows_stored` and the `status` WRITTEN or REFUSED. A
+    refused offer stores nothing, and leaves an earlier load of its batch as it is.
     """
     table.create(declared)
     typed = rows.to(declared.toNullable())
@@ -29,8 +30,8 @@ def write_declared(table: Table, declared: StructType, rows: DataFrame) -> DataF
     )
     admitted = join_summary(typed, offers.where("violating_rows = 0"), ["batch_id"], "left_semi")
     rebalance = needs_shuffle(partition_census(typed, table.partition_by))
-    table.write_batches(conform(admitted, declared), rebalance=rebalance)
-    stored = table.read().groupBy("batch_id").agg(F.count("*").alias("rows_stored"))
+    written = table.write_batches(conform(admitted, declared), rebalance=rebalance)
+    stored = written.read().groupBy("batch_id").agg(F.count("*").alias("rows_stored"))
     return (
         offers.join(stored, "batch_id", "left")
         .fillna(0, subset=["rows_stored"])

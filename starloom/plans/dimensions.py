@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from starloom.batches import ALL_BATCHES, Batches
 from starloom.operators.dimensions import (
     append_versions,
+    current_versions,
     detect_changes,
     dimension_schema,
     ensure_unknown_member,
     expire_versions,
     last_key,
     number_changes,
+    real_versions,
     stage_versions,
 )
 from starloom.operators.star import Sources
@@ -27,8 +29,6 @@ from starloom.session import run_together
 from starloom.specs import Dimension, Fact
 from starloom.storage.tables import partitions_where
 
-_CURRENT = partitions_where(is_current={"true"})
-
 
 def load_dimension(
     warehouse: Warehouse,
@@ -51,14 +51,21 @@ def load_dimension(
 
 
 def last_batch_applied(warehouse: Warehouse, spec: Dimension) -> str | None:
-    """The greatest batch id that any load has brought to the dimension."""
-    return warehouse.gold(spec.name).current().notes.get("last_batch")
+    """The greatest batch id that any load has brought to the dimension.
+
+    The versions tell it too, in case a load was stopped between writing them and noting it.
+    """
+    table = warehouse.gold(spec.name)
+    if not table.exists():
+        return None
+    opened = real_versions(table.read(), spec).agg(F.max("batch_id")).first()[0]
+    return later_batch(table.note("last_batch"), opened)
 
 
 def last_keys(warehouse: Warehouse, fact: Fact) -> dict[str, int]:
-    """The greatest surrogate key of each dimension that `fact` links to. No row is read."""
-    names = {link.dimension.name for link in fact.links}
-    return {name: warehouse.gold(name).current().notes.get("last_key", 0) for name in names}
+    """The greatest surrogate key of each own dimension that `fact` links to. No row is read."""
+    names = {link.dimension.name for link in fact.own_links}
+    return {name: warehouse.gold(name).note("last_key", 0) for name in names}
 
 
 def store_changes(
@@ -75,9 +82,11 @@ def store_changes(
     """
     table = warehouse.gold(spec.name)
     table.create(dimension_schema(rows.schema, spec))
-    stored = table.current()
-    dimension = stored.read()
-    after = last_key(dimension, spec) if stored.folders else 0
+    dimension = table.read()
+    has_rows = bool(dimension.inputFiles())
+    after = last_key(dimension, spec) if has_rows else 0
+    # The limit lets the optimizer drop the first load's joins with the stored versions.
+    dimension = dimension if has_rows else dimension.limit(0)
     find_changes = partial(number_changes, changes_to(dimension), spec, after, first_by)
     changes, (run.rows_read, last_batch) = run_together(
         warehouse.spark, [find_changes, partial(source_extent, rows)]
@@ -89,19 +98,18 @@ def store_changes(
     run.status = _status(run, is_first=after == 0)
 
     def write_versions() -> None:
-        notes = {
-            "last_batch": later_batch(stored.notes.get("last_batch"), last_batch),
-            "last_key": after + actions.get("NEW", 0) + actions.get("CHANGED", 0),
-        }
-        if stored.folders and not run.rows_written:
-            table.publish(notes=notes)
-        else:
-            current = stored.only(_CURRENT).read()
-            revised = expire_versions(current, changes, spec) if after else current
+        if run.rows_written or not has_rows:
+            revised = expire_versions(current_versions(dimension), changes, spec)
             versions = append_versions(revised, changes)
             if not after:
                 versions = ensure_unknown_member(versions, spec)
-            table.publish(table.stage(versions, rebalance=False), replacing=_CURRENT, notes=notes)
+            table.overwrite(versions.unionByName(dimension.where("NOT is_current")))
+        table.annotate(
+            {
+                "last_batch": later_batch(table.note("last_batch"), last_batch),
+                "last_key": after + actions.get("NEW", 0) + actions.get("CHANGED", 0),
+            }
+        )
         run.checks = check_rows(warehouse, table.read(), spec.rules)
 
     def write_stale() -> None:

@@ -1,6 +1,6 @@
 """Loading a stored fact.
 
-The fact is published before the bridge. A stop between the two leaves the bridge as it was,
+The fact is posted before the bridge. A stop between the two leaves the bridge as it was,
 and running the load again completes it.
 """
 
@@ -9,23 +9,23 @@ from __future__ import annotations
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.batches import ALL_BATCHES, Batches
 from starloom.functions.dates import month_key
+from starloom.operators.entries import SIGN
 from starloom.operators.facts import build_facts, project_fact
-from starloom.operators.quality import CheckResult
+from starloom.operators.quality import TABLE_WIDE_CHECKS, Inspection
 from starloom.operators.star import Sources
 from starloom.plans.audit import Run
 from starloom.plans.bridge import Bridge, create_bridge
 from starloom.plans.dimensions import last_keys
-from starloom.plans.gold import check_rows, gold_run, source_extent
+from starloom.plans.gold import gold_run, source_extent
 from starloom.plans.warehouse import Warehouse
 from starloom.session import run_together
 from starloom.specs import Fact
-from starloom.storage.tables import Table, partitions_where
-from starloom.storage.upsert import Upserted, upsert
+from starloom.storage.ledger import POSTING, Ledger, Upserted, among
 
 
 def load_fact(
@@ -54,27 +54,30 @@ def load_fact(
         )
         follow_ups = [
             partial(Bridge(warehouse, spec).record_misses, upserted, now, known_keys, last_batch),
-            partial(check_fact, warehouse, spec, load_id),
-            partial(_fact_counts, table, load_id),
+            partial(check_fact, warehouse, spec, upserted, run),
         ]
-        _, run.checks, (run.rows_written, total, unresolved) = run_together(spark, follow_ups)
-        run.details |= {"rows_total": total, "rows_unresolved": unresolved}
+        run_together(spark, follow_ups)
         run.status = "OK" if run.rows_read else "SKIPPED"
     return run
 
 
-def _fact_counts(table: Table, load_id: str) -> tuple[int, int, int]:
-    """The rows of one load, all rows and the flagged rows. Only file footers are read."""
-    of_load = F.count_if(F.col("fact_batch_id") == load_id)
-    return tuple(table.read().agg(of_load, F.count("*"), F.count_if("needs_resolution")).first())
+def check_fact(warehouse: Warehouse, spec: Fact, upserted: Upserted, run: Run) -> None:
+    """Fill in the counts of a run that has changed the fact, and the verdicts of its rules.
 
-
-def check_fact(warehouse: Warehouse, spec: Fact, load_id: str) -> list[CheckResult]:
-    """Judge the stored fact after a load: all of it or that load's rows, as it declares."""
-    stored = warehouse.gold(spec.name).current()
-    if spec.rule_scope == "load":
-        stored = stored.only(partitions_where(fact_batch_id={load_id}))
-    return check_rows(warehouse, stored.read(), spec.rules)
+    Both come from one scan of the entries, in which reversals count negatively. A fact whose
+    `rule_scope` is the load has only its table-wide rules judged there.
+    """
+    entries = warehouse.gold(spec.name).entries.read()
+    is_written = among(POSTING, upserted.written.values(POSTING)) & (F.col(SIGN) > 0)
+    on_table = [r for r in spec.rules if spec.rule_scope == "table" or r.check in TABLE_WIDE_CHECKS]
+    whole = Inspection(entries, on_table, warehouse.parents_of(on_table), SIGN)
+    counts = whole.counts(written=is_written, flagged=F.col("needs_resolution")).first()
+    run.rows_written = counts.written or 0
+    run.details |= {"rows_total": counts.rows_checked or 0, "rows_unresolved": counts.flagged or 0}
+    run.checks = whole.verdicts(counts, broken_warning="FAILED")
+    if on_load := [rule for rule in spec.rules if rule not in on_table]:
+        part = Inspection(upserted.written.read(), on_load, warehouse.parents_of(on_load))
+        run.checks += part.verdicts(part.counts().first(), broken_warning="FAILED")
 
 
 def create_fact(warehouse: Warehouse, spec: Fact, source: DataFrame) -> None:
@@ -85,25 +88,25 @@ def create_fact(warehouse: Warehouse, spec: Fact, source: DataFrame) -> None:
     create_bridge(warehouse, spec)
 
 
-def stamp_load(facts: DataFrame, spec: Fact, load_id: str, loaded_at: datetime) -> DataFrame:
+def stamp_load(
+    facts: DataFrame, spec: Fact, load_id: str | Column, loaded_at: datetime
+) -> DataFrame:
     """Built facts in the shape in which they are written."""
     stamps = {"fact_loaded_at": F.lit(loaded_at), "date_month": month_key(F.col("date_key"))}
     return project_fact(facts, spec, load_id).withColumns(stamps)
 
 
 def store_facts(
-    table: Table,
+    table: Ledger,
     spec: Fact,
     facts: DataFrame,
-    load_id: str,
+    load_id: str | Column,
     loaded_at: datetime,
     keep_newer: bool = False,
 ) -> Upserted:
     """Upsert built `facts`. The written rows also have the keys that they `missed`."""
-    return upsert(
-        table,
+    return table.upsert(
         stamp_load(facts, spec, load_id, loaded_at),
-        "transaction_hash",
         within="date_month" if spec.date_is_fixed else None,
         newer_by=spec.arrival_order if keep_newer else (),
         private=["missed"],

@@ -13,13 +13,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 from starloom.batches import Batches
 from starloom.functions.dates import date_key, utc_date
 from starloom.functions.text import quoted
-from starloom.operators.merge import absent_from
 from starloom.plans.audit import Run
 from starloom.plans.warehouse import Warehouse
-from starloom.session import checkpointed
-from starloom.sources.files import file_names, most_fields, scan_raw
+from starloom.session import checkpointed, records_frame
+from starloom.sources.files import FileSource
 from starloom.sources.incremental import advanced_marks, changed_rows, last_marks, next_mark
-from starloom.sources.paged import finished_pulls, page_records
+from starloom.sources.paged import page_records, pull_outcomes
 from starloom.specs import Dataset, require
 from starloom.storage.layout import needs_shuffle, partition_census
 from starloom.storage.tables import Table, partitions_where
@@ -37,18 +36,16 @@ def land_files(
 ) -> Run:
     """Copy the matching CSV files of a drop folder to landing, in place of that batch.
 
-    Values are copied as text, and fields beyond the declared ones are kept as ``field_<n>``.
-    Each row is led by its place in its file and that file's arrival time, which later decide
-    between deliveries. The run's ``rows_copied`` detail has the landed rows of each file.
+    Values are copied as text, and fields beyond the declared ones are kept too. Each row is led
+    by its place in its file and that file's arrival time, which later decide between deliveries.
+    The audit table ``<dataset>_files`` gets the `rows_copied` of each `file_name`.
     """
     require(dataset.files.format == "csv", f"{dataset.name}: only CSV files are copied")
     spark, landing = warehouse.spark, warehouse.landing(dataset.name)
     with _landing_run(warehouse, "file_ingestion", folder, dataset, batch_id) as run:
-        names = StructType.fromDDL(dataset.schema).names
-        width = most_fields(spark, folder, dataset.files, pattern)
-        names += [f"field_{number}" for number in range(len(names) + 1, width + 1)]
-        schema = StructType([StructField(name, StringType()) for name in names])
-        scan = scan_raw(spark, folder, schema, dataset.files, pattern)
+        source = FileSource(spark, folder, dataset.files, pattern)
+        names = source.field_names(StructType.fromDDL(dataset.schema).names)
+        scan = source.rows(StructType([StructField(name, StringType()) for name in names]))
         copy = scan.select("line_no", "landed_at", *map(quoted, names), "source_file")
         landing.write(
             copy.withColumn("batch_id", F.lit(batch_id)),
@@ -57,9 +54,15 @@ def land_files(
             empty_is_null=True,
         )
         landed = landing.read(Batches.named(batch_id)).groupBy("source_file").count()
-        copied = dict.fromkeys(file_names(scan), 0) | dict(landed.collect())
-        run.rows_read = run.rows_written = sum(copied.values())
-        run.details["rows_copied"] = copied
+        listed = records_frame(spark, [{"name": name} for name in source.names], "name string")
+        files = listed.join(landed, F.expr("name = source_file"), "left").select(
+            F.col("name").alias("file_name"),
+            F.coalesce("count", F.lit(0)).alias("rows_copied"),
+            F.lit(batch_id).alias("batch_id"),
+        )
+        copied = warehouse.table("audit", f"{dataset.name}_files").write_batches(files, [batch_id])
+        run.rows_read = run.rows_written = copied.read().agg(F.sum("rows_copied")).first()[0] or 0
+        run.details["files"] = len(source.names)
     return run
 
 
@@ -124,14 +127,20 @@ def land_pages(
 ) -> Run:
     """Land the records of paged `responses` with their pull and page, in place of that batch.
 
-    With `whole`, a pull that never got to its empty page fails the run and nothing is landed.
+    Each pull that never got to its empty page is logged with its reason, as a failed check
+    ``pull_complete``, and makes the status PARTIAL. With `whole` it fails the run instead, and
+    nothing is landed.
     """
     landing = warehouse.landing(dataset.name)
     with _landing_run(warehouse, "paged_ingestion", dataset.name, dataset, batch_id) as run:
         responses = _opened(responses)
-        if whole:
-            finished = finished_pulls(responses, max_pages, records_field)
-            if not absent_from(responses, finished, "pull_id").isEmpty():
+        outcomes = pull_outcomes(responses, max_pages, records_field)
+        cut = checkpointed(outcomes.where("outcome <> 'COMPLETE'"))
+        run.details["cut_pulls"] = cut.count()
+        if run.details["cut_pulls"]:
+            _log_cut_pulls(warehouse, run, cut)
+            run.status = "PARTIAL"
+            if whole:
                 raise IncompletePullError(f"{dataset.name}: the pull did not reach an empty page")
         records = page_records(responses, dataset.schema, max_pages, records_field)
         landing.write(records.withColumns(_stamps(run)), partitions_where(batch_id={batch_id}))
@@ -139,6 +148,37 @@ def land_pages(
     return run
 
 
+def audit_pulls(warehouse: Warehouse, dataset: Dataset, responses: DataFrame) -> DataFrame:
+    """The `pull_outcomes` of recorded responses. The cut pulls are logged; nothing is landed."""
+    with warehouse.audit.track("pull_audit", "landing", None, f"landing.{dataset.name}") as run:
+        outcomes = checkpointed(pull_outcomes(responses))
+        _log_cut_pulls(warehouse, run, outcomes.where("outcome <> 'COMPLETE'"))
+    return outcomes
+
+
+def _log_cut_pulls(warehouse: Warehouse, run: Run, cut: DataFrame) -> None:
+    account = "pull %s stopped at page %s and left %s fetched records behind"
+    same_for_all = {
+        "run_id": run.run_id,
+        "batch_id": run.batch_id,
+        "pipeline_name": run.pipeline_name,
+        "target_table": run.target_object,
+        "checked_at": run.started_at,
+        "check_name": "pull_complete",
+        "check_status": "FAILED",
+        "severity": "warning",
+        "expected_value": "COMPLETE",
+    }
+    checks = cut.select(
+        F.concat_ws("-", F.lit(run.run_id), "pull_id").alias("check_id"),
+        F.col("outcome").alias("actual_value"),
+        F.col("records_left").alias("row_count"),
+        F.format_string(account, "pull_id", "stop_page", "records_left").alias("message"),
+        *[F.lit(value).alias(name) for name, value in same_for_all.items()],
+    )
+    warehouse.audit.checks.append(checks, run.started_at.date())
+
+
 def archive_by_hour(
     warehouse: Warehouse, name: str, rows: DataFrame, time_column: str, load_id: str
 ) -> Table:
@@ -146,8 +186,7 @@ def archive_by_hour(
 
     Within an hour each load has its own folder, so a rerun replaces only its own rows.
     """
-    path = f"{warehouse.root}/archive/{name}"
-    table = Table(warehouse.spark, path, ("dt", "hour", "load_id"))
+    table = Table(*warehouse.place_of("archive", name), ("dt", "hour", "load_id"))
     folders = {
         "dt": F.lpad(date_key(utc_date(time_column)).cast("string"), 8, "0"),
         "hour": F.pmod(F.floor(F.unix_seconds(time_column) / 3600), F.lit(24)).cast("int"),

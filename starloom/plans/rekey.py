@@ -2,53 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.operators.rekey import apply_new_keys, earliest_cut, outdated_keys
 from starloom.plans.audit import Run
+from starloom.plans.bridge import months_of
 from starloom.plans.dimensions import last_keys
 from starloom.plans.warehouse import Warehouse
 from starloom.session import checkpointed, run_together
-from starloom.specs import Fact
-from starloom.storage.tables import PartitionFilter
-from starloom.storage.upsert import partitions_of
+from starloom.specs import Fact, require
 
 
 def rekey_fact(warehouse: Warehouse, spec: Fact) -> tuple[Run, DataFrame]:
     """Move facts to the right version after a back-dated change has shortened theirs.
 
     The fact notes the last key of each dimension that it was checked against. Only the months
-    that newer versions reach back to are searched, and only partitions with an outdated fact
-    are rewritten. Returns the run, and the changes as `outdated_keys` describes them.
+    that newer versions reach back to are searched, and only the outdated facts are written. Keys
+    of outside dimensions stay. Returns the run, and the changes as `outdated_keys` describes them.
     """
-    table = warehouse.gold(spec.name)
+    require(spec.own_links, f"{spec.name} links only to outside dimensions")
+    table, spec = warehouse.gold(spec.name), replace(spec, links=spec.own_links)
     with warehouse.audit.track("rekey", "resolution", None, f"gold.{spec.name}") as run:
-        notes = {"checked_keys": last_keys(warehouse, spec)}
-        stored, dimensions = table.current(), warehouse.dimensions_of(spec)
-        checked = stored.notes.get("checked_keys", {})
+        newest, dimensions = last_keys(warehouse, spec), warehouse.dimensions_of(spec)
+        checked = table.entries.note("checked_keys", {})
         linked = {link.dimension.name: link.dimension for link in spec.links}
         probes = [
             partial(earliest_cut, dimensions[name], dimension, checked.get(name, 0))
             for name, dimension in linked.items()
         ]
-        suspects = stored.only(_months_from(run_together(warehouse.spark, probes))).read()
-        outdated = checkpointed(outdated_keys(suspects, dimensions, spec, table.partition_by))
+        cut = min(filter(None, run_together(warehouse.spark, probes)), default=None)
+        suspects = table.read(F.col("date_month") >= cut.year * 100 + cut.month if cut else "false")
+        outdated = checkpointed(outdated_keys(suspects, dimensions, spec))
         run.rows_written = outdated.count()
         if run.rows_written:
-            touched = partitions_of(outdated, table.partition_by)
-            corrected = table.stage(apply_new_keys(stored.only(touched).read(), outdated, spec))
-            table.publish(corrected, replacing=touched, notes=notes)
+            stale = table.stage_reversal(months_of(outdated), outdated.select("transaction_hash"))
+            table.post(table.stage(apply_new_keys(stale.read(), outdated, spec)), stale)
         else:
-            table.publish(notes=notes)
             run.status = "NO_CHANGES"
-    return run, outdated.drop(*table.partition_by)
-
-
-def _months_from(cuts: Sequence[date | None]) -> PartitionFilter:
-    """Chooses the fact partitions from the month of the earliest cut on; none without a cut."""
-    months = [cut.year * 100 + cut.month for cut in cuts if cut]
-    return lambda partition: any(int(partition["date_month"] or 0) >= month for month in months)
+        table.entries.annotate({"checked_keys": newest})
+    return run, outdated

@@ -22,7 +22,7 @@ from starloom.plans.silver import roll_back_batch
 from starloom.plans.warehouse import Warehouse
 from starloom.session import checkpointed
 from starloom.specs import Dataset, Fact, require
-from starloom.storage.upsert import replace_keys
+from starloom.storage.ledger import Upserted
 
 
 def roll_back_everywhere(warehouse: Warehouse, dataset: Dataset, batch_id: str) -> list[Run]:
@@ -57,12 +57,13 @@ def roll_back_facts(
         earlier = join_summary(earlier, undone.select("business_key"), ["business_key"])
         known_keys = last_keys(warehouse, spec)
         restored = build_facts(checkpointed(earlier), warehouse.dimensions_of(spec), spec)
-        restored = stamp_load(restored, spec, load_id, run.started_at)
-        facts = replace_keys(table, undone.select("transaction_hash"), restored, private=["missed"])
+        written = table.stage(stamp_load(restored, spec, load_id, run.started_at))
+        facts = Upserted(written, undone.select("transaction_hash"), searched=F.lit(True))
+        table.post(written.without(["missed"]), table.stage_reversal(keys=facts.restated))
         bridge.record_misses(facts, run.started_at, known_keys)
-        run.rows_read, run.rows_written = undone.count(), facts.written.read().count()
+        check_fact(warehouse, spec, facts, run)
+        run.rows_read = undone.count()
         run.details["rows_removed"] = run.rows_read - run.rows_written
-        run.checks = check_fact(warehouse, spec, load_id)
         run.status = "OK" if run.rows_read else "SKIPPED"
     return run
 

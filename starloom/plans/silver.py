@@ -21,7 +21,7 @@ from starloom.operators.standardize import apply_schema, silver_rules, stamp_bat
 from starloom.plans.audit import Run
 from starloom.plans.warehouse import Warehouse
 from starloom.session import empty_frame, run_together
-from starloom.sources.files import file_names, scan_files
+from starloom.sources.files import FileSource
 from starloom.specs import Dataset
 from starloom.storage.layout import needs_shuffle, partition_census
 from starloom.storage.tables import EVERY_PARTITION, PartitionFilter, partitions_where
@@ -59,11 +59,12 @@ def standardize_files(
     """
     with _silver_run(warehouse, dataset, folder) as run:
         run.split([batch_id] if batch_id else [])
-        rows = scan_files(warehouse.spark, folder, dataset, pattern)
+        source = FileSource(warehouse.spark, folder, dataset.files, pattern)
+        rows = source.typed_rows(dataset)
         if batch_id:
             rows = rows.withColumn("batch_id", F.lit(batch_id))
         elif "batch_id" not in rows.columns:
-            run.split(file_names(rows))
+            run.split(source.names)
             rows = rows.withColumn("batch_id", F.col("source_file"))
         _load(warehouse, dataset, rows, run)
     return run.parts
@@ -143,8 +144,7 @@ def roll_back_batch(warehouse: Warehouse, dataset: Dataset, batch_id: str) -> Ru
     with warehouse.audit.track("rollback", "silver", None, target, batch_id) as run:
         run.status = "SKIPPED"
         for table in tables:
-            if table.partition_by and batch_id in table.current().values("batch_id"):
-                table.publish(replacing=partitions_where(batch_id={batch_id}))
+            if table.drop_partitions(partitions_where(batch_id={batch_id})):
                 run.status = "OK"
     return run
 
@@ -179,7 +179,7 @@ def _load(warehouse: Warehouse, dataset: Dataset, typed: DataFrame, run: Run) ->
         return batch_sizes(silver.overwrite(kept, replacing, needs_shuffle(census)).read())
 
     def inspect_and_quarantine() -> dict[str, Row]:
-        found = _by_batch(inspection.counts(["batch_id"], rejected=F.count_if(rejected)))
+        found = _by_batch(inspection.counts(["batch_id"], rejected=rejected))
         dirty = Batches.named(*(batch_id for batch_id, batch in found.items() if batch.rejected))
         store_rejected(warehouse, dataset, dirty.select(rows), run.started_at, batch_ids)
         return found

@@ -1,18 +1,27 @@
-"""Landing each dataset from the source that the model declares for it."""
+"""Landing each dataset from the source that the model declares for it, and the whole night."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 from functools import partial
 
+from pyspark.sql import functions as F
+
+from starloom.batches import Batches, batch_sizes
 from starloom.plans import ingest
 from starloom.plans.audit import Run
+from starloom.plans.refresh import create_tables, refresh_gold
+from starloom.plans.silver import standardize_datasets
 from starloom.plans.warehouse import Warehouse
 from starloom.session import run_together
 from starloom.sources.database import read_database
 from starloom.sources.paged import fetch_pages, url_fetcher
 from starloom.specs import ConfigError, Dataset
 
+# Lands a dataset when it is called as ``(warehouse, dataset, batch_id=...)``.
+Ingest = Callable[..., Run]
+
 
 def ingest_dataset(warehouse: Warehouse, dataset: Dataset, batch_id: str) -> Run:
     """Land what the dataset's drop folder, database table or service has, as `batch_id`."""
@@ -25,16 +34,46 @@ def ingest_dataset(warehouse: Warehouse, dataset: Dataset, batch_id: str) -> Run
     raise ConfigError(f"dataset '{dataset.name}' declares no source")
 
 
-def ingest_datasets(warehouse: Warehouse, batch_id: str) -> list[Run]:
-    """Land all datasets that declare a source, side by side.
+def ingest_datasets(
+    warehouse: Warehouse, batch_id: str, custom: Mapping[str, Ingest] | None = None
+) -> list[Run]:
+    """Land all datasets that declare a source or have a `custom` one, side by side.
 
     One failing does not stop the others; its error is raised once all have ended.
     """
-    sourced = [dataset for dataset in warehouse.model.datasets.values() if dataset.sources]
-    landings = [partial(ingest_dataset, warehouse, dataset, batch_id) for dataset in sourced]
+    datasets = warehouse.model.datasets
+    ways = {name: ingest_dataset for name, dataset in datasets.items() if dataset.sources}
+    ways |= custom or {}
+    landings = [
+        partial(land, warehouse, datasets[name], batch_id=batch_id) for name, land in ways.items()
+    ]
     return run_together(warehouse.spark, landings)
 
 
+def run_night(
+    warehouse: Warehouse, batch_id: str, custom: Mapping[str, Ingest] | None = None
+) -> list[Run]:
+    """Land every source as `batch_id`, and take what has landed through Silver to the star.
+
+    To restart, call this again with the same arguments.
+    """
+    runs = ingest_datasets(warehouse, batch_id, custom)
+    batch_ids, landed = {batch_id}, {}
+    for name, dataset in warehouse.model.datasets.items():
+        if dataset.files.batch_per_file and warehouse.landing(name).exists():
+            rows = warehouse.landed_rows(dataset, Batches.named(batch_id))
+            landed[name] = rows.withColumn("batch_id", F.col("source_file"))
+            batch_ids |= batch_sizes(landed[name]).keys()
+    create_tables(warehouse)
+    others = {name: None for name in warehouse.model.datasets if name not in landed}
+    loads = [
+        partial(standardize_datasets, warehouse, landed),
+        partial(standardize_datasets, warehouse, others, Batches.named(batch_id)),
+    ]
+    runs += [run for finished in run_together(warehouse.spark, loads) for run in finished]
+    return runs + refresh_gold(warehouse, batch_id, Batches.named(*sorted(batch_ids)))
+
+
 def _extract(warehouse: Warehouse, dataset: Dataset, batch_id: str) -> Run:
     source = dataset.database
     connect = partial(read_database, warehouse.spark, source)

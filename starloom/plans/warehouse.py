@@ -1,33 +1,36 @@
-"""A warehouse: a model, and the folder that holds its tables and logs."""
+"""A warehouse: a model, its tables in Spark's catalog, and the folder that holds their files."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.batches import Batches
+from starloom.operators.dimensions import outside_versions
 from starloom.operators.facts import Dimensions
 from starloom.operators.security import apply_masks
 from starloom.operators.star import Sources
 from starloom.plans.audit import Audit
 from starloom.session import empty_frame, union_all
-from starloom.specs import Dataset, Fact, Mask, Model, Rule, require
+from starloom.specs import Dataset, Dimension, Fact, Mask, Model, OutsideDimension, Rule, require
+from starloom.storage.filesystem import Folder
 from starloom.storage.landing import Landing
+from starloom.storage.ledger import Ledger
 from starloom.storage.tables import Table
 
-_BY_BATCH = ("batch_id",)
+LAYERS = ("landing", "archive", "bronze", "silver", "gold", "live", "audit")
 
-# Closed versions never change again, so a load rewrites only the current ones.
-_DIMENSION_LAYOUT = ("is_current",)
+_BY_BATCH = ("batch_id",)
 
 # An upsert searches only the months it brings, and a repair reads only the flagged facts.
 _FACT_LAYOUT = ("fact_batch_id", "date_month", "needs_resolution")
 
-# Loads and repairs rewrite only their own fact's pending entries, in the months they touch.
+# Loads and repairs search only their own fact's pending entries, in the months they touch.
 _BRIDGE_LAYOUT = ("fact_table_name", "resolution_status", "date_month")
 
 
@@ -42,11 +45,14 @@ class _Declared:
     name: str
     partition_by: tuple[str, ...] = ()
     masks: tuple[Mask, ...] = ()
+    ledger_key: str | None = None
 
 
 class Warehouse:
-    """The tables of `model`, stored as ``<root>/<layer>/<table>``.
+    """The tables of `model`, named ``<prefix><layer>.<table>``, with their files under `root`.
 
+    The default `prefix` is made from `root`, so that warehouses never share a name by accident.
+    `schemas` gives single layers other names. The tables last as long as the session's catalog.
     `catalog` and `environment` label the logged runs. `clock` supplies every time stamp.
     """
 
@@ -56,6 +62,8 @@ class Warehouse:
         root: str,
         model: Model,
         *,
+        prefix: str | None = None,
+        schemas: Mapping[str, str] | None = None,
         catalog: str | None = None,
         environment: str | None = None,
         clock: Callable[[], datetime] = utc_now,
@@ -64,33 +72,60 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.model = model
         self.clock = clock
-        self.audit = Audit(spark, f"{self.root}/audit", clock, catalog, environment)
+        if prefix is None:
+            prefix = f"w{sha256(Folder(spark, root).qualified().encode()).hexdigest()[:10]}_"
+        self.schemas = {layer: prefix + layer for layer in LAYERS} | dict(schemas or {})
+        logs = (self.schemas["audit"], f"{self.root}/audit")
+        self.audit = Audit(spark, *logs, clock, catalog, environment)
         self._declared = {(table.layer, table.name): table for table in _declared_tables(model)}
 
-    def table(self, layer: str, name: str) -> Table:
-        """A declared table, unmasked, as the jobs use it."""
+    def name_of(self, layer: str, name: str) -> str:
+        """The name under which any reader of the catalog finds a table."""
+        return f"{self.schemas[layer]}.{name}"
+
+    def place_of(self, layer: str, name: str) -> tuple[SparkSession, str, str]:
+        """The session, name and folder of a table."""
+        return self.spark, self.name_of(layer, name), f"{self.root}/{layer}/{name}"
+
+    def table(self, layer: str, name: str) -> Table | Ledger:
+        """A declared table, unmasked, as the jobs use it. Facts and bridges are ledgers."""
         require((layer, name) in self._declared, f"the model has no table {layer}.{name}")
-        path = f"{self.root}/{layer}/{name}"
-        return Table(self.spark, path, self._declared[layer, name].partition_by)
+        declared, place = self._declared[layer, name], self.place_of(layer, name)
+        if declared.ledger_key:
+            return Ledger(*place, declared.ledger_key, declared.partition_by)
+        return Table(*place, declared.partition_by)
 
-    def gold(self, name: str) -> Table:
+    def gold(self, name: str) -> Table | Ledger:
         """A calendar, dimension, fact or bridge table."""
         return self.table("gold", name)
 
+    def live_table(self, name: str, partition_by: Sequence[str] = ()) -> Table:
+        """A table that a stream maintains."""
+        return Table(*self.place_of("live", name), partition_by)
+
+    def live_ledger(self, name: str, key: str, partition_by: Sequence[str] = ()) -> Ledger:
+        """A ledger that a stream maintains."""
+        return Ledger(*self.place_of("live", name), key, partition_by)
+
     def is_complete(self) -> bool:
         """Whether every Bronze, Silver and Gold table of the model exists."""
         return all(self.table(*key).exists() for key in self._layer_tables())
 
     def landing(self, name: str) -> Landing:
         """Where the extracts of a dataset land."""
-        return Landing(self.spark, f"{self.root}/landing/{name}")
+        return Landing(*self.place_of("landing", name))
 
     def landed_rows(self, dataset: Dataset, batches: Batches) -> DataFrame:
-        """The landed rows of `batches`. A dataset that has never landed simply has none."""
+        """The landed rows of `batches`; none before the first landing.
+
+        A column that was declared after the last landing is null.
+        """
         landing = self.landing(dataset.name)
-        if landing.exists():
-            return landing.read(batches)
-        return empty_frame(self.spark, f"{dataset.schema}, batch_id string")
+        nothing = empty_frame(self.spark, f"{dataset.schema}, batch_id string")
+        if not landing.exists():
+            return nothing
+        rows = landing.read(batches)
+        return union_all([rows, nothing.drop(*rows.columns)])
 
     def silver_rows(self, name: str, batches: Batches, sources: Sources | None = None) -> DataFrame:
         """The rows of `batches` in a Silver table, or in the frame that `sources` gives for it."""
@@ -98,9 +133,16 @@ class Warehouse:
             return batches.select(sources[name])
         return self.table("silver", name).read(batches)
 
+    def versions_of(self, dimension: Dimension | OutsideDimension) -> DataFrame:
+        """A stored dimension. One that others maintain is read by its name, and never written."""
+        if isinstance(dimension, Dimension):
+            return self.gold(dimension.name).read()
+        self.spark.catalog.refreshTable(dimension.table)
+        return outside_versions(self.spark.table(dimension.table), dimension)
+
     def dimensions_of(self, fact: Fact) -> Dimensions:
         """The stored dimensions that `fact` links to."""
-        return {link.dimension.name: self.gold(link.dimension.name).read() for link in fact.links}
+        return {link.dimension.name: self.versions_of(link.dimension) for link in fact.links}
 
     def parents_of(self, rules: Sequence[Rule]) -> dict[str, DataFrame]:
         """The existing tables that `rules` refer to. A name means Gold, or else Silver."""
@@ -134,10 +176,12 @@ class Warehouse:
 
     def row_counts(self) -> DataFrame:
         """The `row_count` of every Bronze, Silver and Gold table; 0 for one not yet created."""
+
+        def rows_of(table: Table | Ledger) -> DataFrame:
+            return table.read() if table.exists() else self.spark.range(0)
+
         return union_all(
-            self.table(layer, name)
-            .current()
-            .read()
+            rows_of(self.table(layer, name))
             .agg(F.count("*").alias("row_count"))
             .select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count")
             for layer, name in self._layer_tables()
@@ -162,11 +206,12 @@ def _declared_tables(model: Model) -> Iterator[_Declared]:
         yield _Declared("bronze", dataset.name, bronze_layout, dataset.bronze_masks)
         yield _Declared("silver", dataset.name, _BY_BATCH, dataset.masks)
         yield _Declared("silver", dataset.error_table_name, _BY_BATCH, dataset.masks)
+        yield _Declared("audit", f"{dataset.name}_files", _BY_BATCH)
     for calendar in model.calendars.values():
         yield _Declared("gold", calendar.name)
     for dimension in model.dimensions.values():
-        yield _Declared("gold", dimension.name, _DIMENSION_LAYOUT, dimension.masks)
+        yield _Declared("gold", dimension.name, masks=dimension.masks)
         yield _Declared("audit", f"{dimension.name}_stale", ("load_id",), dimension.masks)
     for fact in model.facts.values():
-        yield _Declared("gold", fact.name, _FACT_LAYOUT, fact.masks)
-        yield _Declared("gold", fact.bridge, _BRIDGE_LAYOUT)
+        yield _Declared("gold", fact.name, _FACT_LAYOUT, fact.masks, "transaction_hash")
+        yield _Declared("gold", fact.bridge, _BRIDGE_LAYOUT, ledger_key="resolution_hash")

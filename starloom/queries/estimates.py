@@ -13,11 +13,11 @@ from starloom.analytics.forecasts import DurationModel, forecast_demand
 from starloom.operators.facts import latest_transactions
 from starloom.operators.standardize import standardize
 from starloom.queries.inputs import (
-    CUSTOMER_LINK,
     CUSTOMERS,
-    FACT_SALES,
-    PRODUCT_LINK,
+    CUSTOMER_LINK,
     PRODUCTS,
+    PRODUCT_LINK,
+    REPORTED_SALES,
     SALES,
     clean_rows,
     read_table,
@@ -56,7 +56,7 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roughly how many customers bought on each day, and in the 7 and 28 days up to it."""
-    spec = replace(FACT_SALES, links=(CUSTOMER_LINK,), measures=(), degenerate=())
+    spec = replace(REPORTED_SALES, links=(CUSTOMER_LINK,), measures=(), degenerate=())
     latest = latest_transactions(clean_rows(spark, data_dir, SALES), spec)
     spans = {"customers_1d": 1, "customers_7d": 7, "customers_28d": 28}
     active = profiling.trailing_distinct(latest, "order_date", "customer_id", spans)
@@ -81,7 +81,7 @@ def predict_run_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two weeks of daily demand per product, learned from six, beside what was really sold."""
-    spec = replace(FACT_SALES, links=(PRODUCT_LINK,), measures=("quantity",), degenerate=())
+    spec = replace(REPORTED_SALES, links=(PRODUCT_LINK,), measures=("quantity",), degenerate=())
     daily = checkpointed(
         latest_transactions(clean_rows(spark, data_dir, SALES), spec)
         .groupBy("product_id", F.col("order_date").alias("day"))

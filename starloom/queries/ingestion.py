@@ -139,6 +139,36 @@ FROM elements
 """
 
 
+def audit_product_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each product pull was complete or cut short, why, and what it left behind."""
+    responses = read_table(spark, data_dir, "product_api_pages")
+    return ingest.audit_pulls(new_warehouse(spark), PRODUCTS, responses)
+
+
+AUDIT_PRODUCT_PULLS_SQL = """
+WITH responses AS (
+    SELECT *, TRY_CAST(body AS JSON) -> '$.data' AS records,
+        IF(http_status = 200 AND json_type(records) = 'ARRAY', json_array_length(records), NULL)
+            AS size
+    FROM product_api_pages),
+pages AS (SELECT pull_id, page_no, arg_max(size, attempt) AS size FROM responses GROUP BY ALL),
+pulls AS (
+    SELECT pull_id, count(*) AS responses, count(*) - count(size) AS unusable_responses, (
+        SELECT min(page) FROM range(1, 102) numbers(page) WHERE page = 101 OR page NOT IN (
+            SELECT page_no FROM pages p WHERE p.pull_id = r.pull_id AND p.size > 0)) AS stop_page
+    FROM responses r GROUP BY pull_id)
+SELECT pull_id,
+    CASE WHEN bool_or(page_no = stop_page AND size = 0) THEN 'COMPLETE'
+        WHEN stop_page = 101 THEN 'PAGE_LIMIT'
+        WHEN bool_or(page_no = stop_page) THEN 'FAILED_PAGE' ELSE 'MISSING_PAGE' END AS outcome,
+    stop_page::INTEGER AS stop_page,
+    coalesce(sum(size) FILTER (page_no BETWEEN 1 AND stop_page - 1), 0)::BIGINT AS records_landed,
+    coalesce(sum(size) FILTER (page_no >= stop_page), 0)::BIGINT AS records_left,
+    responses, unusable_responses
+FROM pulls JOIN pages USING (pull_id) GROUP BY pull_id, stop_page, responses, unusable_responses
+"""
+
+
 def land_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the raw sales by day and hour of arrival, and count what each folder holds."""
     rows = read_table(spark, data_dir, SALES.name)

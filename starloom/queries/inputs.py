@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +28,9 @@ DIM_PRODUCT = SALES_MODEL.dimensions["dim_product"]
 FACT_SALES = SALES_MODEL.facts["fact_sales"]
 CUSTOMER_LINK, PRODUCT_LINK = FACT_SALES.links
 
+# Reports keep no hash, so they can tell transactions apart even where an id holds a "|".
+REPORTED_SALES = replace(FACT_SALES, escape_hash=True)
+
 SALES_COLUMNS = (
     "sales_id",
     "order_date",
@@ -106,20 +110,26 @@ def split_sales(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 
 def build_star(
-    spark: SparkSession, data_dir: str, described: Sequence[Link], spec: Fact = FACT_SALES
+    spark: SparkSession,
+    data_dir: str,
+    described: Sequence[Link],
+    spec: Fact = FACT_SALES,
+    narrow: Callable[[DataFrame], DataFrame] | None = None,
 ) -> tuple[DataFrame, Dimensions]:
     """The fact of all landed history, unstored, and the dimensions of the `described` links.
 
     The fact's other links only decide whether it is resolved, so their history is not built.
+    `narrow` chooses among the deliveries before they are reduced and looked up.
     """
     feeds = {spec.source, *(link.dimension.source for link in spec.links)}
     sources = {name: clean_rows(spark, data_dir, SALES_MODEL.datasets[name]) for name in feeds}
     dimensions = build_dimensions(sources, described)
     others = coverage_dimensions(sources, [link for link in spec.links if link not in described])
-    facts = build_facts(sources[spec.source], {**others, **dimensions}, spec)
+    deliveries = narrow(sources[spec.source]) if narrow else sources[spec.source]
+    facts = build_facts(deliveries, {**others, **dimensions}, spec)
     return facts.selectExpr(*fact_columns(spec)), dimensions
 
 
-def new_warehouse(spark: SparkSession, model: Model = SALES_MODEL) -> Warehouse:
+def new_warehouse(spark: SparkSession, model: Model = SALES_MODEL, **options) -> Warehouse:
     """An empty warehouse in the session's shared folder."""
-    return Warehouse(spark, new_folder(spark, "warehouse"), model)
+    return Warehouse(spark, new_folder(spark, "warehouse"), model, **options)

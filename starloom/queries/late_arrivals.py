@@ -24,13 +24,14 @@ from starloom.queries.facts import loaded_star
 from starloom.queries.inputs import (
     FACT_SALES,
     FULL_LOAD,
+    REPORTED_SALES,
     SALES,
     TWO_LOADS,
     build_star,
     clean_feeds,
     in_batches,
 )
-from starloom.queries.shared_sql import BOTH_LOADS, BOTH_LOADS_WITH_BRIDGE, ONE_LOAD
+from starloom.queries.shared_sql import BOTH_LOADS, BOTH_LOADS_WITH_BRIDGE, ONE_LOAD, REPORTED_STAR
 from starloom.session import checkpointed, union_all
 
 AGING_DAY = date(2026, 2, 2)
@@ -94,10 +95,10 @@ def pending_key_aging(spark: SparkSession, data_dir: str, as_of: date = AGING_DA
     """Which missing customers and products hold back facts: how many, how long, and why."""
     sources = clean_feeds(spark, data_dir)
     dimensions = coverage_dimensions(sources, FACT_SALES.links)
-    return missing_members(sources[SALES.name], dimensions, FACT_SALES, "net_amount", as_of)
+    return missing_members(sources[SALES.name], dimensions, REPORTED_SALES, "net_amount", as_of)
 
 
-PENDING_KEY_AGING_SQL = f"""{ONE_LOAD}, {_MISSES_SQL}
+PENDING_KEY_AGING_SQL = f"""{REPORTED_STAR}, {_MISSES_SQL}
 SELECT dimension_name, natural_key, count(*) AS pending_facts,
     sum(net_amount)::DECIMAL(28, 2) AS net_amount,
     make_timestamp(epoch_us(min(landed_at)))::DATE AS first_landed,

@@ -15,18 +15,17 @@ from starloom.operators.skew import ready_to_spread
 from starloom.operators.standardize import standardize
 from starloom.operators.star import build_dimensions
 from starloom.queries.inputs import (
-    CUSTOMER_LINK,
     CUSTOMERS,
+    CUSTOMER_LINK,
     DIM_CUSTOMER,
-    FACT_SALES,
+    REPORTED_SALES,
     SALES,
     clean_rows,
     read_table,
 )
-from starloom.queries.shared_sql import ONE_LOAD
+from starloom.queries.shared_sql import REPORTED_STAR
 from starloom.session import new_folder, run_together, union_all
 from starloom.specs import Dataset
-from starloom.storage.tables import Table
 
 _LANDED_CUSTOMER_MASKS = (*CUSTOMERS.bronze_masks, *CUSTOMERS.source_masks)
 
@@ -105,14 +104,14 @@ def filter_sales_by_role(
     link = replace(CUSTOMER_LINK, dimension=replace(DIM_CUSTOMER, strict_hash=True))
     dimensions = build_dimensions({CUSTOMERS.name: clean_rows(spark, data_dir, CUSTOMERS)}, [link])
     sales = clean_rows(spark, data_dir, SALES)
-    facts = build_facts(sales, dimensions, replace(FACT_SALES, links=(link,)))
+    facts = build_facts(sales, dimensions, replace(REPORTED_SALES, links=(link,)))
     shown = ("source_system", "sales_id", "order_date", "customer_id", "quantity", "net_amount")
     customers, grants = dimensions[DIM_CUSTOMER.name], read_table(spark, data_dir, "role_grants")
     facts = ready_to_spread(facts.select(link.key_column, *shown), customers)
     return filter_by_role(facts, customers, link, grants, roles).drop(link.key_column)
 
 
-FILTER_SALES_BY_ROLE_SQL = f"""{ONE_LOAD},
+FILTER_SALES_BY_ROLE_SQL = f"""{REPORTED_STAR},
 placed AS (
     SELECT s.*, IF(c.step IS NULL, 'UNKNOWN', region) AS region,
         IF(c.step IS NULL, 'UNKNOWN', channel) AS channel
@@ -133,4 +132,5 @@ def _export(
     rows = standardize(read_table(spark, data_dir, dataset.name), dataset)
     personal = [mask.column for mask in _LANDED_CUSTOMER_MASKS]
     export = pseudonymize(rows, {"customer_id": "customer_token"}, salt, drop=personal)
-    return Table(spark, f"{folder}/{dataset.name}").overwrite(export).read()
+    export.write.parquet(f"{folder}/{dataset.name}")
+    return spark.read.schema(export.schema).parquet(f"{folder}/{dataset.name}")

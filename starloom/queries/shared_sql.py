@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from starloom.queries.inputs import HISTORY_END
 
-SALES_STEPS = """
+_SALES_STEPS = """
 trimmed_sales AS (
     SELECT * REPLACE (
         trim(sales_id, ' ') AS sales_id, trim(customer_id, ' ') AS customer_id,
@@ -17,7 +17,7 @@ trimmed_sales AS (
     FROM sales_transactions),
 standard_sales AS (
     SELECT *, sales_id IS NULL OR customer_id IS NULL OR product_id IS NULL AS rejected,
-        sha256(concat(source_system, '|', sales_id, '|', order_date)) AS transaction_hash
+        {identity} AS transaction_hash
     FROM trimmed_sales),
 clean_sales AS (SELECT * FROM standard_sales WHERE NOT rejected),
 latest_sales AS (
@@ -26,6 +26,15 @@ latest_sales AS (
         PARTITION BY transaction_hash ORDER BY batch_id DESC, source_file DESC, line_no DESC) = 1)
 """
 
+SALES_STEPS = _SALES_STEPS.format(
+    identity="sha256(concat(source_system, '|', sales_id, '|', order_date))"
+)
+
+# In reports, a transaction is its three values rather than the hash of their joined text.
+REPORT_STEPS = _SALES_STEPS.format(
+    identity="to_json([concat(source_system), concat(sales_id), concat(order_date)])::VARCHAR"
+)
+
 MASTER_STEPS = """
 clean_customer AS (
     SELECT trim(customer_id, ' ') AS customer_id, trim(customer_name, ' ') AS customer_name,
@@ -58,7 +67,7 @@ file_sales AS (
         field[3] AS customer_id, field[4] AS product_id,
         IF(regexp_full_match(field[5], '[+-]?\d+'), TRY_CAST(field[5] AS INTEGER), NULL)
             AS quantity,
-        IF(regexp_full_match(field[6], '[+-]?[\d,.]+'),
+        IF(regexp_full_match(field[6], '[+-]?[\d,.]+([eE][+-]?\d\d?)?'),
            TRY_CAST(replace(field[6], ',', '') AS DECIMAL(18, 2)), NULL) AS net_amount,
         field[7] AS currency, field[8] AS source_system
     FROM file_lines WHERE is_data)
@@ -122,14 +131,14 @@ def _first_covering_load(member: str) -> str:
         WHERE v.{member}_id = s.{member}_id AND effective_from <= order_date), NULL)"""
 
 
-def _star_steps(load: str) -> str:
+def _star_steps(load: str, sales_steps: str = SALES_STEPS) -> str:
     """The star after one refresh for each value of `load`, an expression over `batch_id`.
 
     `loaded_fact` is the fact without any repair, and `fact_sales` the repaired one.
     """
     customer = ["customer_name", "region", "channel"]
     product = ["product_name", "brand", "category", "status"]
-    return f"""WITH RECURSIVE {SALES_STEPS}, {MASTER_STEPS},
+    return f"""WITH RECURSIVE {sales_steps}, {MASTER_STEPS},
 {_dimension_steps("customer", customer, "last_modified", load)},
 {_dimension_steps("product", product, "effective_date", load)},
 written_facts AS MATERIALIZED (
@@ -157,6 +166,7 @@ fact_sales AS (
 
 
 ONE_LOAD = _star_steps("left(batch_id, 0)")
+REPORTED_STAR = _star_steps("left(batch_id, 0)", REPORT_STEPS)
 LOAD_PER_BATCH = _star_steps("batch_id")
 BOTH_LOADS = _star_steps(f"IF(batch_id <= '{HISTORY_END}', 'LOAD_1', 'LOAD_2')")
 

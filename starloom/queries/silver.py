@@ -19,9 +19,9 @@ from starloom.plans.warehouse import Warehouse
 from starloom.queries.inputs import (
     BAD_BATCH,
     CUSTOMERS,
-    FACT_SALES,
     FULL_LOAD,
     PRODUCTS,
+    REPORTED_SALES,
     SALES,
     SALES_COLUMNS,
     clean_rows,
@@ -29,9 +29,9 @@ from starloom.queries.inputs import (
     read_table,
     table_path,
 )
-from starloom.queries.shared_sql import CSV_STEPS, MASTER_STEPS, SALES_STEPS
+from starloom.queries.shared_sql import CSV_STEPS, MASTER_STEPS, REPORT_STEPS, SALES_STEPS
 from starloom.sources.lines import data_lines, text_rows
-from starloom.specs import Dataset
+from starloom.specs import Dataset, Rule
 from starloom.storage.layout import needs_shuffle, partition_census
 
 _DECLARED_SALES = """
@@ -142,10 +142,14 @@ def append_evolving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     wider = (*SALES_COLUMNS, "promo_code")
     lines = data_lines(read_table(spark, data_dir, "sales_file_lines"), "sales", header=wider)
     has_promo_code = F.col("header.promo_code").eqNullSafe("promo_code")
-    table = new_warehouse(spark).table("silver", SALES.name)
-    table.write_batches(text_rows(lines.where(~has_promo_code), SALES_COLUMNS))
-    table.write_batches(text_rows(lines.where(has_promo_code), wider))
-    return table.read().select("batch_id", "sales_id", "source_system", "promo_code")
+    warehouse = new_warehouse(spark)
+    for names, chosen in [(SALES_COLUMNS, ~has_promo_code), (wider, has_promo_code)]:
+        schema = ", ".join(f"{name} string" for name in names)
+        as_delivered = Dataset(SALES.name, schema, rules=(Rule("row_count", severity="error"),))
+        landed = text_rows(lines.where(chosen), names)
+        silver.standardize_batches(warehouse, as_delivered, landed=landed)
+    stored = warehouse.serve("silver", SALES.name)
+    return stored.select("batch_id", "sales_id", "source_system", "promo_code")
 
 
 APPEND_EVOLVING_SCHEMA_SQL = f"""
@@ -198,12 +202,12 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         bronze=bronze,
         silver=stored,
         rejected=standardized.where(is_rejected(standardized, SALES.rules)),
-        fact=latest_transactions(stored, replace(FACT_SALES, measures=(), degenerate=())),
+        fact=latest_transactions(stored, replace(REPORTED_SALES, measures=(), degenerate=())),
     )
 
 
 LAYER_RECONCILIATION_SQL = f"""
-WITH {SALES_STEPS}
+WITH {REPORT_STEPS}
 SELECT batch_id, count(*) AS source_rows, count(*) AS bronze_rows,
     count(*) FILTER (NOT rejected) AS silver_rows, count(*) FILTER (rejected) AS rejected_rows,
     (SELECT count(*) FROM latest_sales l WHERE l.batch_id = s.batch_id) AS fact_rows,

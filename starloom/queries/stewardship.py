@@ -8,23 +8,23 @@ from starloom.analytics.stewardship import follow_up_rejected, reconcile_amounts
 from starloom.operators.star import coverage_dimensions
 from starloom.queries.inputs import (
     DIM_DATE,
-    FACT_SALES,
+    REPORTED_SALES,
     SALES,
     clean_feeds,
     clean_rows,
     split_sales,
 )
-from starloom.queries.shared_sql import IN_CALENDAR, ONE_LOAD, SALES_STEPS
+from starloom.queries.shared_sql import IN_CALENDAR, REPORT_STEPS, REPORTED_STAR
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap between landed and reported revenue: every sales row under exactly one outcome."""
     accepted, rejected = split_sales(spark, data_dir)
-    dimensions = coverage_dimensions(clean_feeds(spark, data_dir), FACT_SALES.links)
-    return reconcile_amounts(accepted, rejected, dimensions, FACT_SALES, DIM_DATE, "net_amount")
+    dimensions = coverage_dimensions(clean_feeds(spark, data_dir), REPORTED_SALES.links)
+    return reconcile_amounts(accepted, rejected, dimensions, REPORTED_SALES, DIM_DATE, "net_amount")
 
 
-REVENUE_RECONCILIATION_SQL = f"""{ONE_LOAD}
+REVENUE_RECONCILIATION_SQL = f"""{REPORTED_STAR}
 SELECT batch_id, outcome, count(*) AS row_count, sum(net_amount)::DECIMAL(28, 2) AS net_amount
 FROM (
     SELECT batch_id, net_amount,
@@ -42,7 +42,7 @@ GROUP BY ALL
 def fact_restatement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery that changed its transaction, which the fact's upsert leaves no trace of."""
     compared = ["customer_id", "product_id", "quantity", "net_amount", "currency"]
-    changes = restatements(clean_rows(spark, data_dir, SALES), FACT_SALES, compared, "net_amount")
+    changes = restatements(clean_rows(spark, data_dir, SALES), REPORTED_SALES, compared, "net_amount")
     return changes.select(
         "source_file",
         "line_no",
@@ -55,7 +55,7 @@ def fact_restatement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FACT_RESTATEMENT_AUDIT_SQL = f"""
-WITH {SALES_STEPS}
+WITH {REPORT_STEPS}
 SELECT source_file, line_no, batch_id, sales_id, order_date,
     concat_ws(',',
         IF(customer_id IS DISTINCT FROM lag(customer_id) OVER arrival, 'customer_id', NULL),
@@ -74,12 +74,12 @@ QUALIFY row_number() OVER arrival > 1 AND changed_columns <> ''
 
 def quarantine_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each quarantined sales line, whether a good resend replaced it or it is missing."""
-    followed = follow_up_rejected(*split_sales(spark, data_dir), FACT_SALES)
+    followed = follow_up_rejected(*split_sales(spark, data_dir), REPORTED_SALES)
     return followed.select("source_file", "line_no", "batch_id", "sales_id", "outcome")
 
 
 QUARANTINE_FOLLOW_UP_SQL = f"""
-WITH {SALES_STEPS}
+WITH {REPORT_STEPS}
 SELECT DISTINCT r.source_file, r.line_no, r.batch_id, r.sales_id,
     CASE WHEN r.sales_id IS NULL THEN 'UNTRACEABLE' WHEN l.batch_id IS NULL THEN 'MISSING'
         WHEN (l.batch_id, l.source_file, l.line_no) > (r.batch_id, r.source_file, r.line_no)

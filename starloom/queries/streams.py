@@ -15,13 +15,14 @@ from starloom.queries.inputs import (
     DIM_CUSTOMER,
     FACT_SALES,
     FULL_LOAD,
+    REPORTED_SALES,
     SALES,
     clean_feeds,
     new_warehouse,
     stream_table,
 )
 from starloom.queries.reports import DAILY_MEASURES
-from starloom.queries.shared_sql import ONE_LOAD, SALES_STEPS
+from starloom.queries.shared_sql import ONE_LOAD, REPORT_STEPS, SALES_STEPS
 from starloom.specs import Dataset
 from starloom.streaming import gold, monitors, totals
 
@@ -66,13 +67,13 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep revenue per order date and source system from the sales stream; return the totals."""
     warehouse = new_warehouse(spark)
     sales = _clean(spark, data_dir, SALES).fillna("", subset=["source_system"])
-    by = ["source_system"]
-    totals.stream_daily_totals(warehouse, FACT_SALES, sales, by, DAILY_MEASURES).awaitTermination()
-    return totals.totals_table(warehouse, FACT_SALES).read().drop("month")
+    spec, by = REPORTED_SALES, ["source_system"]
+    totals.stream_daily_totals(warehouse, spec, sales, by, DAILY_MEASURES).awaitTermination()
+    return totals.current_totals(warehouse, spec, DAILY_MEASURES)
 
 
 STREAM_DAILY_REVENUE_SQL = f"""
-WITH {SALES_STEPS}
+WITH {REPORT_STEPS}
 SELECT order_date, coalesce(source_system, '') AS source_system, count(*) AS transactions,
     sum(quantity)::BIGINT AS units_sold, sum(net_amount)::DECIMAL(28, 2) AS revenue_jpy
 FROM latest_sales GROUP BY 1, 2

@@ -10,6 +10,7 @@ from starloom.operators.replay import with_repair_batch
 from starloom.plans.backfill import backfill_gold
 from starloom.plans.jobs import run_job
 from starloom.plans.refresh import refresh_gold, run_warehouse
+from starloom.plans.warehouse import Warehouse
 from starloom.queries.facts import stored_sales_fact
 from starloom.queries.inputs import (
     FACT_SALES,
@@ -29,12 +30,17 @@ from starloom.queries.shared_sql import (
 from starloom.session import run_together
 
 
-def refresh_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh Gold with the history and then with the later batches; return the repaired fact."""
+def refreshed_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse, refreshed with the history and then with the later batches."""
     warehouse, sources = new_warehouse(spark), clean_feeds(spark, data_dir)
     for load_id, batches in TWO_LOADS.items():
         refresh_gold(warehouse, load_id, batches, sources)
-    return stored_sales_fact(warehouse, "fact_batch_id")
+    return warehouse
+
+
+def refresh_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh Gold with the history and then with the later batches; return the repaired fact."""
+    return stored_sales_fact(refreshed_warehouse(spark, data_dir), "fact_batch_id")
 
 
 REFRESH_STAR_SQL = f"{BOTH_LOADS} SELECT {FACT_COLUMNS}, fact_batch_id FROM fact_sales"

@@ -1,59 +1,181 @@
 """Reads a folder of CSV, JSON, Parquet or ORC files under a declared schema.
 
 Nothing is inferred. CSV fields bind by position: missing ones are null and extra ones are
-ignored. Subfolders are not entered, except those named ``batch_id=<id>``, which give their
-rows that batch.
+ignored. Every file whose name matches the pattern is read or fails the job. Subfolders are not
+entered, unless the layout declares batch folders.
 """
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+import re
+from collections.abc import Sequence
+from functools import cached_property
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
+from starloom.operators.skew import join_summary
 from starloom.operators.standardize import apply_schema
+from starloom.session import checkpointed, new_folder
 from starloom.specs import Dataset, FileLayout
 from starloom.storage.filesystem import Folder, escape_glob
 
 _DEFAULT_OPTIONS = {"csv": {"header": "true", "escape": '"'}, "json": {"multiLine": "true"}}
 
-# Spark reports file names percent-encoded, but leaves a plus sign as it is.
+# With one of these options, a CSV file is not simply UTF-8 text with a row on each line.
+_BEYOND_LINES = {"multiline", "encoding", "charset", "linesep", "comment"}
+
+# Spark skips names that start with an underscore or a dot, and cannot open those with a colon or
+# a wildcard. Such files are read from a copy, whose name is a tilde and the encoded original.
+AWKWARD_NAME = r"^[_.~]|[:\\*?\[\]{}]"
+
+# Spark reports file paths percent-encoded, but leaves a plus sign as it is.
+_DECODED = "url_decode(replace({}, '+', '%2B'))"
+STORED_NAME = _DECODED.format("_metadata.file_name")
+_ORIGINAL_PATH = f"""IF(startswith({STORED_NAME}, '~'), {_DECODED.format(f"substr({STORED_NAME}, 2)")},
+    {_DECODED.format("_metadata.file_path")})"""
 _LINEAGE = {
-    "source_file": "url_decode(replace(_metadata.file_name, '+', '%2B'))",
+    "source_file": f"substring_index({_ORIGINAL_PATH}, '/', -1)",
     "line_no": "_metadata.file_block_start",
     "landed_at": "_metadata.file_modification_time",
 }
+_FOLDER_BATCH = _DECODED.format(f"regexp_extract({_ORIGINAL_PATH}, 'batch_id=([^/]*)/[^/]*$')")
 _ROW_IN_TASK = "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33)"
 
 
 def scan_files(
     spark: SparkSession, folder: str, dataset: Dataset, pattern: str | None = None
 ) -> DataFrame:
-    """The typed rows of the files whose names match `pattern`, or else the dataset's own.
-
-    A value that does not fit its type becomes null and the rest of its row stays. Each row
-    names its `source_file`, `line_no` and `landed_at`.
+    """The typed rows of the files whose names match `pattern`, or else the dataset's own."""
+    return FileSource(spark, folder, dataset.files, pattern).typed_rows(dataset)
+
+
+class FileSource:
+    """The files of `folder`, or that one file, which match when this object is made."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, layout: FileLayout, pattern: str | None = None
+    ):
+        self._spark = spark
+        self._layout = layout
+        source, pattern = Folder(spark, folder), pattern or layout.pattern
+        if layout.batch_folders:
+            found = [
+                f"{batch}/{name}"
+                for batch in source.glob("batch_id=*")
+                for name in matching_files(Folder(spark, f"{folder}/{batch}"), pattern)
+            ]
+        else:
+            found = matching_files(source, pattern)
+        if source.is_file():
+            source = Folder(spark, source.qualified().rsplit("/", 1)[0])
+        self.names = [path.rsplit("/", 1)[-1] for path in found]
+        self._paths = [f"{source.path}/{path}" for path in found if not is_awkward(path)]
+        if awkward := [path for path in found if is_awkward(path)]:
+            self._paths += copy_awkward(source, awkward, Folder(spark, new_folder(spark, "renamed")))
+
+    def typed_rows(self, dataset: Dataset) -> DataFrame:
+        """The rows under the dataset's schema, each with `source_file`, `line_no`, `landed_at`.
+
+        A value that does not fit its type becomes null and the rest of its row stays.
+        """
+        return apply_schema(self.rows(StructType.fromDDL(dataset.schema)), dataset)
+
+    def rows(self, schema: StructType) -> DataFrame:
+        """Like `typed_rows`, but the fields of text formats stay text."""
+        schema = stored_schema(schema, self._layout)
+        if is_read_by_line(self._layout):
+            return parse_lines(self.lines, schema, self._layout)
+        return self._scan(self._layout.format, schema, reader_options(self._layout))
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        """Every line of the files as `value`. They are read once, which fixes their `line_no`."""
+        return checkpointed(self._scan("text", StructType().add("value", StringType()), {}))
+
+    def field_names(self, declared: Sequence[str]) -> list[str]:
+        """The `declared` names, and one for each further field that any line of CSV has.
+
+        That is the name on which the headers agree, in lower case, or else ``field_<n>``.
+        """
+        separator = rf"\Q{reader_options(self._layout).get('sep', ',')}\E"
+        unquoted = F.regexp_replace("value", rf'(?<=^|{separator})("[^"]*")++', "")
+        files = self.lines.groupBy("source_file").agg(
+            F.max(F.regexp_count(unquoted, F.lit(separator)) + 1).alias("width"),
+            F.split(F.lower(F.min_by("value", "line_no")), separator).alias("header"),
+        )
+        places = files.selectExpr("header", "explode(sequence(1, width)) AS place")
+        titles = places.selectExpr("place", "btrim(try_element_at(header, place), ' \"') AS title")
+        agreed = F.when(F.min("title") == F.max("title"), F.min("title"))
+        further = titles.where(F.col("place") > len(declared)).groupBy("place").agg(agreed)
+        names = list(declared)
+        for place, title in sorted(further.collect()):
+            taken = {name.lower() for name in (*names, *_LINEAGE, "batch_id")}
+            is_name = has_header(self._layout) and re.fullmatch(r"(?!field_)[a-z]\w*", title or "")
+            names.append(title if is_name and title not in taken else f"field_{place}")
+        return names
+
+    def _scan(self, file_format: str, schema: StructType, options: dict) -> DataFrame:
+        reader = self._spark.read.schema(schema).options(**options)
+        scan = reader.load([escape_glob(path) for path in self._paths], file_format)
+        read = {unquote(path.rsplit("/", 1)[-1]) for path in scan.inputFiles()}
+        if skipped := [path for path in self._paths if path.rsplit("/", 1)[-1] not in read]:
+            raise OSError(f"Spark does not read {', '.join(skipped)}")
+        if self._layout.batch_folders:
+            scan = scan.withColumn("batch_id", F.expr(_FOLDER_BATCH))
+        return with_lineage(scan) if "line_no" in schema.names else number_lines(with_lineage(scan))
+
+
+def matching_files(folder: Folder, pattern: str | None) -> list[str]:
+    """The names that match `pattern`. Without one: all but markers such as ``_SUCCESS``."""
+    return folder.files(pattern or "[!_.]*")
+
+
+def is_awkward(path: str) -> bool:
+    """Whether Spark needs a copy of this file under another name."""
+    return bool(re.search(AWKWARD_NAME, path.rsplit("/", 1)[-1]))
+
+
+def copy_awkward(source: Folder, paths: Sequence[str], copies: Folder) -> list[str]:
+    """Give each file a copy that Spark can read, unless it has one; return the copies' paths."""
+    names = ["~" + re.sub(r"[%/:\\*?\[\]{}]", lambda c: quote(c[0], safe=""), path) for path in paths]
+    copies.create()
+    for path, name in zip(paths, names, strict=True):
+        if not copies.exists(name):
+            source.copy_file(path, copies, name)
+    return [f"{copies.path}/{name}" for name in names]
+
+
+def is_read_by_line(layout: FileLayout) -> bool:
+    """Whether the files go through `parse_lines` instead of Spark's reader for their format."""
+    return layout.format == "csv" and not _BEYOND_LINES & {name.lower() for name in layout.options}
+
+
+def has_header(layout: FileLayout) -> bool:
+    """Whether the first line of each file is not data."""
+    return layout.format == "csv" and str(reader_options(layout)["header"]).lower() == "true"
+
+
+def parse_lines(lines: DataFrame, schema: StructType, layout: FileLayout) -> DataFrame:
+    """Split the `value` of numbered lines into fields, skipping headers and all-space lines.
+
+    Spark's CSV reader would also skip a line of tabs, and after a blank first line it would take
+    a row of data for the header.
     """
-    schema = StructType.fromDDL(dataset.schema)
-    return apply_schema(scan_raw(spark, folder, schema, dataset.files, pattern), dataset)
+    data = (without_first_lines(lines) if has_header(layout) else lines).where("trim(value) <> ''")
+    options = {name: str(value) for name, value in reader_options(layout).items()}
+    fields = F.from_csv("value", schema.toDDL(), options | {"header": "false"})
+    lineage = [name for name in lines.columns if name not in ("value", *schema.names)]
+    return data.select(fields.alias("_fields"), *lineage).select("_fields.*", *lineage)
 
 
-def scan_raw(
-    spark: SparkSession,
-    folder: str,
-    schema: StructType,
-    layout: FileLayout,
-    pattern: str | None = None,
-) -> DataFrame:
-    """Like `scan_files`, but the fields of text formats stay text."""
-    schema = stored_schema(schema, layout)
-    if "batch_id" not in schema.names and Folder(spark, folder).glob("batch_id=*"):
-        schema = StructType([*schema, StructField("batch_id", StringType())])
-    reader = spark.read.schema(schema).options(**reader_options(layout, pattern))
-    rows = with_lineage(reader.load(escape_glob(folder), layout.format))
-    return rows if "line_no" in schema.names else number_lines(rows)
+def without_first_lines(rows: DataFrame) -> DataFrame:
+    """`rows` without the one of each file that has the least `line_no`."""
+    file = [name for name in ("batch_id", "source_file") if name in rows.columns]
+    firsts = rows.groupBy(*file).agg(F.min("line_no").alias("line_no"))
+    return join_summary(rows, firsts, [*file, "line_no"], "left_anti")
 
 
 def stored_schema(declared: StructType, layout: FileLayout) -> StructType:
@@ -70,10 +192,9 @@ def stored_schema(declared: StructType, layout: FileLayout) -> StructType:
     )
 
 
-def reader_options(layout: FileLayout, pattern: str | None = None) -> dict[str, object]:
+def reader_options(layout: FileLayout) -> dict[str, object]:
     """The options for Spark's batch or streaming reader."""
-    names = {"pathGlobFilter": pattern or layout.pattern or "*"}
-    return {**_DEFAULT_OPTIONS.get(layout.format, {}), **layout.options, **names}
+    return {**_DEFAULT_OPTIONS.get(layout.format, {}), **layout.options}
 
 
 def with_lineage(scan: DataFrame) -> DataFrame:
@@ -89,17 +210,3 @@ def number_lines(scan: DataFrame) -> DataFrame:
     less than the split's length. The numbers order a file's rows but are not consecutive.
     """
     return scan.withColumn("line_no", F.expr(f"line_no + {_ROW_IN_TASK}"))
-
-
-def file_names(scan: DataFrame) -> list[str]:
-    """The names of all files behind a scan, also of those that hold no rows."""
-    return sorted(unquote(path.rsplit("/", 1)[-1]) for path in scan.inputFiles())
-
-
-def most_fields(spark: SparkSession, folder: str, layout: FileLayout, pattern: str | None) -> int:
-    """The greatest number of fields on any line of the matching CSV files."""
-    options = reader_options(layout, pattern)
-    lines = spark.read.text(escape_glob(folder), pathGlobFilter=options["pathGlobFilter"])
-    separator = rf"\Q{options.get('sep', ',')}\E"
-    unquoted = F.regexp_replace("value", rf'(?<=^|{separator})("[^"]*")++', "")
-    return lines.agg(F.max(F.regexp_count(unquoted, F.lit(separator))) + 1).first()[0] or 0

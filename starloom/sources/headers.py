@@ -11,9 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.sources.files import number_lines, reader_options, with_lineage
+from starloom.sources.files import FileSource
 from starloom.specs import FileLayout
-from starloom.storage.filesystem import escape_glob
 
 # Around a column name: spaces, quotes and a byte-order mark.
 _PADDING = ' "\ufeff'
@@ -21,9 +20,7 @@ _PADDING = ' "\ufeff'
 
 def folder_lines(spark: SparkSession, folder: str, layout: FileLayout) -> DataFrame:
     """The `file_name`, `line_no` and `line_text` of the matching files, for `header_drift`."""
-    pattern = reader_options(layout)["pathGlobFilter"]
-    text = spark.read.text(escape_glob(folder), pathGlobFilter=pattern)
-    lines = number_lines(with_lineage(text))
+    lines = FileSource(spark, folder, layout).lines
     return lines.selectExpr("source_file AS file_name", "line_no", "value AS line_text")
 
 

@@ -49,12 +49,48 @@ def page_records(
     )
 
 
-def finished_pulls(
+def pull_outcomes(
     responses: DataFrame, max_pages: int = 100, records_field: str = "data"
 ) -> DataFrame:
-    """The `pull_id` of each pull that got to an empty page, and so has all its records."""
-    pages = _pages_read(responses, max_pages, records_field)
-    return pages.where("size(records) = 0").select("pull_id")
+    """How each pull of `page_records` ended, and how many fetched records it left behind.
+
+    `stop_page` is the first page not read. The `outcome` is COMPLETE if that page is empty,
+    PAGE_LIMIT if it is beyond `max_pages`, FAILED_PAGE if none of its responses is usable, and
+    MISSING_PAGE if it has none. Each pull also has `records_landed`, `records_left`, and its
+    number of `responses` and of `unusable_responses`.
+    """
+    usable_size = F.when(F.col("http_status") == 200, F.array_size(_record_texts(records_field)))
+    pages = (
+        responses.withColumn("size", usable_size)
+        .groupBy("pull_id", "page_no")
+        .agg(
+            F.expr("max_by(size, IF(size IS NULL, NULL, attempt)) AS size"),
+            F.expr("count(*) AS responses"),
+            F.expr("count_if(size IS NULL) AS unusable"),
+        )
+    )
+    within_reach = f"IF(page_no BETWEEN 1 AND {max_pages + 1}, struct(page_no, size), NULL)"
+    pulls = pages.groupBy("pull_id").agg(
+        F.expr(f"map_from_entries(collect_list({within_reach})) AS sizes"),
+        F.expr("coalesce(sum(size) FILTER (WHERE page_no >= 1), 0) AS records"),
+        F.expr("sum(responses) AS responses"),
+        F.expr("sum(unusable) AS unusable_responses"),
+    )
+    stops = f"filter(sequence(1, {max_pages}), page -> coalesce(sizes[page], 0) = 0)"
+    stopped = pulls.withColumn("stop_page", F.expr(f"ifnull(get({stops}, 0), {max_pages + 1})"))
+    return stopped.selectExpr(
+        "pull_id",
+        f"""CASE WHEN sizes[stop_page] = 0 THEN 'COMPLETE'
+            WHEN stop_page > {max_pages} THEN 'PAGE_LIMIT'
+            WHEN map_contains_key(sizes, stop_page) THEN 'FAILED_PAGE'
+            ELSE 'MISSING_PAGE' END AS outcome""",
+        "stop_page",
+        """aggregate(map_entries(sizes), 0L,
+            (total, page) -> total + IF(page.key < stop_page, page.value, 0)) AS records_landed""",
+        "records - records_landed AS records_left",
+        "responses",
+        "unusable_responses",
+    )
 
 
 def _pages_read(responses: DataFrame, max_pages: int, records_field: str) -> DataFrame:

@@ -126,11 +126,17 @@ class ColumnSpec:
 
 @dataclass(frozen=True)
 class FileLayout:
-    """How a dataset's files are encoded and named. `options` go to Spark's reader."""
+    """How a dataset's files are encoded and named. `options` go to Spark's reader.
+
+    With `batch_folders`, the files lie in subfolders named ``batch_id=<id>``. With
+    `batch_per_file`, a nightly run makes each landed file a Silver batch of its own.
+    """
 
     format: str = "csv"
     pattern: str | None = None
     options: Mapping[str, object] = field(default_factory=dict)
+    batch_folders: bool = False
+    batch_per_file: bool = False
 
     def __post_init__(self) -> None:
         _require_choice(self.format, FILE_FORMATS, "file format")
@@ -287,6 +293,23 @@ class Dimension:
         return (*self.tracked, *self.carried)
 
 
+@dataclass(frozen=True)
+class OutsideDimension:
+    """A dimension that someone else maintains, in the catalog table `table`.
+
+    A version holds from `valid_from` through `valid_to`, or for good if that is null. The
+    versions of a member may leave gaps but must not overlap.
+    """
+
+    name: str
+    table: str
+    natural_key: str
+    surrogate_key: str
+    valid_from: str
+    valid_to: str
+    unknown_key: int = UNKNOWN_KEY
+
+
 @dataclass(frozen=True)
 class Link:
     """Ties the natural key in a fact's source `column` to a dimension.
@@ -296,7 +319,7 @@ class Link:
     """
 
     name: str
-    dimension: Dimension
+    dimension: Dimension | OutsideDimension
     column: str
     key: str | None = None
 
@@ -311,7 +334,8 @@ class Fact:
     """A fact table fed by the Silver table `source`, one row per `hash_columns` value.
 
     Of several rows for one transaction, the greatest by `arrival_order` wins. `rule_scope`
-    says whether the rules check the whole table after a load, or only that load's rows.
+    says whether the rules check the whole table after a load, or only that load's rows. The
+    hash joins its values with ``|``; `escape_hash` keeps ids that hold one from colliding.
     """
 
     name: str
@@ -325,6 +349,7 @@ class Fact:
     arrival_order: tuple[str, ...] = ("batch_id",)
     bridge: str = "late_arriving_dimension_bridge"
     strict_hash: bool = False
+    escape_hash: bool = False
     rules: tuple[Rule, ...] = ()
     rule_scope: str = "table"
     repair_rules: tuple[Rule, ...] = ()
@@ -343,6 +368,11 @@ class Fact:
         """Whether a transaction keeps its date for good, because the date is in its hash."""
         return self.date_column in self.hash_columns
 
+    @property
+    def own_links(self) -> tuple[Link, ...]:
+        """The links to dimensions that this warehouse loads itself."""
+        return tuple(link for link in self.links if isinstance(link.dimension, Dimension))
+
 
 @dataclass(frozen=True)
 class Deadline:

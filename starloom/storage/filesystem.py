@@ -1,4 +1,4 @@
-"""Listings and small text files on whichever file system Spark is configured to reach."""
+"""Listings and copies on whichever file system Spark is configured to reach."""
 
 from __future__ import annotations
 
@@ -20,52 +20,58 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._jvm = spark._jvm
-        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._fs = self._hadoop_path(self.path).getFileSystem(settings)
+        self._hadoop = self._jvm.org.apache.hadoop.fs
+        self._hadoop_path = self._hadoop.Path
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = self._hadoop_path(self.path).getFileSystem(self._settings)
 
-    def exists(self) -> bool:
-        """Whether anything has been written here."""
-        return self._fs.exists(self._hadoop_path(self.path))
+    def exists(self, name: str = "") -> bool:
+        """Whether the folder, or the entry `name` in it, is there."""
+        return self._fs.exists(self._entry(name))
+
+    def is_file(self) -> bool:
+        """Whether the path names a single file instead of a folder."""
+        return self._fs.isFile(self._entry())
 
     def qualified(self) -> str:
         """The absolute path with its file system, which means the same in any session."""
-        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+        return self._fs.makeQualified(self._entry()).toString()
 
     def depth(self) -> int:
         """How many names lead from the root of the file system to this folder."""
-        return self._fs.makeQualified(self._hadoop_path(self.path)).depth()
+        return self._fs.makeQualified(self._entry()).depth()
 
     def glob(self, pattern: str) -> list[str]:
         """The paths that match `pattern`, relative to this folder and sorted."""
+        found = self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}"))
         depth = pattern.count("/") + 1
-        paths = (status.getPath().toString() for status in self._matches(pattern))
-        return ["/".join(path.split("/")[-depth:]) for path in paths]
-
-    def last(self, pattern: str) -> str | None:
-        """The greatest name that matches `pattern`, without fetching the others."""
-        found = self._matches(pattern)
-        return found[-1].getPath().getName() if found else None
-
-    def read_text(self, name: str) -> str:
-        """The content of a small UTF-8 file."""
-        stream = self._fs.open(self._hadoop_path(f"{self.path}/{name}"))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def create_text(self, name: str, text: str) -> None:
-        """Create a small file that appears whole or not at all. The name must be free."""
-        target = self._hadoop_path(f"{self.path}/{name}")
-        partial = self._hadoop_path(f"{self.path}/.{uuid.uuid4().hex}.partial")
-        stream = self._fs.create(partial, False)
-        try:
-            stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
-        if self._fs.exists(target) or not self._fs.rename(partial, target):
-            raise FileExistsError(f"{self.path}/{name} was created by another writer")
-
-    def _matches(self, pattern: str) -> Sequence:
-        return self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}")) or ()
+        return ["/".join(path.split("/")[-depth:]) for path in _paths(found)]
+
+    def files(self, pattern: str) -> list[str]:
+        """The sorted names of the files directly in this folder that match `pattern`."""
+        found = self._fs.listStatus(self._entry(), self._hadoop.GlobFilter(pattern))
+        return sorted(status.getPath().getName() for status in found if status.isFile())
+
+    def create(self, marker: str | None = None) -> None:
+        """Create the folder unless it exists, and in it an empty file named `marker`."""
+        self._fs.mkdirs(self._entry())
+        if marker:
+            self._fs.createNewFile(self._entry(marker))
+
+    def copy_file(self, name: str, target: Folder, new_name: str) -> None:
+        """Copy a file with its modification time. The copy appears whole or not at all."""
+        # The checksum layer of the local file system cannot open a name with a colon.
+        source = self._fs.getRaw() if self._fs.getUri().getScheme() == "file" else self._fs
+        status = source.getFileStatus(self._entry(name))
+        partial = target._entry(f".{uuid.uuid4().hex}")
+        self._hadoop.FileUtil.copy(source, status, target._fs, partial, False, False, self._settings)
+        target._fs.setTimes(partial, status.getModificationTime(), -1)
+        if not target._fs.rename(partial, target._entry(new_name)):
+            raise OSError(f"could not copy {self.path}/{name} to {target.path}")
+
+    def _entry(self, name: str = ""):
+        return self._hadoop_path(f"{self.path}/{name}")
+
+
+def _paths(statuses: Sequence | None) -> list[str]:
+    return [status.getPath().toString() for status in statuses or ()]

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from starloom.batches import ALL_BATCHES, Batches
 from starloom.functions.text import quoted
@@ -34,8 +34,9 @@ _CSV_OPTIONS = {
 class Landing:
     """The landed rows of one dataset, in folders by batch."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, name: str, path: str):
         self._spark = spark
+        self.name = name
         self.path = path
 
     def write(
@@ -48,14 +49,14 @@ class Landing:
         """Put `rows` in place of the `replacing` partitions, by batch and then `subfolders`.
 
         Rows are copied by the task that read them, without a shuffle. `empty_is_null` is for
-        rows that came from CSV, where an empty field is the null and is copied as such.
+        rows that came from CSV, where an empty field is the null and is copied as such. CSV binds
+        by position, so known columns keep their places and new ones follow them.
         """
-        if empty_is_null:
-            rows = rows.fillna("")
-        table = self._table(subfolders)
-        staged = table.stage(_rewrite_text(rows, r"\A(\\+N)\z", r"\\$1"), rebalance=False)
-        notes = {"empty_is_null": empty_is_null, "subfolders": list(subfolders)}
-        table.publish(staged, replacing=replacing, schema=staged.schema, notes=notes)
+        table = self._table(subfolders, {"nullValue": ""} if empty_is_null else {})
+        if table.exists():
+            fields = {column.name: column for column in (*table.read().schema, *rows.schema)}
+            rows = rows.to(StructType(list(fields.values())).toNullable())
+        table.overwrite(_rewrite_text(rows, r"\A(\\+N)\z", r"\\$1"), replacing, rebalance=False)
 
     def exists(self) -> bool:
         """Whether anything has landed yet."""
@@ -63,16 +64,15 @@ class Landing:
 
     def read(self, batches: Batches = ALL_BATCHES) -> DataFrame:
         """The landed rows of `batches`, as they were handed to `write`."""
-        table = self._table()
-        rows = _rewrite_text(table.read(batches), r"\A\\(\\+N)\z", "$1")
-        return rows.replace("", None) if table.current().notes["empty_is_null"] else rows
+        return _rewrite_text(self._table().read(batches), r"\A\\(\\+N)\z", "$1")
 
     def retired_folders(self) -> list[str]:
         """The folders of landed rows that a rerun has replaced."""
-        return self._table(self._table().current().notes.get("subfolders", ())).retired_folders()
+        return self._table().retired_folders()
 
-    def _table(self, subfolders: Sequence[str] = ()) -> Table:
-        return Table(self._spark, self.path, ("batch_id", *subfolders), "csv", _CSV_OPTIONS)
+    def _table(self, subfolders: Sequence[str] = (), options: dict | None = None) -> Table:
+        layout, options = ("batch_id", *subfolders), _CSV_OPTIONS | (options or {})
+        return Table(self._spark, self.name, self.path, layout, "csv", options)
 
 
 def _rewrite_text(rows: DataFrame, pattern: str, replacement: str) -> DataFrame:

@@ -7,40 +7,41 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.session import empty_frame, records_frame
-from starloom.storage.filesystem import Folder
+from starloom.storage.tables import Table
 
 
 class Log:
-    """Parquet rows under ``log_date=<day>/write_id=<id>``.
+    """A table partitioned by `log_date` and `append_id`.
 
-    Each append has a folder to itself, so any number of jobs can log at the same time.
+    Each append has a partition to itself, so any number of jobs can log at the same time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark = spark
-        self.path = path
+    def __init__(self, spark: SparkSession, name: str, path: str, schema: str):
         self.schema = schema
+        self.table = Table(spark, name, path, ("log_date", "append_id"))
 
     def create(self) -> None:
-        """Create the log's folder, with a note of its columns, unless it exists."""
-        folder = Folder(self.spark, self.path)
-        if not folder.exists():
-            folder.create_text("_columns.txt", self.schema)
+        """Create the log, unless it exists."""
+        self.table.create(StructType.fromDDL(f"{self.schema}, log_date date, append_id string"))
 
     def append(self, rows: DataFrame, day: date) -> None:
         """Add `rows` under `day`. Columns of the log that they lack read as null."""
-        rows.write.parquet(f"{self.path}/log_date={day}/write_id={uuid.uuid4().hex}")
+        self.create()
+        stamps = {"log_date": F.lit(day), "append_id": F.lit(uuid.uuid4().hex)}
+        complete = rows.to(StructType.fromDDL(self.schema)).withColumns(stamps)
+        self.table.publish(self.table.stage(complete, rebalance=False))
 
     def append_records(self, records: Sequence[Mapping], day: date) -> None:
         """Add a few in-memory records under `day`, as one file."""
         if records:
-            self.append(records_frame(self.spark, records, self.schema).coalesce(1), day)
+            self.append(records_frame(self.table.spark, records, self.schema).coalesce(1), day)
 
     def read(self) -> DataFrame:
         """All rows, with their `log_date`. A filter on it skips the other days' folders."""
-        schema = f"{self.schema}, log_date date, write_id string"
-        if not Folder(self.spark, self.path).exists():
-            return empty_frame(self.spark, schema).drop("write_id")
-        return self.spark.read.schema(schema).parquet(self.path).drop("write_id")
+        if not self.table.exists():
+            return empty_frame(self.table.spark, f"{self.schema}, log_date date")
+        return self.table.read().drop("append_id")

@@ -1,16 +1,10 @@
-"""Tables that change by writing a new folder and then pointing at it.
+"""External tables in Spark's catalog, changed with Spark's own statements.
 
-Parquet has no MERGE, Spark cannot overwrite files that it is reading, and a stop in the middle
-of an overwrite loses data. So every write goes to a fresh folder, and a small pointer file
-lists the folders that count::
-
-    sales/write_id=3f2a/batch_id=B1/part-....parquet
-    sales/write_id=9c41/batch_id=B2/part-....parquet
-    sales/_current/0000000002.json
-
-A job that stops before the new pointer appears has changed nothing. No file is ever deleted;
-`Table.retired_folders` tells a retention policy which ones are no longer read. A table has
-one writer at a time.
+Spark cannot overwrite files that it is reading, and a stop in the middle of an overwrite loses
+data. So rows are written to a fresh folder first, and ``ALTER TABLE ... ADD PARTITION``, ``DROP
+PARTITION`` or ``SET LOCATION`` then points the table at them. Any reader of the catalog sees
+the change at once. No file is ever deleted; `Table.retired_folders` tells a retention policy
+which ones are no longer read. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -18,15 +12,17 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Container, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starloom.batches import ALL_BATCHES, Batches
-from starloom.functions.text import quoted
+from starloom.functions.text import quoted, sql_text
 from starloom.session import empty_frame
+from starloom.specs import require
 from starloom.storage.filesystem import Folder, escape_glob
 from starloom.storage.layout import cluster_for_writing
 
@@ -37,6 +33,13 @@ PartitionFilter = Callable[[Partition], bool]
 # The folder name that Spark gives to a null or empty partition value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+# Marks a folder whose table has been created, so that a catalog without it is noticed.
+_MARKER = "_IN_CATALOG"
+_PROPERTY = "starloom."
+
+# Spark adds more partitions than this setting in several steps, which readers could see apart.
+_PARTITIONS_PER_STEP = "spark.sql.addPartitionInBatch.size"
+
 
 def partitions_where(**allowed: Container[str]) -> PartitionFilter:
     """Chooses the partitions whose named columns all have one of the allowed values."""
@@ -46,132 +49,160 @@ def partitions_where(**allowed: Container[str]) -> PartitionFilter:
 EVERY_PARTITION = partitions_where()
 
 
+def sql_name(name: str) -> str:
+    """A ``schema.table`` name, quoted for SQL."""
+    return ".".join(map(quoted, name.split(".")))
+
+
+def create_schema(spark: SparkSession, name: str, folder: str) -> None:
+    """Create a schema where absent, with its home in `folder`."""
+    home = sql_text(Folder(spark, folder).qualified())
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(name)} LOCATION {home}")
+
+
 @dataclass(frozen=True)
-class Snapshot:
-    """Written folders of a table: its published content, or one write not yet published."""
+class Staged:
+    """Rows in a fresh `folder`, which no table points at yet. `leaves` are its partitions."""
 
     table: Table
+    folder: str
     schema: StructType
-    folders: tuple[str, ...] = ()
-    notes: Mapping[str, object] = field(default_factory=dict)
-
-    def only(self, wanted: PartitionFilter) -> Snapshot:
-        """The part of this snapshot in the wanted partitions. The rest is not even listed."""
-        return replace(self, folders=tuple(f for f in self.folders if wanted(_levels_of(f))))
+    leaves: tuple[str, ...]
 
     def values(self, column: str) -> set[str]:
         """The values of a partition column that have rows."""
-        return {_levels_of(folder)[column] for folder in self.folders}
+        return {_partition_of(leaf)[column] for leaf in self.leaves}
 
-    def paths(self) -> list[tuple[str, ...]]:
-        """For each folder: the id of its write, then the values of its partition."""
-        return [tuple(_levels_of(folder).values()) for folder in self.folders]
+    def without(self, columns: Sequence[str]) -> Staged:
+        """This write with some columns hidden, so that they do not become the table's."""
+        return replace(self, schema=StructType([c for c in self.schema if c.name not in columns]))
 
     def read(self) -> DataFrame:
-        """The rows. Columns that were added after a folder was written read as null in it."""
+        """The written rows."""
         table = self.table
-        if not self.folders:
+        if table.partition_by and not self.leaves:
             return empty_frame(table.spark, self.schema)
-        reader = table.spark.read.schema(self.schema).options(basePath=table.path, **table.options)
-        paths = [escape_glob(f"{table.path}/{folder}") for folder in self.folders]
-        rows = reader.load(paths, table.format)
-        if any(_NO_VALUE in folder for folder in self.folders):
-            rows = rows.fillna("", subset=list(table.partition_by))
-        return rows.selectExpr(*map(quoted, self.schema.names))
+        reader = table.spark.read.schema(self.schema).options(**table.options)
+        rows = reader.load(escape_glob(self.folder), table.format)
+        return _with_empty_batch(rows, table).selectExpr(*map(quoted, self.schema.names))
 
 
 class Table:
-    """The table stored under `path`, in one folder per value of `partition_by`."""
+    """The table `name` (``schema.table``), whose files lie under `path`."""
 
     def __init__(
         self,
         spark: SparkSession,
+        name: str,
         path: str,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
+        self.name = name
         self.path = path.rstrip("/")
         self.partition_by = tuple(partition_by)
         self.format = file_format
         self.options = dict(options or {})
+        self._sql_name = sql_name(name)
         self._root = Folder(spark, self.path)
-        self._pointers = Folder(spark, f"{self.path}/_current")
 
     def exists(self) -> bool:
-        """Whether anything, if only a schema, has been published."""
-        return self._pointers.last("*.json") is not None
-
-    def current(self) -> Snapshot:
-        """What is published now. A table that does not exist has no folders or columns."""
-        return self._latest()[1]
-
-    def as_published(self, version: int) -> Snapshot:
-        """The table after `version` publications. Version 0 has no folders or columns."""
-        if not version:
-            return Snapshot(self, StructType())
-        pointer = json.loads(self._pointers.read_text(_pointer_name(version)))
-        schema = StructType.fromJson(pointer["schema"])
-        return Snapshot(self, schema, tuple(pointer["folders"]), pointer["notes"])
-
-    def publications(self) -> DataFrame:
-        """A stream with the `version` of each publication, as it happens."""
-        pointers = self.spark.readStream.text(f"{escape_glob(self._pointers.path)}/*.json")
-        return pointers.selectExpr("int(split_part(_metadata.file_name, '.', 1)) AS version")
+        """Whether the table has been created. It is an error if catalog and folder disagree."""
+        if not self.spark.catalog.tableExists(self._sql_name):
+            if not self._root.exists(_MARKER):
+                return False
+            require(
+                self.spark.catalog.tableExists(self._sql_name),
+                f"{self.path} holds a table, but this catalog has no {self.name}; "
+                "use the metastore and the schema names that it was created with",
+            )
+        require(
+            self.note("folder") == self._root.qualified(),
+            f"{self.name} exists, but is not the table at {self.path}",
+        )
+        return True
 
     def read(self, batches: Batches = ALL_BATCHES) -> DataFrame:
-        """The published rows of `batches`. Later writes do not affect the returned frame."""
-        version, snapshot = self._latest()
-        if not version:
-            raise FileNotFoundError(f"no table at {self.path}")
-        if "batch_id" in self.partition_by:
-            return snapshot.only(partitions_where(batch_id=batches)).read()
-        return batches.select(snapshot.read())
+        """The rows of `batches`. Columns that were added later read as null in older rows."""
+        if not self.exists():
+            raise FileNotFoundError(f"no table {self.name}")
+        self.spark.catalog.refreshTable(self._sql_name)
+        return batches.select(_with_empty_batch(self.spark.table(self._sql_name), self))
+
+    def partitions(self) -> list[Partition]:
+        """The partitions that the table has now."""
+        if not self.partition_by or not self.exists():
+            return []
+        listed = self.spark.sql(f"SHOW PARTITIONS {self._sql_name}").collect()
+        return [_partition_of(leaf) for (leaf,) in listed]
+
+    def note(self, name: str, default: object = None) -> object:
+        """A value that `annotate` has kept among the table's properties."""
+        if not self.spark.catalog.tableExists(self._sql_name):
+            return default
+        state = self.spark._jsparkSession.sessionState()
+        identifier = state.sqlParser().parseTableIdentifier(self._sql_name)
+        value = state.catalog().getTableMetadata(identifier).properties().get(_PROPERTY + name)
+        return json.loads(value.get()) if value.isDefined() else default
+
+    def annotate(self, notes: Mapping[str, object]) -> None:
+        """Keep progress marks, each anything that JSON can hold, with the table."""
+        if notes:
+            self._alter(f"SET TBLPROPERTIES {_properties(notes)}")
 
     def create(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            self.publish(schema=schema.toNullable())
+            create_schema(self.spark, self.name.split(".")[0], f"{self.path}/../_schema")
+            self._define(schema)
+            self._root.create(_MARKER)
 
-    def stage(self, rows: DataFrame, rebalance: bool = True) -> Snapshot:
+    def stage(self, rows: DataFrame, rebalance: bool = True) -> Staged:
         """Write `rows` to a fresh folder that readers do not see until it is published.
 
         Rows that already come by partition need not be rebalanced.
         """
-        folder = f"write_id={uuid.uuid4().hex}"
+        folder = Folder(self.spark, f"{self.path}/write_id={uuid.uuid4().hex}")
         if rebalance and self.partition_by:
             rows = cluster_for_writing(rows, self.partition_by)
         writer = rows.write.options(**self.options).partitionBy(*self.partition_by)
-        writer.save(f"{self.path}/{folder}", self.format)
-        return Snapshot(self, rows.schema.toNullable(), tuple(self._leaf_folders(folder)))
+        writer.save(folder.path, self.format)
+        levels = "/".join(f"{column}=*" for column in self.partition_by)
+        leaves = tuple(folder.glob(levels)) if levels else ()
+        return Staged(self, folder.qualified(), rows.schema.toNullable(), leaves)
 
-    def publish(
-        self,
-        *staged: Snapshot,
-        replacing: PartitionFilter | None = None,
-        schema: StructType | None = None,
-        notes: Mapping[str, object] | None = None,
-    ) -> None:
-        """In one step, retire the `replacing` partitions and add the `staged` writes.
-
-        Unless `schema` is given, the table gains any new columns of the writes. `notes` are
-        kept with the table, for progress marks that must change together with its rows.
+    def publish(self, *staged: Staged, replacing: PartitionFilter | None = None) -> None:
+        """Drop the `replacing` partitions, and add those of the `staged` writes in one statement.
+
+        A stop between the two leaves those partitions absent until the job is run again. The
+        table gains any new columns of the writes. One without partitions is replaced whole.
         """
-        version, before = self._latest()
-        retired = set(before.only(replacing).folders) if replacing else set()
-        kept = [folder for folder in before.folders if folder not in retired]
-        earlier = [before] if kept or not staged else []
-        pointer = {
-            "schema": (schema or _widest([*earlier, *staged])).jsonValue(),
-            "folders": kept + [folder for write in staged for folder in write.folders],
-            "notes": {**before.notes, **(notes or {})},
-        }
-        self._pointers.create_text(_pointer_name(version + 1), json.dumps(pointer))
+        self.create(staged[0].schema)
+        stored = self.partitions() if replacing else []
+        dropped = [partition for partition in stored if replacing(partition)]
+        replaces_all = not self.partition_by or replacing is EVERY_PARTITION
+        if replaces_all and _types(self._schema()) != _types(staged[0].schema):
+            self.spark.sql(f"DROP TABLE {self._sql_name}")
+            self._define(staged[0].schema)
+        else:
+            self._widen([column for write in staged for column in write.schema])
+            self._drop(dropped)
+        added = [
+            f"{_specification(_partition_of(leaf))} LOCATION {sql_text(f'{write.folder}/{leaf}')}"
+            for write in staged
+            for leaf in write.leaves
+        ]
+        if not self.partition_by:
+            self._alter(f"SET LOCATION {sql_text(staged[0].folder)}")
+        elif added:
+            self.spark.conf.set(_PARTITIONS_PER_STEP, 1_000_000)
+            self._alter(f"ADD {' '.join(added)}")
 
     def overwrite(
         self, rows: DataFrame, replacing: PartitionFilter = EVERY_PARTITION, rebalance: bool = True
-    ) -> Snapshot:
+    ) -> Staged:
         """Put `rows` in place of the whole table, or of the `replacing` partitions."""
         staged = self.stage(rows, rebalance)
         self.publish(staged, replacing=replacing)
@@ -179,7 +210,7 @@ class Table:
 
     def write_batches(
         self, rows: DataFrame, batch_ids: Iterable[str] = (), rebalance: bool = True
-    ) -> Snapshot:
+    ) -> Staged:
         """Add the batches of `rows` to a table stored by batch, each in place of its last load.
 
         `batch_ids` names further batches to replace, which are left without rows.
@@ -189,37 +220,85 @@ class Table:
         self.publish(staged, replacing=partitions_where(batch_id=replaced))
         return staged
 
+    def drop_partitions(self, chosen: PartitionFilter) -> bool:
+        """Take partitions out of the table, leaving their files; say whether there were any."""
+        dropped = [partition for partition in self.partitions() if chosen(partition)]
+        self._drop(dropped)
+        return bool(dropped)
+
     def retired_folders(self) -> list[str]:
         """Folders that the table does not read: replaced, rolled back or never published."""
-        live = set(self.current().folders)
-        return [f"{self.path}/{f}" for f in self._leaf_folders("write_id=*") if f not in live]
-
-    def _leaf_folders(self, write_folder: str) -> list[str]:
-        return self._root.glob("/".join([write_folder, *(f"{c}=*" for c in self.partition_by)]))
-
-    def _latest(self) -> tuple[int, Snapshot]:
-        name = self._pointers.last("*.json")
-        version = int(name.removesuffix(".json")) if name else 0
-        return version, self.as_published(version)
+        levels, files = ["write_id"], []
+        if self.exists():
+            columns = self.spark.catalog.listColumns(self._sql_name)
+            levels += [column.name for column in columns if column.isPartition]
+            files = self.read().inputFiles()
+        live = {"/".join(map(unquote, file.split("/")[-len(levels) - 1 : -1])) for file in files}
+        written = self._root.glob("/".join(f"{level}=*" for level in levels))
+        return [f"{self.path}/{folder}" for folder in written if folder not in live]
+
+    def _define(self, schema: StructType) -> None:
+        home = Folder(self.spark, self.path if self.partition_by else f"{self.path}/empty")
+        home.create()
+        clauses = [f"({schema.toNullable().toDDL()}) USING {self.format}"]
+        if self.options:
+            clauses.append(f"OPTIONS {_pairs(self.options)}")
+        if self.partition_by:
+            clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, self.partition_by))})")
+        clauses.append(f"LOCATION {sql_text(home.qualified())}")
+        clauses.append(f"TBLPROPERTIES {_properties({'folder': self._root.qualified()})}")
+        try:
+            self.spark.sql(f"CREATE TABLE {self._sql_name} {' '.join(clauses)}")
+        except AnalysisException as error:
+            # Jobs that run side by side all want to create the logs.
+            if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
+                raise
+
+    def _widen(self, columns: Sequence) -> None:
+        """Add the columns that the table lacks. A column keeps its type."""
+        known = _types(self._schema())
+        for column in columns:
+            if column.name not in known:
+                self._alter(f"ADD COLUMNS ({StructType([column]).toDDL()})")
+            if (kind := known.setdefault(column.name, column.dataType)) != column.dataType:
+                raise TypeError(
+                    f"column {column.name} is stored as {kind.simpleString()} "
+                    f"and cannot take {column.dataType.simpleString()}"
+                )
+
+    def _schema(self) -> StructType:
+        return self.spark.table(self._sql_name).schema
+
+    def _drop(self, partitions: Sequence[Partition]) -> None:
+        if partitions:
+            self._alter(f"DROP {', '.join(map(_specification, partitions))}")
+
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self._sql_name} {change}")
+
+
+def _with_empty_batch(rows: DataFrame, table: Table) -> DataFrame:
+    """Spark files an empty batch id as null; a batch id is never null."""
+    return rows.fillna({"batch_id": ""}) if "batch_id" in table.partition_by else rows
+
+
+def _types(schema: StructType) -> dict:
+    return {column.name: column.dataType for column in schema.toNullable()}
+
+
+def _partition_of(leaf: str) -> Partition:
+    pairs = (level.split("=", 1) for level in leaf.split("/"))
+    return {name: "" if value == _NO_VALUE else unquote(value) for name, value in pairs}
 
 
-def _pointer_name(version: int) -> str:
-    return f"{version:010d}.json"
+def _specification(partition: Partition) -> str:
+    values = (f"{quoted(c)} = {sql_text(text) if text else 'NULL'}" for c, text in partition.items())
+    return f"PARTITION ({', '.join(values)})"
 
 
-def _levels_of(folder: str) -> Partition:
-    pairs = (level.split("=", 1) for level in folder.split("/"))
-    return {name: "" if value == _NO_VALUE else unquote(value) for name, value in pairs}
+def _pairs(values: Mapping[str, str]) -> str:
+    return f"({', '.join(f'{sql_text(key)} = {sql_text(text)}' for key, text in values.items())})"
 
 
-def _widest(snapshots: Sequence[Snapshot]) -> StructType:
-    """All columns of the snapshots, in order of appearance. A column keeps its type."""
-    columns = {}
-    for column in (column for snapshot in snapshots for column in snapshot.schema):
-        known = columns.setdefault(column.name, column)
-        if known.dataType != column.dataType:
-            raise TypeError(
-                f"column {column.name} is stored as {known.dataType.simpleString()} "
-                f"and cannot take {column.dataType.simpleString()}"
-            )
-    return StructType(list(columns.values()))
+def _properties(notes: Mapping[str, object]) -> str:
+    return _pairs({_PROPERTY + name: json.dumps(value) for name, value in notes.items()})

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.batches import Batches
 from starloom.operators.dimensions import chain_versions, daily_states, dated_rows
 from starloom.operators.skew import join_summary
 from starloom.plans.facts import load_fact
@@ -17,11 +17,10 @@ from starloom.plans.refresh import load_dimensions
 from starloom.plans.rekey import rekey_fact
 from starloom.plans.repair import repair_fact
 from starloom.plans.warehouse import Warehouse
-from starloom.session import checkpointed, run_together, union_all
 from starloom.specs import Dimension, Fact, require
-from starloom.storage.tables import Table, partitions_where
-from starloom.storage.upsert import upsert
-from starloom.streaming.runner import for_each_increment
+from starloom.storage.ledger import Ledger
+from starloom.storage.tables import partitions_where
+from starloom.streaming.runner import for_each_increment, for_each_increment_of, stream_log
 
 
 def stream_fact(
@@ -36,23 +35,24 @@ def stream_fact(
 
 
 def follow_silver(warehouse: Warehouse, spec: Fact, interval: str | None = None) -> StreamingQuery:
-    """Like `stream_fact`, for each batch that any job publishes to the fact's Silver table."""
-    silver = warehouse.table("silver", spec.source)
+    """Like `stream_fact`, for each batch that the run log reports loaded into the fact's source.
 
-    def load(publications: DataFrame, load_id: str) -> None:
-        first, last = publications.agg(F.min("version"), F.max("version")).first()
-        known, latest = set(silver.as_published(first - 1).folders), silver.as_published(last)
-        added = replace(latest, folders=tuple(f for f in latest.folders if f not in known))
-        _load_increment(warehouse, spec, added.read(), load_id)
+    The rows are those that Silver holds by then, so a batch that was rolled back is left out.
+    """
+    is_source = F.col("target_object") == f"silver.{spec.source}"
+    runs = stream_log(warehouse.audit.runs).where(is_source)
+    loaded = runs.where("pipeline_name = 'standardize' AND status <> 'FAILED'").select("batch_id")
+
+    def load(increment: DataFrame, load_id: str) -> None:
+        if batch_ids := [batch_id for (batch_id,) in increment.dropna().distinct().collect()]:
+            rows = warehouse.silver_rows(spec.source, Batches.named(*batch_ids))
+            _load_increment(warehouse, spec, rows, load_id)
 
-    name = f"follow_{spec.name}"
-    return for_each_increment(warehouse, name, silver.publications(), load, interval)
+    return for_each_increment(warehouse, f"follow_{spec.name}", loaded, load, interval)
 
 
 def _load_increment(warehouse: Warehouse, spec: Fact, rows: DataFrame, load_id: str) -> None:
-    """Upsert and repair. Checking the whole fact after every increment would not keep up."""
-    checked_by_load = replace(spec, rule_scope="load")
-    load_fact(warehouse, checked_by_load, load_id, sources={spec.source: rows}, keep_newer=True)
+    load_fact(warehouse, spec, load_id, sources={spec.source: rows}, keep_newer=True)
     repair_fact(warehouse, spec, load_id)
 
 
@@ -68,27 +68,21 @@ def stream_star(
     model = warehouse.model
     needed = {table.source for table in (*model.dimensions.values(), *model.facts.values())}
     require(needed <= set(streams), f"the star needs streams for {', '.join(sorted(needed))}")
-    tagged = union_all(rows.select(F.struct("*").alias(name)) for name, rows in streams.items())
 
-    def load(increment: DataFrame, load_id: str) -> None:
-        parts = [
-            partial(checkpointed, increment.where(F.col(name).isNotNull()).select(f"{name}.*"))
-            for name in streams
-        ]
-        sources = dict(zip(streams, run_together(warehouse.spark, parts), strict=True))
+    def load(sources: Mapping[str, DataFrame], load_id: str) -> None:
         runs = load_dimensions(warehouse, load_id, sources=sources)
         members_arrived = any(run.source_object and run.rows_read for run in runs)
         for spec in model.facts.values():
-            if members_arrived and warehouse.gold(spec.name).exists():
+            if members_arrived and spec.own_links and warehouse.gold(spec.name).exists():
                 rekey_fact(warehouse, spec)
             _load_increment(warehouse, spec, sources[spec.source], load_id)
 
-    return for_each_increment(warehouse, "gold_star", tagged, load, interval)
+    return for_each_increment_of(warehouse, "gold_star", streams, load, interval)
 
 
-def history_table(warehouse: Warehouse, spec: Dimension) -> Table:
+def history_table(warehouse: Warehouse, spec: Dimension) -> Ledger:
     """The table that `stream_history` maintains."""
-    return Table(warehouse.spark, f"{warehouse.root}/live/{spec.name}_history")
+    return warehouse.live_ledger(f"{spec.name}_history", spec.natural_key)
 
 
 def stream_history(
@@ -99,19 +93,18 @@ def stream_history(
     Unlike the keyed dimension, this history lets a back-dated row split, replace or remove
     versions, and so has no surrogate keys. Each increment adds its last row per member and day
     to a table beside it, from which only the members in that increment are worked out again.
+    Only their versions are written.
     """
     key, history = spec.natural_key, history_table(warehouse, spec)
-    states = Table(warehouse.spark, f"{history.path}_states", ["load_id"])
+    states = warehouse.live_table(f"{spec.name}_states", ["load_id"])
 
     def load(increment: DataFrame, load_id: str) -> None:
         news = daily_states(dated_rows(increment, spec), spec).drop("attribute_hash")
         own = partitions_where(load_id={load_id})
         added = states.overwrite(news.withColumn("load_id", F.lit(load_id)), own, rebalance=False)
-        known = states.current()
-        days = known.read().drop("load_id")
-        if known.folders != added.folders:
+        days = states.read().drop("load_id")
+        if not all(map(own, states.partitions())):
             days = join_summary(days, added.read().select(key).distinct(), [key], "left_semi")
-        versions = chain_versions(daily_states(days, spec).drop("source_time"), spec)
-        upsert(history, versions, key, unique=False)
+        history.upsert(chain_versions(daily_states(days, spec).drop("source_time"), spec))
 
     return for_each_increment(warehouse, f"history_{spec.name}", rows, load, interval)

@@ -9,19 +9,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.operators.skew import join_summary
 from starloom.plans.warehouse import Warehouse
-from starloom.storage.tables import Table
-from starloom.streaming.runner import start
+from starloom.session import checkpointed
+from starloom.storage.ledger import Ledger
+from starloom.storage.tables import Table, partitions_where
+from starloom.streaming.runner import for_each_increment_of, start
 
-_MATCH_SCHEMA = (
-    "check_id string, run_id string, check_name string, row_count bigint, checked_at timestamp, "
-    "pipeline_name string, target_object string, run_status string"
-)
+_CHECK_COLUMNS = ("check_id", "run_id", "check_name", "row_count", "checked_at")
+_RUN_COLUMNS = ("pipeline_name", "target_object", "run_status")
 
 
 def hourly_counts_table(warehouse: Warehouse, name: str) -> Table:
     """The table that `stream_hourly_counts` maintains for the feed `name`."""
-    return Table(warehouse.spark, f"{warehouse.root}/live/{name}_by_hour")
+    return warehouse.live_table(f"{name}_by_hour")
 
 
 def stream_hourly_counts(
@@ -54,47 +55,58 @@ def stream_failed_checks(
     runs: DataFrame,
     *,
     within: timedelta = timedelta(hours=24),
-    max_delay: str | None = None,
-    shares: int = 8,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Match each failed error check to its run, whichever of the two is logged first.
 
-    A check matches if it was made `within` that long of the run's start. A run's checks are
-    spread over `shares` state partitions. By default either side waits for ever; a
-    `max_delay` such as ``"7 days"`` bounds the state and gives up on rows later than that.
+    A check matches if it was made `within` that long of the run's start. It waits for its run
+    without limit, in `waiting_checks`, and leaves that table as soon as the run is seen. Runs are
+    kept once each, in a table; the stream itself holds no state.
     """
-    failures = checks.where("check_status = 'FAILED' AND severity = 'error'").selectExpr(
-        "check_id",
-        "run_id",
-        "check_name",
-        "row_count",
-        "checked_at",
-        f"int(pmod(xxhash64(check_id), {shares:d})) AS share",
-    )
-    starts = runs.selectExpr(
-        "run_id AS started_run",
-        "started_at",
-        "pipeline_name",
-        "target_object",
-        "status AS run_status",
-        f"explode(sequence(0, {shares - 1:d})) AS run_share",
-    )
-    if max_delay:
-        failures = failures.withWatermark("checked_at", max_delay)
-        starts = starts.withWatermark("started_at", max_delay)
-    belongs = F.expr(f"""
-        run_id = started_run AND share = run_share AND checked_at >= started_at
-        AND checked_at <= started_at + INTERVAL {within.total_seconds()} SECONDS""")
-    matches = failures.join(starts, belongs).drop("started_run", "started_at", "share", "run_share")
-    writer = matches.writeStream.format("parquet").option("path", _matches_path(warehouse))
-    return start(warehouse, "failed_checks", writer, interval)
+    failures = checks.where("check_status = 'FAILED' AND severity = 'error'")
+    streams = {
+        "failures": failures.select(*_CHECK_COLUMNS),
+        "runs": runs.withColumnRenamed("status", "run_status").select(
+            "run_id", F.struct("started_at", *_RUN_COLUMNS).alias("run")
+        ),
+    }
+    seen_runs, waiting = warehouse.live_table("seen_runs", ["load_id"]), waiting_checks(warehouse)
+    matches = _matches_table(warehouse)
+    waiting.create(streams["failures"].schema)
+    deadline = F.col("run.started_at") + F.expr(f"INTERVAL {within.total_seconds()} SECONDS")
+
+    def load(arrived: Mapping[str, DataFrame], load_id: str) -> None:
+        own, stamp = partitions_where(load_id={load_id}), F.lit(load_id).alias("load_id")
+        seen_runs.overwrite(arrived["runs"].select("*", stamp), own, rebalance=False)
+        unmatched = checkpointed(waiting.read().unionByName(arrived["failures"]).distinct())
+        awaited = unmatched.select("run_id").distinct()
+        their_runs = join_summary(seen_runs.read().drop("load_id"), awaited, ["run_id"], "left_semi")
+        joined = checkpointed(join_summary(unmatched, their_runs, ["run_id"], "left"))
+
+        found = joined.where(F.col("checked_at").between(F.col("run.started_at"), deadline))
+        found = found.select(*_CHECK_COLUMNS, *[f"run.{name}" for name in _RUN_COLUMNS], stamp)
+        if any(map(own, matches.partitions())):
+            # A repeated increment no longer finds the checks waiting that it matched before.
+            found = found.unionByName(matches.read().where(F.col("load_id") == load_id)).distinct()
+        matches.overwrite(found, own, rebalance=False)
+
+        settled = joined.where("run IS NOT NULL").select("check_id")
+        still_open = arrived["failures"].join(settled, "check_id", "left_anti")
+        leaving = settled.union(arrived["failures"].select("check_id"))
+        waiting.post(waiting.stage(still_open), waiting.stage_reversal(keys=leaving))
+
+    return for_each_increment_of(warehouse, "failed_checks", streams, load, interval)
+
+
+def waiting_checks(warehouse: Warehouse) -> Ledger:
+    """The failed checks whose run `stream_failed_checks` has not seen yet."""
+    return warehouse.live_ledger("waiting_checks", "check_id")
 
 
 def matched_checks(warehouse: Warehouse) -> DataFrame:
     """What `stream_failed_checks` has found so far."""
-    return warehouse.spark.read.schema(_MATCH_SCHEMA).parquet(_matches_path(warehouse))
+    return _matches_table(warehouse).read().drop("load_id")
 
 
-def _matches_path(warehouse: Warehouse) -> str:
-    return f"{warehouse.root}/live/failed_checks"
+def _matches_table(warehouse: Warehouse) -> Table:
+    return warehouse.live_table("failed_checks", ["load_id"])

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from starloom.plans.warehouse import Warehouse
+from starloom.session import checkpointed, run_together, union_all
 from starloom.storage.filesystem import escape_glob
+from starloom.storage.logs import Log
 
 # By default a file stream skips files a week older than its newest one, such as late copies.
 ANY_FILE_AGE = "36500d"
@@ -25,6 +29,13 @@ def stream_parquet(
     return reader.option("maxFileAge", ANY_FILE_AGE).parquet(f"{parent}/{{{name}}}")
 
 
+def stream_log(log: Log) -> DataFrame:
+    """The rows of a log as they are appended."""
+    log.create()
+    reader = log.table.spark.readStream.schema(log.schema).option("maxFileAge", ANY_FILE_AGE)
+    return reader.option("recursiveFileLookup", True).parquet(escape_glob(log.table.path))
+
+
 def start(
     warehouse: Warehouse, name: str, writer: DataStreamWriter, interval: str | None
 ) -> StreamingQuery:
@@ -52,3 +63,23 @@ def for_each_increment(
     """
     writer = stream.writeStream.foreachBatch(lambda rows, n: load(rows, f"STREAM_{n:010d}"))
     return start(warehouse, name, writer, interval)
+
+
+def for_each_increment_of(
+    warehouse: Warehouse,
+    name: str,
+    streams: Mapping[str, DataFrame],
+    load: Callable[[Mapping[str, DataFrame], str], object],
+    interval: str | None,
+) -> StreamingQuery:
+    """Like `for_each_increment` for several streams in one query; `load` gets them by name."""
+    tagged = union_all(rows.select(F.struct("*").alias(tag)) for tag, rows in streams.items())
+
+    def load_parts(increment: DataFrame, load_id: str) -> None:
+        parts = [
+            partial(checkpointed, increment.where(F.col(tag).isNotNull()).select(f"{tag}.*"))
+            for tag in streams
+        ]
+        load(dict(zip(streams, run_together(warehouse.spark, parts), strict=True)), load_id)
+
+    return for_each_increment(warehouse, name, tagged, load_parts, interval)

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+from threading import Lock, Thread
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from starloom.batches import Batches
+from starloom.batches import Batches, batch_sizes
 from starloom.plans.silver import create_silver, standardize_batches
 from starloom.plans.warehouse import Warehouse
-from starloom.session import checkpointed, records_frame
-from starloom.sources.files import number_lines, reader_options, stored_schema, with_lineage
+from starloom.session import checkpointed
+from starloom.sources import files
 from starloom.specs import Dataset
 from starloom.storage.filesystem import Folder, escape_glob
 from starloom.streaming.runner import ANY_FILE_AGE, for_each_increment
 
+_SECONDS_BETWEEN_LISTINGS = 10
+
 
 def stream_files_to_silver(
     warehouse: Warehouse,
@@ -24,43 +30,67 @@ def stream_files_to_silver(
     files_per_increment: int = 1_000,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Take each new matching file of `folder` to Bronze and Silver, as a batch named after it."""
-    header_option = str(reader_options(dataset.files).get("header")).lower()
-    has_header = dataset.files.format == "csv" and header_option == "true"
+    """Take each new matching file of `folder` to Bronze and Silver, as a batch named after it.
+
+    Files with names that Spark cannot read are streamed from copies in the warehouse.
+    """
+    spark, layout = warehouse.spark, dataset.files
+    schema = files.stored_schema(StructType.fromDDL(dataset.schema), layout)
+    source, copies = Folder(spark, folder), Folder(spark, f"{warehouse.root}/renamed/{dataset.name}")
+    one_at_a_time = Lock()
+
+    def copy_awkward() -> None:
+        with one_at_a_time:
+            found = files.matching_files(source, layout.pattern)
+            files.copy_awkward(source, list(filter(files.is_awkward, found)), copies)
 
     def load(increment: DataFrame, _load_id: str) -> None:
-        rows = checkpointed(number_lines(increment).withColumn("batch_id", F.col("source_file")))
-        first_lines = dict(rows.groupBy("batch_id").agg(F.min("line_no")).collect())
-        if has_header:
-            rows = _without_lines(rows, first_lines)
-        if first_lines:
-            standardize_batches(warehouse, dataset, Batches.named(*first_lines), rows)
+        copy_awkward()
+        rows = files.number_lines(increment).withColumn("batch_id", F.col("source_file"))
+        rows = checkpointed(rows)
+        batches = Batches.named(*batch_sizes(rows))
+        if files.is_read_by_line(layout):
+            rows = files.parse_lines(rows, schema, layout)
+        elif files.has_header(layout):
+            rows = files.without_first_lines(rows)
+        if batches.ids:
+            standardize_batches(warehouse, dataset, batches, rows)
 
     create_silver(warehouse, dataset)
-    stream = _stream_lines(warehouse.spark, dataset, folder, files_per_increment)
-    return for_each_increment(warehouse, f"silver_{dataset.name}", stream, load, interval)
+    copy_awkward()
+    ordinary = _stream_files(spark, dataset, source, layout.pattern or "*", files_per_increment)
+    ordinary = ordinary.where(~F.expr(files.STORED_NAME).rlike(files.AWKWARD_NAME))
+    copied = _stream_files(spark, dataset, copies, "*", files_per_increment)
+    stream = files.with_lineage(ordinary).union(files.with_lineage(copied))
+    query = for_each_increment(warehouse, f"silver_{dataset.name}", stream, load, interval)
+    if interval:
+        Thread(target=_while_active, args=(query, copy_awkward), daemon=True).start()
+    return query
 
 
-def _stream_lines(spark: SparkSession, dataset: Dataset, folder: str, most_files: int) -> DataFrame:
-    """The rows of the folder's new files. Headers count, so a file without data shows too."""
-    options = {
-        **reader_options(dataset.files),
-        "header": "false",
-        "maxFilesPerTrigger": most_files,
-        "maxFileAge": ANY_FILE_AGE,
-        # Without this, one name like "a[1].csv" makes Spark read the increment's other files
-        # twice. The subfolders that it lets in are filtered out below.
-        "recursiveFileLookup": "true",
-    }
-    schema = stored_schema(StructType.fromDDL(dataset.schema), dataset.files)
-    path = f"{escape_glob(folder)}/{options['pathGlobFilter']}"
-    files = spark.readStream.load(path, dataset.files.format, schema, **options)
+def _stream_files(
+    spark: SparkSession, dataset: Dataset, folder: Folder, pattern: str, most_files: int
+) -> DataFrame:
+    """The lines or rows of new files. Headers count, so a file without data shows too."""
+    # Looking into subfolders keeps Spark from taking them for partitions. They are filtered out.
+    reader = spark.readStream.options(
+        pathGlobFilter=pattern,
+        maxFilesPerTrigger=most_files,
+        maxFileAge=ANY_FILE_AGE,
+        recursiveFileLookup=True,
+    )
+    layout, path = dataset.files, escape_glob(folder.path)
+    if files.is_read_by_line(layout):
+        rows = reader.text(path)
+    else:
+        schema = files.stored_schema(StructType.fromDDL(dataset.schema), layout)
+        options = files.reader_options(layout) | {"header": "false"}
+        rows = reader.load(path, layout.format, schema, **options)
     depth = F.expr("regexp_count(parse_url(_metadata.file_path, 'PATH'), '/') - 1")
-    return with_lineage(files.where(depth == Folder(spark, folder).depth()))
+    return rows.where(depth == folder.depth())
 
 
-def _without_lines(rows: DataFrame, lines: dict[str, int]) -> DataFrame:
-    """Leave out one line per batch. There are at most as many as files in an increment."""
-    records = [{"batch_id": batch_id, "line_no": line} for batch_id, line in lines.items()]
-    unwanted = records_frame(rows.sparkSession, records, "batch_id string, line_no bigint")
-    return rows.join(F.broadcast(unwanted), ["batch_id", "line_no"], "left_anti")
+def _while_active(query: StreamingQuery, action: Callable[[], None]) -> None:
+    while query.isActive:
+        action()
+        time.sleep(_SECONDS_BETWEEN_LISTINGS)

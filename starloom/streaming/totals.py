@@ -10,17 +10,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.analytics.reports import Measures
 from starloom.functions.dates import date_of
+from starloom.operators.entries import settled, signed_totals
 from starloom.operators.facts import latest_transactions
 from starloom.plans.warehouse import Warehouse
 from starloom.specs import Fact, require
-from starloom.storage.tables import Table, partitions_where
-from starloom.storage.upsert import upsert
+from starloom.storage.ledger import POSTING, Ledger
 from starloom.streaming.runner import for_each_increment
 
 
-def totals_table(warehouse: Warehouse, spec: Fact) -> Table:
-    """The table that `stream_daily_totals` maintains."""
-    return Table(warehouse.spark, f"{warehouse.root}/live/{spec.name}_totals", ["month"])
+def current_totals(warehouse: Warehouse, spec: Fact, measures: Measures) -> DataFrame:
+    """What `stream_daily_totals` has added up so far."""
+    return settled(warehouse.live_table(f"{spec.name}_totals").read().drop(POSTING), measures)
+
+
+def counted_transactions(warehouse: Warehouse, spec: Fact) -> Ledger:
+    """The rows behind the totals: the last one of each transaction."""
+    return warehouse.live_ledger(f"{spec.name}_counted", "business_key", ["month"])
 
 
 def stream_daily_totals(
@@ -33,25 +38,28 @@ def stream_daily_totals(
 ) -> StreamingQuery:
     """Keep `transactions` and `measures` per date and `by`, over each transaction's last row.
 
-    Those last rows are kept beside the totals. An increment upserts them and sums its months
-    again, which gives the same totals however often it is repeated.
+    An increment posts its rows and the reversals of those that they replace, and only these are
+    added to the totals. The totals note their last posting, so a repeated increment adds nothing.
     """
     require(spec.date_is_fixed, f"{spec.name}: daily totals need the date among the hash columns")
-    totals = totals_table(warehouse, spec)
-    latest = Table(warehouse.spark, f"{totals.path}_transactions", ["month", "load_id"])
-    kept = dict.fromkeys([spec.date_column, *by, *measures.values(), *spec.arrival_order])
-    sums = [F.sum(column).alias(name) for name, column in measures.items()]
-
-    def load(increment: DataFrame, load_id: str) -> None:
-        month = F.trunc(date_of(increment, spec.date_column), "month")
-        arrived = latest_transactions(increment, spec, keep=list(kept)).select(
-            "business_key", *kept, month.alias("month"), F.lit(load_id).alias("load_id")
-        )
-        written = upsert(
-            latest, arrived, "business_key", within="month", newer_by=spec.arrival_order
-        ).written
-        touched = partitions_where(month=written.values("month"))
-        groups = latest.current().only(touched).read().groupBy("month", spec.date_column, *by)
-        totals.overwrite(groups.agg(F.count("*").alias("transactions"), *sums), touched)
+    totals = warehouse.live_table(f"{spec.name}_totals")
+    counted, groups = counted_transactions(warehouse, spec), [spec.date_column, *by]
+    kept = dict.fromkeys([*groups, *measures.values(), *spec.arrival_order])
+
+    def load(increment: DataFrame, _load_id: str) -> None:
+        month = F.trunc(date_of(increment, spec.date_column), "month").alias("month")
+        arrived = latest_transactions(increment, spec, keep=list(kept))
+        arrived = arrived.select("business_key", *kept, month)
+        counted.upsert(arrived, within="month", newer_by=spec.arrival_order)
+
+        before = totals.read() if totals.exists() else None
+        included = before and before.agg(F.max(POSTING)).first()[0] or 0
+        news = counted.entries.read().where(F.col(POSTING) > included)
+        after = signed_totals(news, groups, measures)
+        if before:
+            added = [total for total in after.schema if total.name not in groups]
+            sums = [F.sum(total.name).cast(total.dataType).alias(total.name) for total in added]
+            after = after.unionByName(before.drop(POSTING)).groupBy(*groups).agg(*sums)
+        totals.overwrite(after.withColumn(POSTING, F.lit(counted.last_posting())))
 
     return for_each_increment(warehouse, f"totals_{spec.name}", rows, load, interval)

@@ -40,6 +40,8 @@ def large_scale_spark(spark):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the test tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -22,6 +22,7 @@ _AMOUNTS = ["100.00", "0.00", "-5.25", "19.99", "1234567890123456.78", "12345678
 _DATE_TEXTS = ["2026-01-05", "2026-02-30", "2026-1-5", " 2026-01-05", "2026-01-05T10", "", '""']
 _COUNT_TEXTS = ["1", "+2", "-3", "007", "2147483648", "2.5", " 4", "ten", ""]
 _AMOUNT_TEXTS = ["10", "1.005", "-1.005", '"1,200.5"', ".5", "9999999999999999.995", "¥3", ""]
+_AMOUNT_TEXTS += ["1e3"]
 _START = datetime(2026, 1, 1, tzinfo=UTC)
 
 
@@ -87,6 +88,11 @@ def odd_sales(draw):
         if batch_id == BATCHES[0]:
             row["sales_id"] = row["sales_id"] or "S0"
         rows += [row] * draw.choice([1, 1, 1, 3])
+    # Two transactions whose values give the same text when they are joined with "|".
+    plain = {"order_date": date(2026, 1, 12), "customer_id": "C0", "product_id": "P0"}
+    for line, (system, sales_id) in enumerate([("A", "B|1"), ("A|B", "1")], 1):
+        own = {"source_system": system, "sales_id": sales_id, "net_amount": Decimal(line)}
+        rows.append(rows[0] | plain | own | {"line_no": line})
     return rows
 
 
@@ -137,12 +143,17 @@ def _file_lines(draw):
         typed = [draw.choice(texts) for texts in (_DATE_TEXTS, _COUNT_TEXTS, _AMOUNT_TEXTS)]
         fields = [ids[0], typed[0], *ids[1:], *typed[1:], " jpy", "erp", "PROMO", "extra"]
         usual = ",".join(fields[: draw.choice([3, 8, 8, 8, 9, 10])])
-        return draw.choice([usual] * 12 + ["", "   ", "# a note", SALES_HEADER, ",,,"])
+        return draw.choice([usual] * 12 + ["", "   ", "\t", "# a note", SALES_HEADER, ",,,"])
 
     files = {
         ("sales", "plain.csv"): SALES_HEADER,
         ("sales", "with space+%41 (2).csv"): f"\ufeff{SALES_HEADER},promo_code",
         ("sales", "[odd]{name}=1.csv"): f"{SALES_HEADER},PROMO_CODE",
+        ("sales", "_late.csv"): SALES_HEADER,
+        ("sales", ".x.csv"): SALES_HEADER,
+        ("sales", "s 10:30.csv"): SALES_HEADER,
+        ("sales", "blank first line.csv"): "",
+        ("sales/year=2025", "old.csv"): SALES_HEADER,
         ("sales", "upper.CSV"): SALES_HEADER,
         ("sales", "partial.csv.tmp"): SALES_HEADER,
         ("sales/archive", "plain.csv"): SALES_HEADER,

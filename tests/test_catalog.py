@@ -1,4 +1,4 @@
-"""The catalog's views show what `Warehouse.serve` does. All names here are made up."""
+"""Any reader of the catalog sees the live rows at once. All names here are made up."""
 
 from uuid import uuid4
 
@@ -6,9 +6,10 @@ import pytest
 
 from starloom import Warehouse
 from starloom.models import SALES_MODEL
-from starloom.plans.catalog import publish_catalog
+from starloom.plans.catalog import create_masked_views
 from starloom.plans.silver import roll_back_batch
 from starloom.queries.inputs import CUSTOMERS
+from starloom.specs import ConfigError
 from tests.support import bag, data_files, frame, listed
 
 SCHEMA = "customer_name string, batch_id string"
@@ -19,40 +20,48 @@ def prefix():
     return f"test_{uuid4().hex}_"
 
 
-def test_a_view_shows_the_published_rows_until_it_is_published_again(spark, warehouse, prefix):
-    def viewed():
-        return bag(spark.newSession().table(f"{prefix}silver.{CUSTOMERS.name}"))
-
-    table = warehouse.table("silver", CUSTOMERS.name)
-    batch_ids = ["007", "B2", "", "it's a\\b/c=${env:HOME}%41"]
-    table.write_batches(frame(spark, SCHEMA, *[("Kim", batch_id) for batch_id in batch_ids]))
-    publish_catalog(warehouse, prefix=prefix)
-    at_first = {("K*m", batch_id): 1 for batch_id in batch_ids}
-    assert viewed() == at_first
+def test_tables_and_masked_views_follow_reruns_and_rollbacks(spark, warehouse, prefix):
+    reader, table = spark.newSession(), warehouse.table("silver", CUSTOMERS.name)
+    view, awkward = f"{prefix}silver.{CUSTOMERS.name}", "it's a\\b/c=${env:HOME}%41"
+    table.write_batches(frame(spark, SCHEMA, ("Kim", "007"), ("Kim", "B2"), ("Kim", awkward)))
+    create_masked_views(warehouse, prefix)
+    assert bag(reader.table(view), "customer_name") == {("K*m",): 3}
 
     table.write_batches(frame(spark, f"{SCHEMA}, tier int", ("Robin", "007", 1)))
     table.stage(frame(spark, SCHEMA, ("never published", "B3")))
     roll_back_batch(warehouse, CUSTOMERS, "B2")
-    assert viewed() == at_first
-    publish_catalog(warehouse, prefix=prefix)
-    assert viewed() == bag(warehouse.serve("silver", CUSTOMERS.name))
-    assert set(spark.table(f"{prefix}silver.{CUSTOMERS.name}").inputFiles()) == data_files(table)
-    assert listed(spark.table(f"{prefix}audit.run_log"), "pipeline_name") == [("rollback",)]
+    assert sorted(listed(reader.table(view))) == [("K*m", awkward), ("R***n", "007")]
+    unmasked = listed(spark.newSession().table(table.name))
+    assert sorted(unmasked) == [("Kim", None, awkward), ("Robin", 1, "007")]
+    assert set(reader.table(view).inputFiles()) == data_files(table)
+    assert listed(reader.table(f"{prefix}audit.run_log"), "pipeline_name") == [("rollback",)]
 
 
 def test_views_for_an_exempt_role_are_clear(spark, tmp_path, prefix):
     warehouse = Warehouse(spark, str(tmp_path / "a team's 100% folder"), SALES_MODEL)
     warehouse.table("bronze", CUSTOMERS.name).overwrite(frame(spark, SCHEMA, ("Kim", "B1")))
-    view, *_ = publish_catalog(warehouse, ["pii_reader"], prefix)
+    view, *_ = create_masked_views(warehouse, prefix, ["pii_reader"])
     assert listed(spark.table(view)) == [("Kim", "B1")]
 
 
 def test_empty_tables_and_typed_or_null_partitions(spark, warehouse, prefix):
-    schema = "amount decimal(18,2), fact_batch_id string, date_month int, needs_resolution boolean"
-    rows = frame(spark, schema, (None, "L1", 202603, False), (None, "L1", None, True))
-    warehouse.gold("fact_sales").overwrite(rows)
+    schema = "transaction_hash string, fact_batch_id string, date_month int, needs_resolution boolean"
+    rows = frame(spark, schema, ("a", "L1", 202603, False), ("b", "L1", None, True))
+    warehouse.gold("fact_sales").upsert(rows)
     warehouse.gold("dim_date").create(spark.range(1).schema)
-    calendar, fact, *_ = publish_catalog(warehouse, prefix=prefix)
+    calendar, fact, *_ = create_masked_views(warehouse, prefix)
     assert spark.table(calendar).count() == 0
     assert bag(spark.table(fact)) == bag(rows)
     assert spark.table(fact).dtypes == rows.dtypes
+
+
+def test_a_folder_and_a_name_that_do_not_belong_together_are_refused(spark, tmp_path, prefix):
+    def calendar(folder, name):
+        return Warehouse(spark, str(tmp_path / folder), SALES_MODEL, prefix=name).gold("dim_date")
+
+    calendar("first", prefix).overwrite(spark.range(1))
+    with pytest.raises(ConfigError, match="is not the table at"):
+        calendar("second", prefix).overwrite(spark.range(2))
+    with pytest.raises(ConfigError, match="this catalog has no"):
+        calendar("first", f"other_{prefix}").read()
+    assert spark.table(f"{prefix}gold.dim_date").count() == 1

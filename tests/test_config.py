@@ -129,3 +129,12 @@ def test_batch_choices():
     assert [name for name in "ABCD" if name in Batches(after="A", through="C")] == ["B", "C"]
     assert [name for name in "ABCD" if name in Batches.named("A", "D")] == ["A", "D"]
     assert "A" not in Batches.named()
+
+
+def test_a_link_may_name_an_outside_dimension():
+    columns = {"natural_key": "no", "surrogate_key": "sk", "valid_from": "a", "valid_to": "b"}
+    settings = document() | {"outside_dimensions": {"shops": {"table": "crm.shops", **columns}}}
+    with pytest.raises(ConfigError, match="dimensions"):
+        build_model(settings)
+    fact = build_model(settings | {"dimensions": {}}).facts["calls"]
+    assert (fact.links[0].dimension.table, fact.own_links) == ("crm.shops", ())

@@ -13,7 +13,7 @@ from starloom.analytics.profiling import distinct_estimates, frequent_values
 from starloom.plans.audit import RUN_LOG_SCHEMA
 from starloom.queries import estimates
 from starloom.queries.inputs import read_table
-from starloom.queries.shared_sql import SALES_STEPS
+from starloom.queries.shared_sql import REPORT_STEPS
 from starloom.session import records_frame
 from tests.comparison import connect
 from tests.support import day, frame, listed
@@ -25,7 +25,7 @@ def tables(request, data_root, odd_dir):
 
 
 def exact(tables, statement):
-    return connect(tables).sql(f"WITH {SALES_STEPS} {statement}").fetchall()
+    return connect(tables).sql(f"WITH {REPORT_STEPS} {statement}").fetchall()
 
 
 def assert_close(estimate, truth):

@@ -74,7 +74,8 @@ def test_json_arrays_over_many_lines(spark, tmp_path):
     objects = [{"product_id": "P1", "effective_date": "2026-03-01"}, {"effective_date": "soon"}]
     write_file(tmp_path / "batch_id=007" / "a.json", json.dumps(objects, indent=2))
     write_file(tmp_path / "batch_id=008" / "b.json", "[", "]")
-    rows = scan_files(spark, str(tmp_path), replace(PRODUCTS, files=FileLayout("json")))
+    extracts = replace(PRODUCTS, files=FileLayout("json", batch_folders=True))
+    rows = scan_files(spark, str(tmp_path), extracts)
     assert listed(rows, "product_id", "effective_date", "batch_id") == [
         ("P1", day(1), "007"),
         (None, None, "007"),
@@ -83,8 +84,10 @@ def test_json_arrays_over_many_lines(spark, tmp_path):
 
 def test_landing_a_folder_quotes_every_field_and_a_rerun_replaces_it(warehouse, drop_folder):
     for _ in range(2):
-        run = ingest.land_files(warehouse, SALES, drop_folder, "B1")
-    assert run.details["rows_copied"] == {"a b.csv": 2, "empty.csv": 0}
+        ingest.land_files(warehouse, SALES, drop_folder, "B1")
+    copied = warehouse.serve("audit", f"{SALES.name}_files")
+    assert sorted(listed(copied, "file_name", "rows_copied")) == [("a b.csv", 2), ("empty.csv", 0)]
+    assert warehouse.spark.table(warehouse.name_of("landing", SALES.name)).count() == 2
     assert listed(warehouse.audit.runs.read(), "rows_written") == [(2,), (2,)]
     landed = next(Path(warehouse.root).glob("landing/*/*/batch_id=B1/source_file=a b.csv/*.csv"))
     header, first, _second = landed.read_text().splitlines()
@@ -97,6 +100,13 @@ def test_landing_a_folder_quotes_every_field_and_a_rerun_replaces_it(warehouse,
     assert bag(bronze, *SALES_COLUMNS) == bag(scanned, *SALES_COLUMNS)
 
 
+def test_a_further_field_lands_under_its_header_name(warehouse, tmp_path):
+    write_file(tmp_path / "drop" / "a.csv", f"{SALES_HEADER},Promo_Code", "S1,,,,,,,,SPRING,more")
+    ingest.land_files(warehouse, SALES, str(tmp_path / "drop"), "B1")
+    landed = warehouse.landing(SALES.name).read()
+    assert listed(landed, "promo_code", "field_10") == [("SPRING", "more")]
+
+
 def extract(warehouse, batch_id, days, **options):
     source = feed(warehouse.spark, CUSTOMERS, *[customer(f"C{on}", on) for on in days])
     return ingest.extract_incremental(
@@ -116,6 +126,20 @@ def test_each_extract_takes_what_lies_after_the_last_mark(warehouse):
     assert landed_customers(warehouse) == [("C1", "B1"), ("C2", "B1"), ("C3", "B3")]
 
 
+def test_older_batches_read_a_new_column_as_null_all_the_way_to_silver(spark, warehouse):
+    extract(warehouse, "B1", [1])
+    before = warehouse.landing(CUSTOMERS.name).read().first().asDict()
+    wider = replace(CUSTOMERS, schema=f"tier string, {CUSTOMERS.schema}")
+    assert listed(warehouse.landed_rows(wider, Batches.named("B1")), "tier") == [(None,)]
+    source = feed(spark, CUSTOMERS, customer("C2", 2)).selectExpr("*", "'gold' AS tier")
+    ingest.extract_incremental(warehouse, wider, source, "last_modified", "B2")
+    after = warehouse.landed_rows(wider, Batches.named("B1")).first().asDict()
+    assert after == before | {"tier": None}
+    standardize_batches(warehouse, wider)
+    silver = warehouse.serve("silver", CUSTOMERS.name)
+    assert sorted(listed(silver, "customer_id", "tier")) == [("C1", None), ("C2", "gold")]
+
+
 def test_a_lookback_finds_rows_that_appeared_behind_the_mark(warehouse):
     extract(warehouse, "B1", [5])
     extract(warehouse, "B2", [3, 4, 5], lookback=timedelta(days=2))
@@ -173,6 +197,22 @@ def test_fetching_retries_and_a_pull_ends_at_its_first_empty_page(spark, warehou
     assert sorted(landed) == [(p, n + 1, f"P{p}.{n}") for p in (1, 2, 3) for n in (0, 1)]
 
 
+def test_each_cut_pull_is_logged_with_its_reason(spark, warehouse):
+    filled, empty = '{"data": [{}, {}]}', '{"data": []}'
+    pulls = {
+        1: {1: filled, 2: empty},
+        2: {1: filled, 2: filled, 3: filled},
+        3: {1: "<html>", 2: filled},
+        4: {2: empty},
+    }
+    rows = [(pull, page, 1, 200, body) for pull in pulls for page, body in pulls[pull].items()]
+    schema = "pull_id long, page_no int, attempt int, http_status int, body string"
+    run = ingest.land_pages(warehouse, PRODUCTS, frame(spark, schema, *rows), "B1", max_pages=2)
+    assert (run.status, run.rows_written) == ("PARTIAL", 6)
+    logged = listed(warehouse.audit.checks.read().orderBy("check_id"), "actual_value", "row_count")
+    assert logged == [("PAGE_LIMIT", 2), ("FAILED_PAGE", 2), ("MISSING_PAGE", 0)]
+
+
 def test_elements_that_are_no_objects_keep_their_place(spark):
     schema = "pull_id long, page_no int, attempt int, http_status int, body string"
     body = '{"data": [null, 5, {"id": 7}, {"id": "x"}]}'

@@ -39,7 +39,7 @@ links = [{ name = "shop", dimension = "dim_shop", column = "shop" }]
 
 @pytest.fixture
 def command(spark, tmp_path, capsys, monkeypatch):
-    monkeypatch.setattr("starloom.cli.build_session", lambda: spark)
+    monkeypatch.setattr("starloom.cli.build_session", lambda settings: spark)
     write_file(tmp_path / "model.toml", MODEL)
 
     def run(*arguments):

@@ -16,6 +16,8 @@ from starloom.operators.keys import assign_surrogate_keys
 from starloom.operators.quality import Inspection
 from starloom.operators.star import coverage_dimensions
 from starloom.queries.inputs import FACT_SALES, SALES, clean_feeds, clean_rows, read_table
+from starloom.queries.reports import sales_as_of_transaction
+from starloom.specs import Rule
 from tests.support import bag, frame, listed, physical_plan
 
 
@@ -99,6 +101,23 @@ def test_surrogate_keys_are_dense_across_several_tasks(large_scale_spark):
     assert assign_surrogate_keys(rows.limit(0), "key", ["n"]).count() == 0
 
 
+def test_row_and_key_rules_of_a_fact_share_one_scan(spark, data_root):
+    rows = read_table(spark, data_root / "sf0.001", SALES.name)
+    rules = [*SALES.rules, Rule("duplicate_key", "sales_id")]
+    for column in ("customer_id", "product_id"):
+        rules.append(Rule("referential_integrity", column, ref_table="known", ref_column="id"))
+    known = spark.range(3).selectExpr("string(id) AS id")
+    assert physical_plan(Inspection(rows, rules, {"known": known}).counts()).count("FileScan") == 1
+
+
+def test_one_customers_report_reduces_only_that_customers_transactions(spark, odd_dir):
+    everyone = sales_as_of_transaction(spark, str(odd_dir)).where("customer_id = 'C1'")
+    narrowed = sales_as_of_transaction(spark, str(odd_dir), "C1")
+    plan = physical_plan(narrowed)
+    assert plan.index("partial_max") < plan.index("LeftSemi")
+    assert bag(narrowed) == bag(everyone) != {}
+
+
 def test_all_row_rules_share_one_scan(spark, data_root):
     rows = read_table(spark, data_root / "sf0.001", SALES.name)
     plan = physical_plan(Inspection(rows, SALES.rules).counts(["batch_id"]))

@@ -2,16 +2,19 @@ from datetime import UTC, date, datetime
 from decimal import Decimal
 from functools import partial
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom import Batches
+from starloom.operators import skew
+from starloom.plans.declared import write_declared
 from starloom.session import run_together
-from starloom.storage import upsert as upserting
-from starloom.storage.filesystem import Folder
 from starloom.storage.landing import Landing
 from starloom.storage.layout import needs_shuffle, partition_census
+from starloom.storage.ledger import Ledger
 from starloom.storage.logs import Log
 from starloom.storage.tables import EVERY_PARTITION, Table
 from tests.support import bag, data_files, day, frame, listed
@@ -20,8 +23,13 @@ SCHEMA = "n int, batch_id string"
 
 
 @pytest.fixture
-def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "table"), ["batch_id"])
+def place(tmp_path):
+    return f"test_{uuid4().hex}.rows", str(tmp_path / "rows")
+
+
+@pytest.fixture
+def table(spark, place):
+    return Table(spark, *place, ["batch_id"])
 
 
 def test_creating_keeps_existing_rows(spark, table):
@@ -35,20 +43,22 @@ def test_creating_keeps_existing_rows(spark, table):
     assert listed(table.read()) == [(1, "A")]
 
 
-def test_a_write_is_invisible_until_published_and_readers_keep_their_view(spark, table):
+def test_a_write_is_invisible_until_published_and_replaced_files_stay(spark, table):
     table.overwrite(frame(spark, SCHEMA, (1, "A")))
     before = table.read()
     staged = table.stage(before.selectExpr("n + 1 AS n", "batch_id"))
     assert listed(table.read()) == [(1, "A")]
     table.publish(staged, replacing=EVERY_PARTITION)
-    assert (listed(before), listed(table.read())) == ([(1, "A")], [(2, "A")])
+    assert listed(table.read()) == listed(spark.newSession().table(table.name)) == [(2, "A")]
     [retired] = table.retired_folders()
     assert list(Path(retired).glob("*.parquet"))
 
 
 def test_any_text_can_be_a_batch_id(spark, table):
     ids = ["007", "", "a b/c=d%41+", "[x]{y}*?", "2026-03-01 10:00:00"]
-    table.write_batches(frame(spark, SCHEMA, *enumerate(ids)))
+    for _ in range(2):
+        table.write_batches(frame(spark, SCHEMA, *enumerate(ids)))
+    assert len(table.retired_folders()) == len(ids)
     assert sorted(listed(table.read())) == list(enumerate(ids))
     for number, batch_id in enumerate(ids):
         assert listed(table.read(Batches.named(batch_id))) == [(number, batch_id)]
@@ -58,7 +68,7 @@ def test_a_new_column_reads_as_null_in_older_batches_which_are_not_rewritten(spa
     table.write_batches(frame(spark, SCHEMA, (1, "A")))
     older = data_files(table)
     table.write_batches(frame(spark, f"{SCHEMA}, promo string", (2, "B", "x")))
-    assert sorted(listed(table.read())) == [(1, "A", None), (2, "B", "x")]
+    assert sorted(listed(table.read())) == [(1, None, "A"), (2, "x", "B")]
     assert older < data_files(table)
 
 
@@ -69,38 +79,46 @@ def test_a_column_cannot_change_its_type(spark, table):
     assert listed(table.read()) == [(1, "A")]
 
 
-def test_two_writers_cannot_take_the_same_pointer(spark, tmp_path):
-    folder = Folder(spark, str(tmp_path))
-    folder.create_text("1.json", "first")
-    with pytest.raises(FileExistsError):
-        folder.create_text("1.json", "second")
-    assert folder.read_text("1.json") == "first"
+def test_replacing_a_whole_table_replaces_its_columns(spark, place):
+    table = Table(spark, *place)
+    table.overwrite(frame(spark, SCHEMA, (1, "A")))
+    table.overwrite(frame(spark, "n string", ("x",)))
+    assert listed(spark.table(table.name)) == [("x",)]
+
+
+def test_a_refused_batch_reports_no_stored_rows_and_spares_its_earlier_load(spark, table):
+    declared = StructType.fromDDL("n int NOT NULL, batch_id string")
+    write_declared(table, declared, frame(spark, SCHEMA, (1, "A")))
+    outcome = write_declared(table, declared, frame(spark, SCHEMA, (2, "A"), (None, "A")))
+    assert listed(outcome, "status", "rows_stored") == [("REFUSED", 0)]
+    assert listed(table.read()) == [(1, "A")]
 
 
 @pytest.mark.parametrize("broadcast_bytes", [10**6, 0])
-def test_an_upsert_rewrites_only_partitions_that_lose_a_row(
-    spark, tmp_path, monkeypatch, broadcast_bytes
+def test_an_upsert_adds_its_rows_and_reversals_and_rewrites_nothing(
+    spark, place, monkeypatch, broadcast_bytes
 ):
-    monkeypatch.setattr(upserting, "BROADCAST_BYTES", broadcast_bytes)
-    table = Table(spark, str(tmp_path), ["load", "month"])
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+    ledger = Ledger(spark, *place, "key", ["load", "month"])
 
     def upsert(*rows):
-        incoming = frame(spark, "key int, load int, month int", *rows)
-        upserting.upsert(table, incoming, "key", within="month")
+        ledger.upsert(frame(spark, "key int, load int, month int", *rows), within="month")
 
     upsert((1, 1, 1), (2, 1, 2), (3, 1, 2), (4, 1, None), (5, 0, 2))
-    before = data_files(table)
+    before, files = ledger.read(), data_files(ledger.entries)
     upsert((2, 2, 2), (4, 2, None), (6, 2, 1))
-    assert sorted(listed(table.read(), "key", "load")) == list(enumerate([1, 2, 1, 2, 0, 2], 1))
-    untouched = {"/".join(path.split("/")[-3:-1]) for path in before & data_files(table)}
-    assert untouched == {"load=1/month=1", "load=0/month=2"}
+    assert sorted(listed(ledger.read(), "key", "load")) == list(enumerate([1, 2, 1, 2, 0, 2], 1))
+    assert bag(spark.table(ledger.name)) == bag(ledger.read())
+    assert (before.count(), ledger.entries.read().count()) == (5, 5 + 3 + 2)
+    assert files < data_files(ledger.entries)
 
 
-def test_an_upsert_loses_no_row_when_fingerprints_collide(spark, table, monkeypatch):
+def test_an_upsert_loses_no_row_when_fingerprints_collide(spark, place, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda key: F.col(key) % 2)
-    upserting.upsert(table, frame(spark, SCHEMA, (1, "A"), (2, "A"), (3, "B")), "n")
-    upserting.upsert(table, frame(spark, SCHEMA, (1, "C"), (5, "C")), "n")
-    assert sorted(listed(table.read())) == [(1, "C"), (2, "A"), (3, "B"), (5, "C")]
+    ledger = Ledger(spark, *place, "n")
+    ledger.upsert(frame(spark, SCHEMA, (1, "A"), (2, "A"), (3, "B")))
+    ledger.upsert(frame(spark, SCHEMA, (1, "C"), (5, "C")))
+    assert sorted(listed(ledger.read())) == [(1, "C"), (2, "A"), (3, "B"), (5, "C")]
 
 
 @pytest.mark.parametrize(
@@ -119,7 +137,7 @@ def test_rows_are_shuffled_only_to_avoid_many_small_files(spark, size, tasks, ba
     assert needs_shuffle(partition_census(rows, ["batch_id"])) == shuffled
 
 
-def test_landing_returns_exactly_what_was_landed(large_scale_spark, tmp_path):
+def test_landing_returns_exactly_what_was_landed(large_scale_spark, place):
     # Deliberately awkward text, made up for the test.
     texts = [None, "", " a ", "\\N", "\\\\N", 'q"x', '""', "b\\", "l\nf", "c\r\nr\r"]
     texts += ["#", "\ufeff,𠮷"]
@@ -127,13 +145,13 @@ def test_landing_returns_exactly_what_was_landed(large_scale_spark, tmp_path):
     schema = "first string, amount decimal(18,2), d date, t timestamp, last string, batch_id string"
     records = [(text, *values, text, "B1") for text in texts]
     rows = frame(large_scale_spark, schema, *records, (*[None] * 5, "B1"))
-    landing = Landing(large_scale_spark, str(tmp_path))
+    landing = Landing(large_scale_spark, *place)
     landing.write(rows, EVERY_PARTITION)
     assert bag(landing.read()) == bag(rows)
 
 
-def test_a_log_takes_appends_from_several_jobs_at_once(spark, tmp_path):
-    log = Log(spark, str(tmp_path / "log"), "n int, note string")
+def test_a_log_takes_appends_from_several_jobs_at_once(spark, place):
+    log = Log(spark, *place, "n int, note string")
     assert log.read().count() == 0
     log.create()
     assert log.read().count() == 0

@@ -5,6 +5,7 @@ rows arrive after newer ones.
 """
 
 import shutil
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,13 +14,14 @@ from pyspark.sql import functions as F
 from starloom import Warehouse
 from starloom.operators.standardize import silver_rows
 from starloom.plans.refresh import load_dimensions
-from starloom.plans.silver import roll_back_batch
+from starloom.plans.silver import roll_back_batch, standardize_batches
 from starloom.queries import streams
 from starloom.queries.facts import stored_sales_fact
 from starloom.queries.inputs import (
     CUSTOMERS,
     DIM_CUSTOMER,
     FACT_SALES,
+    REPORTED_SALES,
     SALES,
     clean_feeds,
     stream_table,
@@ -27,6 +29,7 @@ from starloom.queries.inputs import (
 )
 from starloom.queries.late_arrivals import PENDING_BRIDGE_ENTRIES_SQL
 from starloom.queries.reports import DAILY_MEASURES
+from starloom.specs import Rule
 from starloom.streaming import gold, monitors, totals
 from starloom.streaming.silver import stream_files_to_silver
 from tests.comparison import assert_matches, connect
@@ -34,6 +37,7 @@ from tests.support import (
     SALES_HEADER,
     SMALL_FACT,
     SMALL_MODEL,
+    bag,
     customer,
     feed,
     feeds,
@@ -110,10 +114,10 @@ def test_daily_totals(spark, warehouse, inbox, odd_dir, run_in_parts):
     def start():
         by = ["source_system"]
         sales = clean_stream(spark, inbox, SALES).fillna("", by)
-        return totals.stream_daily_totals(warehouse, FACT_SALES, sales, by, DAILY_MEASURES)
+        return totals.stream_daily_totals(warehouse, REPORTED_SALES, sales, by, DAILY_MEASURES)
 
     run_in_parts(SALES.name, start, "*_totals")
-    stored = totals.totals_table(warehouse, FACT_SALES).read()
+    stored = totals.current_totals(warehouse, REPORTED_SALES, DAILY_MEASURES)
     assert_same_columns_match(stored, streams.STREAM_DAILY_REVENUE_SQL, odd_dir)
 
 
@@ -128,20 +132,65 @@ def test_hourly_counts(spark, warehouse, inbox, odd_dir, run_in_parts):
     assert_same_columns_match(stored, streams.STREAM_QUALITY_MONITOR_SQL, odd_dir)
 
 
-@pytest.mark.parametrize("max_delay", [None, "30 days"])
-def test_checks_meet_their_runs_whichever_comes_first(
-    spark, warehouse, inbox, odd_dir, deliver, max_delay
-):
+def test_checks_meet_their_runs_whichever_comes_first(spark, warehouse, inbox, odd_dir, deliver):
+    def run():
+        both = [stream_table(spark, inbox, log) for log in logs]
+        monitors.stream_failed_checks(warehouse, *both).awaitTermination()
+
     logs = ("dq_check_log", "run_log")
+    unmatched = """SELECT check_id FROM dq_check_log ANTI JOIN run_log USING (run_id)
+        WHERE check_status = 'FAILED' AND severity = 'error'"""
     for part in range(3):
         for log in logs:
             deliver(log, part)
-        both = [stream_table(spark, inbox, log) for log in logs]
-        monitors.stream_failed_checks(warehouse, *both, max_delay=max_delay).awaitTermination()
+        if part == 1:
+            with stopping_before_publish("waiting_checks", raises=StreamingQueryException):
+                run()
+        run()
+        waiting = monitors.waiting_checks(warehouse).read().select("check_id")
+        assert_matches(waiting.toArrow(), unmatched, inbox)
     matches = monitors.matched_checks(warehouse).toArrow()
     assert_matches(matches, streams.STREAM_DQ_ALERTS_SQL, odd_dir)
 
 
+def test_what_an_increment_writes_follows_its_own_size(spark, warehouse, inbox):
+    for number, size in enumerate([300, 2, 1], 1):
+        batch = f"B{number}"
+        arrivals = {
+            SALES.name: [sale(f"S{n}", 1, amount=number, batch=batch) for n in range(size)],
+            CUSTOMERS.name: [customer(f"C{n}", number, batch, batch) for n in range(size)],
+        }
+        for dataset in (SALES, CUSTOMERS):
+            rows = feed(spark, dataset, *arrivals[dataset.name])
+            rows.write.mode("append").parquet(table_path(inbox, dataset.name))
+        sales, changes = (clean_stream(spark, inbox, each) for each in (SALES, CUSTOMERS))
+        for query in (
+            totals.stream_daily_totals(warehouse, FACT_SALES, sales, [], DAILY_MEASURES),
+            gold.stream_history(warehouse, DIM_CUSTOMER, changes),
+        ):
+            query.awaitTermination()
+    counted = totals.counted_transactions(warehouse, FACT_SALES).entries.read()
+    versions = gold.history_table(warehouse, DIM_CUSTOMER).entries.read()
+    assert bag(counted, "posting") == {(1,): 300, (2,): 2 + 2, (3,): 1 + 1}
+    assert bag(versions, "posting") == {(1,): 300, (2,): 4 + 2, (3,): 3 + 2}
+    current = totals.current_totals(warehouse, FACT_SALES, DAILY_MEASURES)
+    assert listed(current, "transactions", "revenue_jpy") == [(300, 298 + 2 + 3)]
+
+
+@pytest.mark.parametrize("scope", ["table", "load"])
+def test_table_wide_rules_judge_the_whole_streamed_fact(spark, tmp_path, inbox, scope):
+    rules = (Rule("row_count_min", min=2), Rule("duplicate_key", "sales_id"))
+    spec = replace(SMALL_FACT, rules=rules, rule_scope=scope)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), SMALL_MODEL)
+    load_dimensions(warehouse, "L1", sources=feeds(spark, customers=[customer("C1", 1)]))
+    for sales in ([sale("S1", 2), sale("S2", 2)], [sale("S1", 3)]):
+        feed(spark, SALES, *sales).write.mode("append").parquet(table_path(inbox, SALES.name))
+        gold.stream_fact(warehouse, spec, clean_stream(spark, inbox, SALES)).awaitTermination()
+    last = warehouse.audit.checks.read().where("batch_id = 'STREAM_0000000001'")
+    verdicts = dict(listed(last, "check_name", "check_status"))
+    assert verdicts == {"row_count_min": "PASSED", "duplicate_key.sales_id": "FAILED"}
+
+
 def test_each_file_is_standardized_once(warehouse, inbox):
     def run():
         stream_files_to_silver(warehouse, SALES, str(inbox)).awaitTermination()
@@ -181,11 +230,12 @@ def test_the_fact_follows_what_is_published_to_silver(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), SMALL_MODEL)
     load_dimensions(warehouse, "L1", sources=feeds(spark, customers=[customer("C1", 1)]))
     silver = warehouse.table("silver", SALES.name)
-    silver.write_batches(feed(spark, SALES, sale("S1", 2), sale("rolled back", 2, batch="B2")))
+    first = feed(spark, SALES, sale("S1", 2), sale("rolled back", 2, batch="B2"))
+    standardize_batches(warehouse, SALES, landed=first)
     roll_back_batch(warehouse, SALES, "B2")
     gold.follow_silver(warehouse, SMALL_FACT).awaitTermination()
     silver.stage(feed(spark, SALES, sale("never published", 2, batch="B3")))
-    silver.write_batches(feed(spark, SALES, sale("S2", 2, batch="B4")))
+    standardize_batches(warehouse, SALES, landed=feed(spark, SALES, sale("S2", 2, batch="B4")))
     gold.follow_silver(warehouse, SMALL_FACT).awaitTermination()
     assert sorted(listed(warehouse.serve("gold", "fact_sales"), "sales_id", "fact_batch_id")) == [
         ("S1", "STREAM_0000000000"),
