@@ -74,6 +74,12 @@ class Ledger:
         """
         return self._standing(where, keys).drop(*_BOOKKEEPING)
 
+    def count(self, where: Column | str = "true") -> int:
+        """How many standing rows meet `where`, without a join; 0 if there is no table yet."""
+        if not self.entries.exists():
+            return 0
+        return self.entries.read().where(where).agg(F.sum(SIGN)).first()[0] or 0
+
     def last_posting(self) -> int:
         """The number of the latest posting; 0 before the first."""
         return max((int(each[POSTING]) for each in self.entries.partitions()), default=0)
