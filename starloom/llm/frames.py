@@ -15,6 +15,7 @@ from starloom.operators.skew import estimated_bytes
 from starloom.session import new_folder
 
 _SMALL_FILE_BYTES = 32 * 1024 * 1024
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def whole_text() -> Column:
@@ -38,11 +39,17 @@ def stored(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a table in the shared folder, where they outlive any executor.
 
     Unlike a checkpoint, the table is read by column and tells the planner its size. The folder
-    made for it is removed when the application ends.
+    made for it is removed when the application ends. The shuffle files behind the rows are of no
+    more use, so Spark is told to release them at once.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "interim")
-    rows.write.parquet(folder)
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, True)
+    try:
+        rows.write.parquet(folder)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -10,7 +10,9 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,6 +87,32 @@ def _most_frequent(vocabulary: DataFrame, most_bytes: int) -> Column:
     return F.lit(True)
 
 
+def _tally(pre_tokens: Column, common: pa.Table) -> Column:
+    """Per document: the pieces of its `common` pre-tokens, and the frequencies of the rare."""
+
+    @F.arrow_udf("common long, rare array<struct<pre_token string, frequency long>>")
+    def tally(documents: pa.Array) -> pa.Array:
+        tokens = documents.flatten().dictionary_encode()
+        places = pc.index_in(tokens.dictionary, common["pre_token"].combine_chunks())
+        pieces = common["pieces"].take(places).fill_null(-1).to_numpy()
+        codes, size = tokens.indices.to_numpy(), len(documents)
+        owners = np.repeat(np.arange(size, dtype=np.int32), documents.value_lengths())
+        sums = np.zeros(size, np.int32)
+        np.add.at(sums, owners, pieces.clip(0)[codes])
+
+        is_rare = (pieces < 0)[codes]
+        pairs = owners[is_rare].astype(np.int64) << 32 | codes[is_rare]
+        pairs, frequencies = np.unique(pairs, return_counts=True)
+        fields = [tokens.dictionary.take(pairs & 0xFFFFFFFF), pa.array(frequencies)]
+        rare = pa.ListArray.from_arrays(
+            np.searchsorted(pairs >> 32, np.arange(size + 1)).astype(np.int32),
+            pa.StructArray.from_arrays(fields, ["pre_token", "frequency"]),
+        )
+        return pa.StructArray.from_arrays([pa.array(sums, pa.int64()), rare], ["common", "rare"])
+
+    return tally(pre_tokens)
+
+
 def count_tokens(
     docs: DataFrame, tokenizer_path: str, broadcast_bytes: int = 32 * 1024 * 1024
 ) -> DataFrame:
@@ -101,45 +129,21 @@ def count_tokens(
     empty result.
     """
     definition = read_definition(tokenizer_path)
-    document = ["doc_id", "text_hash", "n_bytes"]
-    split = texts_of(docs).select(
-        "doc_id",
-        F.xxhash64("text").alias("text_hash"),
-        F.octet_length("text").cast("long").alias("n_bytes"),
-        _pre_tokens(F.col("text"), _special_strings(definition)).alias("pre_tokens"),
-    )
-    occurrences = split.select(*document, F.posexplode_outer("pre_tokens").alias("at", "pre_token"))
-    occurrences = occurrences.fillna({"at": 0, "pre_token": ""})
+    texts, pre_tokens = texts_of(docs), _pre_tokens(F.col("text"), _special_strings(definition))
+    occurrences = texts.select(F.explode(pre_tokens).alias("pre_token"))
     vocabulary = stored(_count_pieces(occurrences, definition))
     is_common = _most_frequent(vocabulary, broadcast_bytes)
     common, rare = (vocabulary.where(each).drop("occurrences") for each in (is_common, ~is_common))
 
-    # All common pre-tokens of a document fall into one row, which has no pre-token.
-    frequencies = (
-        occurrences.join(F.broadcast(common), "pre_token", "left")
-        .groupBy(*document, F.when(F.col("pieces").isNull(), F.col("pre_token")).alias("rare"))
-        .agg(
-            F.count("*").alias("frequency"),
-            F.sum("pieces").alias("common_pieces"),
-            F.count_if(F.col("at") == 0).alias("copies"),
-        )
-    )
-    # Those rows have no partner; a second key scatters them instead of piling them up.
-    scatter = F.when(F.col("rare").isNull(), F.hash(*document)).otherwise(F.length("rare"))
-    same = (F.col("rare") == F.col("pre_token")) & (scatter == F.length("pre_token"))
-    tokens = F.coalesce("common_pieces", F.col("frequency") * F.col("pieces"))
-    return (
-        frequencies.join(rare, same, "left")
-        .groupBy(*document)
-        .agg(F.sum(tokens).alias("tokens"), F.sum("copies").alias("copies"))
-        .transform(_once_per_copy)
-        .select("doc_id", "n_bytes", F.expr("tokens DIV copies").alias("n_tokens"))
-    )
-
-
-def _once_per_copy(rows: DataFrame, step: int = 65_536) -> DataFrame:
-    """Each row ``copies`` times, in two steps so that no array grows with the copies."""
-    firsts = rows.withColumn("first", F.expr(f"explode(sequence(1, copies, {step}))"))
-    return firsts.withColumn(
-        "copy", F.expr(f"explode(sequence(first, least(copies, first + {step} - 1)))")
+    size = F.octet_length("text").cast("long").alias("n_bytes")
+    tallies = texts.select("doc_id", size, _tally(pre_tokens, common.toArrow()).alias("tally"))
+    tallies = stored(tallies.withColumn("row", F.monotonically_increasing_id()))
+    rare_pieces = (
+        tallies.select("row", F.inline("tally.rare"))
+        .join(rare, "pre_token")
+        .groupBy("row")
+        .agg(F.sum(F.col("frequency") * F.col("pieces")).alias("rare_pieces"))
     )
+    n_tokens = F.col("tally.common") + F.coalesce("rare_pieces", F.lit(0))
+    counted = tallies.join(rare_pieces, "row", "left")
+    return counted.select("doc_id", "n_bytes", n_tokens.alias("n_tokens"))
