@@ -43,7 +43,7 @@ def labelled(shingles: np.ndarray) -> np.ndarray:
     earlier = np.zeros(len(shingles), np.uint64)
     if (ordered[1:] == ordered[:-1]).any():
         earlier[np.argsort(shingles, kind="stable")] = places_in_runs(ordered)
-    return _scrambled(shingles + earlier)
+    return _scrambled(shingles + earlier + _GOLDEN)
 
 
 def sketch_seeds(count: int) -> np.ndarray:

@@ -16,7 +16,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, data_root):
     docs = with_clashes(read_table(spark, folder, "documents")).unionByName(odd, True)
     results = [docs]
     for _, stage in corpus_pipeline.STAGES:
-        results.append(stored(stage(spark, results[-1], folder)))
+        # The smallest tables have too few toxic documents to learn from.
+        results.append(stored(stage(spark, results[-1], data_root / "sf0.01")))
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
     given, polite, distinct, redacted, mixed = (
         dict(listed(result.dropna(subset="doc_id"), "doc_id", "text")) for result in results[:-1]
