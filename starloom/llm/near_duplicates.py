@@ -230,8 +230,8 @@ def _classify(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
     spokes = stars.where("node != centre")
     longer = F.greatest("size", "centre_size")
-    alike_in_size = spokes.where(F.least("size", "centre_size") >= likeness.least_shared(longer))
-    to_centres = alike_in_size.select("node", F.col("centre").alias("other"), longer.alias("longer"))
+    similar = spokes.where(F.least("size", "centre_size") >= likeness.least_shared(longer))
+    to_centres = similar.select("node", F.col("centre").alias("other"), longer.alias("longer"))
     roots = connected_components(_aligned(to_centres, words, likeness))
     remaining = _remaining_pairs(_unsettled(spokes, roots), words, likeness)
     roots = connected_components(roots.union(_aligned(remaining, words, likeness)))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.frames import texts_of, whole_text
-from starloom.llm.spans import find_matches, let, replace_spans
+from starloom.llm.spans import find_matches, replace_spans
 
 CONTEXT_CHARACTERS = 40
 CONTEXT_WEIGHT = 0.25

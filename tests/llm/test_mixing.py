@@ -40,8 +40,9 @@ def test_the_sample_meets_all_three_margins_however_the_rows_are_laid_out(corpus
 
 def test_a_value_short_of_its_target_is_kept_whole_and_a_zero_share_drops(corpus):
     margin = Margin("source", {"books": 0.8, "web": 0, "absent": 0.1})
-    cells = calibrate(corpus, [margin], 0.5, F.col("n_tokens")).select(F.col("level_0")[0], "probability")
-    assert dict(listed(cells)) == pytest.approx({"books": 1, "web": 0, None: 0.5}, abs=0.001)
+    cells = calibrate(corpus, [margin], 0.5, F.col("n_tokens"))
+    probabilities = dict(listed(cells, F.col("level_0")[0], "probability"))
+    assert probabilities == pytest.approx({"books": 1, "web": 0, None: 0.5}, abs=0.001)
 
 
 def test_topics_come_from_cues(spark):
@@ -60,7 +61,8 @@ def test_odd_rows_and_empty_tables(spark):
 def test_the_production_mix_damps_large_sources_and_languages(spark, data_root):
     decided = source_mix(spark, data_root / "sf0.01")
     for column, exponent in {"source": 0.5, "lang": 0.7, "topic": 0.9}.items():
-        damped = {name: part**exponent for name, part in shares(decided, column, F.col("n_tokens")).items()}
+        natural = shares(decided, column, "n_tokens")
+        damped = {name: share**exponent for name, share in natural.items()}
         targets = {name: weight / sum(damped.values()) for name, weight in damped.items()}
         expected = shares(decided, column, F.col("n_tokens") * F.col("probability"))
         assert expected == pytest.approx(targets, rel=0.005)

@@ -11,7 +11,7 @@ from starloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_cl
 from starloom.llm.queries import near_duplicates, read_table
 from tests.llm import brute_force
 from tests.llm.support import documents, odd_documents, prose
-from tests.support import bag, frame, listed
+from tests.support import frame, listed
 
 SEQUENCES = st.lists(st.integers(0, 2), max_size=14).map(lambda items: np.array(items, np.uint64))
 
@@ -58,7 +58,8 @@ def test_classes_equal_those_of_comparing_all_pairs(large_scale_spark):
     chain = [prose("chain", 200)]
     for seed in range(12):
         chain.append(edited(chain[-1], 5, seed))
-    texts += [*chain, *[base[::-1]] * 40, base[75:] + base[:75], ["so"] * 90, ["so"] * 99, ["so"] * 9]
+    texts += [*chain, *[base[::-1]] * 40, base[75:] + base[:75]]
+    texts += [["so"] * 90, ["so"] * 99, ["so"] * 9]
     texts = dict(enumerate(map(" ".join, texts)))
     expected = brute_force.copy_classes(texts)
     sizes = Counter(expected.values())
@@ -73,7 +74,8 @@ def test_one_row_of_each_class_stays_among_odd_rows(spark):
     extra = documents(spark, others).selectExpr("doc_id + 10 AS doc_id", "text")
     kept = drop_near_duplicates(docs.unionByName(extra, allowMissingColumns=True))
     assert kept.columns == docs.columns
-    assert sorted(listed(kept, "doc_id", "doc")) == [(1, "mine"), (2, "mine"), (11, None), (13, None)]
+    survivors = sorted(listed(kept, "doc_id", "doc"))
+    assert survivors == [(1, "mine"), (2, "mine"), (11, None), (13, None)]
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -90,7 +90,9 @@ def test_odd_rows_come_back_from_the_assembled_sequences(spark):
         cuts = [4 * offset for offset in offsets] + [len(ids)]
         found.update(zip(doc_ids, (bytes(ids[start:end]) for start, end in zip(cuts, cuts[1:]))))
     assert found == Counter(
-        (doc_id, ids) for doc_id, each in odd_rows(text) for ids in plain_pieces(each, 16, tokenizer)
+        (doc_id, ids)
+        for doc_id, each in odd_rows(text)
+        for ids in plain_pieces(each, 16, tokenizer)
     )
     assert pack_pieces(cut_pieces(docs.limit(0), path, 16, 0), 16).count() == 0
 

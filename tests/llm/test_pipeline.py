@@ -29,7 +29,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, data_root):
     assert results[2].count() == results[3].count() == len(distinct)
     for doc_id, text in distinct.items():
         assert not brute_force.spans(redacted[doc_id], brute_force.PERSONAL_DATA)
-        assert (redacted[doc_id] != text) == bool(brute_force.spans(text, brute_force.PERSONAL_DATA))
+        was_clean = not brute_force.spans(text, brute_force.PERSONAL_DATA)
+        assert (redacted[doc_id] == text) == was_clean
     assert results[3].where("NOT n_chars <=> length(text)").isEmpty()
     assert mixed.items() <= redacted.items()
     assert len(mixed) == pytest.approx(len(redacted) / 2, rel=0.3)

@@ -81,7 +81,8 @@ def test_odd_rows_and_empty_tables(spark, model):
 def test_only_the_guilty_sentences_of_a_toxic_document_are_labelled_toxic(spark):
     texts = [sentence(n) + " " + sentence(-n, "dimwit" if n < 30 else None) for n in range(300)]
     labels = [(n, int(n < 30)) for n in range(299)] + [(0, 0), (299, None), (None, 1)]
-    labelled = label_sentences(documents(spark, texts), frame(spark, "doc_id long, label int", *labels))
+    known = frame(spark, "doc_id long, label int", *labels)
+    labelled = label_sentences(documents(spark, texts), known)
     counts = bag(labelled.selectExpr("contains(text, 'dimwit')", "label"))
     assert counts == {(True, 1): 30, (False, 0): 2 * 269}
 

@@ -52,7 +52,7 @@ def test_the_filter_passes_every_key_and_few_others(spark, monkeypatch, broadcas
 
 def test_false_positives_of_a_crowded_filter_never_reach_the_verdict(large_scale_spark):
     spark, draw = large_scale_spark, random.Random(3)
-    hosts = ["net", "Example.NET", "a.example.net", "xexample.net", "É.example.com", "b.org", "c.de"]
+    hosts = "net Example.NET a.example.net xexample.net É.example.com b.org c.de".split()
     paths = ["", "/", "/en/", "/en", "/de/x", "/DE/", "/fr/"]
     urls = [f"http://{draw.choice(hosts)}{draw.choice(paths)}?n={n}#/en/" for n in range(600)]
     blocked = set(urls[::3])
@@ -73,7 +73,8 @@ def test_odd_rows_and_empty_tables(spark):
     pages = with_clashes(frame(spark, PAGE_SCHEMA, *rows, (4, "a://c.de/" + "x" * 200_000)))
     odd_rules = [*RULES, *RULES, (None, "/", "block"), ("de", None, "block"), ("b.net", "", None)]
     rules = frame(spark, RULE_SCHEMA, *odd_rules)
-    assert bag(judge_urls(pages, rules, pages.where("page_id > 1")), "page_id", "rule", "listed") == {
+    verdicts = judge_urls(pages, rules, pages.where("page_id > 1"))
+    assert bag(verdicts, "page_id", "rule", "listed") == {
         (1, "net/", False): 2,
         (None, None, False): 1,
         (2, None, False): 1,

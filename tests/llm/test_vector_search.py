@@ -40,7 +40,8 @@ def test_exact_search_over_shards_and_blocks_with_many_ties(large_scale_spark):
     matrix[::3] = matrix[0]
     rows = table(large_scale_spark, matrix, "vec_id long, embedding array<int>")
     found = exact_top_k(rows, rows.where("vec_id % 20 = 0"), 7, shard_size=700, block_size=30)
-    assert sorted(listed(found)) == brute_force.top_k(dict(enumerate(matrix)), range(0, 1500, 20), 7)
+    expected = brute_force.top_k(dict(enumerate(matrix)), range(0, 1500, 20), 7)
+    assert sorted(listed(found)) == expected
 
 
 def test_exact_search_on_odd_rows_and_empty_tables(spark):
