@@ -42,7 +42,8 @@ GROUP BY ALL
 def fact_restatement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery that changed its transaction, which the fact's upsert leaves no trace of."""
     compared = ["customer_id", "product_id", "quantity", "net_amount", "currency"]
-    changes = restatements(clean_rows(spark, data_dir, SALES), REPORTED_SALES, compared, "net_amount")
+    sales = clean_rows(spark, data_dir, SALES)
+    changes = restatements(sales, REPORTED_SALES, compared, "net_amount")
     return changes.select(
         "source_file",
         "line_no",

@@ -30,12 +30,14 @@ _BEYOND_LINES = {"multiline", "encoding", "charset", "linesep", "comment"}
 # Spark skips names that start with an underscore or a dot, and cannot open those with a colon or
 # a wildcard. Such files are read from a copy, whose name is a tilde and the encoded original.
 AWKWARD_NAME = r"^[_.~]|[:\\*?\[\]{}]"
+_ENCODED = re.compile(r"[%/:\\*?\[\]{}]")
 
 # Spark reports file paths percent-encoded, but leaves a plus sign as it is.
 _DECODED = "url_decode(replace({}, '+', '%2B'))"
 STORED_NAME = _DECODED.format("_metadata.file_name")
-_ORIGINAL_PATH = f"""IF(startswith({STORED_NAME}, '~'), {_DECODED.format(f"substr({STORED_NAME}, 2)")},
-    {_DECODED.format("_metadata.file_path")})"""
+_ORIGINAL_PATH = _DECODED.format(
+    f"IF(startswith({STORED_NAME}, '~'), substr({STORED_NAME}, 2), _metadata.file_path)"
+)
 _LINEAGE = {
     "source_file": f"substring_index({_ORIGINAL_PATH}, '/', -1)",
     "line_no": "_metadata.file_block_start",
@@ -74,7 +76,8 @@ class FileSource:
         self.names = [path.rsplit("/", 1)[-1] for path in found]
         self._paths = [f"{source.path}/{path}" for path in found if not is_awkward(path)]
         if awkward := [path for path in found if is_awkward(path)]:
-            self._paths += copy_awkward(source, awkward, Folder(spark, new_folder(spark, "renamed")))
+            copies = Folder(spark, new_folder(spark, "renamed"))
+            self._paths += copy_awkward(source, awkward, copies)
 
     def typed_rows(self, dataset: Dataset) -> DataFrame:
         """The rows under the dataset's schema, each with `source_file`, `line_no`, `landed_at`.
@@ -140,7 +143,7 @@ def is_awkward(path: str) -> bool:
 
 def copy_awkward(source: Folder, paths: Sequence[str], copies: Folder) -> list[str]:
     """Give each file a copy that Spark can read, unless it has one; return the copies' paths."""
-    names = ["~" + re.sub(r"[%/:\\*?\[\]{}]", lambda c: quote(c[0], safe=""), path) for path in paths]
+    names = ["~" + _ENCODED.sub(lambda found: quote(found[0], safe=""), path) for path in paths]
     copies.create()
     for path, name in zip(paths, names, strict=True):
         if not copies.exists(name):

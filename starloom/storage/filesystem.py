@@ -64,7 +64,9 @@ class Folder:
         source = self._fs.getRaw() if self._fs.getUri().getScheme() == "file" else self._fs
         status = source.getFileStatus(self._entry(name))
         partial = target._entry(f".{uuid.uuid4().hex}")
-        self._hadoop.FileUtil.copy(source, status, target._fs, partial, False, False, self._settings)
+        self._hadoop.FileUtil.copy(
+            source, status, target._fs, partial, False, False, self._settings
+        )
         target._fs.setTimes(partial, status.getModificationTime(), -1)
         if not target._fs.rename(partial, target._entry(new_name)):
             raise OSError(f"could not copy {self.path}/{name} to {target.path}")

@@ -146,10 +146,10 @@ class Ledger:
         if not partitions:
             return entries.limit(0)
         if keys is not None:
-            entries = checkpointed(join_summary(entries, keys, keys.columns, "left_semi"))
+            entries = join_summary(entries, keys, keys.columns, "left_semi")
         if all(int(each[SIGN]) > 0 for each in partitions):
             return entries
-        return not_reversed(entries, self.key)
+        return not_reversed(entries if keys is None else checkpointed(entries), self.key)
 
     def _probably_entered(self, keys: DataFrame, where: Column) -> DataFrame:
         """Those of `keys` that have an entry, which are usually few enough to broadcast.

@@ -107,17 +107,20 @@ class Table:
         self.options = dict(options or {})
         self._sql_name = sql_name(name)
         self._root = Folder(spark, self.path)
+        state = spark._jsparkSession.sessionState()
+        self._catalog = state.catalog()
+        self._identifier = state.sqlParser().parseTableIdentifier(self._sql_name)
 
     def exists(self) -> bool:
         """Whether the table has been created. It is an error if catalog and folder disagree."""
-        if not self.spark.catalog.tableExists(self._sql_name):
-            if not self._root.exists(_MARKER):
-                return False
+        was_created = self._root.exists(_MARKER)
+        if not self._catalog.tableExists(self._identifier):
             require(
-                self.spark.catalog.tableExists(self._sql_name),
+                not was_created,
                 f"{self.path} holds a table, but this catalog has no {self.name}; "
                 "use the metastore and the schema names that it was created with",
             )
+            return False
         require(
             self.note("folder") == self._root.qualified(),
             f"{self.name} exists, but is not the table at {self.path}",
@@ -140,11 +143,10 @@ class Table:
 
     def note(self, name: str, default: object = None) -> object:
         """A value that `annotate` has kept among the table's properties."""
-        if not self.spark.catalog.tableExists(self._sql_name):
+        if not self._catalog.tableExists(self._identifier):
             return default
-        state = self.spark._jsparkSession.sessionState()
-        identifier = state.sqlParser().parseTableIdentifier(self._sql_name)
-        value = state.catalog().getTableMetadata(identifier).properties().get(_PROPERTY + name)
+        # SHOW TBLPROPERTIES would hide any value with a word such as "url" or "token" in it.
+        value = self._catalog.getTableMetadata(self._identifier).properties().get(_PROPERTY + name)
         return json.loads(value.get()) if value.isDefined() else default
 
     def annotate(self, notes: Mapping[str, object]) -> None:
@@ -292,8 +294,8 @@ def _partition_of(leaf: str) -> Partition:
 
 
 def _specification(partition: Partition) -> str:
-    values = (f"{quoted(c)} = {sql_text(text) if text else 'NULL'}" for c, text in partition.items())
-    return f"PARTITION ({', '.join(values)})"
+    values = {name: sql_text(text) if text else "NULL" for name, text in partition.items()}
+    return f"PARTITION ({', '.join(f'{quoted(name)} = {values[name]}' for name in values)})"
 
 
 def _pairs(values: Mapping[str, str]) -> str:

@@ -80,7 +80,8 @@ def stream_failed_checks(
         seen_runs.overwrite(arrived["runs"].select("*", stamp), own, rebalance=False)
         unmatched = checkpointed(waiting.read().unionByName(arrived["failures"]).distinct())
         awaited = unmatched.select("run_id").distinct()
-        their_runs = join_summary(seen_runs.read().drop("load_id"), awaited, ["run_id"], "left_semi")
+        all_runs = seen_runs.read().drop("load_id")
+        their_runs = join_summary(all_runs, awaited, ["run_id"], "left_semi")
         joined = checkpointed(join_summary(unmatched, their_runs, ["run_id"], "left"))
 
         found = joined.where(F.col("checked_at").between(F.col("run.started_at"), deadline))

@@ -36,7 +36,8 @@ def stream_files_to_silver(
     """
     spark, layout = warehouse.spark, dataset.files
     schema = files.stored_schema(StructType.fromDDL(dataset.schema), layout)
-    source, copies = Folder(spark, folder), Folder(spark, f"{warehouse.root}/renamed/{dataset.name}")
+    source = Folder(spark, folder)
+    copies = Folder(spark, f"{warehouse.root}/renamed/{dataset.name}")
     one_at_a_time = Lock()
 
     def copy_awkward() -> None:

@@ -52,14 +52,13 @@ def stream_daily_totals(
         arrived = arrived.select("business_key", *kept, month)
         counted.upsert(arrived, within="month", newer_by=spec.arrival_order)
 
-        before = totals.read() if totals.exists() else None
-        included = before and before.agg(F.max(POSTING)).first()[0] or 0
-        news = counted.entries.read().where(F.col(POSTING) > included)
+        included = totals.read().agg(F.max(POSTING)).first()[0] if totals.exists() else None
+        news = counted.entries.read().where(F.col(POSTING) > (included or 0))
         after = signed_totals(news, groups, measures)
-        if before:
+        if included:
             added = [total for total in after.schema if total.name not in groups]
             sums = [F.sum(total.name).cast(total.dataType).alias(total.name) for total in added]
-            after = after.unionByName(before.drop(POSTING)).groupBy(*groups).agg(*sums)
+            after = after.unionByName(totals.read().drop(POSTING)).groupBy(*groups).agg(*sums)
         totals.overwrite(after.withColumn(POSTING, F.lit(counted.last_posting())))
 
     return for_each_increment(warehouse, f"totals_{spec.name}", rows, load, interval)

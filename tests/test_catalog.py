@@ -45,7 +45,8 @@ def test_views_for_an_exempt_role_are_clear(spark, tmp_path, prefix):
 
 
 def test_empty_tables_and_typed_or_null_partitions(spark, warehouse, prefix):
-    schema = "transaction_hash string, fact_batch_id string, date_month int, needs_resolution boolean"
+    layout = "fact_batch_id string, date_month int, needs_resolution boolean"
+    schema = f"transaction_hash string, {layout}"
     rows = frame(spark, schema, ("a", "L1", 202603, False), ("b", "L1", None, True))
     warehouse.gold("fact_sales").upsert(rows)
     warehouse.gold("dim_date").create(spark.range(1).schema)
