@@ -88,8 +88,10 @@ class Recognizer:
     hint: str = "[0-9]"
 
 
+_CARD_WORDS = ("card", "credit", "debit", "visa", "mastercard", "cvv")
 _PHONE_WORDS = ("phone", "telephone", "tel", "mobile", "cell", "call", "fax")
 _SERIAL_WORDS = ("order", "invoice", "serial", "tracking", "isbn", "sku")
+_CARD_SHAPE = r"(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})"
 
 # The look-behinds and possessive quantifiers keep the search linear and the stack flat.
 RECOGNIZERS = (
@@ -113,7 +115,7 @@ RECOGNIZERS = (
         r"[0-9](?:[ -]?[0-9]){12,}+",
         score=0.75,
         validate=is_card_number,
-        supporting=("card", "credit", "debit", "visa", "mastercard", "cvv"),
+        supporting=_CARD_WORDS,
         opposing=_SERIAL_WORDS,
     ),
     Recognizer(
@@ -153,6 +155,22 @@ RECOGNIZERS = (
         supporting=_PHONE_WORDS,
         opposing=_SERIAL_WORDS,
     ),
+    # Next to another number, such as an expiry date, the patterns above take in both and fail.
+    Recognizer(
+        "adjoining_card",
+        rf"(?<![0-9])(?=[0-9])(?:(?<=[0-9][ -]){_CARD_SHAPE}\b|{_CARD_SHAPE}(?=[ -][0-9]))",
+        score=0.5,
+        validate=is_card_number,
+        supporting=_CARD_WORDS,
+        opposing=_SERIAL_WORDS,
+    ),
+    Recognizer(
+        "adjoining_phone",
+        r"\+[0-9]{1,3}[ .-]?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?=[ ().-]+[0-9])",
+        score=0.5,
+        supporting=_PHONE_WORDS,
+        opposing=_SERIAL_WORDS,
+    ),
 )
 
 

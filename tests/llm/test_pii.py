@@ -39,6 +39,8 @@ def test_checksums_confirm_and_context_moves_the_score(spark):
         f"my card is {CARD}": [("card", 1.0)],
         f"{CARD} is your order": [("card", 0.5)],
         "4111 1111 1111 1112": [],
+        f"{CARD} 12/29": [("adjoining_card", 0.5)],
+        "+1 (212) 555-0123 4111111111111111": [("adjoining_phone", 0.5), ("adjoining_card", 0.5)],
         "routing 011000015": [("routing", 0.5)],
         "routing 011000016": [],
         "just 011000015": [],
