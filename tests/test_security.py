@@ -6,10 +6,11 @@ from pyspark.errors import AnalysisException
 from starloom import Warehouse
 from starloom.operators.security import apply_masks, pseudonymize
 from starloom.plans.silver import standardize_batches
-from starloom.queries.facts import dedupe_transactions
 from starloom.queries.inputs import CUSTOMERS
 from starloom.queries.security import filter_sales_by_role
+from starloom.queries.shared_sql import REPORT_STEPS
 from starloom.specs import ColumnSpec, ConfigError, Dataset, Mask, Model
+from tests.comparison import connect
 from tests.support import customer, feed, frame, listed
 
 
@@ -60,5 +61,5 @@ def test_pseudonyms_depend_on_the_salt_and_leave_no_clear_column(spark):
 
 def test_a_reader_without_grants_sees_nothing_and_one_with_all_sees_everything(spark, odd_dir):
     assert filter_sales_by_role(spark, odd_dir, roles=[]).count() == 0
-    everything = dedupe_transactions(spark, odd_dir).count()
+    everything = len(connect(odd_dir).sql(f"WITH {REPORT_STEPS} FROM latest_sales"))
     assert filter_sales_by_role(spark, odd_dir, ["auditor", "sales_east"]).count() == everything
