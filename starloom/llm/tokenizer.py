@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Sequence
 from itertools import accumulate
 from pathlib import Path
@@ -18,6 +19,10 @@ _WORDS_PER_CALL = 256
 # A tokenizer that ignores white space gives this text the ids of its words.
 _PROBE = " It's  a\ttest,\n\nof 123 naïve words . "
 
+# Most words are Latin letters, perhaps with a stop after them.
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+_LETTERS = "".join(filter(_PLAIN_WORD.fullmatch, map(chr, range(256))))
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in `folder`, by default the one that TOKENIZER_DIR names."""
@@ -41,13 +46,24 @@ class Encoder:
     """Gives the ids of texts, without added special tokens, as bytes of `ID_TYPE`.
 
     If the tokenizer ignores white space, each distinct word is encoded once and remembered,
-    which is several times faster. Any other tokenizer gets the whole texts.
+    which is several times faster. Any other tokenizer gets the whole texts. Plain words also skip
+    the normalizer and the splitter, if those treat them letter by letter.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = load_tokenizer(definition)
         self._by_word = self._encode(_PROBE) == b"".join(map(self._encode, _PROBE.split()))
         self._known: dict[bytes, bytes] = {}
+        self._tokenize = self._tokenizer.model.tokenize
+        self._stops = {stop: self._encode(stop) for stop in ("", ".", ",")}
+        self._spelling = {ord(letter): self._spelled(letter) for letter in _LETTERS}
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._has_shortcut = not any(map(_PLAIN_WORD.fullmatch, added)) and all(
+            self._plain(word, stop) == self._encode(word + stop)
+            for word in (_LETTERS, _LETTERS[::-1], *_LETTERS)
+            for stop in self._stops
+        )
+        self._known.clear()
 
     def __call__(self, texts: Sequence[bytes]) -> list[bytes]:
         if not self._by_word:
@@ -55,7 +71,12 @@ class Encoder:
         if len(self._known) > _CACHED_WORDS:
             self._known.clear()
         split = [text.split() for text in texts]
-        unseen = list(set().union(*split).difference(self._known))
+        unseen = []
+        for word in set().union(*split).difference(self._known):
+            if plain := self._has_shortcut and _PLAIN_WORD.fullmatch(word.decode(errors="replace")):
+                self._known[word] = self._plain(*plain.groups())
+            else:
+                unseen.append(word)
         for first in range(0, len(unseen), _WORDS_PER_CALL):
             self._learn(unseen[first : first + _WORDS_PER_CALL])
         return [b"".join(map(self._known.__getitem__, words)) for words in split]
@@ -64,6 +85,19 @@ class Encoder:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, ID_TYPE).tobytes()
 
+    def _spelled(self, letter: str) -> str:
+        """A letter as the tokenizer's model gets it."""
+        splitter = self._tokenizer.pre_tokenizer
+        parts = splitter.pre_tokenize_str(letter) if splitter else [(letter, None)]
+        return "".join(part for part, _ in parts)
+
+    def _plain(self, letters: str, stop: str) -> bytes:
+        lowered = letters.lower()
+        if (ids := self._known.get(key := lowered.encode())) is None:
+            tokens = self._tokenize(lowered.translate(self._spelling))
+            ids = self._known[key] = np.array([token.id for token in tokens], ID_TYPE).tobytes()
+        return ids + self._stops[stop]
+
     def _learn(self, words: list[bytes]) -> None:
         """Encode `words` in one call, and tell their ids apart by the tokens' offsets."""
         decoded = [word.decode(errors="replace") for word in words]

@@ -60,6 +60,7 @@ def test_the_bound_sees_more_than_volume_and_the_fullest_bin_is_chosen():
 def test_the_encoder_gives_the_tokenizers_ids(name):
     draw, tokenizer = random.Random(5), Tokenizer.from_file(tokenizer_file(name))
     parts = [*"  \n\t\x0b\x1c\x85\xa0\0'aZeİΣ\u0301\u0323字7!😀", "'s", "<|endoftext|>", "words"]
+    parts += [*".,ÉßÿÞ", "Stop"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 20))) for _ in range(3000)]
     encoded = Encoder(read_definition(tokenizer_file(name)))([text.encode() for text in texts])
     expected = [each.ids for each in tokenizer.encode_batch(texts, add_special_tokens=False)]
