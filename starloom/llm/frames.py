@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ from starloom.session import new_folder
 _SMALL_FILE_BYTES = 32 * 1024 * 1024
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_Batch = TypeVar("_Batch")
+
 
 def whole_text() -> Column:
     """The text of a document, with null as empty."""
@@ -67,6 +70,16 @@ def by_size(texts: pa.Array, size: int) -> Iterator[slice]:
     return map(slice, edges, edges[1:])
 
 
+def releasing(batches: Iterable[_Batch]) -> Iterator[_Batch]:
+    """`batches`, with Arrow's spare memory given back after each.
+
+    Python workers outlive their tasks, and each would otherwise keep its peak for good.
+    """
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def places_in_runs(keys: np.ndarray) -> np.ndarray:
     """The place of each key in its run of equal keys: 7 7 9 9 9 gives 0 1 0 1 2."""
     places = np.arange(len(keys))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.llm.bins import best_fit_decreasing, fewest_bins
-from starloom.llm.frames import by_size, parts_for, places_in_runs, stored, texts_of
+from starloom.llm.frames import by_size, parts_for, places_in_runs, releasing, stored, texts_of
 from starloom.llm.tokenizer import ID_TYPE, Encoder, read_definition
 from starloom.operators.keys import assign_surrogate_keys
 from starloom.operators.skew import join_summary
@@ -44,7 +44,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = Encoder(definition)
-        for batch in batches:
+        for batch in releasing(batches):
             for part in by_size(batch["text"], _TEXT_BYTES_AT_ONCE):
                 raw = batch["text"][part].cast(pa.large_binary()).to_pylist()
                 rows, pieces = [], []

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.frames import by_size, on_all_cores, stored, texts_of, whole_text
+from starloom.llm.frames import by_size, on_all_cores, releasing, stored, texts_of, whole_text
 from starloom.llm.sentences import split_sentences
 from starloom.llm.string_kernel import LandmarkKernel
 
@@ -30,7 +30,7 @@ _SLOPE = 4.0
 # sentences, and one false alarm among them rejects it.
 _COSTS = (1.0, 0.25, 5.0)
 
-_SCORED_AT_ONCE = 16 << 20
+_SCORED_AT_ONCE = 8 << 20
 _EMBEDDED_AT_ONCE = 64 << 10
 _ROWS_AT_ONCE = 4_096
 
@@ -63,7 +63,7 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def worst_margin(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             kernel = LandmarkKernel(landmarks)
-            for texts in batches:
+            for texts in releasing(batches):
                 worst = np.full(len(texts), min(bias, -1.0))
                 for part in by_size(texts, _SCORED_AT_ONCE):
                     sentences = split_sentences(texts[part]).without_repeats()
