@@ -101,8 +101,8 @@ def _headers(warehouse: Warehouse, options: Namespace) -> None:
 
 def _standardize_files(warehouse: Warehouse, options: Namespace) -> list[Run]:
     """Take the files of a folder to Silver, as one batch or each as its own."""
-    dataset = _dataset(warehouse, options)
-    return silver.standardize_files(warehouse, dataset, options.folder, options.pattern, options.id)
+    dataset, folder = _dataset(warehouse, options), options.folder
+    return [silver.standardize_files(warehouse, dataset, folder, options.pattern, options.id)]
 
 
 def _watch(warehouse: Warehouse, options: Namespace) -> None:

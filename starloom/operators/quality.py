@@ -7,7 +7,6 @@ foreign-key rules count rows per key first, so a hot key costs them nothing.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 from operator import or_
@@ -35,24 +34,13 @@ _KEY_CHECKS = ("duplicate_key", "referential_integrity")
 # The checks that only a whole table can pass or fail.
 TABLE_WIDE_CHECKS = ("row_count_min", "duplicate_key")
 
-
-@dataclass(frozen=True)
-class CheckResult:
-    """The verdict on one rule: PASSED, WARNING, FAILED, SKIPPED (unknown) or ERROR (unfit)."""
-
-    rule: Rule
-    name: str
-    status: str
-    rows_checked: int | None = None
-    rows_failed: int = 0
-    expected: str | None = None
-    actual: str | None = None
-    message: str | None = None
-
-    @property
-    def fails_run(self) -> bool:
-        """Whether an error rule was broken, or could not be checked."""
-        return self.rule.severity == "error" and self.status in ("FAILED", "ERROR")
+# The verdict on a rule. Its status is PASSED, WARNING, FAILED, SKIPPED (unknown) or ERROR (unfit).
+# An error rule that is broken or unfit fails its run.
+_VERDICT_TYPE = (
+    "struct<name string, columns string, severity string, status string, fails_run boolean, "
+    "rows_checked bigint, rows_failed bigint, expected string, actual string, message string>"
+)
+VERDICTS_TYPE = f"array<{_VERDICT_TYPE}>"
 
 
 def violation(rows: DataFrame, rule: Rule) -> Column:
@@ -218,55 +206,75 @@ class Inspection:
         return groups.join(known.withColumn("_known", F.lit(True)), same, "left")
 
     def verdicts(
-        self,
-        counts: Row | None,
-        layer_rows: Mapping[str, int] | None = None,
-        broken_warning: str = "WARNING",
-    ) -> list[CheckResult]:
-        """Judge every rule from one row of `counts`; None stands for a group without rows.
+        self, layer_rows: Mapping[str, Column | int] | None = None, broken_warning: str = "WARNING"
+    ) -> Column:
+        """Judge every rule from a row of `counts`, as a column ``checks`` of `VERDICTS_TYPE`.
 
         A `row_count` rule compares each layer in `layer_rows` with its ``source`` entry.
         `broken_warning` is the status of a broken rule of severity ``warning``.
         """
-        numbers = counts.asDict() if counts else {}
-        size = numbers.get("rows_checked") or 0
-        results = []
+        size, results = F.coalesce("rows_checked", F.lit(0)), []
         for column, rule in self._rules.items():
             if rule.check not in CHECK_SETTINGS or (rule.check == "row_count" and not layer_rows):
                 message = f"check '{rule.check}' is not available here"
-                results.append(CheckResult(rule, rule.name, "SKIPPED", size, message=message))
+                results.append(_verdict(rule, rule.name, F.lit("SKIPPED"), size, message=message))
             elif obstacle := self._obstacles[column]:
-                results.append(CheckResult(rule, rule.name, "ERROR", size, message=obstacle))
+                results.append(_verdict(rule, rule.name, F.lit("ERROR"), size, message=obstacle))
             else:
-                failed = numbers.get(column) or 0
+                is_counted = rule.check in (*_ERROR_REASONS, *_KEY_CHECKS)
+                failed = F.coalesce(column, F.lit(0)) if is_counted else F.lit(0)
                 broken = "FAILED" if rule.severity == "error" else broken_warning
                 for name, holds, expected, actual in _comparisons(rule, size, failed, layer_rows):
-                    status = "PASSED" if holds else broken
-                    results.append(
-                        CheckResult(rule, name, status, size, failed, str(expected), str(actual))
-                    )
-        return results
-
-
-def error_row_count(results: Sequence[CheckResult]) -> int:
-    """How many rows the judged rules send to the error table."""
-    return sum(
-        result.rows_failed
-        for result in results
-        if result.rule.severity == "error" and result.rule.check in _ERROR_REASONS
-    )
+                    status = F.when(holds, "PASSED").otherwise(broken)
+                    results.append(_verdict(rule, name, status, size, failed, expected, actual))
+        return F.array(*results).cast(VERDICTS_TYPE).alias("checks")
+
+    def judge(self, **options: object) -> list[Row]:
+        """The `verdicts` on the table as a whole."""
+        return self.counts().select(self.verdicts(**options)).first().checks
+
+    def error_rows(self) -> Column:
+        """How many rows a row of `counts` sends to the error table."""
+        rejecting = _rejecting(self._rows, list(self._rules.values()))
+        sent = [F.col(name) for name, rule in self._rules.items() if rule in rejecting]
+        return sum(sent, F.lit(0))
+
+
+def unchecked(rule: Rule, reason: str) -> Row:
+    """The verdict on a rule that a run never got to."""
+    return Row(**_described(rule, rule.name), status="SKIPPED", rows_failed=0, message=reason)
+
+
+def _described(rule: Rule, name: str) -> dict[str, str | None]:
+    columns = ",".join(rule.checked_columns) or None
+    return {"name": name, "columns": columns, "severity": rule.severity}
+
+
+def _verdict(
+    rule: Rule,
+    name: str,
+    status: Column,
+    size: Column,
+    failed: Column | int = 0,
+    expected: object = None,
+    actual: Column | None = None,
+    message: str | None = None,
+) -> Column:
+    fails_run = status.isin("FAILED", "ERROR") if rule.severity == "error" else False
+    findings = (status, fails_run, size, failed, expected, actual, message)
+    return F.struct(*map(F.lit, (*_described(rule, name).values(), *findings))).cast(_VERDICT_TYPE)
 
 
 def _comparisons(
-    rule: Rule, size: int, failed: int, layer_rows: Mapping[str, int] | None
-) -> list[tuple[str, bool, object, int]]:
+    rule: Rule, size: Column, failed: Column, layer_rows: Mapping[str, Column | int] | None
+) -> list[tuple[str, Column, object, Column]]:
     """What a rule compares, as (check name, whether it holds, expected, actual)."""
     if rule.check == "row_count":
-        source = layer_rows["source"]
+        counts = {layer: F.lit(count) for layer, count in layer_rows.items()}
+        source = counts.pop("source")
         return [
             (f"row_count_{layer}_vs_source", count == source, source, count)
-            for layer, count in layer_rows.items()
-            if layer != "source"
+            for layer, count in counts.items()
         ]
     if rule.check == "row_count_min":
         return [(rule.name, size >= rule.min, f">= {rule.min}", size)]

@@ -12,10 +12,12 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starloom.operators.quality import CheckResult
-from starloom.session import run_together
+from starloom.operators.quality import VERDICTS_TYPE, unchecked
+from starloom.session import checkpointed, run_together
 from starloom.specs import Rule
 from starloom.storage.logs import Log
 
@@ -45,6 +47,8 @@ LOGS = {
     "watermark_log": WATERMARK_LOG_SCHEMA,
 }
 
+_ROW_COUNTS = ("rows_read", "rows_written", "rows_rejected")
+
 _logger = logging.getLogger(__name__)
 
 
@@ -57,6 +61,9 @@ class Run:
     """What one job did to one table. Jobs return it, and it becomes a row of the run log.
 
     `details` holds the job's further counts and `checks` the verdicts of its quality rules.
+
+    A job that handles many batches at once is logged as one run for each row of `batches`, whose
+    columns take the place of the fields with their names. The fields then hold the totals.
     """
 
     pipeline_name: str
@@ -74,14 +81,32 @@ class Run:
     error_message: str | None = None
     error_stacktrace: str | None = None
     details: dict[str, object] = field(default_factory=dict)
-    checks: list[CheckResult] = field(default_factory=list)
-    parts: list[Run] = field(default_factory=list)
+    checks: list[Row] = field(default_factory=list)
+    batches: DataFrame | None = None
 
-    def split(self, batch_ids: Sequence[str]) -> list[Run]:
-        """Log this run as one run per batch, for a job that handles many batches at once."""
-        objects = (self.pipeline_name, self.layer, self.source_object, self.target_object)
-        self.parts = [Run(*objects, batch_id, self.started_at) for batch_id in batch_ids]
-        return self.parts
+    def split(self, batches: DataFrame) -> None:
+        """Give each of the judged `batches` its status, and add them up; no batch is SKIPPED.
+
+        They have a ``batch_id``, their ``checks``, any of a run's row counts and, as a struct,
+        any ``details``.
+        """
+        status = F.when(F.array_contains("checks.fails_run", True), "DQ_FAILED").otherwise("OK")
+        self.batches = checkpointed(batches.withColumn("status", status))
+        counts = [name for name in _ROW_COUNTS if name in batches.columns]
+        size, failed, some_batch, *totals = self.batches.agg(
+            F.count("*"),
+            F.count_if(F.col("status") == "DQ_FAILED"),
+            F.max("batch_id"),
+            *map(F.sum, counts),
+        ).first()
+        if not size:
+            self.status, self.batches = "SKIPPED", None
+            return
+        self.status = "DQ_FAILED" if failed else "OK"
+        self.batch_id = some_batch if size == 1 else None
+        self.details |= {"batches": size, "failed_batches": failed}
+        for name, total in zip(counts, totals, strict=True):
+            setattr(self, name, total)
 
 
 class Audit:
@@ -132,40 +157,44 @@ class Audit:
         try:
             yield run
         except BaseException as error:
-            for part in run.parts or [run]:
-                _mark_failed(part, error, rules)
+            _mark_failed(run, error, rules)
             raise
         else:
-            for part in run.parts or [run]:
-                if any(check.fails_run for check in part.checks):
-                    part.details["load_status"] = part.status
-                    part.status = "DQ_FAILED"
+            if any(check.fails_run for check in run.checks):
+                run.details["load_status"] = run.status
+                run.status = "DQ_FAILED"
         finally:
-            self._record(run.parts or [run])
+            self._record(run)
 
-    def _record(self, runs: Sequence[Run]) -> None:
+    def _record(self, run: Run) -> None:
         """Write both logs. The data is already loaded, so a failure here is only reported."""
-        now, day = self._clock(), runs[0].started_at.date()
-        for run in runs:
-            run.completed_at = now
+        run.completed_at, day = self._clock(), run.started_at.date()
         try:
-            run_records = [self._run_record(run) for run in runs]
-            check_records = [_check_record(run, check) for run in runs for check in run.checks]
-            writes = [
-                partial(self.runs.append_records, run_records, day),
-                partial(self.checks.append_records, check_records, day),
-            ]
+            rows = self._run_rows(run)
+            writes = [partial(self.runs.append, rows, day)]
+            if run.checks or run.batches is not None:
+                writes.append(partial(self.checks.append, _check_rows(rows), day))
             run_together(self._spark, writes)
         except Exception:
-            _logger.exception("could not log the run on %s", runs[0].target_object)
+            _logger.exception("could not log the run on %s", run.target_object)
 
-    def _run_record(self, run: Run) -> dict[str, object]:
-        return {
+    def _run_rows(self, run: Run) -> DataFrame:
+        """The run, or each of its batches, as a row of the run log with its ``checks``."""
+        values = {
             **vars(run),
             **self._origin,
             "duration_seconds": (run.completed_at - run.started_at).total_seconds(),
             "run_metadata": json.dumps(run.details, default=str) if run.details else None,
         }
+        columns = {name: F.lit(values[name]) for name in StructType.fromDDL(RUN_LOG_SCHEMA).names}
+        checks = json.dumps([check.asDict() for check in run.checks])
+        columns["checks"] = F.from_json(F.lit(checks), VERDICTS_TYPE)
+        if run.batches is None or (run.status == "FAILED" and run.batches.isEmpty()):
+            return self._spark.sql("VALUES 1").withColumns(columns)
+        own = run.batches.columns
+        columns["run_id"] = _batch_run_id(run)
+        columns["run_metadata"] = F.to_json("details") if "details" in own else F.lit(None)
+        return run.batches.withColumns({name: columns[name] for name in columns if name not in own})
 
 
 def _mark_failed(run: Run, error: BaseException, rules: Sequence[Rule]) -> None:
@@ -173,24 +202,30 @@ def _mark_failed(run: Run, error: BaseException, rules: Sequence[Rule]) -> None:
     run.error_message = f"{type(error).__name__}: {error}"
     run.error_stacktrace = "".join(traceback.format_exception(error))
     reason = "the run failed before this check"
-    run.checks = run.checks or [CheckResult(r, r.name, "SKIPPED", message=reason) for r in rules]
-
-
-def _check_record(run: Run, check: CheckResult) -> dict[str, object]:
-    return {
-        "check_id": _new_id(),
-        "run_id": run.run_id,
-        "batch_id": run.batch_id,
-        "check_name": check.name,
-        "target_table": run.target_object,
-        "column_name": ",".join(check.rule.checked_columns) or None,
-        "check_status": check.status,
-        "expected_value": check.expected,
-        "actual_value": check.actual,
-        "row_count": check.rows_failed,
-        "checked_at": run.completed_at,
-        "severity": check.rule.severity,
-        "rows_checked": check.rows_checked,
-        "pipeline_name": run.pipeline_name,
-        "message": check.message,
-    }
+    run.checks = run.checks or [unchecked(rule, reason) for rule in rules]
+
+
+def _batch_run_id(run: Run) -> Column:
+    """A UUID for each batch, which both logs and every retried task work out alike."""
+    digits = F.md5(F.concat(F.lit(run.run_id), "batch_id"))
+    return F.regexp_replace(digits, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+
+
+def _check_rows(runs: DataFrame) -> DataFrame:
+    return runs.withColumn("verdict", F.explode("checks")).selectExpr(
+        "uuid() AS check_id",
+        "run_id",
+        "batch_id",
+        "verdict.name AS check_name",
+        "target_object AS target_table",
+        "verdict.columns AS column_name",
+        "verdict.status AS check_status",
+        "verdict.expected AS expected_value",
+        "verdict.actual AS actual_value",
+        "verdict.rows_failed AS row_count",
+        "completed_at AS checked_at",
+        "verdict.severity",
+        "verdict.rows_checked",
+        "pipeline_name",
+        "verdict.message",
+    )

@@ -21,7 +21,7 @@ from starloom.operators.star import Sources
 from starloom.plans.audit import Run
 from starloom.plans.bridge import Bridge, create_bridge
 from starloom.plans.dimensions import last_keys
-from starloom.plans.gold import gold_run, source_extent
+from starloom.plans.gold import check_rows, gold_run, source_extent
 from starloom.plans.warehouse import Warehouse
 from starloom.session import run_together
 from starloom.specs import Fact
@@ -71,13 +71,13 @@ def check_fact(warehouse: Warehouse, spec: Fact, upserted: Upserted, run: Run) -
     is_written = among(POSTING, upserted.written.values(POSTING)) & (F.col(SIGN) > 0)
     on_table = [r for r in spec.rules if spec.rule_scope == "table" or r.check in TABLE_WIDE_CHECKS]
     whole = Inspection(entries, on_table, warehouse.parents_of(on_table), SIGN)
-    counts = whole.counts(written=is_written, flagged=F.col("needs_resolution")).first()
+    counted = whole.counts(written=is_written, flagged=F.col("needs_resolution"))
+    counts = counted.select("*", whole.verdicts(broken_warning="FAILED")).first()
     run.rows_written = counts.written or 0
     run.details |= {"rows_total": counts.rows_checked or 0, "rows_unresolved": counts.flagged or 0}
-    run.checks = whole.verdicts(counts, broken_warning="FAILED")
+    run.checks = counts.checks
     if on_load := [rule for rule in spec.rules if rule not in on_table]:
-        part = Inspection(upserted.written.read(), on_load, warehouse.parents_of(on_load))
-        run.checks += part.verdicts(part.counts().first(), broken_warning="FAILED")
+        run.checks += check_rows(warehouse, upserted.written.read(), on_load)
 
 
 def create_fact(warehouse: Warehouse, spec: Fact, source: DataFrame) -> None:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from starloom.batches import batch_sizes
 from starloom.operators.calendar import date_dimension
-from starloom.operators.quality import CheckResult, Inspection
+from starloom.operators.quality import Inspection
 from starloom.plans.audit import Run
 from starloom.plans.warehouse import Warehouse
 from starloom.specs import Calendar, Dimension, Fact, Rule
@@ -24,12 +24,11 @@ def gold_run(
     return warehouse.audit.track("gold_load", "gold", source, target, load_id, spec.rules)
 
 
-def check_rows(warehouse: Warehouse, rows: DataFrame, rules: Sequence[Rule]) -> list[CheckResult]:
+def check_rows(warehouse: Warehouse, rows: DataFrame, rules: Sequence[Rule]) -> list[Row]:
     """Judge stored Gold `rows`. Nothing is removed, and any broken rule is reported FAILED."""
     if not rules:
         return []
-    inspection = Inspection(rows, rules, warehouse.parents_of(rules))
-    return inspection.verdicts(inspection.counts().first(), broken_warning="FAILED")
+    return Inspection(rows, rules, warehouse.parents_of(rules)).judge(broken_warning="FAILED")
 
 
 def source_extent(rows: DataFrame) -> tuple[int, str | None]:

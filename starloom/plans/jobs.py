@@ -56,7 +56,7 @@ def run_job(
         case "ingest":
             return [ingest_dataset(warehouse, spec, load_id)]
         case "standardize":
-            return standardize_batches(warehouse, spec, batches, (landed or {}).get(table))
+            return [standardize_batches(warehouse, spec, batches, (landed or {}).get(table))]
         case "calendar":
             return [load_calendar(warehouse, spec, load_id)]
         case "dimension":

@@ -1,26 +1,27 @@
 """From landing through Bronze to Silver, with validation and quarantine.
 
 Any number of batches go through in one set of Spark jobs. Each is still counted, judged and
-logged as a run of its own, and replaces its own partition, so a retry adds no row twice.
+logged as a run of its own, and replaces its own partition, so a retry adds no row twice. Counts,
+verdicts and log rows stay in Spark; only the names of the partitions go through the catalog.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from contextlib import AbstractContextManager
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.batches import ALL_BATCHES, Batches, batch_sizes
+from starloom.batches import ALL_BATCHES, Batches
 from starloom.operators.conform import enforce_required
-from starloom.operators.quality import Inspection, error_row_count, is_rejected, quarantine_rows
+from starloom.operators.quality import Inspection, is_rejected, quarantine_rows
 from starloom.operators.standardize import apply_schema, silver_rules, stamp_batch, standardize
 from starloom.plans.audit import Run
 from starloom.plans.warehouse import Warehouse
-from starloom.session import empty_frame, run_together
+from starloom.session import checkpointed, empty_frame, records_frame, run_together, union_all
 from starloom.sources.files import FileSource
 from starloom.specs import Dataset
 from starloom.storage.layout import needs_shuffle, partition_census
@@ -32,18 +33,19 @@ def standardize_batches(
     dataset: Dataset,
     batches: Batches = ALL_BATCHES,
     landed: DataFrame | None = None,
-) -> list[Run]:
-    """Load `batches` of the dataset's landing table, or of `landed`; return a run for each.
+) -> Run:
+    """Load `batches` of the dataset's landing table, or of `landed`.
 
-    A run's status is DQ_FAILED if an error rule is broken, else OK. Its details are
-    ``bronze_rows`` and ``error_rows``.
+    Each of the run's `batches` has the status DQ_FAILED if an error rule is broken, else OK. Its
+    details are ``bronze_rows`` and ``error_rows``.
     """
     with _silver_run(warehouse, dataset, f"landing.{dataset.name}") as run:
-        run.split(batches.ids or ())
+        named = batches.ids or ()
+        run.batches = _listed(warehouse, named)
         if landed is None:
             landed = warehouse.landed_rows(dataset, batches)
-        _load(warehouse, dataset, apply_schema(batches.select(landed), dataset), run)
-    return run.parts
+        _load(warehouse, dataset, apply_schema(batches.select(landed), dataset), named, run)
+    return run
 
 
 def standardize_files(
@@ -52,22 +54,23 @@ def standardize_files(
     folder: str,
     pattern: str | None = None,
     batch_id: str | None = None,
-) -> list[Run]:
+) -> Run:
     """Load the matching files of `folder`, all as `batch_id` if that is given.
 
     Otherwise a file belongs to the batch that its folder names, or is a batch by itself.
     """
     with _silver_run(warehouse, dataset, folder) as run:
-        run.split([batch_id] if batch_id else [])
+        named = [batch_id] if batch_id else []
+        run.batches = _listed(warehouse, named)
         source = FileSource(warehouse.spark, folder, dataset.files, pattern)
         rows = source.typed_rows(dataset)
         if batch_id:
             rows = rows.withColumn("batch_id", F.lit(batch_id))
         elif "batch_id" not in rows.columns:
-            run.split(source.names)
+            named, run.batches = source.names, _listed(warehouse, source.names)
             rows = rows.withColumn("batch_id", F.col("source_file"))
-        _load(warehouse, dataset, rows, run)
-    return run.parts
+        _load(warehouse, dataset, rows, named, run)
+    return run
 
 
 def standardize_datasets(
@@ -83,10 +86,10 @@ def standardize_datasets(
         partial(standardize_batches, warehouse, warehouse.model.datasets[name], batches, rows)
         for name, rows in landed.items()
     ]
-    return [run for runs in run_together(warehouse.spark, loads) for run in runs]
+    return run_together(warehouse.spark, loads)
 
 
-def inspect_batches(warehouse: Warehouse, dataset: Dataset, landed: DataFrame) -> list[Run]:
+def inspect_batches(warehouse: Warehouse, dataset: Dataset, landed: DataFrame) -> Run:
     """Evaluate and log the dataset's rules on every batch of `landed` without loading it.
 
     No layer is written that could lose a row, so a `row_count` rule always passes here.
@@ -96,12 +99,11 @@ def inspect_batches(warehouse: Warehouse, dataset: Dataset, landed: DataFrame) -
     with warehouse.audit.track("inspect", "silver", source, target, rules=rules) as run:
         rows = standardize(apply_schema(landed, dataset), dataset)
         inspection = Inspection(rows, rules, warehouse.parents_of(rules))
-        counts = _by_batch(inspection.counts(["batch_id"]))
-        for part in run.split(sorted(counts)):
-            part.rows_read = counts[part.batch_id].rows_checked
-            layer_rows = dict.fromkeys(("source", "bronze", "silver"), part.rows_read)
-            part.checks = inspection.verdicts(counts[part.batch_id], layer_rows)
-    return run.parts
+        size = F.col("rows_checked")
+        checks = inspection.verdicts(dict.fromkeys(("source", "bronze", "silver"), size))
+        counts = inspection.counts(["batch_id"])
+        run.split(counts.select("batch_id", size.alias("rows_read"), checks))
+    return run
 
 
 def create_silver(warehouse: Warehouse, dataset: Dataset) -> None:
@@ -116,18 +118,11 @@ def create_silver(warehouse: Warehouse, dataset: Dataset) -> None:
 
 
 def store_rejected(
-    warehouse: Warehouse,
-    dataset: Dataset,
-    rows: DataFrame,
-    rejected_at: datetime,
-    batch_ids: Sequence[str] = (),
+    warehouse: Warehouse, dataset: Dataset, rows: DataFrame, rejected_at: datetime
 ) -> None:
-    """Add to the error table the standardized `rows` that break an error rule.
-
-    Other batches stay. A batch in `batch_ids` that is clean now loses its earlier errors.
-    """
+    """Add to the error table the standardized `rows` that break an error rule, batch by batch."""
     errors = quarantine_rows(rows, silver_rules(dataset), rejected_at)
-    warehouse.table("silver", dataset.error_table_name).write_batches(errors, batch_ids)
+    warehouse.table("silver", dataset.error_table_name).write_batches(errors)
 
 
 def roll_back_batch(warehouse: Warehouse, dataset: Dataset, batch_id: str) -> Run:
@@ -154,55 +149,68 @@ def _silver_run(warehouse: Warehouse, dataset: Dataset, source: str) -> Abstract
     return warehouse.audit.track("standardize", "silver", source, target, rules=rules)
 
 
-def _load(warehouse: Warehouse, dataset: Dataset, typed: DataFrame, run: Run) -> None:
-    """Write the three tables from `typed` rows, and fill in one part of `run` per batch."""
+def _listed(warehouse: Warehouse, batch_ids: Collection[str]) -> DataFrame | None:
+    records = [{"batch_id": batch_id} for batch_id in dict.fromkeys(batch_ids)]
+    return records_frame(warehouse.spark, records, "batch_id string") if records else None
+
+
+def _load(
+    warehouse: Warehouse, dataset: Dataset, typed: DataFrame, named: Collection[str], run: Run
+) -> None:
+    """Write the three tables from `typed` rows, and split `run` into its batches.
+
+    The `named` batches, which `run` lists already, are replaced and logged even without rows.
+    """
     spark, rules = warehouse.spark, silver_rules(dataset)
     bronze_table = warehouse.table("bronze", dataset.name)
+    silver_table = warehouse.table("silver", dataset.name)
+    error_table = warehouse.table("silver", dataset.error_table_name)
+
+    def count_source() -> tuple[DataFrame, bool]:
+        census = checkpointed(partition_census(typed, ["batch_id"]))
+        return census.selectExpr("batch_id", "size AS rows_read"), needs_shuffle(census)
+
     write_bronze = partial(bronze_table.stage, stamp_batch(typed, run.started_at), rebalance=False)
-    count_source = partial(partition_census, typed, ["batch_id"])
-    bronze, census = run_together(spark, [write_bronze, count_source])
-    source_sizes = {batch.batch_id: batch.size for batch in census}
-    batch_ids = sorted({*source_sizes, *(part.batch_id for part in run.parts)})
-    run.status = "OK" if run.split(batch_ids) else "SKIPPED"
+    bronze, (source_sizes, rebalance) = run_together(spark, [write_bronze, count_source])
+    if named:
+        source_sizes = union_all([source_sizes, run.batches])
+    run.batches = source_sizes.select("batch_id").distinct()
 
     # Everything below reads Bronze, so landed text is parsed only once.
     rows = standardize(bronze.read(), dataset)
+    batch_ids = {*named, *bronze.values("batch_id")}
     bronze_table.publish(bronze, replacing=_replaced(dataset.bronze_mode, batch_ids))
     inspection = Inspection(rows, rules, warehouse.parents_of(rules))
     rejected = is_rejected(rows, rules)
     kept = rows if dataset.keep_rejected else rows.where(~rejected)
-    kept = enforce_required(kept, dataset.required)
-
-    def write_silver() -> dict[str, int]:
-        silver = warehouse.table("silver", dataset.name)
-        replacing = _replaced(dataset.silver_mode, batch_ids)
-        return batch_sizes(silver.overwrite(kept, replacing, needs_shuffle(census)).read())
-
-    def inspect_and_quarantine() -> dict[str, Row]:
-        found = _by_batch(inspection.counts(["batch_id"], rejected=rejected))
-        dirty = Batches.named(*(batch_id for batch_id, batch in found.items() if batch.rejected))
-        store_rejected(warehouse, dataset, dirty.select(rows), run.started_at, batch_ids)
-        return found
-
-    silver_sizes, counts = run_together(spark, [write_silver, inspect_and_quarantine])
-    for part in run.parts:
-        part.rows_read = source_sizes.get(part.batch_id, 0)
-        part.rows_written = silver_sizes.get(part.batch_id, 0)
-        _judge(part, dataset, inspection, counts.get(part.batch_id))
-
-
-def _judge(run: Run, dataset: Dataset, inspection: Inspection, counts: Row | None) -> None:
-    """Add one batch's verdicts. Quarantined rows count towards Silver: they are not lost."""
-    bronze_rows, run.rows_rejected = (counts.rows_checked, counts.rejected) if counts else (0, 0)
-    accounted = run.rows_written + (0 if dataset.keep_rejected else run.rows_rejected)
-    layer_rows = {"source": run.rows_read, "bronze": bronze_rows, "silver": accounted}
-    run.checks = inspection.verdicts(counts, layer_rows)
-    run.details |= {"bronze_rows": bronze_rows, "error_rows": error_row_count(run.checks)}
-
-
-def _replaced(mode: str, batch_ids: list[str]) -> PartitionFilter:
-    return EVERY_PARTITION if mode == "overwrite" else partitions_where(batch_id=set(batch_ids))
-
-
-def _by_batch(counts: DataFrame) -> dict[str, Row]:
-    return {row.batch_id: row for row in counts.collect()}
+    steps = [
+        partial(silver_table.stage, enforce_required(kept, dataset.required), rebalance),
+        partial(error_table.stage, quarantine_rows(rows, rules, run.started_at)),
+        partial(checkpointed, inspection.counts(["batch_id"], rows_rejected=rejected)),
+    ]
+    silver, errors, counts = run_together(spark, steps)
+    batch_ids |= silver.values("batch_id") | errors.values("batch_id")
+    silver_table.publish(silver, replacing=_replaced(dataset.silver_mode, batch_ids))
+    error_table.publish(errors, replacing=partitions_where(batch_id=batch_ids))
+
+    silver_sizes = silver.read().groupBy("batch_id").agg(F.count("*").alias("rows_written"))
+    run.split(_judged(union_all([source_sizes, counts, silver_sizes]), dataset, inspection))
+
+
+def _judged(counts: DataFrame, dataset: Dataset, inspection: Inspection) -> DataFrame:
+    """One judged row per batch. Quarantined rows count towards Silver: they are not lost."""
+    names = counts.drop("batch_id").columns
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]
+    accounted = F.col("rows_written") + (0 if dataset.keep_rejected else F.col("rows_rejected"))
+    layers = {"source": F.col("rows_read"), "bronze": F.col("rows_checked"), "silver": accounted}
+    details = layers["bronze"].alias("bronze_rows"), inspection.error_rows().alias("error_rows")
+    return (
+        counts.groupBy("batch_id")
+        .agg(*sums)
+        .withColumns({"details": F.struct(*details), "checks": inspection.verdicts(layers)})
+        .select("batch_id", "rows_read", "rows_written", "rows_rejected", "details", "checks")
+    )
+
+
+def _replaced(mode: str, batch_ids: Collection[str]) -> PartitionFilter:
+    return EVERY_PARTITION if mode == "overwrite" else partitions_where(batch_id=batch_ids)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.skew import fits_broadcast
@@ -23,7 +23,7 @@ _FEW_TASKS = 2
 _SMALL_WRITE_TASKS = 8
 
 
-def partition_census(rows: DataFrame, partition_by: Sequence[str]) -> list[Row]:
+def partition_census(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """For each partition: its `size` in rows, roughly how many `tasks` hold it, and the `first`.
 
     This computes the partition columns of `rows`, so it suits rows that come from a scan.
@@ -33,20 +33,19 @@ def partition_census(rows: DataFrame, partition_by: Sequence[str]) -> list[Row]:
         rows.select(*partition_by, F.spark_partition_id().alias("_task"))
         .groupBy(*partition_by)
         .agg(F.count("*").alias("size"), tasks.alias("tasks"), F.min("_task").alias("first"))
-        .collect()
     )
 
 
-def needs_shuffle(census: Sequence[Row]) -> bool:
+def needs_shuffle(census: DataFrame) -> bool:
     """Whether the counted rows would be written badly as they lie.
 
     That is so if the files would be small, and either each partition would get many of them or
     a task or two would have to create them all.
     """
-    files, rows = sum(part.tasks for part in census), sum(part.size for part in census)
-    writers = len({part.first for part in census})
-    is_scattered = files > _FEW_FILES * len(census)
-    is_serial = writers <= _FEW_TASKS and len(census) > _SMALL_WRITE_TASKS
+    totals = F.count("*"), F.sum("tasks"), F.sum("size"), F.approx_count_distinct("first")
+    partitions, files, rows, writers = (total or 0 for total in census.agg(*totals).first())
+    is_scattered = files > _FEW_FILES * partitions
+    is_serial = writers <= _FEW_TASKS and partitions > _SMALL_WRITE_TASKS
     return rows < _MANY_ROWS * files and (is_scattered or is_serial)
 
 

@@ -37,8 +37,8 @@ def test_landing(warehouse, folder):
 
 
 def test_standardizing(warehouse, folder):
-    runs = standardize_files(warehouse, SALES, str(folder))
-    assert {run.batch_id: run.rows_read for run in runs} == Counter(name for name, _ in EXPECTED)
+    batches = standardize_files(warehouse, SALES, str(folder)).batches
+    assert dict(listed(batches, "batch_id", "rows_read")) == Counter(name for name, _ in EXPECTED)
     assert bag(warehouse.serve("bronze", SALES.name), "batch_id", "sales_id") == EXPECTED
 
 

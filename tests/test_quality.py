@@ -15,8 +15,7 @@ def rows(spark):
 
 
 def judged(rows, *rules, parents=None, **options):
-    inspection = Inspection(rows, rules, parents)
-    results = inspection.verdicts(inspection.counts().first(), **options)
+    results = Inspection(rows, rules, parents).judge(**options)
     return {result.name: (result.status, result.rows_failed) for result in results}
 
 

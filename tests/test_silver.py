@@ -30,7 +30,7 @@ SALES_ROWS = [
 def load(warehouse, *rows, batches=ALL_BATCHES):
     dataset = warehouse.model.datasets[SALES.name]
     landed = feed(warehouse.spark, SALES, *rows)
-    return silver.standardize_batches(warehouse, dataset, batches, landed)
+    return sorted(silver.standardize_batches(warehouse, dataset, batches, landed).batches.collect())
 
 
 def with_settings(warehouse, **settings):
@@ -90,8 +90,39 @@ def test_write_modes_and_keeping_rejected_rows(warehouse):
 def test_each_file_is_a_batch_even_without_rows(warehouse, tmp_path):
     write_file(tmp_path / "in" / "a.csv", SALES_HEADER, "S1,2026-03-01,C1,P1")
     write_file(tmp_path / "in" / "b.csv", SALES_HEADER)
-    runs = silver.standardize_files(warehouse, SALES, str(tmp_path / "in"))
-    assert [(run.batch_id, run.rows_written) for run in runs] == [("a.csv", 1), ("b.csv", 0)]
+    run = silver.standardize_files(warehouse, SALES, str(tmp_path / "in"))
+    assert sorted(listed(run.batches, "batch_id", "rows_written")) == [("a.csv", 1), ("b.csv", 0)]
+
+
+def test_a_thousand_files_are_judged_and_logged_without_collecting_them(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    for number in range(1_000):
+        line = f"S{number},2026-03-01,{'C1' if number % 10 else ''},P1"
+        write_file(tmp_path / "in" / f"{number}.csv", SALES_HEADER, line)
+    frame_type, collected = type(spark.range(0)), []
+    collect = frame_type.collect
+
+    def watched(rows):
+        collected.append(collect(rows))
+        return collected[-1]
+
+    monkeypatch.setattr(frame_type, "collect", watched)
+    run = silver.standardize_files(warehouse, SALES, str(tmp_path / "in"))
+    assert sum(map(len, collected)) < 10
+    totals = (run.status, run.rows_read, run.rows_written, run.rows_rejected)
+    assert totals == ("DQ_FAILED", 1_000, 900, 100)
+    assert run.details == {"batches": 1_000, "failed_batches": 100}
+
+    logged = warehouse.audit.runs.read()
+    assert bag(logged, "status", "rows_written") == {("OK", 1): 900, ("DQ_FAILED", 0): 100}
+    checks = warehouse.audit.checks.read().join(logged, "run_id").dropDuplicates(["check_id"])
+    assert bag(checks, "check_status") == {("PASSED",): 6_900, ("FAILED",): 100}
+
+
+def test_a_load_without_batches_is_logged_as_skipped(spark, warehouse):
+    run = silver.standardize_batches(warehouse, SALES, landed=feed(spark, SALES))
+    assert listed(warehouse.audit.runs.read(), "run_id", "status") == [(run.run_id, "SKIPPED")]
 
 
 def test_a_silver_rule_can_refer_to_another_silver_table(spark, warehouse):
