@@ -2,6 +2,8 @@
 
 A toxic document is mostly harmless sentences, so its label cannot simply be handed down. The
 blame goes to the sentences with the word stems that best tell toxic documents from clean ones.
+A document that has a stem in several forms counts for more, so that a much inflected insult is
+noticed in a language with few labels.
 """
 
 from __future__ import annotations
@@ -22,9 +24,11 @@ from starloom.llm.sentences import Sentences, split_sentences
 _STEM_LENGTHS = (4, 5, 24)
 _MOST_CUES = 20_000
 
-# A cue has this log-likelihood ratio at least, and is this many times as common in toxic texts.
+# A cue has this log-likelihood ratio at least, is this many times as common in toxic texts as in
+# clean ones, and occurs in this many toxic texts.
 _LEAST_EVIDENCE = 9.0
 _LEAST_LIFT = 12
+_LEAST_TEXTS = 3
 
 _BYTES_AT_ONCE = 4 << 20
 
@@ -59,19 +63,23 @@ def _stems(words: pa.Array) -> list[pa.Array]:
     return [pc.utf8_slice_codeunits(pc.utf8_rpad(words, size), 0, size) for size in _STEM_LENGTHS]
 
 
-def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _weigh_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each stem's weight in toxic and in clean texts; a text adds 1 + log(its forms of it)."""
     for sentences, labels in _split(batches):
         owners = np.repeat(sentences.texts, sentences.lengths)
+        pairs = np.sort(sentences.words.astype(np.int64) * len(labels) + owners)
+        forms, owners = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(labels))
         for stems in (each.dictionary_encode() for each in _stems(sentences.vocabulary)):
-            found = stems.indices.to_numpy().astype(np.int64)[sentences.words]
-            pairs = np.sort(found * len(labels) + owners)
-            stem, text = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(labels))
-            size = len(stems.dictionary)
+            found = stems.indices.to_numpy().astype(np.int64)[forms]
+            pairs, n_forms = np.unique(found * len(labels) + owners, return_counts=True)
+            stem, text = np.divmod(pairs, len(labels))
+            weights, is_toxic, size = 1 + np.log(n_forms), labels[text] == 1, len(stems.dictionary)
             yield pa.record_batch(
                 {
                     "stem": stems.dictionary,
-                    "texts": np.bincount(stem, minlength=size),
-                    "toxic": np.bincount(stem[labels[text] == 1], minlength=size),
+                    "toxic": np.bincount(stem, weights * is_toxic, size).astype(float),
+                    "clean": np.bincount(stem, weights * ~is_toxic, size).astype(float),
+                    "toxic_texts": np.bincount(stem[is_toxic], minlength=size),
                 }
             )
 
@@ -80,14 +88,18 @@ def _cues(sample: DataFrame) -> pa.Table:
     """The ``stem`` and ``evidence`` (a log-likelihood ratio) of stems that mark toxic texts."""
     share = sample.agg(F.avg("label")).first()[0] or 0.0
     share = min(max(share, 1e-6), 1 - 1e-6)
-    counts = sample.mapInArrow(_count_stems, "stem string, texts long, toxic long")
-    purity = F.try_divide(F.sum("toxic"), F.sum("texts"))
+    schema = "stem string, toxic double, clean double, toxic_texts long"
+    purity = F.try_divide(F.sum("toxic"), F.sum("toxic") + F.sum("clean"))
     toxic_part = F.sum("toxic") * (F.log(purity) - math.log(share))
-    clean_part = F.sum(F.expr("texts - toxic")) * (F.log(1 - purity) - math.log(1 - share))
-    evidence = toxic_part + F.coalesce(clean_part, F.lit(0.0))
+    clean_part = F.sum("clean") * (F.log(1 - purity) - math.log(1 - share))
+    # Rounded, so that the order in which tasks finish decides nothing.
+    evidence = F.round(toxic_part + F.coalesce(clean_part, F.lit(0.0)), 6)
+    support = F.sum("toxic_texts").alias("support")
     return (
-        counts.groupBy("stem")
-        .agg(evidence.alias("evidence"), purity.alias("purity"))
+        sample.mapInArrow(_weigh_stems, schema)
+        .groupBy("stem")
+        .agg(evidence.alias("evidence"), purity.alias("purity"), support)
+        .where(F.col("support") >= _LEAST_TEXTS)
         .where(F.col("purity") >= _LEAST_LIFT * share / (_LEAST_LIFT * share + 1 - share))
         .where(F.col("evidence") >= _LEAST_EVIDENCE)
         .orderBy(F.desc("evidence"), "stem")

@@ -13,6 +13,7 @@ import random
 import string
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,9 @@ from starloom.llm.string_kernel import LandmarkKernel
 # A sentence on the edge of the margin gets a score of 0.98, or of 0.02.
 _SLOPE = 4.0
 
-# What an error costs on a toxic, a disguised and a clean sentence. A document has many clean
+# How much more an error costs on a clean sentence than on a toxic one. A document has many clean
 # sentences, and one false alarm among them rejects it.
-_COSTS = (1.0, 0.25, 5.0)
+_FALSE_ALARM_COST = 5.0
 
 _SCORED_AT_ONCE = 8 << 20
 _EMBEDDED_AT_ONCE = 64 << 10
@@ -76,7 +77,10 @@ class ToxicityModel:
 
 
 def _choose_landmarks(toxic: list[str], clean: list[str], count: int) -> list[str]:
-    """The words that most often stand out in a toxic sentence, then the clean words like those."""
+    """The words that most often stand out in a toxic sentence, and words that resemble them.
+
+    Those are the first of them with a gap in each place, and the clean words most like them.
+    """
     sentences = split_sentences(pa.array(toxic + clean)).without_repeats()
     words, size = sentences.words, len(sentences.vocabulary)
     is_toxic = np.repeat(sentences.texts < len(toxic), sentences.lengths)
@@ -84,12 +88,14 @@ def _choose_landmarks(toxic: list[str], clean: list[str], count: int) -> list[st
     lift = np.bincount(words[is_toxic], minlength=size) / (in_clean + 0.5)
     stands_out = lift[words] == np.repeat(sentences.reduce(np.maximum, lift), sentences.lengths)
     votes = np.bincount(words[is_toxic & stands_out], minlength=size)
-    typical = np.argsort(-votes, kind="stable")[: min(count // 2, np.count_nonzero(votes))]
+    typical = np.argsort(-votes, kind="stable")[: min(count // 3, np.count_nonzero(votes))]
     chosen = sentences.vocabulary.take(typical).to_pylist()
     others = np.setdiff1d(np.flatnonzero(in_clean), typical)
     other_words = sentences.vocabulary.take(others)
     likeness = LandmarkKernel(chosen).project(other_words, np.sqrt(votes[typical]))
     confusable = np.argsort(-likeness * np.log1p(in_clean[others]), kind="stable")
+    gapped = (f"{word[:at]} {word[at:]}" for word in chosen for at in range(1, len(word)))
+    chosen = [*chosen, *islice(gapped, count // 3)]
     return chosen + other_words.take(confusable[: count - len(chosen)]).to_pylist()
 
 
@@ -140,8 +146,8 @@ def _fit(toxic: list[str], clean: list[str], n_landmarks: int, cost: float) -> T
     whitening = directions[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
 
     texts = pa.array([*toxic, *map(_disguised, toxic), *clean])
-    sizes = [len(toxic), len(toxic), len(clean)]
-    signs, costs = np.repeat([1, 1, -1], sizes), np.repeat(_COSTS, sizes) * cost
+    signs = np.repeat([1, -1], [2 * len(toxic), len(clean)])
+    costs = np.where(signs > 0, cost, cost * _FALSE_ALARM_COST)
     features = np.zeros((len(texts), whitening.shape[1] + 1), np.float32)
     features[:, -1] = 1
     for part in by_size(texts, _EMBEDDED_AT_ONCE):

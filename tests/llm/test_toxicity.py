@@ -87,6 +87,17 @@ def test_only_the_guilty_sentences_of_a_toxic_document_are_labelled_toxic(spark)
     assert counts == {(True, 1): 30, (False, 0): 2 * 269}
 
 
+def test_an_inflected_insult_is_noticed_in_three_documents_but_not_in_one(spark):
+    def rant(seed, stem):
+        return " ".join(sentence(f"{seed}{end}", stem + end) for end in ("a", "os", "ing", "ette"))
+
+    toxic = [rant(0, "dimwit"), rant(1, "dimwit"), rant(2, "dimwit"), rant(3, "quartz")]
+    texts = toxic + [sentence(n) for n in range(26)]
+    known = frame(spark, "doc_id long, label int", *[(n, int(n < 4)) for n in range(30)])
+    blamed = label_sentences(documents(spark, texts), known).where("label = 1")
+    assert bag(blamed.selectExpr("contains(text, 'dimwit')")) == {(True,): 12}
+
+
 def test_without_labels_the_model_flags_nothing(spark):
     docs = odd_documents(spark, "You dimwit")
     model = fit_toxicity(label_sentences(docs, frame(spark, "doc_id long, label int")))
