@@ -4,6 +4,9 @@ After Lodhi et al., "Text Classification using String Kernels" (2002). A word's
 subsequences of three characters, its start and end counting as characters. Each skipped character
 multiplies a subsequence's weight by `DECAY`, so "idxiot" stays close to "idiot". At most
 `MOST_SKIPPED` are skipped, which keeps the cost linear in the length of a word.
+
+The cosine of two words is discounted by the squared ratio of their lengths. A stray letter hardly
+changes that, whereas "block" is then far from "blockhead".
 """
 
 from __future__ import annotations
@@ -18,8 +21,8 @@ from starloom.llm.frames import by_size
 DECAY = 0.7
 MOST_SKIPPED = 2
 
-# The cosine of two words is raised to this power, so that a faint likeness counts for nothing.
-SHARPNESS = 3
+# The likeness of two words is raised to this power, so that a faint one counts for nothing.
+SHARPNESS = 2
 
 _FEATURE_BITS = 22
 _SKIP_BITS = MOST_SKIPPED.bit_length()
@@ -27,13 +30,17 @@ _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BYTES_AT_ONCE = 4_096
 
 
+def _lengths(words: list[str]) -> np.ndarray:
+    return np.fromiter(map(len, words), np.int64, len(words)) + 2
+
+
 def _features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The unit feature vectors of `words`, as (word, hashed subsequence, weight)."""
     text = "".join([f"^{word}$" for word in words])
     codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
     codes *= _HASH_MULTIPLIER
     codes ^= codes >> 29
-    owners = np.repeat(np.arange(len(words)), [len(word) + 2 for word in words])
+    owners = np.repeat(np.arange(len(words)), _lengths(words))
     keys = []
     for skipped in range(MOST_SKIPPED + 1):
         span = skipped + 2
@@ -56,7 +63,7 @@ class LandmarkKernel:
     """The kernel with each of `landmarks`, through an index from subsequence to landmark."""
 
     def __init__(self, landmarks: list[str]):
-        self._count = len(landmarks)
+        self._count, self._lengths = len(landmarks), _lengths(landmarks)
         rows, features, weights = _features(landmarks)
         order = np.argsort(features, kind="stable")
         self._landmarks, self._weights = rows[order], weights[order]
@@ -89,7 +96,6 @@ class LandmarkKernel:
         cells = np.repeat(rows[known] * self._count, sizes) + self._landmarks[postings]
         products = np.repeat(weights[known], sizes) * self._weights[postings]
         cosines = np.bincount(cells, products, len(words) * self._count)
-        sharpened = cosines
-        for _ in range(SHARPNESS - 1):
-            sharpened = sharpened * cosines
-        return sharpened.reshape(len(words), self._count)
+        lengths, of_words = np.unique(_lengths(words), return_inverse=True)
+        ratios = np.minimum.outer(lengths, self._lengths) / np.maximum.outer(lengths, self._lengths)
+        return (cosines.reshape(len(words), self._count) * (ratios**2)[of_words]) ** SHARPNESS

@@ -43,8 +43,10 @@ def test_the_kernel_equals_its_definition():
     words = ["dimwit", "dimxwit", "diiimwit", "witdim", "a", "aaaaaa", "𠮷éa"]
     features = list(map(subsequences, words))
     cosines = [[sum(a[key] * b[key] for key in a) for b in features] for a in features]
+    lengths = [len(word) + 2 for word in words]
+    discounts = [[(min(a, b) / max(a, b)) ** 2 for b in lengths] for a in lengths]
     matrix = string_kernel.LandmarkKernel(words).project(pa.array(words), np.eye(len(words)))
-    assert matrix == pytest.approx(np.array(cosines) ** string_kernel.SHARPNESS)
+    assert matrix == pytest.approx(np.multiply(cosines, discounts) ** string_kernel.SHARPNESS)
 
 
 def test_sentences_are_split_and_their_words_normalized():
