@@ -17,6 +17,9 @@ from starloom.session import new_folder
 
 _SMALL_FILE_BYTES = 32 * 1024 * 1024
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+BATCH_BYTES = 4 << 20
 
 _Batch = TypeVar("_Batch")
 
@@ -28,7 +31,18 @@ def whole_text() -> Column:
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """The ``doc_id`` and the never-null ``text`` of each document."""
-    return on_all_cores(docs).select("doc_id", whole_text().alias("text"))
+    return in_small_batches(on_all_cores(docs)).select("doc_id", whole_text().alias("text"))
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """`rows`, whose session now hands Python `BATCH_BYTES` at a time unless it has set a limit.
+
+    Spark's default is sixteen times that, and a task holds several copies outside the heap.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    return rows
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.frames import by_size, releasing, stored, texts_of
+from starloom.llm.frames import BATCH_BYTES, by_size, releasing, stored, texts_of
 from starloom.llm.sentences import Sentences, split_sentences
 
 # Stems are the first letters of a word, so that its inflections pool their evidence.
@@ -30,8 +30,6 @@ _LEAST_EVIDENCE = 9.0
 _LEAST_LIFT = 12
 _LEAST_TEXTS = 3
 
-_BYTES_AT_ONCE = 4 << 20
-
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     """``text`` and ``label`` of up to `per_class` documents of each label.
@@ -54,7 +52,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> Data
 
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Sentences, np.ndarray]]:
     for batch in releasing(batches):
-        for part in by_size(batch["text"], _BYTES_AT_ONCE):
+        for part in by_size(batch["text"], BATCH_BYTES):
             yield split_sentences(batch["text"][part]), batch["label"][part].to_numpy()
 
 

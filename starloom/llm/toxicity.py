@@ -20,7 +20,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.frames import by_size, on_all_cores, releasing, stored, texts_of, whole_text
+from starloom.llm.frames import (
+    BATCH_BYTES,
+    by_size,
+    in_small_batches,
+    on_all_cores,
+    releasing,
+    stored,
+    texts_of,
+    whole_text,
+)
 from starloom.llm.sentences import split_sentences
 from starloom.llm.string_kernel import LandmarkKernel
 
@@ -31,7 +40,6 @@ _SLOPE = 4.0
 # sentences, and one false alarm among them rejects it.
 _FALSE_ALARM_COST = 5.0
 
-_SCORED_AT_ONCE = 8 << 20
 _EMBEDDED_AT_ONCE = 64 << 10
 _ROWS_AT_ONCE = 4_096
 
@@ -66,7 +74,7 @@ class ToxicityModel:
             kernel = LandmarkKernel(landmarks)
             for texts in releasing(batches):
                 worst = np.full(len(texts), min(bias, -1.0))
-                for part in by_size(texts, _SCORED_AT_ONCE):
+                for part in by_size(texts, BATCH_BYTES):
                     sentences = split_sentences(texts[part]).without_repeats()
                     of_words = kernel.project(sentences.vocabulary, weights)
                     margins = sentences.reduce(np.add, of_words) + bias
@@ -196,4 +204,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows of `docs` that score below `threshold`, with all their columns."""
-    return on_all_cores(docs).where(model.score(whole_text()) < threshold)
+    return in_small_batches(on_all_cores(docs)).where(model.score(whole_text()) < threshold)
