@@ -84,6 +84,15 @@ def by_size(texts: pa.Array, size: int) -> Iterator[slice]:
     return map(slice, edges, edges[1:])
 
 
+def valid_utf8(texts: pa.Array) -> pa.Array:
+    """`texts` with broken UTF-8, which Spark lets through, replaced."""
+    raw = texts.cast(pa.binary())
+    try:
+        return raw.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([each.decode(errors="replace") for each in raw.to_pylist()], pa.string())
+
+
 def releasing(batches: Iterable[_Batch]) -> Iterator[_Batch]:
     """`batches`, with Arrow's spare memory given back after each.
 

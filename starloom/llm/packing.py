@@ -27,7 +27,7 @@ _PLACEMENT_SCHEMA = (
     "partition_sequences long, partition_bound long"
 )
 _SEQUENCE_BITS = 32
-_TEXT_BYTES_AT_ONCE = 1 << 20
+_TEXT_BYTES_AT_ONCE = 4 << 20
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
@@ -46,9 +46,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
         encode = Encoder(definition)
         for batch in releasing(batches):
             for part in by_size(batch["text"], _TEXT_BYTES_AT_ONCE):
-                raw = batch["text"][part].cast(pa.large_binary()).to_pylist()
                 rows, pieces = [], []
-                for row, ids in enumerate(each + end for each in encode(raw)):
+                for row, ids in enumerate(each + end for each in encode(batch["text"][part])):
                     for first in range(0, len(ids), capacity * width):
                         rows.append(row)
                         pieces.append(ids[first : first + capacity * width])

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starloom.llm.frames import places_in_runs
+from starloom.llm.frames import places_in_runs, valid_utf8
 
 # Longer sentences are cut, so that an unpunctuated text cannot drown a word out.
 MOST_WORDS = 32
@@ -55,7 +55,7 @@ def split_sentences(texts: pa.Array) -> Sentences:
 
     A word keeps only its letters and digits, in lower case, which undoes marks slipped into it.
     """
-    lists = pc.utf8_split_whitespace(pc.replace_substring(_valid(texts), "\n", " . "))
+    lists = pc.utf8_split_whitespace(pc.replace_substring(valid_utf8(texts), "\n", " . "))
     tokens = lists.flatten().dictionary_encode()
     closes = pc.match_substring_regex(tokens.dictionary, r"""[.!?。！？]["')\]]*$""")
     bare = pc.replace_substring_regex(pc.utf8_lower(tokens.dictionary), r"[^\pL\pN]+", "")
@@ -78,15 +78,6 @@ def split_sentences(texts: pa.Array) -> Sentences:
     return Sentences(pa.concat_arrays([vocabulary, joined]), words, starts, owners[starts])
 
 
-def _valid(texts: pa.Array) -> pa.Array:
-    """`texts` with broken UTF-8, which Spark lets through, replaced."""
-    raw = texts.cast(pa.binary())
-    try:
-        return raw.cast(pa.string())
-    except pa.ArrowInvalid:
-        return pa.array([each.decode(errors="replace") for each in raw.to_pylist()], pa.string())
-
-
 def _spelled_out(singles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Of the one-letter words at `singles`, those in long runs, and their places in the runs."""
     runs = singles - np.arange(len(singles)) + owners[singles]

@@ -5,23 +5,28 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, cycle
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from starloom.llm.frames import valid_utf8
+
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS = 600_000
+# The words met first are mostly the common ones. More cost more to search than they save.
+_CACHED_WORDS = 120_000
 _WORDS_PER_CALL = 256
 
 # A tokenizer that ignores white space gives this text the ids of its words.
 _PROBE = " It's  a\ttest,\n\nof 123 naïve words . "
 
-# Most words are Latin letters, perhaps with a stop after them.
-_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
-_LETTERS = "".join(filter(_PLAIN_WORD.fullmatch, map(chr, range(256))))
+# Most words are Latin letters, perhaps with punctuation after them.
+_LETTERS = "".join(re.findall("[A-Za-zÀ-ÖØ-öø-ÿ]", "".join(map(chr, range(256)))))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -53,33 +58,56 @@ class Encoder:
     def __init__(self, definition: str):
         self._tokenizer = load_tokenizer(definition)
         self._by_word = self._encode(_PROBE) == b"".join(map(self._encode, _PROBE.split()))
-        self._known: dict[bytes, bytes] = {}
-        self._tokenize = self._tokenizer.model.tokenize
-        self._stops = {stop: self._encode(stop) for stop in ("", ".", ",")}
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
         self._spelling = {ord(letter): self._spelled(letter) for letter in _LETTERS}
+        self._has_shortcut = self._by_word and self._spells_plainly()
+
+    def __call__(self, texts: pa.Array) -> list[bytes]:
+        texts = valid_utf8(texts)
+        if not self._by_word:
+            return [self._encode(text) for text in texts.to_pylist()]
+        lists = pc.ascii_split_whitespace(texts)
+        words = lists.flatten().dictionary_encode()
+        ids = self._of_words(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, ids), b"").to_pylist()
+
+    def _spells_plainly(self) -> bool:
+        """Whether a plain word is encoded in lower case and apart from its punctuation."""
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._has_shortcut = not any(map(_PLAIN_WORD.fullmatch, added)) and all(
-            self._plain(word, stop) == self._encode(word + stop)
-            for word in (_LETTERS, _LETTERS[::-1], *_LETTERS)
-            for stop in self._stops
+        words = [_LETTERS, _LETTERS[::-1], *_LETTERS]
+        direct = self._by_model(pc.utf8_lower(pa.array(words)).to_pylist()).to_pylist()
+        return all(each.lstrip(_LETTERS).rstrip(punctuation) for each in added) and all(
+            ids + self._encode(marks) == self._encode(word + marks)
+            for word, ids, mark in zip(words, direct, cycle(punctuation))
+            for marks in ("", mark, punctuation)
         )
-        self._known.clear()
 
-    def __call__(self, texts: Sequence[bytes]) -> list[bytes]:
-        if not self._by_word:
-            return [self._encode(text.decode(errors="replace")) for text in texts]
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        split = [text.split() for text in texts]
-        unseen = []
-        for word in set().union(*split).difference(self._known):
-            if plain := self._has_shortcut and _PLAIN_WORD.fullmatch(word.decode(errors="replace")):
-                self._known[word] = self._plain(*plain.groups())
-            else:
-                unseen.append(word)
-        for first in range(0, len(unseen), _WORDS_PER_CALL):
-            self._learn(unseen[first : first + _WORDS_PER_CALL])
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+    def _of_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. A plain one is looked up as its letters and its punctuation."""
+        if not self._has_shortcut:
+            return self._remembered(words)
+        letters = pc.ascii_rtrim(words, punctuation)
+        is_plain = _only_letters(letters)
+        heads = pc.if_else(is_plain, pc.utf8_lower(letters), words)
+        tails = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), "")
+        ids = self._remembered(pa.concat_arrays([tails, heads]))
+        return pc.binary_join_element_wise(ids[len(words) :], ids[: len(words)], b"")
+
+    def _remembered(self, words: pa.Array) -> pa.Array:
+        known, known_ids = self._known[:_CACHED_WORDS], self._known_ids[:_CACHED_WORDS]
+        together = pa.concat_arrays([known, words]).dictionary_encode()
+        self._known = together.dictionary
+        self._known_ids = pa.concat_arrays([known_ids, self._learned(self._known[len(known) :])])
+        return self._known_ids.take(together.indices[len(known) :])
+
+    def _learned(self, words: pa.Array) -> pa.Array:
+        is_plain = _only_letters(words) & self._has_shortcut
+        strings, parts = words.to_numpy(zero_copy_only=False), [pa.array([], pa.binary())]
+        for encode, chosen in ((self._by_tokenizer, ~is_plain), (self._by_model, is_plain)):
+            some = strings[chosen].tolist()
+            starts = range(0, len(some), _WORDS_PER_CALL)
+            parts += [encode(some[first : first + _WORDS_PER_CALL]) for first in starts]
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(is_plain, kind="stable")))
 
     def _encode(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -91,19 +119,27 @@ class Encoder:
         parts = splitter.pre_tokenize_str(letter) if splitter else [(letter, None)]
         return "".join(part for part, _ in parts)
 
-    def _plain(self, letters: str, stop: str) -> bytes:
-        lowered = letters.lower()
-        if (ids := self._known.get(key := lowered.encode())) is None:
-            tokens = self._tokenize(lowered.translate(self._spelling))
-            ids = self._known[key] = np.array([token.id for token in tokens], ID_TYPE).tobytes()
-        return ids + self._stops[stop]
+    def _by_model(self, words: list[str]) -> pa.Array:
+        """Encode plain `words` without the normalizer and the splitter."""
+        spelled = " ".join(words).translate(self._spelling).split(" ")
+        tokens = list(map(self._tokenizer.model.tokenize, spelled))
+        ids = [token.id for each in tokens for token in each]
+        return _cut(ids, list(accumulate(map(len, tokens), initial=0)))
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _by_tokenizer(self, words: list[str]) -> pa.Array:
         """Encode `words` in one call, and tell their ids apart by the tokens' offsets."""
-        decoded = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(" ".join(decoded), add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        word_starts = list(accumulate((len(word) + 1 for word in decoded), initial=0))
+        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        word_starts = list(accumulate((len(word) + 1 for word in words), initial=0))
         firsts = np.searchsorted([start for start, _ in encoding.offsets], word_starts)
-        cuts = (firsts * ID_TYPE.itemsize).tolist()
-        self._known.update(zip(words, (ids[start:end] for start, end in zip(cuts, cuts[1:]))))
+        return _cut(encoding.ids, firsts)
+
+
+def _only_letters(words: pa.Array) -> np.ndarray:
+    return pc.binary_length(pc.utf8_ltrim(words, _LETTERS)).to_numpy() == 0
+
+
+def _cut(ids: Sequence[int], bounds: Sequence[int]) -> pa.Array:
+    """The bytes of the `ids` from each of `bounds` to the next."""
+    offsets = np.array(bounds, np.int32) * ID_TYPE.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.array(ids, ID_TYPE))]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)

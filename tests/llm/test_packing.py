@@ -4,6 +4,7 @@ from itertools import permutations
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +14,7 @@ from starloom.llm.bins import best_fit_decreasing, fewest_bins
 from starloom.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from starloom.llm.queries import packed_sequences, read_table
 from starloom.llm.tokenizer import Encoder, read_definition, tokenizer_file
-from tests.llm.support import odd_documents, odd_rows
+from tests.llm.support import odd_documents, odd_rows, prose
 from tests.support import bag, frame, listed
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -62,11 +63,22 @@ def test_the_encoder_gives_the_tokenizers_ids(name):
     parts = [*"  \n\t\x0b\x1c\x85\xa0\0'aZeİΣ\u0301\u0323字7!😀", "'s", "<|endoftext|>", "words"]
     parts += [*".,ÉßÿÞ", "Stop"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 20))) for _ in range(3000)]
-    encoded = Encoder(read_definition(tokenizer_file(name)))([text.encode() for text in texts])
+    encoded = Encoder(read_definition(tokenizer_file(name)))(pa.array(texts))
     expected = [each.ids for each in tokenizer.encode_batch(texts, add_special_tokens=False)]
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == expected
 
 
+def test_ids_stay_right_when_the_encoder_has_to_forget_words(monkeypatch):
+    monkeypatch.setattr("starloom.llm.tokenizer._CACHED_WORDS", 50)
+    path = tokenizer_file("word_bpe_49k.json")
+    tokenizer, encode = Tokenizer.from_file(path), Encoder(read_definition(path))
+    for seed in (0, 1, 1, 2):
+        texts = ["", " ".join(prose(seed, 200)).title(), f" Why? so! a;b x: {seed}0.. "]
+        expected = [each.ids for each in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        encoded = encode(pa.array(["sliced off", *texts])[1:])
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == expected
+
+
 def test_partitions_with_a_gap_save_sequences_by_exchanging_pieces(spark):
     draw = random.Random(6)
     rows = [(doc_id, 0, draw.randint(15, 60), "mine", "mine") for doc_id in range(3000)]
