@@ -17,7 +17,14 @@ from starloom.functions.text import quoted
 from starloom.operators.asof import join_as_of
 from starloom.operators.bridge import BRIDGE_COLUMNS, IS_RESOLVED, bridge_entries, mark_resolved
 from starloom.operators.dimensions import current_versions, daily_states, dated_rows, real_versions
-from starloom.operators.facts import Dimensions, flag_unresolved, latest_transactions
+from starloom.operators.facts import (
+    Dimensions,
+    flag_unresolved,
+    latest_transactions,
+    with_transaction_hash,
+)
+from starloom.operators.sieve import possible_matches
+from starloom.operators.skew import sparse_join
 from starloom.session import union_all
 from starloom.specs import Dimension, Fact
 
@@ -112,9 +119,9 @@ def replay_deliveries(rows: DataFrame, dimensions: Dimensions, spec: Fact) -> Da
     was opened after the last batch of `rows`.
     """
     deliveries_in_order = Window.partitionBy("business_key").orderBy("batch_id")
-    deliveries = latest_transactions(rows, spec, per=["batch_id"]).withColumns(
-        {"delivered": F.col("batch_id"), "replaced": F.lead("batch_id").over(deliveries_in_order)}
-    )
+    following = {"replaced": F.lead("batch_id").over(deliveries_in_order)}
+    deliveries = latest_transactions(rows, spec, per=["batch_id"], neighbours=following)
+    deliveries = deliveries.withColumn("delivered", F.col("batch_id"))
     pairs = []
     for link in spec.links:
         name = f"_match_{link.name}"
@@ -124,6 +131,7 @@ def replay_deliveries(rows: DataFrame, dimensions: Dimensions, spec: Fact) -> Da
         )
         pairs += [F.lit(link.name), F.col(name)]
     matches = [f"_match_{link.name}" for link in spec.links]
+    deliveries = with_transaction_hash(deliveries, spec)
     return deliveries.withColumn("matches", F.create_map(*pairs)).drop(*matches, "business_key")
 
 
@@ -190,7 +198,8 @@ def _stored_waits(
     pending: DataFrame, deliveries: DataFrame, dimensions: Dimensions, spec: Fact, first_batch: str
 ) -> DataFrame:
     """The entries that were waiting already. They sort before every delivery."""
-    redelivered = deliveries.groupBy("transaction_hash").agg(F.min("delivered").alias("replaced"))
+    awaited = possible_matches(deliveries, pending, ["transaction_hash"])
+    redelivered = awaited.groupBy("transaction_hash").agg(F.min("delivered").alias("replaced"))
     waiting = pending.withColumn("delivered", F.lit(first_batch))
     matched = union_all(
         first_match(
@@ -216,5 +225,5 @@ def with_repair_batch(facts: DataFrame, bridge: DataFrame, spec: Fact) -> DataFr
     resolved = bridge.where(F.col("fact_table_name") == spec.name).where(IS_RESOLVED)
     repairs = resolved.groupBy("transaction_hash").agg(F.max("resolved_batch_id").alias("_last"))
     cleared_in = F.expr("IF(_last > batch_id AND NOT needs_resolution, _last, NULL)")
-    joined = facts.join(repairs, "transaction_hash", "left")
+    joined = sparse_join(facts, repairs, ["transaction_hash"], "left")
     return joined.withColumn("repaired_batch_id", cleared_in).drop("_last")

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.batches import Batches, batch_sizes
+from starloom.functions.dates import date_of
 from starloom.operators.bridge import IS_RESOLVED
+from starloom.operators.facts import with_transaction_hash
 from starloom.operators.replay import (
     replay_bridge,
     replay_changes,
@@ -29,6 +31,7 @@ from starloom.plans.repair import patch_facts
 from starloom.plans.warehouse import Warehouse
 from starloom.session import checkpointed, run_together, union_all
 from starloom.specs import Dimension, Fact, require
+from starloom.storage.layout import cluster_for_writing
 
 # About two months of daily batches. This bounds the rows of one member or transaction in a
 # step, and the work that a stop can lose.
@@ -110,14 +113,14 @@ def _replay_step(
         name: Batches(through=last_batch).select(dimension)
         for name, dimension in warehouse.dimensions_of(spec).items()
     }
-    deliveries = checkpointed(replay_deliveries(rows, known, spec))
-    pending = bridge.pending()
-    entries = bridge.stage(replay_bridge(pending, deliveries, known, spec, first_batch, now))
+    deliveries = _laid_out(replay_deliveries(rows, known, spec), spec)
+    replayed = replay_bridge(bridge.pending(), deliveries, known, spec, first_batch, now)
+    entries = bridge.stage(replayed, facts.needs_rebalance(rows, spec))
     if table.exists():
         resolved = entries.read().where(IS_RESOLVED)
         patch_facts(table, spec, resolved, months_of(resolved))
     survivors = surviving_facts(deliveries, spec)
-    upserted = facts.store_facts(table, spec, survivors, F.col("batch_id"), now)
+    upserted = facts.store_facts(table, spec, survivors, F.col("batch_id"), now, rebalance=False)
     # These entries have not met the versions of later batches, so a repair must try them all.
     bridge.mark(checked_keys={})
     bridge.post(entries, bridge.stage_withdrawal(F.lit(True)), reopening=True)
@@ -126,6 +129,14 @@ def _replay_step(
     run.rows_read, _ = run_together(warehouse.spark, [rows.count, check])
 
 
+def _laid_out(deliveries: DataFrame, spec: Fact) -> DataFrame:
+    """`deliveries`, checkpointed by batch and month like their facts. The hash is not stored."""
+    month = F.trunc(date_of(deliveries, spec.date_column), "month")
+    unhashed = deliveries.drop("transaction_hash").withColumn("_month", month)
+    clustered = cluster_for_writing(unhashed, ["batch_id", "_month"]).drop("_month")
+    return with_transaction_hash(checkpointed(clustered), spec)
+
+
 def _steps(backlog: Iterable[DataFrame], size: int) -> list[Batches]:
     """The backlog's batches in order, `size` at a time. No backlog gives one empty step."""
     batch_ids = sorted(batch_sizes(union_all(rows.select("batch_id") for rows in backlog)))

@@ -72,14 +72,16 @@ class Bridge:
         owners = {each["fact_table_name"] for each in self._ledger.entries.partitions()}
         withdrawn = self.stage_withdrawal(facts.searched, facts.restated)
         earlier, written = withdrawn.read().selectExpr(*BRIDGE_COLUMNS), facts.written.read()
-        entries = self.stage(update_pending(earlier, written, self._spec, now, facts.restated))
+        updated = update_pending(earlier, written, self._spec, now, facts.restated)
+        # The written facts lie by month already.
+        entries = self.stage(updated, rebalance=False)
         # Under a new date, a transaction can miss a member again that it had found before.
         self.post(entries, withdrawn, reopening=not self._spec.date_is_fixed)
         self.mark(self.checked_keys if self._spec.name in owners else known_keys, last_batch)
 
-    def stage(self, entries: DataFrame) -> Staged:
+    def stage(self, entries: DataFrame, rebalance: bool = True) -> Staged:
         """Write `entries` without showing them to readers yet."""
-        return self._ledger.stage(_with_month(entries))
+        return self._ledger.stage(_with_month(entries), rebalance)
 
     def stage_withdrawal(self, months: Column, keys: DataFrame | None = None) -> Staged:
         """Write the reversals of the pending entries of `months` that match a row of `keys`."""

@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.batches import ALL_BATCHES, Batches
-from starloom.functions.dates import month_key
+from starloom.functions.dates import date_key, date_of, month_key
 from starloom.operators.entries import SIGN
 from starloom.operators.facts import build_facts, project_fact
 from starloom.operators.quality import TABLE_WIDE_CHECKS, Inspection
+from starloom.operators.skew import fits_broadcast
 from starloom.operators.star import Sources
 from starloom.plans.audit import Run
 from starloom.plans.bridge import Bridge, create_bridge
@@ -27,6 +28,9 @@ from starloom.session import run_together
 from starloom.specs import Fact
 from starloom.storage.ledger import POSTING, Ledger, Upserted, among
 
+# A load that is spread over more months than this would leave each task with many small files.
+_FEW_MONTHS = 24
+
 
 def load_fact(
     warehouse: Warehouse,
@@ -48,7 +52,8 @@ def load_fact(
         # Taken before the dimensions are read, so the lookups see at least these versions.
         known_keys = last_keys(warehouse, spec)
         facts = build_facts(rows, warehouse.dimensions_of(spec), spec)
-        write_facts = partial(store_facts, table, spec, facts, load_id, now, keep_newer)
+        rebalance = needs_rebalance(rows, spec)
+        write_facts = partial(store_facts, table, spec, facts, load_id, now, keep_newer, rebalance)
         upserted, (run.rows_read, last_batch) = run_together(
             spark, [write_facts, partial(source_extent, rows)]
         )
@@ -96,6 +101,17 @@ def stamp_load(
     return project_fact(facts, spec, load_id).withColumns(stamps)
 
 
+def needs_rebalance(rows: DataFrame, spec: Fact) -> bool:
+    """Whether the facts of Silver `rows` need one more shuffle to end up in well-sized files.
+
+    Each task writes a file per month and flag, which suits a large load of few months.
+    """
+    if fits_broadcast(rows):
+        return True
+    months = rows.select(month_key(date_key(date_of(rows, spec.date_column))))
+    return months.distinct().count() > _FEW_MONTHS
+
+
 def store_facts(
     table: Ledger,
     spec: Fact,
@@ -103,6 +119,7 @@ def store_facts(
     load_id: str | Column,
     loaded_at: datetime,
     keep_newer: bool = False,
+    rebalance: bool = True,
 ) -> Upserted:
     """Upsert built `facts`. The written rows also have the keys that they `missed`."""
     return table.upsert(
@@ -110,4 +127,5 @@ def store_facts(
         within="date_month" if spec.date_is_fixed else None,
         newer_by=spec.arrival_order if keep_newer else (),
         private=["missed"],
+        rebalance=rebalance,
     )

@@ -84,11 +84,11 @@ class Ledger:
         """The number of the latest posting; 0 before the first."""
         return max((int(each[POSTING]) for each in self.entries.partitions()), default=0)
 
-    def stage(self, rows: DataFrame) -> Staged:
+    def stage(self, rows: DataFrame, rebalance: bool = True) -> Staged:
         """Write `rows` as entries of the next posting."""
         number = F.lit(self.last_posting() + 1)
         stamps = {ENTERED_BY: number, SIGN: F.lit(1), POSTING: number}
-        return self.entries.stage(rows.withColumns(stamps))
+        return self.entries.stage(rows.withColumns(stamps), rebalance)
 
     def stage_reversal(self, where: Column | str = "true", keys: DataFrame | None = None) -> Staged:
         """Write the reversals of what `read` gives, for the next posting."""
@@ -112,20 +112,21 @@ class Ledger:
         within: str | None = None,
         newer_by: Sequence[str] = (),
         private: Sequence[str] = (),
+        rebalance: bool = True,
     ) -> Upserted:
         """Let `rows` replace all standing rows with their keys, and add the rest.
 
         `within` names a partition column whose value a key never changes; only partitions with
         the values in `rows` are searched. With `newer_by`, a row is dropped if the standing one
         is later by those columns. `private` columns can be read from the returned write but do
-        not become columns of the table.
+        not become columns of the table. `rebalance` is that of `Table.stage`.
         """
         has_rows = self.last_posting() > 0
         if newer_by and has_rows:
             rows = checkpointed(rows)
             rivals = self.read(values_in(rows, within) if within else "true", rows.select(self.key))
             rows = drop_superseded(rows, rivals, self.key, newer_by)
-        incoming = self.stage(rows)
+        incoming = self.stage(rows, rebalance)
         searched = among(within, incoming.values(within)) if within else F.lit(True)
         keys = incoming.read().select(self.key)
         if not has_rows:
