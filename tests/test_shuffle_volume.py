@@ -131,6 +131,12 @@ def test_a_backfill_shuffles_its_deliveries_unhashed(session, sources, measure,
     assert shuffled < FACTS * HASH_BYTES
 
 
+def test_a_repair_does_not_shuffle_the_entries_that_stay_pending(jobs):
+    run, shuffled = jobs["repair"]
+    assert (run.rows_read, run.rows_written) == (5899, 199)
+    assert shuffled < run.rows_read * HASH_BYTES / 2
+
+
 def test_a_load_of_many_months_is_still_clustered_for_writing(sources):
     sales = sources[SALES.name]
     years = sales.withColumn("order_date", F.expr("date_sub(order_date, int(line_no % 2000))"))
