@@ -137,6 +137,12 @@ def test_a_repair_does_not_shuffle_the_entries_that_stay_pending(jobs):
     assert shuffled < run.rows_read * HASH_BYTES / 2
 
 
+def test_the_view_shuffles_only_entries_that_may_be_reversed(jobs):
+    count, shuffled = jobs["view"]
+    assert count == FACTS
+    assert shuffled < FACTS
+
+
 def test_a_load_of_many_months_is_still_clustered_for_writing(sources):
     sales = sources[SALES.name]
     years = sales.withColumn("order_date", F.expr("date_sub(order_date, int(line_no % 2000))"))
