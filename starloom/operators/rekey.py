@@ -16,7 +16,7 @@ from starloom.functions.dates import date_from_key
 from starloom.operators.bridge import by_link
 from starloom.operators.dimensions import real_versions, versions_after
 from starloom.operators.facts import Dimensions, temporal_lookup
-from starloom.operators.skew import join_summary, ready_to_spread, spread_join
+from starloom.operators.skew import join_summary, ready_to_spread
 from starloom.session import union_all
 from starloom.specs import Dimension, Fact, Link
 
@@ -58,10 +58,14 @@ def _outdated_for(facts: DataFrame, dimension: DataFrame, link: Link) -> DataFra
         date_from_key("date_key").alias("transaction_date"),
         F.col(link.key_column).alias("old_key"),
     )
-    outdated = spread_join(keyed, ended, ["old_key"], where=F.expr("transaction_date > _ended"))
+    # Keys and dates alone tell which versions have facts beyond their end; only those need hashes.
+    last_uses = keyed.groupBy("old_key").agg(F.max("transaction_date").alias("_last_use"))
+    overrun = ended.join(last_uses, "old_key").where("_last_use > _ended").drop("_last_use")
+    outdated = join_summary(keyed, overrun, ["old_key"]).where("transaction_date > _ended")
+    outdated = outdated.select(*keyed.columns, "_member")
     outdated = ready_to_spread(outdated, dimension)
     corrected = temporal_lookup(outdated, dimension, spec, "_member", "transaction_date", "new_key")
-    return corrected.drop("_member", "_ended")
+    return corrected.drop("_member")
 
 
 def apply_new_keys(facts: DataFrame, outdated: DataFrame, spec: Fact) -> DataFrame:

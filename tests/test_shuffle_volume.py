@@ -143,6 +143,12 @@ def test_the_view_shuffles_only_entries_that_may_be_reversed(jobs):
     assert shuffled < FACTS
 
 
+def test_rekeying_shuffles_only_the_outdated_facts(jobs):
+    run, shuffled = jobs["rekey"]
+    assert run.rows_written == 199
+    assert shuffled < FACTS * HASH_BYTES / 10
+
+
 def test_a_load_of_many_months_is_still_clustered_for_writing(sources):
     sales = sources[SALES.name]
     years = sales.withColumn("order_date", F.expr("date_sub(order_date, int(line_no % 2000))"))
