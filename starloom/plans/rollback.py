@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starloom.batches import Batches
 from starloom.operators.facts import build_facts, latest_transactions, with_business_key
 from starloom.operators.merge import absent_from
+from starloom.operators.sieve import possible_matches
 from starloom.operators.skew import join_summary
 from starloom.operators.star import Sources
 from starloom.plans.audit import Run
@@ -71,6 +72,7 @@ def roll_back_facts(
 def _last_delivered_in(batch_id: str, rows: DataFrame, fact: DataFrame, spec: Fact) -> DataFrame:
     """The transactions of one batch of `rows` for which `fact` holds no later delivery."""
     delivered = latest_transactions(Batches.named(batch_id).select(rows), spec)
-    replaced = Batches(after=batch_id).select(fact)
-    identities = delivered.select("transaction_hash", "business_key")
+    identities = checkpointed(delivered.select("transaction_hash", "business_key"))
+    later = Batches(after=batch_id).select(fact)
+    replaced = possible_matches(later, identities, ["transaction_hash"])
     return checkpointed(absent_from(identities, replaced, "transaction_hash"))

@@ -149,6 +149,12 @@ def test_rekeying_shuffles_only_the_outdated_facts(jobs):
     assert shuffled < FACTS * HASH_BYTES / 10
 
 
+def test_a_rollback_does_not_shuffle_the_facts_of_later_batches(jobs):
+    run, shuffled = jobs["rollback"]
+    assert (run.rows_read, run.details["rows_total"]) == (0, FACTS)
+    assert shuffled < FACTS * HASH_BYTES / 10
+
+
 def test_a_load_of_many_months_is_still_clustered_for_writing(sources):
     sales = sources[SALES.name]
     years = sales.withColumn("order_date", F.expr("date_sub(order_date, int(line_no % 2000))"))
