@@ -17,6 +17,7 @@ from starloom.functions.text import quoted
 from starloom.operators.dimensions import real_versions
 from starloom.operators.facts import Dimensions, is_unresolved, temporal_lookup
 from starloom.operators.merge import absent_from
+from starloom.operators.skew import sparse_join
 from starloom.session import records_frame, union_all
 from starloom.specs import Fact
 
@@ -104,8 +105,7 @@ def update_pending(
     origin = ("batch_id", "first_seen_timestamp")
     earlier = pending.select("resolution_hash", F.struct(*origin).alias("_earlier"))
     produced = (
-        bridge_entries(facts, spec, seen_at)
-        .join(earlier, "resolution_hash", "left")
+        sparse_join(bridge_entries(facts, spec, seen_at), earlier, ["resolution_hash"], "left")
         .withColumns({name: F.coalesce(f"_earlier.{name}", name) for name in origin})
         .drop("_earlier")
     )

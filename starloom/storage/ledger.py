@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from starloom.functions.text import quoted
 from starloom.operators.entries import ENTERED_BY, SIGN, not_reversed
 from starloom.operators.merge import drop_superseded
-from starloom.operators.sieve import sift_sql
+from starloom.operators.sieve import fingerprints, sift, sift_sql
 from starloom.operators.skew import join_summary
 from starloom.session import checkpointed
 from starloom.storage.tables import Staged, Table, sql_name
@@ -156,11 +156,13 @@ class Ledger:
     def _probably_entered(self, keys: DataFrame, where: Column) -> DataFrame:
         """Those of `keys` that have an entry, which are usually few enough to broadcast.
 
-        The entries are many times more than the keys, so only their 64-bit fingerprints are
-        joined. A collision merely lets one more key through.
+        The entries are many times more than the keys, and keys are long, so only the
+        fingerprints of both are joined. A collision merely lets one more key through.
         """
-        entered = self.entries.read().where(where).select(F.xxhash64(self.key).alias("_entered"))
-        return keys.join(entered, F.xxhash64(self.key) == F.col("_entered")).select(self.key)
+        on = [self.key]
+        entered = fingerprints(self.entries.read().where(where), on)
+        shared = entered.join(fingerprints(keys, on), entered.columns, "left_semi")
+        return sift(keys, on, shared)[0]
 
     def _define_view(self) -> None:
         entries, key = sql_name(self.entries.name), quoted(self.key)

@@ -155,6 +155,12 @@ def test_a_rollback_does_not_shuffle_the_facts_of_later_batches(jobs):
     assert shuffled < FACTS * HASH_BYTES / 10
 
 
+def test_a_later_load_finds_restated_facts_without_shuffling_its_hashes(jobs):
+    run, shuffled = jobs["B2"]
+    assert (run.rows_written, run.details["rows_total"]) == (ADDED + RESTATED, FACTS)
+    assert shuffled < ADDED * HASH_BYTES / 2
+
+
 def test_a_load_of_many_months_is_still_clustered_for_writing(sources):
     sales = sources[SALES.name]
     years = sales.withColumn("order_date", F.expr("date_sub(order_date, int(line_no % 2000))"))
