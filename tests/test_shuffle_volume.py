@@ -161,6 +161,12 @@ def test_a_later_load_finds_restated_facts_without_shuffling_its_hashes(jobs):
     assert shuffled < ADDED * HASH_BYTES / 2
 
 
+def test_the_inventory_counts_facts_without_shuffling_them(jobs):
+    counts, shuffled = jobs["inventory"]
+    assert ("gold", SMALL_FACT.name, FACTS) in counts
+    assert shuffled < FACTS
+
+
 def test_a_load_of_many_months_is_still_clustered_for_writing(sources):
     sales = sources[SALES.name]
     years = sales.withColumn("order_date", F.expr("date_sub(order_date, int(line_no % 2000))"))
