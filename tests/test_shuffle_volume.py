@@ -167,6 +167,12 @@ def test_the_inventory_counts_facts_without_shuffling_them(jobs):
     assert shuffled < FACTS
 
 
+def test_an_unstored_star_is_hashed_after_its_lookups(sources, measure):
+    waiting, shuffled = measure(lambda: Star.first_load(SMALL_FACT, sources, "L").bridge.count())
+    assert waiting == FACTS * 19 // 100
+    assert shuffled < FACTS * HASH_BYTES / 2
+
+
 def test_a_load_of_many_months_is_still_clustered_for_writing(sources):
     sales = sources[SALES.name]
     years = sales.withColumn("order_date", F.expr("date_sub(order_date, int(line_no % 2000))"))
