@@ -125,8 +125,11 @@ class Ledger:
         has_rows = self.last_posting() > 0
         if newer_by and has_rows:
             rows = checkpointed(rows)
-            rivals = self.read(values_in(rows, within) if within else "true", rows.select(self.key))
-            rows = drop_superseded(rows, rivals, self.key, newer_by)
+            nearby = values_in(rows, within) if within else F.lit(True)
+            rivals = self.read(nearby, self._probably_entered(rows.select(self.key), nearby))
+            rivals = checkpointed(rivals.select(self.key, *newer_by))
+            contested, new = sift(rows, [self.key], fingerprints(rivals, [self.key]))
+            rows = new.unionByName(drop_superseded(contested, rivals, self.key, newer_by))
         incoming = self.stage(rows, rebalance)
         searched = among(within, incoming.values(within)) if within else F.lit(True)
         keys = incoming.read().select(self.key)

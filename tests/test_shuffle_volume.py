@@ -173,6 +173,12 @@ def test_an_unstored_star_is_hashed_after_its_lookups(sources, measure):
     assert shuffled < FACTS * HASH_BYTES / 2
 
 
+def test_an_increment_out_of_order_shuffles_only_its_contested_hashes(jobs):
+    run, shuffled = jobs["increment"]
+    assert run.rows_written == run.rows_read - 50 == FACTS + RESTATED
+    assert shuffled < FACTS * HASH_BYTES / 2
+
+
 def test_a_load_of_many_months_is_still_clustered_for_writing(sources):
     sales = sources[SALES.name]
     years = sales.withColumn("order_date", F.expr("date_sub(order_date, int(line_no % 2000))"))
