@@ -179,6 +179,14 @@ def test_an_increment_out_of_order_shuffles_only_its_contested_hashes(jobs):
     assert shuffled < FACTS * HASH_BYTES / 2
 
 
+def test_a_first_load_neither_shuffles_hashes_nor_stores_them_at_full_length(jobs):
+    run, shuffled = jobs["B1"]
+    assert run.rows_written == HISTORY
+    assert shuffled < HISTORY * HASH_BYTES / 2
+    stored = sum(Path(urlparse(file).path).stat().st_size for file in jobs["files"])
+    assert stored < FACTS * HASH_BYTES
+
+
 def test_a_load_of_many_months_is_still_clustered_for_writing(sources):
     sales = sources[SALES.name]
     years = sales.withColumn("order_date", F.expr("date_sub(order_date, int(line_no % 2000))"))
