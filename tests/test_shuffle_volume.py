@@ -191,3 +191,9 @@ def test_a_load_of_many_months_is_still_clustered_for_writing(sources):
     sales = sources[SALES.name]
     years = sales.withColumn("order_date", F.expr("date_sub(order_date, int(line_no % 2000))"))
     assert needs_rebalance(years, SMALL_FACT) and not needs_rebalance(sales, SMALL_FACT)
+
+
+def test_reading_an_upserted_fact_shuffles_only_entries_that_may_be_reversed(jobs):
+    count, shuffled = jobs["read"]
+    assert count == FACTS
+    assert shuffled < FACTS
