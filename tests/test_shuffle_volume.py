@@ -197,3 +197,10 @@ def test_reading_an_upserted_fact_shuffles_only_entries_that_may_be_reversed(job
     count, shuffled = jobs["read"]
     assert count == FACTS
     assert shuffled < FACTS
+
+
+def test_transactions_that_came_once_are_not_shuffled(sources, measure):
+    latest = latest_transactions(sources[SALES.name], SMALL_FACT)
+    totals, shuffled = measure(latest.agg(F.sum("quantity"), F.sum("deliveries")).first)
+    assert totals == (FACTS, FACTS + RESTATED)
+    assert shuffled < FACTS * 12
