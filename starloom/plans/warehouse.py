@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starloom.batches import Batches
 from starloom.operators.dimensions import outside_versions
 from starloom.operators.facts import Dimensions
+from starloom.operators.entries import SIGN
 from starloom.operators.security import apply_masks
 from starloom.operators.star import Sources
 from starloom.plans.audit import Audit
@@ -177,12 +178,16 @@ class Warehouse:
     def row_counts(self) -> DataFrame:
         """The `row_count` of every Bronze, Silver and Gold table; 0 for one not yet created."""
 
-        def rows_of(table: Table | Ledger) -> DataFrame:
-            return table.read() if table.exists() else self.spark.range(0)
+        def size_of(table: Table | Ledger) -> DataFrame:
+            if not table.exists():
+                return self.spark.range(0).agg(F.count("*"))
+            if isinstance(table, Ledger):
+                return table.entries.read().agg(F.coalesce(F.sum(SIGN), F.lit(0)))
+            return table.read().agg(F.count("*"))
 
         return union_all(
-            rows_of(self.table(layer, name))
-            .agg(F.count("*").alias("row_count"))
+            size_of(self.table(layer, name))
+            .toDF("row_count")
             .select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count")
             for layer, name in self._layer_tables()
         )

@@ -204,3 +204,15 @@ def test_transactions_that_came_once_are_not_shuffled(sources, measure):
     totals, shuffled = measure(latest.agg(F.sum("quantity"), F.sum("deliveries")).first)
     assert totals == (FACTS, FACTS + RESTATED)
     assert shuffled < FACTS * 12
+
+
+@pytest.fixture
+def packing(session):
+    """Allows broadcasts, although Spark takes every table to be too large for one."""
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    yield
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+def test_the_inventory_does_not_shuffle_reversals_either(jobs):
+    assert jobs["inventory"][1] < RESTATED * HASH_BYTES / 2
