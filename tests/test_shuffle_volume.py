@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom import Batches, Warehouse
+from starloom.operators.dimensions import build_dimension
 from starloom.operators.facts import latest_transactions
 from starloom.operators.replay import with_repair_batch
 from starloom.operators.star import Star
@@ -216,3 +217,12 @@ def packing(session):
 
 def test_the_inventory_does_not_shuffle_reversals_either(jobs):
     assert jobs["inventory"][1] < RESTATED * HASH_BYTES / 2
+
+
+def test_an_unstored_dimension_is_hashed_after_its_shuffles(session, measure):
+    pattern = F.broadcast(feed(session, CUSTOMERS, customer("C", 1)))
+    names = dict.fromkeys(("customer_id", "customer_name"), F.expr("'C' || id"))
+    rows = session.range(ADDED, numPartitions=2).crossJoin(pattern).withColumns(names)
+    dimension, shuffled = measure(lambda: build_dimension(rows, SMALL_FACT.links[0].dimension))
+    assert dimension.select("attribute_hash").distinct().count() == ADDED + 1
+    assert shuffled < ADDED * HASH_BYTES
