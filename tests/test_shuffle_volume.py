@@ -20,7 +20,7 @@ from starloom.plans.rekey import rekey_fact
 from starloom.plans.repair import repair_fact
 from starloom.plans.rollback import roll_back_facts
 from starloom.queries.inputs import CUSTOMERS, SALES
-from tests.support import SMALL_FACT, SMALL_MODEL, customer, feed, sale
+from tests.support import SMALL_FACT, SMALL_MODEL, bag, customer, feed, sale
 
 HISTORY, RESTATED, ADDED = 20_000, 100, 10_000
 FACTS = HISTORY + ADDED
@@ -226,3 +226,19 @@ def test_an_unstored_dimension_is_hashed_after_its_shuffles(session, measure):
     dimension, shuffled = measure(lambda: build_dimension(rows, SMALL_FACT.links[0].dimension))
     assert dimension.select("attribute_hash").distinct().count() == ADDED + 1
     assert shuffled < ADDED * HASH_BYTES
+
+
+def test_a_large_repair_shuffles_no_bridge_entry_whole(
+    session, sources, measure, packing, tmp_path
+):
+    warehouse = Warehouse(session, str(tmp_path), SMALL_MODEL)
+    members = [customer(f"C{n}", 1, batch="B2" if n else "B1") for n in range(99)]
+    late = {**sources, CUSTOMERS.name: feed(session, CUSTOMERS, *members)}
+    load_dimensions(warehouse, "L1", Batches.named("B1"), late)
+    load_fact(warehouse, SMALL_FACT, "L1", sources=late)
+    load_dimensions(warehouse, "L2", Batches.named("B2"), late)
+    run, shuffled = measure(lambda: repair_fact(warehouse, SMALL_FACT))
+    fact, bridge = (warehouse.gold(name).read() for name in (SMALL_FACT.name, SMALL_FACT.bridge))
+    assert bag(fact, "needs_resolution") == {(False,): FACTS - 300, (True,): 300}
+    assert bag(bridge, "resolution_status") == {("RESOLVED",): FACTS - 600, ("PENDING",): 300}
+    assert shuffled < run.rows_written * 2 * HASH_BYTES
