@@ -24,7 +24,7 @@ from starloom.plans.warehouse import Warehouse
 from starloom.session import checkpointed, empty_frame, records_frame, run_together, union_all
 from starloom.sources.files import FileSource
 from starloom.specs import Dataset
-from starloom.storage.layout import needs_shuffle, partition_census
+from starloom.storage.layout import arrange_for_writing, partition_census
 from starloom.storage.tables import EVERY_PARTITION, PartitionFilter, partitions_where
 
 
@@ -166,12 +166,10 @@ def _load(
     silver_table = warehouse.table("silver", dataset.name)
     error_table = warehouse.table("silver", dataset.error_table_name)
 
-    def count_source() -> tuple[DataFrame, bool]:
-        census = checkpointed(partition_census(typed, ["batch_id"]))
-        return census.selectExpr("batch_id", "size AS rows_read"), needs_shuffle(census)
-
+    count_source = partial(checkpointed, partition_census(typed, ["batch_id"]))
     write_bronze = partial(bronze_table.stage, stamp_batch(typed, run.started_at), rebalance=False)
-    bronze, (source_sizes, rebalance) = run_together(spark, [write_bronze, count_source])
+    bronze, census = run_together(spark, [write_bronze, count_source])
+    source_sizes = census.selectExpr("batch_id", "size AS rows_read")
     if named:
         source_sizes = union_all([source_sizes, run.batches])
     run.batches = source_sizes.select("batch_id").distinct()
@@ -183,8 +181,9 @@ def _load(
     inspection = Inspection(rows, rules, warehouse.parents_of(rules))
     rejected = is_rejected(rows, rules)
     kept = rows if dataset.keep_rejected else rows.where(~rejected)
+    arranged = arrange_for_writing(enforce_required(kept, dataset.required), "batch_id", census)
     steps = [
-        partial(silver_table.stage, enforce_required(kept, dataset.required), rebalance),
+        partial(silver_table.stage, arranged, rebalance=False),
         partial(error_table.stage, quarantine_rows(rows, rules, run.started_at)),
         partial(checkpointed, inspection.counts(["batch_id"], rows_rejected=rejected)),
     ]

@@ -8,11 +8,13 @@ aggregate are scattered, and would leave a tiny file per task in every partition
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.skew import fits_broadcast
+from starloom.session import union_all
 
 # A write is tidy enough if it averages this few files per partition, or this many rows per file.
 _FEW_FILES = 4
@@ -22,6 +24,11 @@ _MANY_ROWS = 100_000
 _FEW_TASKS = 2
 _SMALL_WRITE_TASKS = 8
 
+# A task can keep a file open for this many partitions, so it need not sort its rows. More
+# partitions take more scans, and beyond a few of those a shuffle is cheaper.
+_PARTITIONS_PER_SCAN = 30
+_MOST_SCANS = 4
+
 
 def partition_census(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """For each partition: its `size` in rows, roughly how many `tasks` hold it, and the `first`.
@@ -49,6 +56,26 @@ def needs_shuffle(census: DataFrame) -> bool:
     return rows < _MANY_ROWS * files and (is_scattered or is_serial)
 
 
+def arrange_for_writing(rows: DataFrame, column: str, census: DataFrame) -> DataFrame:
+    """`rows` from a scan, ready to be written by `column`, whose `partition_census` is given.
+
+    Many rows that lie scattered over a limited number of partitions are not shuffled. Each group
+    of partitions is scanned on its own, by just as many tasks as can fill their files.
+    """
+    most = _MOST_SCANS * _PARTITIONS_PER_SCAN
+    counted = [] if fits_broadcast(rows) else census.orderBy(column).take(most + 1)
+    if len(counted) > most or sum(each.tasks for each in counted) <= _FEW_FILES * len(counted):
+        return cluster_for_writing(rows, [column]) if needs_shuffle(census) else rows
+    scans = ceil(len(counted) / _PARTITIONS_PER_SCAN)
+    groups, scan = [counted[index::scans] for index in range(scans)], F.lit(0)
+    for index, group in enumerate(groups[1:], 1):
+        scan = F.when(F.col(column).isin([each[column] for each in group]), index).otherwise(scan)
+    files = [sum(each.size for each in group) // (len(group) * _MANY_ROWS) for group in groups]
+    return union_all(
+        rows.where(scan == index).coalesce(max(files[index], _FEW_FILES)) for index in range(scans)
+    )
+
+
 def cluster_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Shuffle `rows` so that each partition folder gets a few well-sized files.
 

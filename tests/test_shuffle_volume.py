@@ -19,6 +19,7 @@ from starloom.plans.refresh import load_dimensions
 from starloom.plans.rekey import rekey_fact
 from starloom.plans.repair import repair_fact
 from starloom.plans.rollback import roll_back_facts
+from starloom.plans.silver import standardize_batches
 from starloom.queries.inputs import CUSTOMERS, SALES
 from tests.support import SMALL_FACT, SMALL_MODEL, bag, customer, feed, sale
 
@@ -242,3 +243,16 @@ def test_a_large_repair_shuffles_no_bridge_entry_whole(
     assert bag(fact, "needs_resolution") == {(False,): FACTS - 300, (True,): 300}
     assert bag(bridge, "resolution_status") == {("RESOLVED",): FACTS - 600, ("PENDING",): 300}
     assert shuffled < run.rows_written * 2 * HASH_BYTES
+
+
+def test_scattered_batches_reach_silver_in_few_files_without_a_shuffle(
+    session, sources, measure, tmp_path
+):
+    warehouse = Warehouse(session, str(tmp_path), SMALL_MODEL)
+    scattered = sources[SALES.name].withColumn("batch_id", F.expr("'B' || line_no % 35"))
+    landed = scattered.repartition(8).localCheckpoint()
+    _, shuffled = measure(lambda: standardize_batches(warehouse, SALES, landed=landed))
+    silver = warehouse.table("silver", SALES.name).read()
+    assert bag(silver, "batch_id", "line_no") == bag(landed, "batch_id", "line_no")
+    assert len(silver.inputFiles()) <= 35 * 4
+    assert shuffled < FACTS
