@@ -21,6 +21,8 @@ from starloom.plans.repair import repair_fact
 from starloom.plans.rollback import roll_back_facts
 from starloom.plans.silver import standardize_batches
 from starloom.queries.inputs import CUSTOMERS, SALES
+from starloom.streaming.gold import stream_fact
+from starloom.streaming.runner import stream_parquet
 from tests.support import SMALL_FACT, SMALL_MODEL, bag, customer, feed, sale
 
 HISTORY, RESTATED, ADDED = 20_000, 100, 10_000
@@ -256,3 +258,21 @@ def test_scattered_batches_reach_silver_in_few_files_without_a_shuffle(
     assert bag(silver, "batch_id", "line_no") == bag(landed, "batch_id", "line_no")
     assert len(silver.inputFiles()) <= 35 * 4
     assert shuffled < FACTS
+
+
+@pytest.fixture
+def with_dimensions(session, sources, packing, tmp_path):
+    warehouse = Warehouse(session, str(tmp_path / "warehouse"), SMALL_MODEL)
+    load_dimensions(warehouse, "L", sources=sources)
+    return warehouse
+
+
+def test_streamed_facts_are_looked_up_in_place(
+    session, sources, measure, with_dimensions, tmp_path
+):
+    sales, path = sources[SALES.name], str(tmp_path / "sales")
+    sales.write.parquet(path)
+    rows = stream_parquet(session, path, sales.schema)
+    _, shuffled = measure(lambda: stream_fact(with_dimensions, SMALL_FACT, rows).awaitTermination())
+    assert with_dimensions.gold(SMALL_FACT.name).count() == FACTS
+    assert shuffled < FACTS * 12
