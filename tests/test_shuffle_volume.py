@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -276,3 +277,12 @@ def test_streamed_facts_are_looked_up_in_place(
     _, shuffled = measure(lambda: stream_fact(with_dimensions, SMALL_FACT, rows).awaitTermination())
     assert with_dimensions.gold(SMALL_FACT.name).count() == FACTS
     assert shuffled < FACTS * 12
+
+
+def test_upserted_facts_are_looked_up_in_place(sources, measure, with_dimensions):
+    sales = sources[SALES.name]
+    load = partial(load_fact, with_dimensions, SMALL_FACT)
+    load("L1", sources={SALES.name: sales.where(f"line_no < {RESTATED}")})
+    run, shuffled = measure(lambda: load("L2", sources=sources))
+    assert run.rows_written == run.details["rows_total"] == FACTS
+    assert shuffled < FACTS * 12
