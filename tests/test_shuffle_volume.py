@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom import Batches, Warehouse
+from starloom.analytics.reports import monthly_rollup
 from starloom.operators.dimensions import build_dimension
 from starloom.operators.facts import latest_transactions
 from starloom.operators.replay import with_repair_batch
@@ -21,7 +22,7 @@ from starloom.plans.rekey import rekey_fact
 from starloom.plans.repair import repair_fact
 from starloom.plans.rollback import roll_back_facts
 from starloom.plans.silver import standardize_batches
-from starloom.queries.inputs import CUSTOMERS, SALES
+from starloom.queries.inputs import CUSTOMER_LINK, CUSTOMERS, PRODUCT_LINK, SALES
 from starloom.streaming.gold import stream_fact
 from starloom.streaming.runner import stream_parquet
 from tests.support import SMALL_FACT, SMALL_MODEL, bag, customer, feed, sale
@@ -286,3 +287,22 @@ def test_upserted_facts_are_looked_up_in_place(sources, measure, with_dimensions
     run, shuffled = measure(lambda: load("L2", sources=sources))
     assert run.rows_written == run.details["rows_total"] == FACTS
     assert shuffled < FACTS * 12
+
+
+def test_a_rollup_shuffles_its_labels_but_not_its_combinations_of_keys(session, measure, packing):
+    fact = session.range(FACTS, numPartitions=2).selectExpr(
+        "20260110 AS date_key", "id % 200 AS customer_key", "id div 200 AS product_key", "id"
+    )
+    region = "nullif(id % 2, 1) AS region"
+    dimensions = {
+        "dim_customer": session.range(200).selectExpr("id customer_key", region),
+        "dim_product": session.range(150).selectExpr("id product_key", "'Tea' category"),
+    }
+    drill_down = [(CUSTOMER_LINK, "region"), (PRODUCT_LINK, "category")]
+    calendar = session.sql("SELECT 20260110 AS date_key, DATE'2026-01-10' AS calendar_date")
+    rollup = partial(monthly_rollup, fact, dimensions, calendar, drill_down, {"total": "id"})
+    totals, shuffled = measure(lambda: bag(rollup()))
+    assert totals["2026-01", None, "Tea", 3, FACTS // 2, (FACTS // 2) ** 2] == 1
+    assert shuffled < FACTS
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert bag(rollup()) == totals
