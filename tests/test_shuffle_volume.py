@@ -280,6 +280,12 @@ def test_streamed_facts_are_looked_up_in_place(
     assert shuffled < FACTS * 12
 
 
+def test_stored_facts_are_looked_up_in_place(sources, measure, with_dimensions):
+    run, shuffled = measure(lambda: load_fact(with_dimensions, SMALL_FACT, "L", sources=sources))
+    assert (run.rows_written, run.details["rows_unresolved"]) == (FACTS, FACTS * 19 // 100)
+    assert shuffled < FACTS * 12
+
+
 def test_upserted_facts_are_looked_up_in_place(sources, measure, with_dimensions):
     sales = sources[SALES.name]
     load = partial(load_fact, with_dimensions, SMALL_FACT)
