@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from starloom import Batches, Warehouse
 from starloom.analytics.reports import monthly_rollup
 from starloom.operators.dimensions import build_dimension
-from starloom.operators.facts import latest_transactions
+from starloom.operators.facts import build_facts, latest_transactions
 from starloom.operators.replay import with_repair_batch
-from starloom.operators.star import Star
+from starloom.operators.star import Star, coverage_dimensions
 from starloom.plans.backfill import backfill_gold
 from starloom.plans.facts import load_fact, needs_rebalance
 from starloom.plans.refresh import load_dimensions
@@ -233,6 +233,14 @@ def test_an_unstored_dimension_is_hashed_after_its_shuffles(session, measure):
     assert shuffled < ADDED * HASH_BYTES
 
 
+def test_misses_are_found_without_shuffling_the_facts(sources, measure, packing):
+    dimensions = coverage_dimensions(sources, SMALL_FACT.links)
+    facts = build_facts(sources[SALES.name], dimensions, SMALL_FACT)
+    missed, shuffled = measure(facts.where("needs_resolution").localCheckpoint)
+    assert missed.count() == FACTS * 19 // 100
+    assert shuffled < FACTS * 12
+
+
 def test_a_large_repair_shuffles_no_bridge_entry_whole(
     session, sources, measure, packing, tmp_path
 ):
