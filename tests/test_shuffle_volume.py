@@ -22,7 +22,7 @@ from starloom.plans.rekey import rekey_fact
 from starloom.plans.repair import repair_fact
 from starloom.plans.rollback import roll_back_facts
 from starloom.plans.silver import standardize_batches
-from starloom.queries.inputs import CUSTOMER_LINK, CUSTOMERS, PRODUCT_LINK, SALES
+from starloom.queries.inputs import CUSTOMER_LINK, CUSTOMERS, PRODUCT_LINK, SALES, in_batches
 from starloom.streaming.gold import stream_fact
 from starloom.streaming.runner import stream_parquet
 from tests.support import SMALL_FACT, SMALL_MODEL, bag, customer, feed, sale
@@ -294,6 +294,19 @@ def test_stored_facts_are_looked_up_in_place(sources, measure, with_dimensions):
     assert shuffled < FACTS * 12
 
 
+@pytest.fixture
+def second_load(sources, measure, packing):
+    """An unstored star after both batches, and the measure of loading the second."""
+    star = Star.first_load(SMALL_FACT, in_batches(sources, Batches.named("B1")), "L1")
+    return measure(lambda: star.load(in_batches(sources, Batches.named("B2")), "L2"))
+
+
+def test_reading_flagged_facts_does_not_shuffle_a_whole_later_load(second_load, measure):
+    flagged, shuffled = measure(second_load[0].fact.where("needs_resolution").count)
+    assert flagged == 5899
+    assert shuffled < flagged * HASH_BYTES
+
+
 def test_upserted_facts_are_looked_up_in_place(sources, measure, with_dimensions):
     sales = sources[SALES.name]
     load = partial(load_fact, with_dimensions, SMALL_FACT)
