@@ -307,6 +307,12 @@ def test_reading_flagged_facts_does_not_shuffle_a_whole_later_load(second_load,
     assert shuffled < flagged * HASH_BYTES
 
 
+def test_an_unstored_bridge_is_updated_without_shuffling_a_whole_later_load(second_load):
+    star, shuffled = second_load
+    assert star.bridge.count() == 5899
+    assert shuffled < ADDED * HASH_BYTES
+
+
 def test_upserted_facts_are_looked_up_in_place(sources, measure, with_dimensions):
     sales = sources[SALES.name]
     load = partial(load_fact, with_dimensions, SMALL_FACT)
