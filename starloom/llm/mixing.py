@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.frames import parts_for, stored, whole_text
@@ -70,29 +70,44 @@ def _levels(margins: Sequence[Margin]) -> dict[str, Column]:
     return {f"level_{at}": F.array(value.cast("string")) for at, value in enumerate(values)}
 
 
-def _with_target(cells: DataFrame, level: str, margin: Margin, budget: float) -> DataFrame:
+def _with_total(cells: DataFrame, level: str, amount: Column, tasks: int) -> DataFrame:
+    """Add the ``total`` of `amount` over the cells that share each cell's value on this margin.
+
+    The totals are never broadcast. However small a broadcast table is, building it takes a
+    whole page of the submitting process's memory, and the sweeps would build hundreds.
+    """
+    if tasks == 1:
+        return cells.withColumn("total", F.sum(amount).over(Window.partitionBy(level)))
+    totals = cells.groupBy(level).agg(F.sum(amount).alias("total"))
+    return cells.join(totals.hint("shuffle_hash"), level)
+
+
+def _with_target(
+    cells: DataFrame, level: str, margin: Margin, budget: float, tasks: int
+) -> DataFrame:
     """Add the tokens that each cell's value on this margin should get."""
     fixed = F.lit(None).cast("double")
     if margin.shares:
         shares = [float(share) for share in margin.shares.values()]
         fixed = F.map_from_arrays(F.lit(list(margin.shares)), F.lit(shares))[F.col(level)[0]]
-    free = F.when(fixed.isNull(), F.pow(F.sum("tokens"), margin.exponent))
-    values = cells.groupBy(level).agg(fixed.alias("fixed"), free.alias("free"))
-    all_fixed, all_free = (total or 0.0 for total in values.groupBy().sum("fixed", "free").first())
+    free = F.when(fixed.isNull(), F.pow("total", margin.exponent))
+    values = cells.groupBy(level).agg(F.sum("tokens").alias("total"))
+    all_fixed, all_free = (total or 0.0 for total in values.agg(F.sum(fixed), F.sum(free)).first())
     left = max(0.0, 1 - all_fixed) if all_free else 0.0
-    share = F.coalesce("fixed", F.col("free") * (left / (all_free or 1))) / (all_fixed + left or 1)
-    return cells.join(values.select(level, (share * budget).alias(f"target_{level}")), level)
+    share = F.coalesce(fixed, free * (left / (all_free or 1))) / (all_fixed + left or 1)
+    totalled = _with_total(cells, level, F.col("tokens"), tasks)
+    return totalled.withColumn(f"target_{level}", share * budget).drop("total")
 
 
 def _probability() -> Column:
     return F.least("rate", F.lit(1.0))
 
 
-def _raked(cells: DataFrame, level: str) -> DataFrame:
+def _raked(cells: DataFrame, level: str, tasks: int) -> DataFrame:
     """Scale the rates so that this margin meets its targets."""
-    expected = cells.groupBy(level).agg(F.sum(F.col("tokens") * _probability()).alias("expected"))
-    factor = F.coalesce(F.try_divide(f"target_{level}", "expected"), F.lit(0.0))
-    return cells.join(expected, level).withColumn("rate", F.col("rate") * factor).drop("expected")
+    expected = _with_total(cells, level, F.col("tokens") * _probability(), tasks)
+    factor = F.coalesce(F.try_divide(f"target_{level}", "total"), F.lit(0.0))
+    return expected.withColumn("rate", F.col("rate") * factor).drop("total")
 
 
 def calibrate(
@@ -121,12 +136,12 @@ def calibrate(
     tasks = parts_for(n_cells, _CELLS_PER_TASK)
     cells = cells.coalesce(tasks).withColumn("rate", F.lit(float(keep_share)))
     for level, margin in zip(levels, margins, strict=True):
-        cells = _with_target(cells, level, margin, keep_share * (all_tokens or 0))
+        cells = _with_target(cells, level, margin, keep_share * (all_tokens or 0), tasks)
     cells = stored(cells.coalesce(tasks))
     for _ in range(max_sweeps):
         cells = cells.coalesce(tasks).withColumn("before", _probability())
         for level in levels:
-            cells = _raked(cells, level)
+            cells = _raked(cells, level, tasks)
         cells = stored(cells.coalesce(tasks))
         if cells.where(F.abs(_probability() - F.col("before")) > tolerance).isEmpty():
             break

@@ -1,10 +1,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.llm import mixing
 from starloom.llm.mixing import Margin, calibrate, mix, topic_of
 from starloom.llm.queries import source_mix
 from tests.llm.support import documents, odd_documents
-from tests.support import bag, listed
+from tests.support import bag, listed, with_events
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +46,21 @@ def test_a_value_short_of_its_target_is_kept_whole_and_a_zero_share_drops(corpus
     assert probabilities == pytest.approx({"books": 1, "web": 0, None: 0.5}, abs=0.001)
 
 
+@pytest.mark.parametrize("cells_per_task", [100, 4])
+def test_calibration_broadcasts_no_table(spark, corpus, tmp_path, monkeypatch, cells_per_task):
+    monkeypatch.setattr(mixing, "_CELLS_PER_TASK", cells_per_task)
+    margins = [Margin("source", exponent=0), Margin("lang", {"en": 0.6})]
+    cells, events = with_events(
+        spark, tmp_path, lambda: calibrate(corpus, margins, 0.3, F.col("n_tokens"))
+    )
+    plans = [plan for event in events if (plan := event.get("physicalPlanDescription"))]
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
+    kept = F.col("tokens") * F.col("probability")
+    sources, languages = (shares(cells, F.col(f"level_{at}")[0], kept) for at in range(2))
+    assert sources == pytest.approx(dict.fromkeys(["web", "books", None], 1 / 3), abs=0.001)
+    assert languages == pytest.approx({"en": 0.6, "fr": 0.4})
+
+
 def test_topics_come_from_cues(spark):
     docs = documents(spark, ["A LICENSE and a theorem", "the Theorem", "", None])
     topics = listed(docs.orderBy("doc_id").select(topic_of(F.col("text"))))

@@ -1,5 +1,6 @@
 """Small builders and comparisons that the tests share."""
 
+import json
 from collections import Counter
 from contextlib import contextmanager
 from dataclasses import replace
@@ -145,3 +146,23 @@ def stopping_before_publish(table_name, skip=0, raises=Stopped):
         patch.setattr(Table, "publish", publish_or_stop)
         with pytest.raises(raises):
             yield
+
+
+def with_events(spark, folder, job):
+    """The result of `job`, and the events that Spark logged to the empty `folder` meanwhile."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    plain.set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "job", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+    )
+    context.listenerBus().waitUntilEmpty(60_000)
+    log.start()
+    context.addSparkListener(log)
+    try:
+        result = job()
+        context.listenerBus().waitUntilEmpty(60_000)
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    return result, [json.loads(line) for line in (folder / "job").read_text().splitlines()]
