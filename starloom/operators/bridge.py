@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_from_key
-from starloom.functions.hashing import resolution_hash
+from starloom.functions.hashing import digest_bytes, digest_text, resolution_hash
 from starloom.functions.text import quoted
 from starloom.operators.dimensions import real_versions
 from starloom.operators.facts import Dimensions, is_unresolved, temporal_lookup
 from starloom.operators.merge import absent_from
 from starloom.operators.skew import sparse_join
-from starloom.session import records_frame, union_all
+from starloom.session import checkpointed, records_frame, union_all
 from starloom.specs import Fact
 
 _BRIDGE_TYPES = {
@@ -83,6 +83,15 @@ def bridge_entries(
     )
 
 
+def in_member_order(entries: DataFrame) -> DataFrame:
+    """`entries` listed by dimension, natural key and `resolution_hash`."""
+    hashes = ("resolution_hash", "transaction_hash")
+    # Sorting samples its input first, which would compute the entries a second time.
+    short = checkpointed(entries.withColumns({name: digest_bytes(name) for name in hashes}))
+    listing = short.orderBy("dimension_name", "natural_key", "resolution_hash")
+    return listing.withColumns({name: digest_text(name) for name in hashes})
+
+
 def pending_entries(bridge: DataFrame, spec: Fact) -> DataFrame:
     """The entries that facts of this table still wait on. A bridge may serve several tables."""
     return bridge.where(F.col("fact_table_name") == spec.name).where(IS_PENDING)

@@ -14,6 +14,7 @@ from starloom.operators.bridge import (
     IS_RESOLVED,
     bridge_counts,
     bridge_entries,
+    in_member_order,
     repair_outcomes,
 )
 from starloom.operators.facts import build_facts, project_fact
@@ -32,7 +33,7 @@ from starloom.queries.inputs import (
     in_batches,
 )
 from starloom.queries.shared_sql import BOTH_LOADS, BOTH_LOADS_WITH_BRIDGE, ONE_LOAD, REPORTED_STAR
-from starloom.session import checkpointed, union_all
+from starloom.session import union_all
 
 AGING_DAY = date(2026, 2, 2)
 
@@ -77,9 +78,7 @@ def pending_bridge_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     dimensions = coverage_dimensions(sources, FACT_SALES.links)
     facts = build_facts(sources[SALES.name], dimensions, FACT_SALES)
     entries = bridge_entries(project_fact(facts, FACT_SALES, FULL_LOAD), FACT_SALES)
-    # Sorting samples its input first, which would build all facts a second time.
-    listing = checkpointed(entries.select(*_ENTRY_COLUMNS, "fact_table_name", "resolution_status"))
-    return listing.orderBy("dimension_name", "natural_key", "resolution_hash")
+    return in_member_order(entries.select(*_ENTRY_COLUMNS, "fact_table_name", "resolution_status"))
 
 
 PENDING_BRIDGE_ENTRIES_SQL = f"""{ONE_LOAD}, {_MISSES_SQL}

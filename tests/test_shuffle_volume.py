@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom import Batches, Warehouse
 from starloom.analytics.reports import monthly_rollup
+from starloom.operators.bridge import in_member_order
 from starloom.operators.dimensions import build_dimension
 from starloom.operators.facts import build_facts, latest_transactions
 from starloom.operators.quality import Inspection
@@ -352,3 +353,18 @@ def test_a_rollup_shuffles_its_labels_but_not_its_combinations_of_keys(session,
     assert shuffled < FACTS
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert bag(rollup()) == totals
+
+
+def test_listing_the_bridge_shuffles_its_hashes_at_half_length(session, measure):
+    hashes = session.range(ADDED).selectExpr("sha2(string(id), 256) AS hash")
+    # Made-up values that are no lower-case digests.
+    odd = frame(session, "hash string", (None,), ("",), ("x" * 32,), ("AB" * 32,), ("ab",))
+    entries = hashes.union(odd).selectExpr(
+        "sha2(coalesce(hash, 'none'), 256) AS resolution_hash",
+        "hash AS transaction_hash",
+        "'customer' AS dimension_name",
+        "left(hash, 1) AS natural_key",
+    )
+    listing, shuffled = measure(lambda: in_member_order(entries).collect())
+    assert listing == entries.orderBy("natural_key", "resolution_hash").collect()
+    assert shuffled < ADDED * 1.5 * HASH_BYTES
