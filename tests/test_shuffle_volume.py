@@ -10,7 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom import Batches, Warehouse
-from starloom.analytics.reports import monthly_rollup
+from starloom.analytics.reports import (
+    monthly_rollup,
+    pending_totals,
+    totals_by_member,
+    totals_by_version,
+    version_subtotals,
+)
 from starloom.operators.bridge import in_member_order
 from starloom.operators.dimensions import build_dimension
 from starloom.operators.facts import build_facts, latest_transactions
@@ -368,3 +374,46 @@ def test_listing_the_bridge_shuffles_its_hashes_at_half_length(session, measure)
     listing, shuffled = measure(lambda: in_member_order(entries).collect())
     assert listing == entries.orderBy("natural_key", "resolution_hash").collect()
     assert shuffled < ADDED * 1.5 * HASH_BYTES
+
+
+def test_two_reports_by_version_share_one_shuffle_of_the_facts(session, measure):
+    entries = session.range(FACTS + RESTATED, numPartitions=30).selectExpr(
+        "id % 1000 AS customer_key",
+        f"nullif(20260110 + id % {FACTS} % 7, 20260110) AS date_key",
+        "id % 3 = 0 AS needs_resolution",
+        "nullif(id % 50, 7) AS quantity",
+        f"IF(id < {FACTS}, 1, -1) AS entry_sign",
+    )
+    versions = session.range(1000).selectExpr(
+        "id AS customer_key", "id div 2 AS customer_id", "id % 2 = 1 AS is_current"
+    )
+    calendar, units = session.range(20260112, 20260120).toDF("date_key"), {"units": "quantity"}
+
+    def both(fact):
+        by_member = totals_by_member(fact, versions, CUSTOMER_LINK, [], units)
+        by_version = totals_by_version(fact, versions, calendar, CUSTOMER_LINK, units)
+        return [(report.dtypes, bag(report)) for report in (by_member, by_version)]
+
+    subtotals = version_subtotals(entries, calendar, CUSTOMER_LINK, units)
+    shared, shuffled = measure(lambda: both(subtotals))
+    apart, shuffled_apart = measure(lambda: both(entries))
+    assert shared == apart
+    assert shuffled < shuffled_apart / 5
+
+
+def test_waiting_totals_net_out_reversals_on_short_hashes(session, measure):
+    entries = session.range(ADDED * 3 // 2, numPartitions=2).selectExpr(
+        f"sha2(string(id % {ADDED}), 256) AS transaction_hash",
+        "true AS needs_resolution",
+        "2 AS quantity",
+        f"'{SMALL_FACT.name}' AS fact_table_name",
+        "'PENDING' AS resolution_status",
+        "'customer' AS dimension_name",
+        f"IF(id % {ADDED} < {RESTATED}, 'C1', 'C2') AS natural_key",
+        f"IF(id < {ADDED}, 1, -1) AS entry_sign",
+    )
+    fact = entries.drop("dimension_name", "natural_key")
+    waiting = pending_totals(fact, entries, SMALL_FACT, {"units": "quantity"})
+    totals, shuffled = measure(lambda: bag(waiting))
+    assert totals == {("customer", "C2", ADDED // 2, ADDED): 1}
+    assert shuffled < entries.count() * HASH_BYTES * 0.75
