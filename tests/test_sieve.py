@@ -38,3 +38,11 @@ def test_large_and_small_loads_keep_the_same_deliveries(spark, large_scale_spark
     )
     assert large.dtypes == small.dtypes
     assert bag(large) == bag(small)
+
+
+def test_a_sieve_of_twelve_million_keys_catches_few_others(spark):
+    wanted = sieve.fingerprints(spark.range(12_000_000, numPartitions=2), ["id"])
+    caught, _ = sieve.sift(spark.range(-100_000, 100), ["id"], wanted)
+    counts = bag(caught.selectExpr("id >= 0"))
+    assert counts[True,] == 100
+    assert counts[False,] < 1_000
