@@ -51,3 +51,21 @@ def test_only_a_table_of_bounded_size_is_packed(session, large_scale_spark, monk
     assert not packed.fits_packed(session.range(100).selectExpr("id", "repeat('x', 800) t"), "id")
     assert not packed.fits_packed(session.range(2_000).selectExpr("id * 0 AS id"), "id")
     assert not packed.fits_packed(large_scale_spark.range(10), "id")
+
+
+def test_partly_packed_and_shuffled_versions_agree(
+    session, large_scale_spark, any_packs, monkeypatch
+):
+    monkeypatch.setattr(packed, "_MOST_BYTES", 1_000)
+
+    def joined(spark):
+        rows = spark.range(900).selectExpr("nullif(id % 13, 2) AS key", "nullif(id % 70, 9) AS at")
+        versions = spark.range(60).selectExpr(
+            "int(nullif(id % 10, 3)) AS member", "id AS start", "nullif(id, 5) AS value"
+        )
+        return join_as_of(rows, versions, "key", lambda start: start <= F.col("at"), "found", rows)
+
+    partly, shuffled = joined(session), joined(large_scale_spark)
+    assert "Union" in physical_plan(partly)
+    assert partly.dtypes == shuffled.dtypes
+    assert bag(partly) == bag(shuffled)

@@ -17,6 +17,7 @@ from starloom.analytics.reports import (
     totals_by_version,
     version_subtotals,
 )
+from starloom.operators import packed
 from starloom.operators.bridge import in_member_order
 from starloom.operators.dimensions import build_dimension
 from starloom.operators.facts import build_facts, latest_transactions
@@ -417,3 +418,15 @@ def test_waiting_totals_net_out_reversals_on_short_hashes(session, measure):
     totals, shuffled = measure(lambda: bag(waiting))
     assert totals == {("customer", "C2", ADDED // 2, ADDED): 1}
     assert shuffled < entries.count() * HASH_BYTES * 0.75
+
+
+def test_facts_of_busy_members_stay_in_place_when_not_all_members_can_be_packed(
+    sources, measure, with_dimensions, monkeypatch
+):
+    monkeypatch.setattr(packed, "_MOST_BYTES", 800)
+    member = F.expr("IF(line_no % 11 = 0, customer_id, 'C' || line_no % 10)")
+    sales = {SALES.name: sources[SALES.name].withColumn("customer_id", member)}
+    run, shuffled = measure(lambda: load_fact(with_dimensions, SMALL_FACT, "L", sources=sales))
+    late = sum(n % 11 == 0 and 80 <= n % 100 < 99 for n in range(RESTATED, FACTS + RESTATED))
+    assert (run.rows_written, run.details["rows_unresolved"]) == (FACTS, late)
+    assert shuffled < FACTS * 12
