@@ -430,3 +430,10 @@ def test_facts_of_busy_members_stay_in_place_when_not_all_members_can_be_packed(
     late = sum(n % 11 == 0 and 80 <= n % 100 < 99 for n in range(RESTATED, FACTS + RESTATED))
     assert (run.rows_written, run.details["rows_unresolved"]) == (FACTS, late)
     assert shuffled < FACTS * 12
+
+
+def test_a_later_load_leaves_the_entries_of_other_facts_in_place(second_load):
+    star, shuffled = second_load
+    earlier = star.bridge.where("batch_id = 'L1'").count()
+    assert earlier == HISTORY // 5 - 1
+    assert shuffled < earlier * HASH_BYTES / 2
