@@ -19,7 +19,7 @@ from starloom.analytics.reports import (
 )
 from starloom.operators import packed
 from starloom.operators.bridge import in_member_order
-from starloom.operators.dimensions import build_dimension
+from starloom.operators.dimensions import build_dimension, merge_dimension
 from starloom.operators.facts import build_facts, latest_transactions
 from starloom.operators.quality import Inspection
 from starloom.operators.replay import with_repair_batch
@@ -437,3 +437,15 @@ def test_a_later_load_leaves_the_entries_of_other_facts_in_place(second_load):
     earlier = star.bridge.where("batch_id = 'L1'").count()
     assert earlier == HISTORY // 5 - 1
     assert shuffled < earlier * HASH_BYTES / 2
+
+
+def test_a_merge_shuffles_the_stored_hashes_at_half_length(session, measure):
+    spec, pattern = CUSTOMER_LINK.dimension, F.broadcast(feed(session, CUSTOMERS, customer("C", 1)))
+    names = dict.fromkeys(("customer_id", "customer_name"), F.expr("'C' || id"))
+    rows = session.range(ADDED, numPartitions=2).crossJoin(pattern).withColumns(names)
+    stored = build_dimension(rows, spec).localCheckpoint()
+    change = feed(session, CUSTOMERS, customer("C1", 5, channel="Online", batch="B2"))
+    merge = partial(merge_dimension, stored, change, spec)
+    hashes, shuffled = measure(lambda: bag(merge(), "attribute_hash"))
+    assert hashes > bag(stored, "attribute_hash") and hashes.total() == ADDED + 2
+    assert shuffled < ADDED * HASH_BYTES
